@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metricwatch.functions import sql
+
 DECIMAL_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
@@ -28,7 +30,7 @@ def is_finite(value: Column | str) -> Column:
 
 def all_finite(columns: Iterable[str]) -> Column:
     """Whether every named column holds a finite number. Never null."""
-    return all_of(is_finite(name) for name in columns).eqNullSafe(True)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {sql.is_finite(name)}" for name in columns))
 
 
 def finite(value: Column) -> Column:
@@ -51,11 +53,6 @@ def clamp_unit(value: Column) -> Column:
     return F.when(~F.isnan(value) & value.isNotNull(), F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)))
 
 
-def positive_rise(value: Column, previous: Column) -> Column:
-    """``value - previous`` where that is positive and finite, else 0."""
-    return F.greatest(finite(value - previous), F.lit(0.0))
-
-
 def parse_decimal(text: Column) -> Column:
     """A decimal number, exponent allowed. Stricter than a cast, which takes ' 1', '1d' and 'nan'."""
     return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), text.try_cast("double"))

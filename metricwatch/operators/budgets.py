@@ -65,7 +65,7 @@ def burn_rates(series: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        overlapping_slices(series.withColumn("micros", F.unix_micros("tick")), micros, max(BURN_WINDOWS.values()), 4 * DAY)
+        overlapping_slices(series.withColumn("micros", F.unix_micros("tick")), "tick", max(BURN_WINDOWS.values()), 4 * DAY)
         .withColumns(burns)
         .where(micros >= F.col(SLICE))
         .select("slo", "scope", "tick", *BURN_WINDOWS, alert.alias("severity"))

@@ -2,84 +2,64 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions.numbers import is_finite
-from metricwatch.functions.times import HOUR, MICROS, floor_time
-from metricwatch.operators.grid import LOOKBACK_MICROS, at_ticks
-from metricwatch.operators.history import SLICE, overlapping_slices, so_far, ticks_in_slice
+from metricwatch.functions.times import MICROS
+from metricwatch.operators.grid import LOOKBACK_MICROS, at_ticks, chunks_with_ticks, hourly_chunks, tick_windows
+from metricwatch.operators.history import SLICE
 from metricwatch.vocabulary import LOOKBACK_SECONDS, STEP_SECONDS
 
 # A series that stays this many average gaps away from a window's edge began or ended inside it.
 _EDGE_GAPS = 1.1
 
+# The positions in a chunk after which the counter falls. It has then lost the value at that position.
+_RESETS = "filter(sequence(0, size(chunk) - 1), i -> get(chunk, i + 1).value < chunk[i].value)"
 
-def _with_rate(windows: DataFrame) -> DataFrame:
-    """Add the per-second ``rate`` to summaries of five-minute windows; null below two samples.
 
-    A summary has ``tick``, ``n_samples``, ``first_at`` and ``last_at`` (epoch microseconds),
-    ``first_value`` and ``increase``. The increase is stretched to the window's edges, but by only
-    half a gap where the series began or ended, and never back to before the counter was zero.
+def _lost_in(resets: str) -> str:
+    return f"aggregate({resets}, 0D, (lost, i) -> lost + chunk[i].value)"
+
+
+def _rates(windows: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and the per-second ``rate`` of five-minute windows; null below two samples.
+
+    A window closes at ``closes_at`` (epoch microseconds), holds ``chunk[oldest]`` to ``chunk[newest]``
+    and has ``lost`` some value to resets. Its increase is stretched to its edges, but by only half
+    a gap where the series began or ended, and never back to before the counter was zero.
     """
-    increase, first_value, span = F.col("increase"), F.col("first_value"), F.col("_span")
-    end = F.unix_micros("tick")
 
-    def reach(micros: Column) -> Column:
-        gap = F.try_divide(span, F.col("n_samples") - 1)
-        return F.when(micros / MICROS >= gap * _EDGE_GAPS, gap / 2).otherwise(micros / MICROS)
+    def reach(seconds: str) -> str:
+        return f"if({seconds} >= {_EDGE_GAPS}D * gap, gap / 2, {seconds})"
 
-    since_zero = F.when((increase > 0) & (first_value >= 0), F.try_divide(span * first_value, increase))
-    head = F.least(reach(F.col("first_at") - end + LOOKBACK_MICROS), since_zero)
-    tail = reach(end - F.col("last_at"))
+    since_zero = "if(increase > 0 AND opening >= 0, try_divide(span * opening, increase), NULL)"
+    covered = f"span + least({reach('head')}, {since_zero}) + {reach('tail')}"
     return (
-        windows.withColumn("_span", (F.col("last_at") - F.col("first_at")) / MICROS)
-        .withColumn("rate", F.try_divide(increase * (span + head + tail), span) / LOOKBACK_SECONDS)
-        .drop("_span")
+        windows.selectExpr(
+            "*",
+            "chunk[oldest].value AS opening",
+            "lost - chunk[oldest].value + chunk[newest].value AS increase",
+            f"(chunk[newest].at - chunk[oldest].at) / {MICROS} AS span",
+            f"(chunk[oldest].at - closes_at + {LOOKBACK_MICROS}) / {MICROS} AS head",
+            f"(closes_at - chunk[newest].at) / {MICROS} AS tail",
+        )
+        .selectExpr("*", "try_divide(span, newest - oldest) AS gap")
+        .selectExpr(*columns, f"try_divide(increase * ({covered}), span) / {LOOKBACK_SECONDS} AS rate")
     )
 
 
-def _distinct_samples(samples: DataFrame, series: Sequence[str]) -> DataFrame:
-    return samples.where(is_finite("value")).select(*series, F.unix_micros("ts").alias("at"), "value").distinct()
-
-
 def counter_rates(samples: DataFrame, series: Sequence[str], step_seconds: int = STEP_SECONDS) -> DataFrame:
-    """Each series' five-minute ``rate`` at every multiple ``ts`` of the step with two samples.
-
-    A window is described in full by its first and last sample, once these carry their position and
-    the running total lost to resets. So a sample is handed only to the ticks whose window it opens
-    or closes, about two, instead of all 21 that can see it.
-    """
-    at, value = F.col("at"), F.col("value")
-    in_order = Window.partitionBy(*series, SLICE).orderBy(at)
-    visible_until = at + LOOKBACK_MICROS
-    opens = ticks_in_slice(F.greatest(at, F.col("previous_at") + LOOKBACK_MICROS + 1), visible_until, step_seconds)
-    closes = ticks_in_slice(at, F.least(F.col("next_at") - 1, visible_until), step_seconds)
-    lost_in_reset = F.when(value < F.col("previous_value"), F.col("previous_value")).otherwise(0.0)
-    lost_in_window = F.max_by("lost", at) - F.min_by("lost", at)
-    windows = (
-        overlapping_slices(_distinct_samples(samples, series), at, LOOKBACK_SECONDS)
-        .withColumns(
-            {
-                "position": F.row_number().over(in_order),
-                "previous_at": F.lag(at).over(in_order),
-                "previous_value": F.lag(value).over(in_order),
-                "next_at": F.lead(at).over(in_order),
-            }
-        )
-        .withColumn("lost", F.sum(lost_in_reset).over(so_far(in_order)))
-        .withColumn("tick", F.explode(F.concat(F.coalesce(opens, F.array()), F.coalesce(closes, F.array()))))
-        .groupBy(*series, SLICE, F.timestamp_micros("tick").alias("tick"))
-        .agg(
-            (F.max("position") - F.min("position") + 1).alias("n_samples"),
-            F.min(at).alias("first_at"),
-            F.max(at).alias("last_at"),
-            F.min_by(value, at).alias("first_value"),
-            (lost_in_window - F.min_by(value, at) + F.max_by(value, at)).alias("increase"),
-        )
-        .where(F.col("n_samples") >= 2)
+    """Each series' five-minute ``rate`` at every multiple ``ts`` of the step that sees two samples."""
+    seen_resets = f"filter(resets, i -> chunk[i].at >= t - {LOOKBACK_MICROS} AND chunk[i + 1].at <= t)"
+    chunks = (
+        chunks_with_ticks(samples.where(is_finite("value")), series, ["value"], step_seconds)
+        .selectExpr("*", f"{_RESETS} AS resets")
+        .selectExpr("*", f"if(size(resets) > 0, transform(ticks, t -> {_lost_in(seen_resets)}), NULL) AS losses")
     )
-    return _with_rate(windows).select(*series, F.col("tick").alias("ts"), "rate")
+    windows = tick_windows(chunks, step_seconds).where("newest > oldest")
+    windows = windows.selectExpr("*", "tick AS closes_at", "coalesce(losses[tick_no], 0) AS lost")
+    return _rates(windows, *series, "timestamp_micros(tick) AS ts")
 
 
 def live_counter_rates(samples: DataFrame, series: Sequence[str], interval_seconds: int) -> DataFrame:
@@ -88,30 +68,20 @@ def live_counter_rates(samples: DataFrame, series: Sequence[str], interval_secon
     Works on a stream with a watermark on ``received_at``. A group is one series' distinct samples
     of five minutes; they are ordered by their own time, so a late one never looks like a reset.
     """
-    seen = F.col("seen")
-    first, last = F.get(seen, 0), F.try_element_at(seen, F.lit(-1))
-
-    def lost_in_reset(sample: Column, index: Column) -> Column:
-        previous = F.get(seen, index - 1)["value"]
-        return F.when(sample["value"] < previous, previous).otherwise(0.0)
-
-    lost = F.aggregate(F.transform(seen, lost_in_reset), F.lit(0.0), lambda total, amount: total + amount)
     usable = samples.where(is_finite("value")).select(*series, "ts", "value", "received_at")
     windows = (
         at_ticks(usable, interval_seconds, known_from="received_at")
         .groupBy(*series, "tick")
-        .agg(F.sort_array(F.collect_set(F.struct(F.unix_micros("ts").alias("at"), "value"))).alias("seen"))
-        .select(
-            *series,
-            "tick",
-            F.size(seen).alias("n_samples"),
-            first["at"].alias("first_at"),
-            last["at"].alias("last_at"),
-            first["value"].alias("first_value"),
-            (lost - first["value"] + last["value"]).alias("increase"),
+        .agg(F.expr("sort_array(collect_set(struct(unix_micros(ts) AS at, value))) AS chunk"))
+        .selectExpr(
+            "*",
+            "unix_micros(tick) AS closes_at",
+            "0 AS oldest",
+            "size(chunk) - 1 AS newest",
+            f"{_lost_in(_RESETS)} AS lost",
         )
     )
-    return _with_rate(windows).select(*series, "tick", "rate")
+    return _rates(windows, *series, "tick")
 
 
 def hourly_increases(samples: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -120,27 +90,19 @@ def hourly_increases(samples: DataFrame, series: Sequence[str]) -> DataFrame:
     Hours are summarised on their own; the step into each hour is then added from the summary of
     the hour before, so a series' hourly increases add up to its whole increase.
     """
-    value, previous = F.col("value"), F.col("previous")
-    is_reset = (value < previous).eqNullSafe(True)
-    step = F.when(is_reset, value).otherwise(F.coalesce(value - previous, F.lit(0.0)))
+    opening, previous = F.col("opening"), F.col("previous")
+    is_reset = (opening < previous).eqNullSafe(True)
+    step_in = F.when(is_reset, opening).otherwise(F.zeroifnull(opening - previous))
     return (
-        _distinct_samples(samples, series)
-        .withColumn("hour_start", floor_time(F.timestamp_micros("at"), HOUR))
-        .withColumn("previous", F.lag(value).over(Window.partitionBy(*series, "hour_start").orderBy("at")))
-        .groupBy(*series, "hour_start")
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.count_if(is_reset).alias("n_resets"),
-            F.sum(step).alias("increase"),
-            F.min_by(value, "at").alias("value"),
-            F.max_by(value, "at").alias("last_value"),
-        )
-        .withColumn("previous", F.lag("last_value").over(Window.partitionBy(*series).orderBy("hour_start")))
+        hourly_chunks(samples.where(is_finite("value")), series, ["value"])
+        .selectExpr("*", f"{_RESETS} AS resets", "chunk[0].value AS opening", "element_at(chunk, -1).value AS closing")
+        .selectExpr("*", "size(chunk) AS n_samples", "size(resets) AS n_resets", f"{_lost_in('resets')} AS lost")
+        .withColumn("previous", F.lag("closing").over(Window.partitionBy(*series).orderBy(SLICE)))
         .select(
             *series,
-            "hour_start",
-            "n_samples",
-            (F.col("n_resets") + is_reset.cast("int")).alias("n_resets"),
-            (F.col("increase") + step).alias("increase"),
+            F.timestamp_micros(SLICE).alias("hour_start"),
+            F.col("n_samples").cast("bigint"),
+            (F.col("n_resets") + is_reset.cast("bigint")).alias("n_resets"),
+            (F.col("lost") - opening + F.col("closing") + step_in).alias("increase"),
         )
     )

@@ -4,14 +4,16 @@ Two thresholds act independently. The model's own decides whether a score is a *
 threshold only grades the score. So a confirmed anomaly may be graded 'normal'.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from metricwatch.functions.grading import severity
 from metricwatch.functions.labels import workload
-from metricwatch.functions.times import seconds_between, utc_text
+from metricwatch.functions.numbers import is_finite
+from metricwatch.functions.times import HOUR, floor_time, seconds_between, utc_text
 from metricwatch.operators.history import with_streaks
 from metricwatch.operators.ordering import number_rows
 from metricwatch.sources.storage import lookup_side
@@ -31,6 +33,9 @@ _TAGS = {"critical": "[CRITICAL]", "warning": "[WARNING]", "pending": "[PENDING]
 _TAG_WIDTH = 10
 _NAME_WIDTH = 20
 
+_FAR_RANGES = 2
+_DRIFTED_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class DetectorSettings:
@@ -147,3 +152,27 @@ def tune_confirmation(events: DataFrame, max_required_hits: int) -> DataFrame:
         )
 
     return per_pod.agg(F.array(*map(choice, choices)).alias("choices")).select(F.inline_outer("choices"))
+
+
+def hourly_drift(features: DataFrame, scaler: Sequence[Row]) -> DataFrame:
+    """Per hour and model feature: the shares of finite values far below and far above the scaler's center.
+
+    Far means more than two interquartile ranges. A feature has ``drifted`` when over a quarter of
+    its values are, which is more than a few anomalous pods would cause.
+    """
+    scaled = [
+        F.struct(F.lit(name).alias("feature"), ((F.col(name) - center) / scale).alias("scaled"))
+        for name, center, scale in scaler
+    ]
+    n_rows, distance = F.count("*"), F.col("scaled")
+    return (
+        features.select(floor_time("tick", HOUR).alias("hour_start"), F.inline(F.array(*scaled)))
+        .where(is_finite(distance))
+        .groupBy("hour_start", "feature")
+        .agg(
+            n_rows.alias("n_rows"),
+            (F.count_if(distance < -_FAR_RANGES) / n_rows).alias("share_below"),
+            (F.count_if(distance > _FAR_RANGES) / n_rows).alias("share_above"),
+            (F.count_if(F.abs(distance) > _FAR_RANGES) > n_rows * _DRIFTED_SHARE).alias("drifted"),
+        )
+    )

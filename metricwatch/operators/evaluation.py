@@ -15,7 +15,7 @@ from metricwatch.functions.numbers import ratio_or_zero
 from metricwatch.operators.history import so_far
 from metricwatch.operators.ordering import number_points, running_totals
 from metricwatch.operators.quantiles import exact_quantiles, sketched_quantiles
-from metricwatch.sources.storage import settle
+from metricwatch.sources.storage import lookup_side, settle
 from metricwatch.vocabulary import ANOMALY, NORMAL
 
 CONTAMINATIONS = (0.08, 0.10, 0.148)
@@ -96,7 +96,7 @@ def estimate_auc(scored: DataFrame, keys: Sequence[str], tolerance: float) -> Da
     sure = estimates.where(~doubtful).select(*keys, "n_actual", "n_normal", F.try_divide("wins", _pairs()).alias("roc_auc"))
     if estimates.where(doubtful).isEmpty():
         return sure
-    exact = measure(scored.join(estimates.where(doubtful), list(keys), "left_semi"), keys)
+    exact = measure(scored.join(lookup_side(estimates).where(doubtful), list(keys), "left_semi"), keys)
     return sure.unionByName(exact.select(*sure.columns))
 
 
@@ -201,7 +201,7 @@ def histogram(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         .when((score >= edge(guess + 1)) & (guess < bins - 1), guess + 1)
         .otherwise(guess)
     )
-    counts = scored.join(ranges, "actual").groupBy("actual", own_bin.cast("int").alias("bin_no")).count()
+    counts = scored.join(lookup_side(ranges), "actual").groupBy("actual", own_bin.cast("int").alias("bin_no")).count()
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return every_bin.join(counts, ["actual", "bin_no"], "left").select(
         class_name(F.col("actual")).alias("actual_class"),

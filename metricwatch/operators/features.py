@@ -3,49 +3,43 @@
 Rows count by position, not by time, and nothing crosses from one key to another.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.functions.numbers import all_of, finite, nan_to_null, positive_rise
+from metricwatch.functions import sql
 from metricwatch.operators.history import over_preceding_rows
 from metricwatch.vocabulary import BASE_COLUMNS, POD_METRICS, REQUIRED_METRICS, RESTARTS, ROLLING_COLUMNS
 
 FILL_ROWS = 2
 ROLLING_ROWS = 5
 
+# Ways to pick among the points of one metric and time. The last delivery counts even if it is a gap.
+LATEST_DELIVERY = "max_by(nanvl(value, NULL), received_at)"
+LARGEST_VALUE = "max(value)"
+
 _MISSING_COUNTS = ("missing_cpu", "missing_memory", "missing_receive", "missing_transmit", "missing_ready")
 
 
 def is_pod_metric() -> Column:
     """Whether a point belongs to one of the six pod metrics."""
-    return F.col("metric").isin(*POD_METRICS)
+    return F.expr(f"metric IN {POD_METRICS}")
 
 
-def pivot_metrics(points: DataFrame, keys: Sequence[Column | str], choose: Callable[[Column], Column]) -> DataFrame:
+def pivot_metrics(points: DataFrame, keys: Sequence[str], choice: str) -> DataFrame:
     """One row per key and ``ts`` with a column per pod metric: a six-way outer join in one shuffle.
 
-    ``choose`` gets the condition that a point belongs to a metric and aggregates that metric's value.
+    ``choice`` is the SQL aggregate that picks a metric's value among its points.
     """
-    columns = [choose(F.col("metric") == metric).alias(metric) for metric in POD_METRICS]
+    columns = [F.expr(f"{choice} FILTER (WHERE metric = '{metric}') AS {metric}") for metric in POD_METRICS]
     return points.where(is_pod_metric()).groupBy(*keys, "ts").agg(*columns)
 
 
-def latest_delivery(belongs: Column) -> Column:
-    """The value that was received last, even a missing one."""
-    return nan_to_null(F.max_by("value", F.when(belongs, F.col("received_at"))))
-
-
-def largest_value(belongs: Column) -> Column:
-    """The largest value that isn't null."""
-    return F.max(F.when(belongs, F.col("value")))
-
-
-def _filled(metric: str, window: WindowSpec, rows_back: int = 0) -> Column:
+def _filled(metric: str, window: str, rows_back: int = 0) -> str:
     """A metric's value ``rows_back`` rows ago, or else in one of the two rows before that."""
     lags = range(rows_back, rows_back + FILL_ROWS + 1)
-    return F.coalesce(*[F.lag(metric, lag).over(window) if lag else F.col(metric) for lag in lags])
+    return f"coalesce({', '.join(f'lag({metric}, {lag}) OVER ({window})' if lag else metric for lag in lags)})"
 
 
 def fill_forward(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,33 +49,33 @@ def fill_forward(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
     since the previous row, and 0 after a fall or next to a gap that stays open.
     """
 
-    def derive(window: WindowSpec) -> dict[str, Column]:
-        filled = {f"_{metric}": _filled(metric, window) for metric in POD_METRICS}
-        return {**filled, "_previous_restarts": _filled(RESTARTS, window, rows_back=1)}
+    def derive(window: str) -> list[str]:
+        filled = [f"{_filled(metric, window)} AS _{metric}" for metric in POD_METRICS]
+        return [*filled, f"{_filled(RESTARTS, window, rows_back=1)} AS _previous_restarts"]
 
-    was_filled = [(F.isnull(metric) & F.isnotnull(f"_{metric}")).cast("int") for metric in POD_METRICS]
-    return over_preceding_rows(matrix, keys, FILL_ROWS + 1, derive).select(
-        *[F.col(f"_{name}").alias(name) if name in POD_METRICS else name for name in matrix.columns],
-        sum(was_filled).alias("n_filled"),
-        positive_rise(F.col(f"_{RESTARTS}"), F.col("_previous_restarts")).alias("restart_delta"),
+    return over_preceding_rows(matrix, keys, FILL_ROWS + 1, derive).selectExpr(
+        *keys,
+        "ts",
+        *[f"_{metric} AS {metric}" for metric in POD_METRICS],
+        f"{' + '.join(f'int({metric} IS NULL AND _{metric} IS NOT NULL)' for metric in POD_METRICS)} AS n_filled",
+        f"{sql.positive_rise(f'_{RESTARTS}', '_previous_restarts')} AS restart_delta",
     )
 
 
 def is_complete() -> Column:
     """Whether a filled row has every metric but the restart count. Infinite values count."""
-    return all_of(F.isnotnull(metric) for metric in REQUIRED_METRICS)
+    return F.expr(" AND ".join(f"{metric} IS NOT NULL" for metric in REQUIRED_METRICS))
 
 
 def add_rolling(rows: DataFrame, keys: Sequence[str], window_rows: int = ROLLING_ROWS) -> DataFrame:
     """Add each base column's mean and sample deviation over the finite values of the last rows."""
 
-    def derive(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(1 - window_rows, 0)
-        columns = {}
+    def derive(window: str) -> list[str]:
+        frame = f"OVER ({window} ROWS {window_rows - 1} PRECEDING)"
+        columns = []
         for base, (mean, deviation) in ROLLING_COLUMNS.items():
-            value = finite(F.col(base))
-            columns[mean] = F.avg(value).over(frame)
-            columns[deviation] = F.coalesce(F.stddev_samp(value).over(frame), F.lit(0.0))
+            columns.append(f"avg({sql.finite(base)}) {frame} AS {mean}")
+            columns.append(f"coalesce(stddev_samp({sql.finite(base)}) {frame}, 0) AS {deviation}")
         return columns
 
     return over_preceding_rows(rows, keys, window_rows - 1, derive)

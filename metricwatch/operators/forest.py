@@ -24,8 +24,8 @@ from metricwatch.vocabulary import MODEL_FEATURES
 
 SAMPLE_SIZE = 256
 MIN_FITTED_ROWS = 2
-# Packed nodes take 40 bytes each, so a broadcast stays below 40 MB.
-BROADCAST_NODE_LIMIT = 1_000_000
+# A packed node takes about 250 bytes, which holds a broadcast to some 50 MB.
+BROADCAST_NODE_LIMIT = 200_000
 ROWS_PER_SHARD = 200_000
 
 
@@ -141,7 +141,7 @@ def _uniform(purpose: str, seed: int, *identity: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), *identity), 12) + 0.5) / 2.0**52
 
 
-def _tree_candidates(rows: DataFrame, heads: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+def tree_candidates(rows: DataFrame, heads: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
     """Offer every row to every tree with the same small chance, independently.
 
     The chance leaves a margin of ten deviations over the sample size. The first tree to get a row
@@ -153,10 +153,10 @@ def _tree_candidates(rows: DataFrame, heads: DataFrame, features: Sequence[str],
     skipped = F.floor(F.log(_uniform("first tree", seed, "row_id")) / F.log1p(-F.col("chance")))
     first_tree, tree_no = F.col("first_tree"), F.col("tree_no")
     return (
-        rows.join(heads.select("model_id", "scaler", chance.alias("chance")), "model_id")
+        rows.join(lookup_side(heads).select("model_id", "scaler", chance.alias("chance")), "model_id")
         .withColumn("first_tree", F.zeroifnull(skipped))
         .where(first_tree <= last_tree)
-        .select("model_id", "row_id", "chance", first_tree, *scaled_features(features, F.col("scaler")))
+        .selectExpr("model_id", "row_id", "chance", "first_tree", *scaled_features(features))
         .withColumn("tree_no", F.explode(F.sequence(first_tree, F.lit(last_tree))))
         .where((tree_no == first_tree) | (_uniform("later tree", seed, "row_id", "tree_no") < F.col("chance")))
         .select("model_id", "tree_no", _uniform("draw", seed, "row_id", "tree_no").alias("lot"), *features)
@@ -188,7 +188,7 @@ def fit_forests(rows: DataFrame, features: Sequence[str], settings: ForestSettin
         .where(F.col("n_fitted") >= MIN_FITTED_ROWS)
         .withColumn("sample_size", F.least("n_fitted", F.lit(SAMPLE_SIZE)))
     )
-    trees = _tree_candidates(rows, heads, features, settings).groupBy("model_id", "tree_no")
+    trees = tree_candidates(rows, heads, features, settings).groupBy("model_id", "tree_no")
     return Forests(heads, materialize(trees.applyInArrow(grow, SCHEMAS["model_nodes"])), features)
 
 

@@ -1,13 +1,20 @@
-"""Evaluating irregular samples at regular ticks."""
+"""Evaluating irregular samples at regular ticks, each of which looks five minutes back.
+
+Stored history is gathered into *chunks*: one series' distinct samples of one hour, about 240. That
+takes a single shuffle, drops repeats before it and splits a long series by time. Every tick then
+finds its samples in the chunk by position. Streams, whose ticks must close one by one, use
+``at_ticks`` instead.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricwatch.functions import sql
 from metricwatch.functions.numbers import is_finite
-from metricwatch.functions.times import MICROS, ceil_micros, grid_between
-from metricwatch.operators.history import SLICE, overlapping_slices, ticks_in_slice
+from metricwatch.functions.times import HOUR, MICROS, grid_between
+from metricwatch.operators.history import SLICE, overlapping_slices
 from metricwatch.vocabulary import LOOKBACK_SECONDS, STEP_SECONDS
 
 LOOKBACK_MICROS = LOOKBACK_SECONDS * MICROS
@@ -18,28 +25,59 @@ def is_reading() -> Column:
     return F.col("value").isNull() | is_finite("value")
 
 
+def hourly_chunks(rows: DataFrame, series: Sequence[str], columns: Sequence[str], reach_seconds: int = 0) -> DataFrame:
+    """Per series and hour (``SLICE``), its ``chunk``: the distinct rows in time order.
+
+    A row holds its time ``at`` in epoch microseconds and the given columns. The chunk starts
+    ``reach_seconds`` before its hour.
+    """
+    chunk = F.sort_array(F.collect_set(F.struct(F.unix_micros("ts").alias("at"), *columns)))
+    return overlapping_slices(rows, "ts", reach_seconds).groupBy(*series, SLICE).agg(chunk.alias("chunk"))
+
+
+def chunks_with_ticks(rows: DataFrame, series: Sequence[str], columns: Sequence[str], step_seconds: int) -> DataFrame:
+    """Hourly chunks with their hour's ``ticks`` (epoch microseconds) and all rows that those can see."""
+    ticks = grid_between(F.col(SLICE), F.col(SLICE) + (HOUR * MICROS - 1), step_seconds)
+    return hourly_chunks(rows, series, columns, LOOKBACK_SECONDS).withColumn("ticks", ticks)
+
+
+def tick_windows(chunks: DataFrame, step_seconds: int) -> DataFrame:
+    """One row per chunk and tick that sees any of its rows: ``chunk[oldest]`` to ``chunk[newest]``.
+
+    ``tick`` is in epoch microseconds and ``tick_no`` is its position in ``ticks``. Positions are
+    found in one sweep per chunk, and the chunk itself is passed on without being copied.
+    """
+    step = step_seconds * MICROS
+
+    def rows_aged(age: int) -> str:
+        """For each tick, how many rows are at least ``age`` microseconds old by then."""
+        first_tick_no = f"int(least(greatest((row.at + {age + step - 1} - _first) div {step}, 0), _n_ticks))"
+        starts = f"concat(array(0), transform(chunk, row -> {first_tick_no}), array(_n_ticks))"
+        counts = "flatten(transform(sequence(0, size(chunk)), n -> array_repeat(n, starts[n + 1] - starts[n])))"
+        return f"coalesce({sql.let('starts', starts, counts)}, array())"
+
+    return (
+        chunks.selectExpr("*", "ticks[0] AS _first", "size(ticks) AS _n_ticks")
+        .selectExpr("*", f"{rows_aged(0)} AS _appeared", f"{rows_aged(LOOKBACK_MICROS + 1)} AS _expired")
+        .selectExpr("*", "posexplode_outer(ticks) AS (tick_no, tick)")
+        .selectExpr(*chunks.columns, "tick_no", "tick", "_expired[tick_no] AS oldest", "_appeared[tick_no] - 1 AS newest")
+        .where(f"get(chunk, newest).at >= tick - {LOOKBACK_MICROS}")
+    )
+
+
 def grid_values(samples: DataFrame, series: Sequence[str], step_seconds: int = STEP_SECONDS) -> DataFrame:
     """Each series' newest sample of the last five minutes, at every multiple of ``step_seconds``.
 
     Returns the series columns, ``ts``, ``sample_ts`` and ``value``. Values are never interpolated,
-    and a null sample stops the series until its next one. Samples are first reduced to the newest
-    per step, so a window holds about an hour of steps however dense or repetitive the series is.
+    and a null sample stops the series until its next one.
     """
-    own_tick = F.col("_tick")
-    newest = (
-        samples.where(is_reading())
-        .groupBy(*series, ceil_micros(F.unix_micros("ts"), step_seconds).alias("_tick"))
-        .agg(F.max("ts").alias("sample_ts"), F.max_by("value", "ts").alias("value"))
-    )
-    replaced_at = F.lead(own_tick).over(Window.partitionBy(*series, SLICE).orderBy(own_tick))
-    holds_until = F.least(replaced_at - 1, F.unix_micros("sample_ts") + LOOKBACK_MICROS)
-    return (
-        overlapping_slices(newest, own_tick, LOOKBACK_SECONDS)
-        .withColumn("_until", holds_until)
-        .where(F.col("value").isNotNull())
-        .withColumn("_tick", F.explode(ticks_in_slice(own_tick, F.col("_until"), step_seconds)))
-        .select(*series, F.timestamp_micros("_tick").alias("ts"), "sample_ts", "value")
-    )
+    windows = tick_windows(chunks_with_ticks(samples.where(is_reading()), series, ["value"], step_seconds), step_seconds)
+    return windows.selectExpr(
+        *series,
+        "timestamp_micros(tick) AS ts",
+        "timestamp_micros(get(chunk, newest).at) AS sample_ts",
+        "get(chunk, newest).value AS value",
+    ).where("value IS NOT NULL")
 
 
 def event_time(rows: DataFrame, time: Column, name: str, derived_from: str) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from metricwatch.functions.times import HOUR, MICROS, floor_micros, grid_between
+from metricwatch.functions.times import HOUR, MICROS, floor_micros
 from metricwatch.sources.storage import lookup_side, materialize
 
 SLICE = "_slice"
@@ -25,47 +25,38 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def overlapping_slices(rows: DataFrame, micros: Column, reach_seconds: int, slice_seconds: int = HOUR) -> DataFrame:
+def overlapping_slices(rows: DataFrame, time: str, reach_seconds: int, slice_seconds: int = HOUR) -> DataFrame:
     """Put each row in its own slice and in every later one that starts within ``reach_seconds``.
 
     Adds ``SLICE``, the slice's start in epoch microseconds.
     """
-    slices = grid_between(floor_micros(micros, slice_seconds), micros + reach_seconds * MICROS, slice_seconds)
-    return rows.withColumn(SLICE, F.explode(slices))
-
-
-def ticks_in_slice(first: Column, last: Column, step_seconds: int, slice_seconds: int = HOUR) -> Column:
-    """The grid times in [first, last] that belong to the row's slice; null without any."""
-    end = F.col(SLICE) + (slice_seconds * MICROS - 1)
-    return grid_between(F.greatest(first, F.col(SLICE)), F.least(last, end), step_seconds)
+    micros = F.unix_micros(time)
+    starts = F.sequence(floor_micros(micros, slice_seconds), micros + reach_seconds * MICROS, F.lit(slice_seconds * MICROS))
+    return rows.withColumn(SLICE, F.explode(starts))
 
 
 def over_preceding_rows(
     rows: DataFrame,
     keys: Sequence[str],
     reach: int,
-    derive: Callable[[WindowSpec], dict[str, Column]],
+    derive: Callable[[str], list[str]],
     slice_seconds: int = HOUR,
 ) -> DataFrame:
-    """Add the columns ``derive(window)``, which may look at up to ``reach`` preceding rows by ``ts``.
+    """Add SQL window expressions that look at up to ``reach`` preceding rows by ``ts``.
 
+    ``derive`` gets a window's ``PARTITION BY ... ORDER BY ...`` and returns the named expressions.
     Only the first ``reach`` rows of a slice depend on other slices. They are derived in a second
     window that holds just the first and last ``reach`` rows of each slice. Keys and ``ts`` must
     identify a row.
     """
-    inside = Window.partitionBy(*keys, SLICE).orderBy("ts")
-    across = Window.partitionBy(*keys).orderBy("ts")
-    sliced = rows.withColumn(SLICE, floor_micros(F.unix_micros("ts"), slice_seconds))
-    at_head = F.lag("ts", reach).over(inside).isNull()
-    at_tail = F.lead("ts", reach).over(inside).isNull()
-    interior = sliced.withColumns({"_head": at_head, **derive(inside)}).where(~F.col("_head"))
-    heads = (
-        sliced.withColumns({"_head": at_head, "_tail": at_tail})
-        .where(F.col("_head") | F.col("_tail"))
-        .withColumns(derive(across))
-        .where("_head")
-    )
-    return interior.unionByName(heads.drop("_tail")).drop(SLICE, "_head")
+    inside, across = (f"PARTITION BY {', '.join(group)} ORDER BY ts" for group in ([*keys, SLICE], keys))
+    # Both branches read this one shuffle.
+    sliced = rows.withColumn(SLICE, floor_micros(F.unix_micros("ts"), slice_seconds)).repartition(*keys, SLICE)
+    at_head = f"lag(ts, {reach}) OVER ({inside}) IS NULL AS _head"
+    at_tail = f"lead(ts, {reach}) OVER ({inside}) IS NULL AS _tail"
+    interior = sliced.selectExpr("*", at_head, *derive(inside)).where("NOT _head")
+    seams = sliced.selectExpr("*", at_head, at_tail).where("_head OR _tail").drop("_tail")
+    return interior.union(seams.selectExpr("*", *derive(across)).where("_head")).drop(SLICE, "_head")
 
 
 def with_streaks(

@@ -6,6 +6,7 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricwatch.functions import sql
 from metricwatch.functions.labels import labelled_anomaly
 from metricwatch.functions.numbers import finite, is_finite
 from metricwatch.functions.times import HOUR, shift
@@ -89,13 +90,13 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
 
 def feature_values(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per row and feature: the keys, ``feature_no`` and the ``value`` if it is finite."""
-    values = rows.select(*keys, F.posexplode(F.array(*features)).alias("feature_no", "value"))
+    values = rows.select(*keys, F.expr(f"posexplode(array({', '.join(features)})) AS (feature_no, value)"))
     return values.withColumn("value", finite(F.col("value")))
 
 
 def feature_name(features: Sequence[str], number: str = "feature_no") -> Column:
     """The name behind a feature's position."""
-    return F.get(F.lit(list(features)), F.col(number))
+    return F.expr(f"{sql.name_array(features)}[{number}]")
 
 
 def _quartiles() -> list[Column]:

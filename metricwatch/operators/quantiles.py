@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.operators.history import so_far
-from metricwatch.sources.storage import settle
+from metricwatch.sources.storage import lookup_side, settle
 
 QUARTILES = (0.25, 0.5, 0.75)
 MAX_CELLS = 1 << 18
@@ -54,8 +54,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Seque
     targets = settle(_cells_holding_rank(counted.select("*", F.posexplode(ranks).alias("slot", "rank"))))
 
     finer = F.when(F.col("size") <= MAX_CELLS, value).otherwise(F.floor((value - low) / (high - low) * MAX_CELLS))
-    while not (unresolved := targets.where(low < high)).isEmpty():
-        inside = values.join(unresolved, list(keys)).where(value.between(low, high))
+    while not targets.where(low < high).isEmpty():
+        inside = values.join(lookup_side(targets).where(low < high), list(keys)).where(value.between(low, high))
         narrowed = _cells_holding_rank(_count_cells(inside, [*keys, "n", "slot", "rank"], finer))
         targets = settle(targets.where(low == high).unionByName(narrowed))
 

@@ -10,7 +10,7 @@ from metricwatch.functions.labels import or_unknown, selector
 from metricwatch.functions.numbers import any_of
 from metricwatch.functions.times import HOUR, floor_time, seconds_between, utc_date
 from metricwatch.operators.counters import counter_rates
-from metricwatch.operators.grid import grid_values, is_reading
+from metricwatch.operators.grid import grid_values
 
 SERIES = ("series_id", "metric", "pod")
 SAMPLE_KEY = ("series_id", "ts")
@@ -76,28 +76,30 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return distinct.withColumns({"labels": F.map_from_entries("labels"), "day": utc_date("ts")})
 
 
-def ingest_ledger(delivered: DataFrame) -> DataFrame:
-    """Account, per day and metric, for every delivered row: repeated, rejected or stored."""
-    stored, late = F.col("stored"), F.col("late")
-    is_late = seconds_between("ts", "received_at") > names.LOOKBACK_SECONDS
-    distinct = (
-        delivered.groupBy(*SAMPLE_KEY, "metric", is_reading().alias("stored"), is_late.alias("late"))
-        .agg(F.count("*").alias("n_delivered"))
-        .withColumn("day", utc_date("ts"))
+def ingest_ledger(delivered: DataFrame, stored: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Account, per day and metric, for every delivered row: it was stored, rejected or a repeat."""
+    # A partition folder gives an empty metric name back as null.
+    group = utc_date("ts").alias("day"), F.coalesce("metric", F.lit("")).alias("metric")
+    stored_series = stored.groupBy(*group, "series_id").agg(
+        F.count("*").alias("n_stored"),
+        F.lit(1).alias("n_series"),
+        F.count_if(seconds_between("ts", "received_at") > names.LOOKBACK_SECONDS).alias("n_late"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
-    per_series = distinct.groupBy("day", "metric", "series_id").agg(
-        F.sum("n_delivered").alias("n_delivered"),
-        F.sum(F.col("n_delivered") - 1).alias("n_repeats"),
-        F.count_if(~stored).alias("n_rejected"),
-        F.count_if(stored).alias("n_stored"),
-        F.count_if(stored & late).alias("n_late"),
-        F.min(F.when(stored, F.col("ts"))).alias("first_ts"),
-        F.max(F.when(stored, F.col("ts"))).alias("last_ts"),
+    tallies = stored_series
+    for rows, name in ((delivered, "n_delivered"), (rejected, "n_rejected")):
+        tallies = tallies.unionByName(rows.groupBy(*group).agg(F.count("*").alias(name)), allowMissingColumns=True)
+    n_delivered, n_rejected, n_stored, n_series, n_late = (
+        F.zeroifnull(F.sum(name)).alias(name) for name in ("n_delivered", "n_rejected", "n_stored", "n_series", "n_late")
     )
-    return per_series.groupBy("day", "metric").agg(
-        *[F.sum(count).alias(count) for count in ("n_delivered", "n_repeats", "n_rejected", "n_stored")],
-        F.count_if(F.col("n_stored") > 0).alias("n_series"),
-        F.sum("n_late").alias("n_late"),
+    return tallies.groupBy("day", "metric").agg(
+        n_delivered,
+        (n_delivered - n_rejected - n_stored).alias("n_repeats"),
+        n_rejected,
+        n_stored,
+        n_series,
+        n_late,
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )

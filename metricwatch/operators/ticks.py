@@ -1,23 +1,19 @@
 """The detector's view: at every tick, each pod's newest feature row from the last five minutes alone.
 
-Streams have no row windows, so a tick gathers its pod's five minutes of pivoted rows (21 at the
-usual step) into a list, newest first, and fills, drops and averages inside that list.
+Streams have no row windows, so a tick takes its pod's five minutes of pivoted rows (21 at the
+usual step) as a list, newest first, and fills, drops and averages inside that list.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.functions.numbers import all_of, is_finite, nan_to_null, positive_rise
+from metricwatch.functions import sql
 from metricwatch.functions.times import ceil_time, shift
-from metricwatch.operators.features import FILL_ROWS, ROLLING_ROWS, latest_delivery, pivot_metrics
-from metricwatch.operators.grid import LOOKBACK_MICROS, at_ticks, event_time
-from metricwatch.operators.history import SLICE, overlapping_slices, ticks_in_slice
+from metricwatch.operators.features import FILL_ROWS, ROLLING_ROWS, pivot_metrics
+from metricwatch.operators.grid import at_ticks, chunks_with_ticks, event_time, tick_windows
 from metricwatch.vocabulary import (
     BASE_COLUMNS,
     DETECTION_SECONDS,
-    FEATURE_COLUMNS,
     LOOKBACK_SECONDS,
     POD_METRICS,
     REQUIRED_METRICS,
@@ -25,101 +21,61 @@ from metricwatch.vocabulary import (
     ROLLING_COLUMNS,
 )
 
-
-def _newest_first(*order: Column | str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*order, *POD_METRICS)), asc=False)
-
-
-def _indexes(items: Column) -> Column:
-    return F.sequence(F.lit(0), F.size(items) - 1)
-
-
-def _mean(values: Column) -> Column:
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+# The last delivery, with NaN for a delivered gap so that null can mean that nothing came.
+_DELIVERED = "max_by(coalesce(value, double('NaN')), received_at)"
 
 
-def _deviation(values: Column, mean: Column) -> Column:
-    squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))
-    varies = F.array_min(values) < F.array_max(values)
-    return F.when(varies, F.sqrt(squares / (F.size(values) - 1))).otherwise(0.0)
+def _filled(metric: str, rows_back: int = 0) -> str:
+    """A metric's filled value ``rows_back`` rows before position ``i`` of ``rows``."""
+    return f"coalesce({', '.join(f'get(rows, i + {rows_back + older}).{metric}' for older in range(FILL_ROWS + 1))})"
 
 
 def _newest_features(windows: DataFrame) -> DataFrame:
     """Turn each (tick, pod, rows) into the features of its newest complete row, if it has one."""
-    rows, recent = F.col("rows"), F.col("recent")
-
-    def filled(metric: str, index: Column) -> Column:
-        return F.coalesce(*[F.get(rows, index + older)[metric] for older in range(FILL_ROWS + 1)])
-
-    def is_complete(index: Column) -> Column:
-        return all_of(filled(metric, index).isNotNull() for metric in REQUIRED_METRICS)
-
-    def base_row(index: Column) -> Column:
-        return F.struct(
-            F.get(rows, index)["ts"].alias("ts"),
-            *[filled(metric, index).alias(metric) for metric in REQUIRED_METRICS],
-            positive_rise(filled(RESTARTS, index), filled(RESTARTS, index + 1)).alias("restart_delta"),
-        )
-
-    survivors = F.transform(F.slice(F.filter(_indexes(rows), is_complete), 1, ROLLING_ROWS), base_row)
+    is_complete = " AND ".join(f"{_filled(metric)} IS NOT NULL" for metric in REQUIRED_METRICS)
+    surviving = f"slice(filter(sequence(0, size(rows) - 1), i -> {is_complete}), 1, {ROLLING_ROWS})"
+    metrics = ", ".join(f"{_filled(metric)} AS {metric}" for metric in REQUIRED_METRICS)
+    restart_delta = sql.positive_rise(_filled(RESTARTS), _filled(RESTARTS, rows_back=1))
+    recent = f"transform({surviving}, i -> struct(rows[i].at AS at, {metrics}, {restart_delta} AS restart_delta))"
+
+    finite_values, means, statistics = [], [], []
+    for base, (mean, deviation) in ROLLING_COLUMNS.items():
+        values = f"_{base}"
+        squares = f"aggregate({values}, 0D, (total, x) -> total + (x - {mean}) * (x - {mean}))"
+        varies = f"array_min({values}) < array_max({values})"
+        finite_values.append(f"filter(recent.{base}, x -> {sql.is_finite('x')}) AS {values}")
+        means.append(f"try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values})) AS {mean}")
+        statistics += [mean, f"if({varies}, sqrt({squares} / (size({values}) - 1)), 0) AS {deviation}"]
+
+    newest = [f"recent[0].{base} AS {base}" for base in BASE_COLUMNS]
     # A generator drops the empty lists; a filter would be pushed down and build them twice.
-    unless_empty = F.explode(F.filter(F.array(survivors), lambda kept: F.size(kept) > 0))
-    finite_values = {base: F.col(f"_{base}") for base in BASE_COLUMNS}
     return (
-        windows.select("tick", "pod", unless_empty.alias("recent"))
-        .select(
-            "tick",
-            "pod",
-            *[recent[0][name].alias(name) for name in ("ts", *BASE_COLUMNS)],
-            *[F.filter(recent[base], is_finite).alias(f"_{base}") for base in BASE_COLUMNS],
-        )
-        .withColumns({mean: _mean(finite_values[base]) for base, (mean, _) in ROLLING_COLUMNS.items()})
-        .withColumns({std: _deviation(finite_values[base], F.col(mean)) for base, (mean, std) in ROLLING_COLUMNS.items()})
-        .select("tick", "pod", "ts", *FEATURE_COLUMNS)
+        windows.selectExpr("tick", "pod", f"explode(filter(array({recent}), kept -> size(kept) > 0)) AS recent")
+        .selectExpr("tick", "pod", "timestamp_micros(recent[0].at) AS ts", *newest, *finite_values)
+        .selectExpr("*", *means)
+        .selectExpr("tick", "pod", "ts", *BASE_COLUMNS, *statistics)
     )
 
 
-def hindsight_features(points: DataFrame, interval_seconds: int = DETECTION_SECONDS) -> DataFrame:
-    """Tick features over stored history, with late and revised points in place.
-
-    Rows are shuffled by pod and hour before they are repeated for their ticks, so the repeats
-    never cross the network.
-    """
-    micros = F.unix_micros("ts")
-    windows = (
-        overlapping_slices(pivot_metrics(points, ["pod"], latest_delivery), micros, LOOKBACK_SECONDS)
-        .repartition("pod", SLICE)
-        .withColumn("tick", F.explode(ticks_in_slice(micros, micros + LOOKBACK_MICROS, interval_seconds)))
-        .groupBy(F.timestamp_micros("tick").alias("tick"), "pod", SLICE)
-        .agg(_newest_first("ts").alias("rows"))
+def hindsight_features(matrix: DataFrame, interval_seconds: int = DETECTION_SECONDS) -> DataFrame:
+    """Tick features over stored history, given as one row of the six metrics per pod and ``ts``."""
+    chunks = chunks_with_ticks(matrix, ["pod"], POD_METRICS, interval_seconds)
+    windows = tick_windows(chunks, interval_seconds).selectExpr(
+        "timestamp_micros(tick) AS tick", "pod", "reverse(slice(chunk, oldest + 1, newest - oldest + 1)) AS rows"
     )
     return _newest_features(windows)
 
 
-def _delivered(belongs: Column) -> Column:
-    """The last delivery, with NaN for a delivered gap so that null can mean 'nothing came'."""
-    return F.max_by(F.coalesce("value", F.lit(math.nan)), F.when(belongs, F.col("received_at")))
-
-
 def _merge_deliveries(windows: DataFrame) -> DataFrame:
     """Fold the ``deliveries`` that share a time into one of ``rows``; per metric the newest counts."""
-    deliveries, starts = F.col("deliveries"), F.col("starts")
-
-    def opens_row(index: Column) -> Column:
-        return ~deliveries[index]["ts"].eqNullSafe(F.get(deliveries, index - 1)["ts"])
-
-    def overlay(newer: Column, older: Column) -> Column:
-        return F.struct(*[F.coalesce(newer[name], older[name]).alias(name) for name in ("ts", "arrival", *POD_METRICS)])
-
-    def as_row(merged: Column) -> Column:
-        return F.struct(merged["ts"].alias("ts"), *[nan_to_null(merged[name]).alias(name) for name in POD_METRICS])
-
-    def row(start: Column, row_no: Column) -> Column:
-        end = F.coalesce(F.get(starts, row_no + 1), F.size(deliveries))
-        return F.aggregate(F.slice(deliveries, start + 2, end - start - 1), deliveries[start], overlay, as_row)
-
-    with_starts = windows.withColumn("starts", F.filter(_indexes(deliveries), opens_row))
-    return with_starts.select("tick", "pod", F.transform(starts, row).alias("rows"))
+    opens_row = "i = 0 OR deliveries[i].at != deliveries[i - 1].at"
+    older_ones = "slice(deliveries, start + 2, coalesce(get(starts, n + 1), size(deliveries)) - start - 1)"
+    overlay = ", ".join(f"coalesce(newer.{name}, older.{name}) AS {name}" for name in ("at", "arrival", *POD_METRICS))
+    gaps_as_null = ", ".join(f"nanvl(merged.{name}, NULL) AS {name}" for name in POD_METRICS)
+    row = f"""aggregate({older_ones}, deliveries[start], (newer, older) -> struct({overlay}),
+                        merged -> struct(merged.at AS at, {gaps_as_null}))"""
+    with_starts = windows.selectExpr("*", f"filter(sequence(0, size(deliveries) - 1), i -> {opens_row}) AS starts")
+    return with_starts.selectExpr("tick", "pod", f"transform(starts, (start, n) -> {row}) AS rows")
 
 
 def live_features(points: DataFrame, interval_seconds: int = DETECTION_SECONDS) -> DataFrame:
@@ -131,10 +87,15 @@ def live_features(points: DataFrame, interval_seconds: int = DETECTION_SECONDS)
     """
     arrived = event_time(points, ceil_time("received_at", interval_seconds), "arrived", "received_at")
     in_time = points.where(F.col("received_at") <= shift("ts", LOOKBACK_SECONDS))
-    deliveries = pivot_metrics(in_time.select("*", arrived), ["pod", "arrived"], _delivered)
+    deliveries = pivot_metrics(in_time.select("*", arrived), ["pod", "arrived"], _DELIVERED).selectExpr(
+        "pod",
+        "ts",
+        "arrived",
+        f"struct(unix_micros(ts) AS at, unix_micros(arrived) AS arrival, {', '.join(POD_METRICS)}) AS delivery",
+    )
     windows = (
-        at_ticks(deliveries.withColumn("arrival", F.unix_micros("arrived")), interval_seconds, known_from="arrived")
+        at_ticks(deliveries, interval_seconds, known_from="arrived")
         .groupBy("tick", "pod")
-        .agg(_newest_first("ts", "arrival").alias("deliveries"))
+        .agg(F.sort_array(F.collect_list("delivery"), asc=False).alias("deliveries"))
     )
     return _newest_features(_merge_deliveries(windows))

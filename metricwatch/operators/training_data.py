@@ -125,7 +125,6 @@ def packed_scaler() -> Column:
     return F.sort_array(F.collect_list(F.struct("feature_no", entry)))["entry"]
 
 
-def scaled_features(features: Sequence[str], scaler: Column) -> list[Column]:
-    """Each feature as (value - center) / scale by a packed scaler; null by an empty one."""
-    entries = [F.get(scaler, index) for index in range(len(features))]
-    return [((F.col(name) - entry["center"]) / entry["scale"]).alias(name) for name, entry in zip(features, entries)]
+def scaled_features(features: Sequence[str]) -> list[str]:
+    """SQL for each feature as (value - center) / scale by the packed ``scaler``; null by an empty one."""
+    return [f"({name} - get(scaler, {no}).center) / get(scaler, {no}).scale AS {name}" for no, name in enumerate(features)]

@@ -1,11 +1,14 @@
-"""What runs inside the forest's tasks: growing one tree, and walking a batch of rows down trees.
+"""What runs inside the forest's tasks: growing one tree, and scoring one batch of rows.
 
-The method is that of Liu, Ting and Zhou, "Isolation Forest" (2008). The module is shipped with the
-tasks, so executors need only NumPy and Arrow.
+Trees follow Liu, Ting and Zhou, "Isolation Forest" (2008). Rows find their leaves by intersecting
+bit sets instead of walking down, after Lucchese et al., "QuickScorer" (2015). The module is shipped
+with the tasks, so executors need only NumPy and Arrow.
 """
 
 import math
+import operator
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,10 @@ LEAF = -1
 NODE_COLUMNS = ("node_no", "feature_no", "split", "left_no", "right_no", "n_rows", "depth")
 
 _EULER = 0.5772156649
-# Rows times trees walked at once; small enough for the working arrays to stay in the CPU cache.
-_WALK_CELLS = 16_384
-
-Forest = dict[str, np.ndarray]
+_WORD = 64
+# Leaves and rows handled at once; few enough for the working arrays to stay in the CPU cache.
+_BLOCK_LEAVES = 4_096
+_BLOCK_ROWS = 384
 
 
 def expected_depth(n_rows: np.ndarray) -> np.ndarray:
@@ -57,49 +60,75 @@ def grow_tree(sample: np.ndarray, feature_share: float, random: np.random.Genera
     return nodes
 
 
-def pack_forest(nodes: pa.Table, scaler: list[dict], sample_size: int, inputs: tuple[str, ...]) -> Forest:
-    """Lay one model out as flat arrays for ``score_matrix``, whose columns will be ``inputs``."""
+def _leaf_boxes(nodes: pa.Table, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every leaf as the box (low, high] of scaled values that reach it, with its path length.
+
+    Each tree's leaves are padded with empty boxes to a whole number of words.
+    """
     nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    column = {name: nodes[name].to_numpy() for name in ("tree_no", *NODE_COLUMNS)}
-    tree_start = np.unique(column["tree_no"], return_inverse=True)[1] * (column["node_no"].max() + 1)
-    addresses = tree_start + column["node_no"]
-    is_leaf = column["feature_no"] == LEAF
-    # A leaf is its own child, so every row can take the same number of steps.
-    children = [
-        np.searchsorted(addresses, tree_start + np.where(is_leaf, column["node_no"], column[side]))
-        for side in ("left_no", "right_no")
+    node_no, feature, split, left_no, right_no, n_rows, depth = (nodes[name].to_numpy() for name in NODE_COLUMNS)
+    tree = np.unique(nodes["tree_no"].to_numpy(), return_inverse=True)[1]
+    tree_start = tree * (node_no.max() + 1)
+    low, high = (np.full((len(tree), n_features), edge) for edge in (-np.inf, np.inf))
+    for level in range(depth.max()):
+        parent = np.flatnonzero((depth == level) & (feature != LEAF))
+        left, right = (np.searchsorted(tree_start + node_no, (tree_start + no)[parent]) for no in (left_no, right_no))
+        low[left] = low[right] = low[parent]
+        high[left] = high[right] = high[parent]
+        np.minimum.at(high, (left, feature[parent]), split[parent])
+        np.maximum.at(low, (right, feature[parent]), split[parent])
+
+    leaves = np.flatnonzero(feature == LEAF)
+    per_tree = np.bincount(tree[leaves])
+    gaps = np.repeat(per_tree.cumsum(), -per_tree % _WORD)
+    path_length = (depth + expected_depth(n_rows))[leaves]
+    return tuple(np.insert(part, gaps, 0, axis=0) for part in (low[leaves], high[leaves], path_length))
+
+
+def _index_leaves(low: np.ndarray, high: np.ndarray, path_length: np.ndarray) -> dict:
+    """For each feature, its ``cuts`` and, as bits, the leaves that each stretch between cuts ``allows``."""
+    cuts = [np.unique(np.concatenate([lows, highs, [np.inf]])) for lows, highs in zip(low.T, high.T)]
+    allows = [
+        np.packbits((lows < ends[:, None]) & (ends[:, None] <= highs), axis=1, bitorder="little").view("<u8")
+        for lows, highs, ends in zip(low.T.copy(), high.T.copy(), cuts)
     ]
+    # A word without a set bit points one place past its leaves, at a length of 0.
+    return {"cuts": cuts, "allows": allows, "path_length": np.pad(path_length.reshape(-1, _WORD), ((0, 0), (0, 1)))}
+
+
+def pack_forest(nodes: pa.Table, scaler: list[dict], sample_size: int, inputs: tuple[str, ...]) -> dict:
+    """Prepare one model for ``score_matrix``, whose columns will be ``inputs``."""
+    boxes = _leaf_boxes(nodes, len(scaler))
+    starts = range(0, len(boxes[0]), _BLOCK_LEAVES)
     return {
-        "inputs": np.array([inputs.index(entry["feature"]) for entry in scaler], dtype=np.intp),
+        "inputs": [inputs.index(entry["feature"]) for entry in scaler],
         "center": np.array([entry["center"] for entry in scaler]),
         "scale": np.array([entry["scale"] for entry in scaler]),
-        "roots": np.flatnonzero(column["node_no"] == 0),
-        "feature": np.where(is_leaf, 0, column["feature_no"]),
-        "split": column["split"],
-        "children": np.column_stack(children).ravel(),
-        "path_length": column["depth"] + expected_depth(column["n_rows"]),
-        "height": column["depth"].max(),
-        "usual_path_length": expected_depth(np.array(sample_size)),
+        "blocks": [_index_leaves(*(part[start : start + _BLOCK_LEAVES] for part in boxes)) for start in starts],
+        "usual_total": len(nodes["tree_no"].unique()) * max(float(expected_depth(np.array(sample_size))), 1),
     }
 
 
-def score_matrix(forest: Forest, matrix: np.ndarray) -> np.ndarray:
+def _total_path_length(block: dict, scaled: np.ndarray) -> np.ndarray:
+    """Each row's path lengths over a block of leaves: it lands in those that all its features allow."""
+    stretches = [np.searchsorted(cuts, values) for cuts, values in zip(block["cuts"], scaled.T)]
+    word_start = np.arange(len(block["path_length"])) * (_WORD + 1)
+    total = np.empty(len(scaled))
+    for start in range(0, len(scaled), _BLOCK_ROWS):
+        rows = slice(start, start + _BLOCK_ROWS)
+        allowed = (table.take(stretch[rows], axis=0) for table, stretch in zip(block["allows"], stretches))
+        bit = np.bitwise_count(reduce(operator.iand, allowed) - np.uint64(1))
+        total[rows] = block["path_length"].take(word_start + bit).sum(axis=1)
+    return total
+
+
+def score_matrix(forest: dict, matrix: np.ndarray) -> np.ndarray:
     """Each row's anomaly score in (0, 1], or NaN if a feature that the model uses isn't finite."""
     values = matrix[:, forest["inputs"]]
     with np.errstate(over="ignore", invalid="ignore"):
-        scaled = np.ascontiguousarray((values - forest["center"]) / forest["scale"])
-    mean_path = np.empty(len(scaled))
-    step = max(1, _WALK_CELLS // len(forest["roots"]))
-    for start in range(0, len(scaled), step):
-        block = scaled[start : start + step]
-        row_start = np.arange(len(block))[:, None] * block.shape[1]
-        node = np.tile(forest["roots"], (len(block), 1))
-        for _ in range(forest["height"]):
-            goes_right = block.take(row_start + forest["feature"].take(node)) > forest["split"].take(node)
-            node = forest["children"].take(node + node + goes_right)
-        mean_path[start : start + step] = forest["path_length"].take(node).mean(axis=1)
-    scores = np.exp2(-mean_path / max(forest["usual_path_length"], 1))
-    return np.where(np.isfinite(values).all(axis=1), scores, np.nan)
+        scaled = np.nan_to_num((values - forest["center"]) / forest["scale"])
+    total = sum(_total_path_length(block, scaled) for block in forest["blocks"])
+    return np.where(np.isfinite(values).all(axis=1), np.exp2(-total / forest["usual_total"]), np.nan)
 
 
 def as_matrix(columns) -> np.ndarray:

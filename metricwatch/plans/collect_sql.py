@@ -61,12 +61,14 @@ _RUN_MATRIX = f"""
 SELECT run_id, pod, ts, {", ".join(f"max(value) FILTER (metric = '{name}') AS {name}" for name in POD_METRICS)}
 FROM points GROUP BY run_id, pod, ts"""
 
+_KEPT = " AND ".join(f"({name} IS NOT NULL OR NOT list_contains(present, '{name}'))" for name in REQUIRED_METRICS)
+
 _RUN_ROWS = f"""
 WITH points AS (SELECT * FROM ({RANGE_POINTS}) SEMI JOIN collection_runs USING (run_id) WHERE {IS_POD_METRIC}),
 coverage AS (SELECT run_id, list(DISTINCT metric) AS present FROM points GROUP BY run_id),
 joined AS (
-    SELECT *, {" AND ".join(f"({name} IS NOT NULL OR NOT list_contains(present, '{name}'))" for name in REQUIRED_METRICS)}
-              AS kept
+    SELECT * REPLACE (CASE WHEN list_contains(present, 'pod_restarts_total') THEN restart_delta END AS restart_delta),
+           {_KEPT} AS kept
     FROM ({filled(_RUN_MATRIX, "run_id, pod")}) JOIN coverage USING (run_id))"""
 
 COLLECTED_FEATURES = f"""{_RUN_ROWS}

@@ -14,6 +14,19 @@ from metricwatch.sources.storage import output_folder, settle
 from metricwatch.sources.tables import read_table, time_span
 from metricwatch.vocabulary import NAMESPACE
 
+__all__ = [
+    "dashboard_refresh",
+    "panel_pods_running",
+    "panel_active_alerts",
+    "panel_slo_compliance",
+    "panel_cpu_by_pod",
+    "panel_cpu_pressure",
+    "panel_memory_by_pod",
+    "panel_restarts_by_pod",
+    "panel_pod_status",
+    "memory_leak_trend",
+]
+
 _HEADLINES = ("pods_running", "active_alerts", "cpu_pressure", "sli", "budget_remaining", "budget_consumed")
 
 

@@ -14,6 +14,8 @@ from metricwatch.sources.storage import materialize, output_folder
 from metricwatch.sources.tables import read_table, table_path
 from metricwatch.vocabulary import FEATURE_COLUMNS, NORMAL
 
+__all__ = ["load_feature_files", "feature_store_merge", "export_labelled_runs"]
+
 log = logging.getLogger(__name__)
 
 

@@ -7,19 +7,46 @@ from metricwatch.functions.times import utc_date
 from metricwatch.operators import budgets, detection
 from metricwatch.operators.availability import record_availability
 from metricwatch.operators.detection import DEFAULT_SEVERITY_THRESHOLD, EVENT_COLUMNS, DetectorSettings
+from metricwatch.operators.features import LATEST_DELIVERY, pivot_metrics
+from metricwatch.operators.samples import pod_metric_matrix
 from metricwatch.operators.ticks import hindsight_features
-from metricwatch.registry import PRODUCTION_MODEL, ModelChoice
+from metricwatch.registry import PRODUCTION_MODEL, Model, ModelChoice
 from metricwatch.sources.sinks import replace_partitions
 from metricwatch.sources.storage import output_folder
 from metricwatch.sources.tables import read_table, table_path
+from metricwatch.vocabulary import NAMESPACE
+
+__all__ = [
+    "detect_replay",
+    "detect_from_scrapes",
+    "feature_drift",
+    "detection_report",
+    "confirmed_summary",
+    "anomaly_episodes",
+    "confirmation_tuning",
+    "anomaly_slo_impact",
+    "incident_priority",
+]
 
 REPLAY = DetectorSettings(severity_threshold=DEFAULT_SEVERITY_THRESHOLD)
 
 
+def _feed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pivot_metrics(read_table(spark, data_dir, "live_points"), ["pod"], LATEST_DELIVERY)
+
+
+def _detect(matrix: DataFrame, model: Model, settings: DetectorSettings) -> DataFrame:
+    scored = model.score(hindsight_features(matrix, settings.interval_seconds)).where(F.isnotnull("anomaly_score"))
+    return detection.confirm_hits(scored.selectExpr("tick", "pod", "anomaly_score", "detected AS hit"), settings)
+
+
 def _events(spark: SparkSession, data_dir: str, model: ModelChoice, settings: DetectorSettings) -> DataFrame:
-    features = hindsight_features(read_table(spark, data_dir, "live_points"), settings.interval_seconds)
-    scored = model.load(spark, data_dir).score(features).where(F.isnotnull("anomaly_score"))
-    return detection.confirm_hits(scored.select("tick", "pod", "anomaly_score", F.col("detected").alias("hit")), settings)
+    return _detect(_feed_matrix(spark, data_dir), model.load(spark, data_dir), settings)
+
+
+def _save_events(events: DataFrame, output: str | None, table: str) -> DataFrame:
+    path = table_path(output_folder(events.sparkSession, output), table)
+    return replace_partitions(events.select(*EVENT_COLUMNS, utc_date("tick").alias("day")), path, "day").drop("day")
 
 
 def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +62,27 @@ def detect_replay(
     output: str | None = None,
 ) -> DataFrame:
     """Replay the detector in one batch, with late and revised points in place; a rerun replaces its days."""
-    events = _events(spark, data_dir, model, settings).select(*EVENT_COLUMNS, utc_date("tick").alias("day"))
-    return replace_partitions(events, table_path(output_folder(spark, output), "replayed_events"), "day").drop("day")
+    return _save_events(_events(spark, data_dir, model, settings), output, "replayed_events")
+
+
+def detect_from_scrapes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    namespace: str = NAMESPACE,
+    model: ModelChoice = PRODUCTION_MODEL,
+    settings: DetectorSettings = REPLAY,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the detector over raw scrapes, for namespaces and times that never had a live feed."""
+    matrix = pod_metric_matrix(read_table(spark, data_dir, "metric_samples"), namespace)
+    return _save_events(_detect(matrix, model.load(spark, data_dir), settings), output, "scrape_events")
+
+
+def feature_drift(spark: SparkSession, data_dir: str, *, model: ModelChoice = PRODUCTION_MODEL) -> DataFrame:
+    """Show per hour how far the live features have moved from what the model learned, to know when to retrain."""
+    scaler = model.load(spark, data_dir).entry.scaler
+    return detection.hourly_drift(hindsight_features(_feed_matrix(spark, data_dir)), scaler)
 
 
 def detection_report(

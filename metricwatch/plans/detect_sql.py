@@ -1,20 +1,24 @@
 """The results of the replay jobs, stated in DuckDB's SQL by rebuilding every tick from its own points."""
 
 from metricwatch.plans.evaluate_sql import chosen_model, scores, severity
+from metricwatch.plans.explore_sql import finite_values
 from metricwatch.plans.features_sql import features_of, latest_deliveries
-from metricwatch.plans.scrapes_sql import at_ticks
+from metricwatch.plans.scrapes_sql import POD_METRIC_VALUES, at_ticks
 from metricwatch.plans.slo_sql import AVAILABILITY
+from metricwatch.vocabulary import MODEL_FEATURES
 
+_PRODUCTION = chosen_model("list_contains(aliases, 'prod')")
 
-def tick_features(live: bool) -> str:
+
+def tick_features(live: bool, points: str = "SELECT * FROM live_points") -> str:
     """Each pod's newest feature row at every tick, with hindsight or from what had arrived by then."""
-    matrix = latest_deliveries(at_ticks("SELECT * FROM live_points", 30, live), "tick, pod")
+    matrix = latest_deliveries(at_ticks(points, 30, live), "tick, pod")
     return f"""
     SELECT * FROM ({features_of(matrix, "tick, pod")})
     QUALIFY row_number() OVER (PARTITION BY tick, pod ORDER BY ts DESC) = 1"""
 
 
-def events(live: bool, threshold: str) -> str:
+def events(features: str, threshold: str) -> str:
     """The detector's events under the production model."""
     return f"""
     SELECT * REPLACE (round(anomaly_score, 4) AS anomaly_score)
@@ -23,7 +27,7 @@ def events(live: bool, threshold: str) -> str:
                  consecutive >= 3 AS is_anomaly,
                  CASE WHEN detected AND consecutive < 3 THEN 'pending' ELSE {severity(threshold)} END AS severity
           FROM (SELECT *, count(*) FILTER (NOT detected) OVER (PARTITION BY pod ORDER BY tick) AS misses
-                FROM ({scores(tick_features(live), chosen_model("list_contains(aliases, 'prod')"))})))"""
+                FROM ({scores(features, _PRODUCTION)})))"""
 
 
 def impacts(detected: str, recorded: str) -> str:
@@ -37,7 +41,20 @@ def impacts(detected: str, recorded: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY e.tick, pod ORDER BY r.tick DESC) = 1"""
 
 
-REPLAYED_EVENTS = events(live=False, threshold="0.5")
+REPLAYED_EVENTS = events(tick_features(live=False), "0.5")
+
+_SCRAPED_POINTS = f"SELECT *, ts AS received_at FROM ({POD_METRIC_VALUES})"
+
+SCRAPE_EVENTS = events(tick_features(live=False, points=_SCRAPED_POINTS), "0.5")
+
+FEATURE_DRIFT = f"""
+SELECT make_timestamptz(epoch_us(tick) // 3600000000 * 3600000000) AS hour_start, feature, count(*) AS n_rows,
+       avg((scaled < -2)::INT) AS share_below, avg((scaled > 2)::INT) AS share_above,
+       4 * count(*) FILTER (abs(scaled) > 2) > count(*) AS drifted
+FROM (SELECT *, (value - center) / scale AS scaled
+      FROM ({finite_values(tick_features(live=False), "tick", MODEL_FEATURES)})
+      JOIN (SELECT unnest(scaler, recursive := true) FROM ({_PRODUCTION})) USING (feature))
+WHERE scaled IS NOT NULL GROUP BY hour_start, feature"""
 
 DETECTION_LOG = f"""
 SELECT tick, pod, row_number() OVER (PARTITION BY tick ORDER BY anomaly_score DESC, pod) AS line_no,

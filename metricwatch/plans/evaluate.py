@@ -14,10 +14,25 @@ from metricwatch.operators.training_data import report_unusable, usable_rows
 from metricwatch.operators.versions import has_alias
 from metricwatch.registry import LATEST_MODEL, Model, ModelChoice, Registry
 from metricwatch.sources.sinks import replace_tables
-from metricwatch.sources.storage import materialize, output_folder
+from metricwatch.sources.storage import lookup_side, materialize, output_folder, settle
 from metricwatch.sources.tables import read_table
 from metricwatch.vocabulary import PRODUCTION
 
+__all__ = [
+    "forest_score",
+    "evaluate_model",
+    "contamination_cuts",
+    "approx_contamination_cuts",
+    "confusion_matrix",
+    "class_report",
+    "roc_curve",
+    "approx_roc_auc",
+    "score_histogram",
+    "score_timeline",
+    "severity_counts",
+    "compare_model_versions",
+]
+
 _ZERO_WITHOUT_ROWS = ["n_rows", "n_actual", "n_detected", "precision", "recall", "f1_score"]
 
 
@@ -134,10 +149,10 @@ def compare_model_versions(spark: SparkSession, data_dir: str, *, registry: str
     The rows are read once, and each model scores those in which its own features are finite.
     """
     models = Registry(spark, registry, data_dir)
-    versions = models.versions()
+    versions = settle(models.versions())
     forests = Forests(versions.where(F.isnotnull("scaler")), models.nodes())
     scored = forests.score_with_each(_rows(spark, data_dir).withColumn("actual", labelled_anomaly()), "actual")
-    decided = scored.join(versions.select("model_id", "threshold"), "model_id")
+    decided = scored.join(lookup_side(versions).select("model_id", "threshold"), "model_id")
     measured = evaluation.measure(decided.withColumn("detected", F.col("anomaly_score") > F.col("threshold")), ["model_id"])
     return (
         versions.join(measured, "model_id", "left")

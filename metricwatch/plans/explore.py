@@ -11,6 +11,17 @@ from metricwatch.sources.sinks import replace_tables
 from metricwatch.sources.storage import output_folder
 from metricwatch.sources.tables import read_table
 
+__all__ = [
+    "explore_features",
+    "label_stats",
+    "anomaly_windows",
+    "correlation_matrix",
+    "prune_features",
+    "usage_timeline",
+    "earliest_rows",
+    "approx_feature_quartiles",
+]
+
 log = logging.getLogger(__name__)
 
 

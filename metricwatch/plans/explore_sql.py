@@ -33,13 +33,16 @@ SELECT run_id, min(ts) AS window_start, max(ts) AS window_end, count(*) AS n_row
        min(min(ts)) OVER () AS overall_start, max(max(ts)) OVER () AS overall_end
 FROM feature_rows WHERE label = 'anomaly' GROUP BY run_id"""
 
+# A blank row makes every pair appear even without any rows.
+_WITH_BLANK_ROW = "SELECT * FROM feature_rows UNION ALL BY NAME SELECT NULL AS row_id"
+
 CORRELATIONS = f"""
-WITH cells AS ({_VALUES})
+WITH cells AS ({finite_values(_WITH_BLANK_ROW, "row_id", FEATURE_COLUMNS)})
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.value + b.value) AS n,
        CASE WHEN min(a.value) FILTER (b.value IS NOT NULL) < max(a.value) FILTER (b.value IS NOT NULL)
              AND min(b.value) FILTER (a.value IS NOT NULL) < max(b.value) FILTER (a.value IS NOT NULL)
             THEN corr(a.value, b.value) END AS correlation
-FROM cells a JOIN cells b USING (row_id) GROUP BY a.feature, b.feature"""
+FROM cells a JOIN cells b ON a.row_id IS NOT DISTINCT FROM b.row_id GROUP BY a.feature, b.feature"""
 
 USAGE_TIMELINE = """
 SELECT row_id, pod, row_number() OVER (PARTITION BY pod ORDER BY ts, row_id) AS point_no,

@@ -8,11 +8,13 @@ from metricwatch.operators import features
 from metricwatch.sources.tables import read_table
 from metricwatch.vocabulary import LOOKBACK_SECONDS, MODEL_FEATURES, RESTARTS
 
+__all__ = ["wide_matrix", "fill_gaps", "restart_deltas", "incomplete_rows", "rolling_features", "latest_per_pod"]
+
 _POD = ("pod",)
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.pivot_metrics(read_table(spark, data_dir, "live_points"), _POD, features.latest_delivery)
+    return features.pivot_metrics(read_table(spark, data_dir, "live_points"), _POD, features.LATEST_DELIVERY)
 
 
 def _filled(spark: SparkSession, data_dir: str) -> DataFrame:

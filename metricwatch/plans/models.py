@@ -8,6 +8,9 @@ from metricwatch.registry import Registry
 from metricwatch.sources.artifacts import load_models, save_models
 from metricwatch.sources.storage import materialize, output_folder
 from metricwatch.sources.tables import read_table
+from metricwatch.vocabulary import MODEL_NAME, PRODUCTION
+
+__all__ = ["best_runs", "register_and_promote", "promote_version", "registry_resolve", "model_export_reload"]
 
 
 def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,21 @@ def register_and_promote(spark: SparkSession, data_dir: str, *, registry: str |
     return merged.select("model_name", "version", "training_id", "aliases", "action")
 
 
+def promote_version(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry: str,
+    version: int,
+    model_name: str = MODEL_NAME,
+    alias: str = PRODUCTION,
+) -> DataFrame:
+    """Move an alias to a given version, to promote it or to roll back, and list that model's versions."""
+    models = Registry(spark, registry, data_dir)
+    models.set_alias(model_name, version, alias)
+    return models.versions().where(F.col("model_name") == model_name).select("model_name", "version", "aliases")
+
+
 def registry_resolve(spark: SparkSession, data_dir: str, *, registry: str | None = None) -> DataFrame:
     """Resolve each model's latest and production version to what a scoring job must load."""
     models = Registry(spark, registry, data_dir)

@@ -9,6 +9,8 @@ from metricwatch.sources.storage import output_folder
 from metricwatch.sources.tables import read_as_stored, read_table, table_path
 from metricwatch.vocabulary import MODEL_FEATURES
 
+__all__ = ["model_input", "stratified_split", "robust_scaler_fit", "approx_scaler_fit", "robust_scale"]
+
 
 def read_usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows whose model features are all finite."""
@@ -55,5 +57,5 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale all usable rows by the median and interquartile range of the normal ones."""
     rows = read_usable_rows(spark, data_dir)
     scaler = training_data.fit_scalers(rows.where("NOT actual"), MODEL_FEATURES).agg(training_data.packed_scaler())
-    scaled = training_data.scaled_features(MODEL_FEATURES, F.col("scaler"))
-    return rows.withColumn("scaler", scaler.scalar()).select("row_id", "label", *scaled)
+    scaled = training_data.scaled_features(MODEL_FEATURES)
+    return rows.withColumn("scaler", scaler.scalar()).selectExpr("row_id", "label", *scaled)

@@ -17,6 +17,17 @@ from metricwatch.sources.storage import materialize, output_folder
 from metricwatch.sources.tables import read_checked, read_table, table_path, time_span
 from metricwatch.vocabulary import CPU_SECONDS, MEMORY_BYTES, NAMESPACE, POD_METRICS, STEP_SECONDS
 
+__all__ = [
+    "ingest_samples",
+    "select_recent_samples",
+    "resample_grid",
+    "counter_rate",
+    "counter_increase",
+    "pod_metrics",
+    "backfill_features",
+    "approx_series_counts",
+]
+
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
@@ -34,15 +45,15 @@ def ingest_samples(spark: SparkSession, data_dir: str, *, output: str | None = N
     output = output_folder(spark, output)
     delivered = read_checked(spark, data_dir, "metric_samples")
 
-    def store(rows: DataFrame, table: str, *partitions: str) -> None:
-        append_new(scrapes.distinct_samples(rows), table_path(output, table), scrapes.SAMPLE_KEY, *partitions)
+    def store(rows: DataFrame, table: str, *partitions: str) -> DataFrame:
+        return append_new(scrapes.distinct_samples(rows), table_path(output, table), scrapes.SAMPLE_KEY, *partitions)
 
-    run_together(
+    stored, rejected = run_together(
         spark,
         partial(store, delivered.where(is_reading()), "metric_samples", "day", "metric"),
         partial(store, delivered.where(~is_reading()), "rejected_samples", "day"),
     )
-    return scrapes.ingest_ledger(delivered)
+    return scrapes.ingest_ledger(delivered, stored, rejected)
 
 
 def select_recent_samples(

@@ -11,6 +11,18 @@ from metricwatch.sources.storage import output_folder
 from metricwatch.sources.tables import read_table, table_path
 from metricwatch.vocabulary import NAMESPACE
 
+__all__ = [
+    "slo_rules",
+    "slo_breach_alert",
+    "http_availability",
+    "http_latency_p95",
+    "burn_rate_alerts",
+    "rolling_budget",
+    "slo_budget_report",
+    "budget_by_deployment",
+    "deployment_breaches",
+]
+
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "deployment_replicas")

@@ -20,10 +20,20 @@ from metricwatch.plans.prepare import read_usable_rows
 from metricwatch.registry import Registry
 from metricwatch.session import run_together
 from metricwatch.sources.artifacts import save_models
-from metricwatch.sources.storage import output_folder, settle
+from metricwatch.sources.storage import lookup_side, output_folder, settle
 from metricwatch.sources.tables import read_as_stored
 from metricwatch.vocabulary import MODEL_FEATURES, MODEL_NAME
 
+__all__ = [
+    "train_detector",
+    "train_from_files",
+    "sweep_and_promote",
+    "forest_fit",
+    "forest_holdout_scores",
+    "workload_forests",
+    "retrain_backtest",
+]
+
 # The tracked settings, as (trees, contamination).
 SWEEP = ((100, 0.148), (150, 0.08), (250, 0.10), (300, 0.10))
 
@@ -93,34 +103,47 @@ def train_and_register(
     return runs.withColumns({"version": F.col("model_id") + last_version, "best": F.col("model_id") == best})
 
 
+def _train_one(rows: DataFrame, registry: Registry, model_name: str, settings: ForestSettings) -> DataFrame:
+    return train_and_register(rows, registry, model_name, [settings], promote=False).select(
+        F.lit(model_name).alias("model_name"),
+        "version",
+        F.size("scaler").alias("feature_count"),
+        "train_samples",
+        *_TEST_COUNTS.values(),
+        "threshold",
+        *MEASURES,
+    )
+
+
 def train_detector(
     spark: SparkSession,
     data_dir: str,
     *,
     settings: ForestSettings = DEFAULT_SETTINGS,
     model_name: str = MODEL_NAME,
+    registry: str | None = None,
+) -> DataFrame:
+    """Train a detector, measure it on a held-out fifth of the rows, log the run and register the model."""
+    models = Registry(spark, output_folder(spark, registry), data_dir)
+    return _train_one(read_as_stored(spark, data_dir, "feature_rows"), models, model_name, settings)
+
+
+def train_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
     csv_folder: str | None = None,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    model_name: str = MODEL_NAME,
     registry: str | None = None,
 ) -> DataFrame:
-    """Train a detector, measure it on a held-out fifth of the rows, log the run and register the model.
+    """Train, measure and register a detector straight from collected CSV files, without loading them first.
 
-    Trains on the table ``feature_rows``, or on the collected CSV files under ``csv_folder``.
+    Reads every ``metrics_*.csv`` under ``csv_folder``, or else those packed in the table ``feature_files``.
     """
     folder = output_folder(spark, registry)
-    if csv_folder:
-        rows = training_data.identify_lines(landed_rows(spark, data_dir, csv_folder, folder))
-    else:
-        rows = read_as_stored(spark, data_dir, "feature_rows")
-    runs = train_and_register(rows, Registry(spark, folder, data_dir), model_name, [settings], promote=False)
-    return runs.select(
-        F.lit(model_name).alias("model_name"),
-        "version",
-        F.size("scaler").alias("feature_count"),
-        "train_samples",
-        *_TEST_COUNTS.values(),
-        "threshold",
-        *MEASURES,
-    )
+    rows = training_data.identify_lines(landed_rows(spark, data_dir, csv_folder, folder))
+    return _train_one(rows, Registry(spark, folder, data_dir), model_name, settings)
 
 
 def sweep_and_promote(
@@ -180,7 +203,7 @@ def workload_forests(
     workloads = settle(training.scored.groupBy("model_id", "workload").agg(F.count_if("fitted").alias("n_fitted")))
     heads = training.forests.heads.join(workloads.select("model_id", F.col("workload").alias("model_name")), "model_id")
     save_models(heads, training.forests.nodes, f"{output_folder(spark, output)}/workload_models")
-    scored = training.scored.join(workloads, ["model_id", "workload"])
+    scored = training.scored.join(lookup_side(workloads), ["model_id", "workload"])
     return scored.select("row_id", "workload", "actual", "n_fitted", "anomaly_score", "detected")
 
 

@@ -1,5 +1,6 @@
 """Creating a Spark session and working with one."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,9 +12,14 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. The jobs also run on any other session."""
@@ -22,16 +28,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of ``settings`` that the session's owner hasn't chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def temporary_settings(spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply ``overrides`` and those ``defaults`` that the session's owner hasn't set."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in (*defaults, *overrides)}
+        changes = {name: value for name, value in defaults.items() if before[name] is None} | dict(overrides)
+        try:
+            for name, value in changes.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in changes:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -5,7 +5,6 @@ on the executors. A run too large for one task continues in subfolders ``part-1`
 under the same file name.
 """
 
-import math
 import re
 import sys
 from collections.abc import Iterator
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.functions.times import floor_time, utc_text
 from metricwatch.sources.landed_files import FILE_PATTERN, FILE_PREFIX, FILE_SUFFIX, ROW_COLUMNS
-from metricwatch.sources.storage import Location, settle
+from metricwatch.sources.storage import Location, lookup_side, settle
 from metricwatch.sources.tables import FEATURE_FIELDS
 from metricwatch.vocabulary import FEATURE_COLUMNS
 
@@ -36,8 +35,9 @@ _DIALECT = {
 }
 
 
-def _cell(value: Column) -> Column:
-    return F.when(value == math.inf, "inf").when(value == -math.inf, "-inf").otherwise(value.cast("string"))
+def _cell(name: str) -> Column:
+    """A number as text, with infinities spelled as the collectors' files have them."""
+    return F.expr(f"replace(string({name}), 'Infinity', 'inf') AS {name}")
 
 
 def _plan_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
@@ -89,7 +89,7 @@ def write_runs(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
     slot = F.hash("run_id").cast("bigint") + F.col("first_slot") + F.col("part")
     task = F.pmod(slot, F.lit(n_tasks)).cast("int")
     (
-        rows.join(files.drop("name"), ["run_id", "label", "second"])
+        rows.join(lookup_side(files).drop("name"), ["run_id", "label", "second"])
         .withColumn("part", F.pmod(F.xxhash64(*rows.columns), "n_parts"))
         .repartitionById(n_tasks, task)
         .sortWithinPartitions("run_id", "pod", "ts")
@@ -97,7 +97,7 @@ def write_runs(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
             "run_id",
             F.col("ts").alias("timestamp"),
             "pod",
-            *[_cell(F.col(name)).alias(name) for name in FEATURE_COLUMNS],
+            *map(_cell, FEATURE_COLUMNS),
             "label",
             utc_text("collected_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("collected_at"),
         )

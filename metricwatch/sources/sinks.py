@@ -8,9 +8,9 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from metricwatch.session import run_together
 from metricwatch.sources.storage import Location, materialize, no_rows
@@ -18,6 +18,8 @@ from metricwatch.sources.tables import table_path
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+_WRITERS_PER_PARTITION = 8
+
 log = logging.getLogger(__name__)
 
 
@@ -52,13 +54,16 @@ def quarantine(rows: DataFrame, path: str) -> None:
         log.warning("%d bad records quarantined in %s", n_rows, path)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
-    """Replace the partitions that ``rows`` fall in, keep the others and return the whole table.
+def _partitioned_writer(rows: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:
+    """Gather each partition in a few tasks, so files aren't tiny; adaptive execution splits large ones further."""
+    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join(scalars)}), {_WRITERS_PER_PARTITION}) AS _writer")
+    return salted.hint("rebalance", *partitions, "_writer").drop("_writer").write.partitionBy(*partitions)
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    """
-    writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Replace the partitions that ``rows`` fall in, keep the others and return the whole table."""
+    _partitioned_writer(rows, partitions).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return read_written(rows.sparkSession, path, rows.schema)
 
 
@@ -67,14 +72,19 @@ def in_partitions_of(rows: DataFrame, partition: str) -> Column:
     return F.col(partition).isin([row[0] for row in rows.select(partition).distinct().collect()])
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str], *partitions: str) -> None:
-    """Append the rows whose keys the table doesn't hold yet. The keys must fix the first partition."""
+def append_new(rows: DataFrame, path: str, keys: Sequence[str], *partitions: str) -> DataFrame:
+    """Append the rows whose keys the table doesn't hold yet. The keys must fix the first partition.
+
+    Returns all the given rows, from storage, so that reading them again doesn't compute them again.
+    """
     spark = rows.sparkSession
-    if Location(spark, path).exists():
-        rows = materialize(rows)
-        stored = read_written(spark, path, rows.schema).where(in_partitions_of(rows, partitions[0]))
-        rows = rows.join(stored, list(keys), "left_anti")
-    rows.hint("rebalance", *partitions).write.partitionBy(*partitions).mode("append").parquet(path)
+    if not Location(spark, path).exists():
+        _partitioned_writer(rows, partitions).parquet(path)
+        return read_written(spark, path, rows.schema)
+    rows = materialize(rows)
+    stored = read_written(spark, path, rows.schema).where(in_partitions_of(rows, partitions[0]))
+    _partitioned_writer(rows.join(stored, list(keys), "left_anti"), partitions).mode("append").parquet(path)
+    return rows
 
 
 def upsert(rows: DataFrame, path: str, partition: str, merge: Merge) -> DataFrame:
@@ -105,7 +115,7 @@ def upsert(rows: DataFrame, path: str, partition: str, merge: Merge) -> DataFram
 
 def incoming_wins(*keys: str) -> Merge:
     """A merge in which an incoming row replaces the stored row with the same keys."""
-    return lambda stored, incoming: stored.join(incoming, list(keys), "left_anti").unionByName(incoming)
+    return lambda stored, incoming: incoming.unionByName(stored.join(incoming, list(keys), "left_anti"))
 
 
 def greatest_wins(keys: Sequence[str], precedence: Sequence[Column | str]) -> Merge:

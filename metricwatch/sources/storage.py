@@ -83,6 +83,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def settle(summary: DataFrame) -> DataFrame:
     """Compute a summary now: held in the plan if it proves small, else kept in the shared folder."""
+    if summary.isLocal():
+        return summary
     head = summary.limit(BROADCAST_ROW_LIMIT + 1).toArrow()
     if head.num_rows > BROADCAST_ROW_LIMIT:
         return materialize(summary)

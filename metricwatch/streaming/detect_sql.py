@@ -4,4 +4,4 @@ from metricwatch.plans.detect_sql import events, tick_features
 
 LIVE_FEATURES = tick_features(live=True)
 
-LIVE_EVENTS = events(live=True, threshold="0.58")
+LIVE_EVENTS = events(LIVE_FEATURES, "0.58")

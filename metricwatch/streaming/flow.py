@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from metricwatch.functions.times import MICROS
-from metricwatch.session import default_settings
+from metricwatch.session import temporary_settings
 from metricwatch.sources.sinks import read_written
 from metricwatch.sources.storage import Location, output_folder
 from metricwatch.sources.tables import SCHEMAS, read_table, table_path, time_span
@@ -28,6 +28,14 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A mounted file system renames atomically and Hadoop already checksums it, so Spark's own guards,
+# which start several processes per file there, can go.
+_MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +82,7 @@ class Flow:
         self.output = output_folder(spark, output)
         self.pace = pace
         self._feeds: dict[str, int | None] = {}
-        self._clocked: set[str] = set()
+        self._clocked: list[str] = []
         self._schemas: dict[str, StructType] = {}
         self._queries: dict[str, StreamingQuery] = {}
         self._reported: dict[str, int] = {}
@@ -116,7 +124,7 @@ class Flow:
 
         A finished feed sends no more rows to move time on, so the flow sets the clock past its end.
         """
-        self._clocked.add(table)
+        self._clocked.append(table)
         clock = self._clock(table)
         clock.make_folder()
         times = self.spark.readStream.text(str(clock)).select(F.timestamp_micros(F.col("value").cast("bigint")))
@@ -126,14 +134,18 @@ class Flow:
         """Put a watermark on a stream bound for ``table``, moved on by its rows and by the clock."""
         ticking = self.with_clock(stream.withColumn("_is_row", F.lit(True)), time_column, table)
         marked = ticking.withWatermark(time_column, f"{self.pace.disorder_seconds} seconds")
-        # Observing also keeps later filters from being pushed below the watermark, where they would hide the clock.
-        observed = marked.observe(f"input {stream.columns[1]}", F.count("_is_row").alias("rows_read"))
+        # Observing also keeps later filters above the watermark; below it they would hide the clock.
+        observed = marked.observe(f"input {len(self._clocked)}", F.count("_is_row").alias("rows_read"))
         return observed.where("_is_row").drop("_is_row")
 
-    def append(self, stream: DataFrame, table: str) -> None:
-        """Append a stream to a table, exactly once. A query already writing it is replaced."""
+    def append(self, stream: DataFrame, table: str, partitions: int | None = None) -> None:
+        """Append a stream to a table, exactly once. A query that is already writing it is replaced.
+
+        ``partitions`` lowers the number of state stores for a stream that has few keys.
+        """
+        # Through DDL, to shed the watermark that the columns carry.
         self._schemas[table] = StructType.fromDDL(stream.schema.toNullable().toDDL())
-        self._run(stream.writeStream.format("parquet").option("path", self.path(table)), table)
+        self._run(stream.writeStream.format("parquet").option("path", self.path(table)), table, partitions)
 
     def each_batch(self, stream: DataFrame, table: str, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand every micro-batch to ``handle``, which must be safe to repeat for the same batch."""
@@ -157,7 +169,8 @@ class Flow:
         """Block while all queries are running, and raise the error of one that fails."""
         while self._queries and all(query.isActive for query in self._queries.values()):
             between_triggers()
-            self._report()
+            for table in self._queries:
+                self._report(table)
             time.sleep(self.pace.trigger_seconds)
         for query in self._queries.values():
             if not query.isActive:
@@ -168,26 +181,32 @@ class Flow:
         for query in self._queries.values():
             query.stop()
 
-    def _run(self, writer: DataStreamWriter, table: str) -> None:
+    def _run(self, writer: DataStreamWriter, table: str, partitions: int | None = None) -> None:
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{table}")
-        if table in self._queries:
-            self._queries[table].stop()
+        is_mounted = str(Location(self.spark, self.output)).startswith("file:")
+        defaults = _STATE_SETTINGS | (_MOUNTED_SETTINGS if is_mounted else {})
+        overrides = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+
+        def start(**trigger) -> StreamingQuery:
+            if table in self._queries:
+                self._queries[table].stop()
+            with temporary_settings(self.spark, defaults, overrides):
+                self._queries[table] = writer.trigger(**trigger).start()
+            return self._queries[table]
+
+        def catch_up() -> None:
+            start(availableNow=True).awaitTermination()
+            self._report(table)
+
         if self.pace.mode == FOLLOW:
-            self._start(writer.trigger(processingTime=f"{round(self.pace.trigger_seconds * 1000)} milliseconds"), table)
+            start(processingTime=f"{round(self.pace.trigger_seconds * 1000)} milliseconds")
             return
-        writer = writer.trigger(availableNow=True)
         if self.pace.mode == FINISH and table in self._clocked:
             if self.pace.files_per_batch:
-                self._start(writer, table).awaitTermination()
-                self._report()
+                # The clock must not overtake files that are held back for later batches.
+                catch_up()
             self._close_clock(table)
-        self._start(writer, table).awaitTermination()
-        self._report()
-
-    def _start(self, writer: DataStreamWriter, table: str) -> StreamingQuery:
-        with default_settings(self.spark, _STATE_SETTINGS):
-            self._queries[table] = writer.start()
-        return self._queries[table]
+        catch_up()
 
     def _clock(self, table: str) -> Location:
         return Location(self.spark, f"{self.output}/clocks/{table}")
@@ -203,14 +222,13 @@ class Flow:
             draft.write_text(str(end))
             draft.rename(mark)
 
-    def _report(self) -> None:
+    def _report(self, table: str) -> None:
         """Log the counts observed in new micro-batches, and warn of rows that came after their tick closed."""
-        for table, query in self._queries.items():
-            for progress in query.recentProgress:
-                if progress.batchId <= self._reported.get(table, -1) or "addBatch" not in progress.durationMs:
-                    continue
-                self._reported[table] = progress.batchId
-                for counts in progress.observedMetrics.values():
-                    log.info("%s, batch %d: %s", table, progress.batchId, counts.asDict())
-                if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                    log.warning("%s: %d groups of rows landed out of order, after their tick had closed", table, dropped)
+        for progress in self._queries[table].recentProgress:
+            if progress.batchId <= self._reported.get(table, -1) or "addBatch" not in progress.durationMs:
+                continue
+            self._reported[table] = progress.batchId
+            for counts in progress.observedMetrics.values():
+                log.info("%s, batch %d: %s", table, progress.batchId, counts.asDict())
+            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                log.warning("%s: %d groups of rows landed out of order, after their tick had closed", table, dropped)

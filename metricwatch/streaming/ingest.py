@@ -19,6 +19,8 @@ from metricwatch.sources.storage import materialize
 from metricwatch.streaming.flow import DEFAULT_PACE, Flow, Pace
 from metricwatch.vocabulary import CPU_SECONDS, DETECTION_SECONDS, LOOKBACK_SECONDS, NAMESPACE, POD_READINESS
 
+__all__ = ["stream_cpu_rate", "stream_response_upsert", "stream_late_points", "stream_pod_state"]
+
 CPU_RATES = "live_cpu_rates"
 CURRENT_POINTS = "current_points"
 INVALID_RESPONSES = "invalid_responses"

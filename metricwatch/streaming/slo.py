@@ -16,6 +16,8 @@ from metricwatch.streaming.flow import DEFAULT_PACE, Flow, Pace
 from metricwatch.streaming.state import track_breach
 from metricwatch.vocabulary import NAMESPACE, RULE_SECONDS
 
+__all__ = ["stream_sli", "stream_slo_alert", "stream_anomaly_slo"]
+
 AVAILABILITY = "live_availability"
 ALERT_CHANGES = "live_alert_changes"
 IMPACTS = "live_anomaly_impacts"
@@ -71,7 +73,8 @@ def stream_slo_alert(
                 GroupStateTimeout.NoTimeout,
             )
         )
-        flow.append(changes.withColumns({name: F.timestamp_micros(name) for name in ("active_since", "ts")}), ALERT_CHANGES)
+        as_times = {name: F.timestamp_micros(name) for name in ("active_since", "ts")}
+        flow.append(changes.withColumns(as_times), ALERT_CHANGES, partitions=1)
     return flow.read(ALERT_CHANGES)
 
 

@@ -1,7 +1,9 @@
 """Helpers for building input tables and comparing results."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -114,3 +116,44 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 f"{field.name} differs in {np.sum(~agree)} rows, first {ours[first]} != {theirs[first]}\n"
                 f"actual:   {actual.slice(first, 1).to_pylist()}\nexpected: {expected.slice(first, 1).to_pylist()}"
             )
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def auc_by_pairs(rows: list[dict]) -> float | None:
+    """ROC AUC from every pair of an anomaly and a normal row."""
+    actual, normal = ([row["anomaly_score"] for row in rows if row["actual"] == side] for side in (True, False))
+    return (np.sign(np.subtract.outer(actual, normal)).mean() + 1) / 2 if actual and normal else None
+
+
+def assert_estimates(estimates: list, probabilities: list[float], values) -> None:
+    """Each estimate misses its quantile by at most a thousandth of the ranks, plus two rows."""
+    if not len(values):
+        assert estimates == [None] * len(probabilities)
+        return
+    slack = 0.001 + 2 / len(values)
+    for estimate, probability in zip(estimates, probabilities, strict=True):
+        low, high = np.quantile(values, np.clip([probability - slack, probability + slack], 0, 1))
+        assert low <= estimate <= high
+
+
+def assert_whole_tree(nodes: list[dict], n_rows: int) -> None:
+    """The nodes, in order of their numbers, form one tree over ``n_rows`` rows of limited height."""
+    assert [node["node_no"] for node in nodes] == list(range(len(nodes)))
+    assert (nodes[0]["n_rows"], nodes[0]["depth"]) == (n_rows, 0)
+    children = []
+    for node in nodes:
+        assert node["n_rows"] > 0 and node["depth"] <= math.ceil(math.log2(n_rows))
+        if node["feature_no"] == -1:
+            assert (node["left_no"], node["right_no"], node["split"]) == (-1, -1, 0)
+            continue
+        left, right = nodes[node["left_no"]], nodes[node["right_no"]]
+        assert left["n_rows"] + right["n_rows"] == node["n_rows"]
+        assert left["depth"] == right["depth"] == node["depth"] + 1
+        children += [node["left_no"], node["right_no"]]
+    assert sorted(children) == list(range(1, len(nodes)))
