@@ -43,20 +43,23 @@ def record_availability(
     return (
         _replicas_at_ticks(readings, namespace, "received_at" if live else None)
         .groupBy("tick")
-        .agg(F.count("*").alias("n_deployments"), F.sum("available").alias("available"), F.sum("desired").alias("desired"))
+        .agg(F.count("*").alias("n_deployments"), *[F.sum(name).alias(name) for name in ("available", "desired")])
         .withColumn("sli", F.try_divide("available", "desired"))
         .withColumn("unavailability", clamp_unit(1 - sli))
         .withColumn("budget_remaining", remaining)
     )
 
 
-def alert_states(recorded: DataFrame, target: float = AVAILABILITY_TARGET, hold_seconds: int = HOLD_SECONDS) -> DataFrame:
+def alert_states(
+    recorded: DataFrame, target: float = AVAILABILITY_TARGET, hold_seconds: int = HOLD_SECONDS
+) -> DataFrame:
     """The availability alert at every 15-second evaluation: 'inactive', 'pending' or 'firing'.
 
     A recorded value holds until the next rule tick, and a missing tick ends a breach.
     """
     breached, tick = F.col("breached"), F.unix_micros("tick")
-    ticks = recorded.select(F.lit(POD_AVAILABILITY).alias("slo"), "tick", "sli", (F.col("sli") < target).alias("breached"))
+    judged = {"slo": F.lit(POD_AVAILABILITY), "breached": F.col("sli") < target}
+    ticks = recorded.select("tick", "sli").withColumns(judged)
     evaluations = grid_between(tick, tick + (RULE_SECONDS * MICROS - 1), STEP_SECONDS)
     held = F.col("ts") >= shift("streak_start", hold_seconds)
     description = F.format_string("Pod availability is %.2f%%, short of its objective.", F.col("sli") * 100)
@@ -99,7 +102,9 @@ def attribute_shortfall(readings: DataFrame, namespace: str = NAMESPACE) -> Data
     )
 
 
-def find_breaches(readings: DataFrame, target: float = AVAILABILITY_TARGET, hold_seconds: int = HOLD_SECONDS) -> DataFrame:
+def find_breaches(
+    readings: DataFrame, target: float = AVAILABILITY_TARGET, hold_seconds: int = HOLD_SECONDS
+) -> DataFrame:
     """Each deployment's episodes below the target, and when, if ever, its alert would have fired.
 
     An episode ends at a healthy reading or after five minutes without any.

@@ -65,7 +65,8 @@ def burn_rates(series: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        overlapping_slices(series.withColumn("micros", F.unix_micros("tick")), "tick", max(BURN_WINDOWS.values()), 4 * DAY)
+        overlapping_slices(series, "tick", reach_seconds=max(BURN_WINDOWS.values()), slice_seconds=4 * DAY)
+        .withColumn("micros", F.unix_micros("tick"))
         .withColumns(burns)
         .where(micros >= F.col(SLICE))
         .select("slo", "scope", "tick", *BURN_WINDOWS, alert.alias("severity"))
@@ -152,7 +153,10 @@ def with_budget_impact(
 
 
 def prioritize(
-    episodes: DataFrame, recorded: DataFrame, interval_seconds: int = DETECTION_SECONDS, target: float = AVAILABILITY_TARGET
+    episodes: DataFrame,
+    recorded: DataFrame,
+    interval_seconds: int = DETECTION_SECONDS,
+    target: float = AVAILABILITY_TARGET,
 ) -> DataFrame:
     """Rank incidents by the downtime recorded while they lasted; ``priority`` 1 is the worst.
 

@@ -84,7 +84,11 @@ def log_lines(events: DataFrame) -> DataFrame:
         "clock",
     )
     return placed.join(lookup_side(ticks.withColumn("clock", utc_text("tick", "HH:mm:ss"))), "tick").select(
-        "tick", "pod", (F.col("place") - F.col("first_place") + 1).alias("line_no"), "pods_evaluated", line.alias("line")
+        "tick",
+        "pod",
+        (F.col("place") - F.col("first_place") + 1).alias("line_no"),
+        "pods_evaluated",
+        line.alias("line"),
     )
 
 

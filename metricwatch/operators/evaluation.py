@@ -93,7 +93,8 @@ def estimate_auc(scored: DataFrame, keys: Sequence[str], tolerance: float) -> Da
     )
     estimates = settle(_merge_cells(bins, keys, "bin", ("n_actual", "n_normal", "doubt")))
     doubtful = F.col("doubt") > _pairs() * tolerance
-    sure = estimates.where(~doubtful).select(*keys, "n_actual", "n_normal", F.try_divide("wins", _pairs()).alias("roc_auc"))
+    roc_auc = F.try_divide("wins", _pairs()).alias("roc_auc")
+    sure = estimates.where(~doubtful).select(*keys, "n_actual", "n_normal", roc_auc)
     if estimates.where(doubtful).isEmpty():
         return sure
     exact = measure(scored.join(lookup_side(estimates).where(doubtful), list(keys), "left_semi"), keys)
@@ -157,7 +158,8 @@ def report_classes(outcomes: DataFrame) -> DataFrame:
 def trace_roc(scored: DataFrame) -> DataFrame:
     """The ROC curve over scores rounded to 6 decimals, from the origin, with the area so far."""
     scores = settle(scored.groupBy(F.round("anomaly_score", _CURVE_DECIMALS).alias("threshold")).agg(*_class_counts()))
-    positives, negatives = (F.lit(float(size or 0)) for size in scores.agg(F.sum("n_actual"), F.sum("n_normal")).first())
+    class_sizes = scores.agg(F.sum("n_actual"), F.sum("n_normal")).first()
+    positives, negatives = (F.lit(float(size or 0)) for size in class_sizes)
     origin = scored.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(0), F.lit(0))
     block = F.coalesce(F.floor((1 - F.col("threshold")) * _CURVE_BLOCKS), F.lit(-1))
     descending = [F.col("threshold").desc_nulls_first()]
@@ -236,7 +238,11 @@ def count_severities(scored: DataFrame, thresholds: Mapping[str, float]) -> Data
     return (
         scored.select("pod", "actual", "detected", F.inline(F.array(*grades)))
         .groupBy("setting", "severity", "detected")
-        .agg(F.count("*").alias("n_rows"), F.count_if("actual").alias("n_actual"), F.count_distinct("pod").alias("n_pods"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("actual").alias("n_actual"),
+            F.count_distinct("pod").alias("n_pods"),
+        )
     )
 
 
@@ -271,7 +277,8 @@ def try_cuts(scored: DataFrame, contaminations: Sequence[float] = CONTAMINATIONS
 def estimate_cuts(normal_rows: DataFrame, contaminations: Sequence[float] = CONTAMINATIONS) -> DataFrame:
     """For each contamination, a threshold estimated in one pass over the normal rows' scores."""
     normal = normal_rows.select(F.col("anomaly_score").alias("value"))
-    sketch = normal.agg(F.count("*").alias("n"), sketched_quantiles([1 - share for share in contaminations]).alias("found"))
+    found = sketched_quantiles([1 - share for share in contaminations])
+    sketch = normal.agg(F.count("*").alias("n"), found.alias("found"))
     cuts = [
         _cut(index, contamination, F.col("n"), F.get("found", index).alias("threshold"))
         for index, contamination in enumerate(contaminations)

@@ -71,7 +71,11 @@ class Forests:
         The score is null if there is no such model or one of its features isn't finite. Models
         are broadcast if they prove small enough, and else shuffled to shards of their rows.
         """
-        return self._score_in_shards(rows) if self._broadcast is None else self._score_in_place(rows)
+        if self._broadcast is not None:
+            return self._score_in_place(rows)
+        if rows.isStreaming:
+            raise ValueError(f"a model for live scoring may have at most {BROADCAST_NODE_LIMIT} nodes")
+        return self._score_in_shards(rows)
 
     def score_with_each(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Score all rows with every model: ``columns``, ``model_id`` and a non-null ``anomaly_score``.

@@ -60,7 +60,8 @@ def tick_windows(chunks: DataFrame, step_seconds: int) -> DataFrame:
         chunks.selectExpr("*", "ticks[0] AS _first", "size(ticks) AS _n_ticks")
         .selectExpr("*", f"{rows_aged(0)} AS _appeared", f"{rows_aged(LOOKBACK_MICROS + 1)} AS _expired")
         .selectExpr("*", "posexplode_outer(ticks) AS (tick_no, tick)")
-        .selectExpr(*chunks.columns, "tick_no", "tick", "_expired[tick_no] AS oldest", "_appeared[tick_no] - 1 AS newest")
+        .selectExpr("*", "_expired[tick_no] AS oldest", "_appeared[tick_no] - 1 AS newest")
+        .selectExpr(*chunks.columns, "tick_no", "tick", "oldest", "newest")
         .where(f"get(chunk, newest).at >= tick - {LOOKBACK_MICROS}")
     )
 
@@ -71,7 +72,8 @@ def grid_values(samples: DataFrame, series: Sequence[str], step_seconds: int = S
     Returns the series columns, ``ts``, ``sample_ts`` and ``value``. Values are never interpolated,
     and a null sample stops the series until its next one.
     """
-    windows = tick_windows(chunks_with_ticks(samples.where(is_reading()), series, ["value"], step_seconds), step_seconds)
+    chunks = chunks_with_ticks(samples.where(is_reading()), series, ["value"], step_seconds)
+    windows = tick_windows(chunks, step_seconds)
     return windows.selectExpr(
         *series,
         "timestamp_micros(tick) AS ts",
@@ -98,4 +100,5 @@ def at_ticks(rows: DataFrame, interval_seconds: int, known_from: str | None = No
     first = F.greatest("ts", known_from) if known_from else F.col("ts")
     ticks = grid_between(F.unix_micros(first), F.unix_micros("ts") + LOOKBACK_MICROS, interval_seconds)
     tick = event_time(rows, F.timestamp_micros("_tick"), "tick", known_from or "ts")
-    return rows.withColumn("_tick", F.explode(ticks)).select(tick, *[name for name in rows.columns if name != known_from])
+    kept = [name for name in rows.columns if name != known_from]
+    return rows.withColumn("_tick", F.explode(ticks)).select(tick, *kept)

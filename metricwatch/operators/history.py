@@ -31,7 +31,8 @@ def overlapping_slices(rows: DataFrame, time: str, reach_seconds: int, slice_sec
     Adds ``SLICE``, the slice's start in epoch microseconds.
     """
     micros = F.unix_micros(time)
-    starts = F.sequence(floor_micros(micros, slice_seconds), micros + reach_seconds * MICROS, F.lit(slice_seconds * MICROS))
+    own, reached = floor_micros(micros, slice_seconds), micros + reach_seconds * MICROS
+    starts = F.sequence(own, reached, F.lit(slice_seconds * MICROS))
     return rows.withColumn(SLICE, F.explode(starts))
 
 

@@ -38,6 +38,10 @@ def _levels(samples: DataFrame, namespace: str, metric: str) -> DataFrame:
     return grid_values(select_samples(samples, namespace, metric), _SERIES)
 
 
+def _sum_by_pod(samples: DataFrame, namespace: str, metric: str, name: str) -> DataFrame:
+    return _levels(samples, namespace, metric).groupBy("pod", "ts").agg(F.sum("value").alias(name))
+
+
 def _cpu_rates(samples: DataFrame, namespace: str) -> DataFrame:
     return counter_rates(select_samples(samples, namespace, names.CPU_SECONDS), _SERIES)
 
@@ -78,13 +82,13 @@ def cpu_pressure(samples: DataFrame, namespace: str) -> DataFrame:
 
 def memory_by_pod(samples: DataFrame, namespace: str) -> DataFrame:
     """Each pod's working set at every step, in bytes and megabytes."""
-    totals = _levels(samples, namespace, names.MEMORY_BYTES).groupBy("pod", "ts").agg(F.sum("value").alias("memory_bytes"))
+    totals = _sum_by_pod(samples, namespace, names.MEMORY_BYTES, "memory_bytes")
     return totals.withColumn("memory_mb", F.col("memory_bytes") / BYTES_PER_MB)
 
 
 def restarts_by_pod(samples: DataFrame, namespace: str) -> DataFrame:
     """Each pod's container restarts so far at every step; any restart makes it ``unstable``."""
-    totals = _levels(samples, namespace, names.CONTAINER_RESTARTS).groupBy("pod", "ts").agg(F.sum("value").alias("restarts"))
+    totals = _sum_by_pod(samples, namespace, names.CONTAINER_RESTARTS, "restarts")
     return totals.withColumn("unstable", F.col("restarts") > 0)
 
 
@@ -135,6 +139,7 @@ def memory_trends(memory: DataFrame) -> DataFrame:
     covariance = F.covar_pop(used, minutes)
     slope = F.try_divide(covariance, F.var_pop(minutes))
     fit = F.try_divide(covariance * slope, F.var_pop(used))
+    climbs_steadily = (F.col("bytes_per_minute") > 0) & (F.col("r_squared") >= MIN_LEAK_FIT)
     return (
         memory.withColumn("window_start", floor_time("ts", TREND_SECONDS))
         .groupBy("pod", "window_start")
@@ -144,5 +149,5 @@ def memory_trends(memory: DataFrame) -> DataFrame:
             F.when(varies, F.round(fit, 6)).alias("r_squared"),
         )
         .where(F.col("n_points") >= MIN_TREND_POINTS)
-        .withColumn("leaking", ((F.col("bytes_per_minute") > 0) & (F.col("r_squared") >= MIN_LEAK_FIT)).eqNullSafe(True))
+        .withColumn("leaking", climbs_steadily.eqNullSafe(True))
     )

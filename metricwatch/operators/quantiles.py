@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size, in bounded memory.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here the values stay
-where they are. One pass counts them in logarithmic bins and finds the bin that holds each wanted
-rank; each further pass looks only inside those bins. Two passes do unless a bin holds more than
-``MAX_CELLS`` values, and only counts are ever shuffled.
+Spark's ``percentile`` gathers all distinct values of a group in one task, so it is used only for
+inputs that prove small. Larger ones stay where they are. One pass counts them in logarithmic bins
+and finds the bin that holds each wanted rank; each further pass looks only inside those bins. Two
+passes do unless a bin holds more than ``MAX_CELLS`` values, and only counts are ever shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from metricwatch.operators.history import so_far
 from metricwatch.sources.storage import lookup_side, settle
 
 QUARTILES = (0.25, 0.5, 0.75)
+DIRECT_LIMIT = 500_000
 MAX_CELLS = 1 << 18
 # ``percentile_approx`` misses the wanted rank by at most one part in this many.
 SKETCH_ACCURACY = 4_000
@@ -44,8 +45,16 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Seque
     Quantile p interpolates linearly at position p * (n - 1) of the sorted values. Groups without
     a value give no row.
     """
+    values = values.select(*keys, "value").where("value IS NOT NULL")
+    if values.limit(DIRECT_LIMIT + 1).count() > DIRECT_LIMIT:
+        return _narrowed_quantiles(values, keys, probabilities)
+    quantiles = F.percentile("value", list(probabilities))
+    return values.groupBy(*keys).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+
+
+def _narrowed_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Find the two values on either side of each quantile by narrowing down the cell they lie in."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    values = values.select(*keys, value).where(value.isNotNull())
     positions = [(F.col("n") - 1) * probability for probability in probabilities]
     ranks = F.array(*[to_rank(position) for position in positions for to_rank in (F.floor, F.ceil)])
 

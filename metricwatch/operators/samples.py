@@ -91,7 +91,8 @@ def ingest_ledger(delivered: DataFrame, stored: DataFrame, rejected: DataFrame)
     for rows, name in ((delivered, "n_delivered"), (rejected, "n_rejected")):
         tallies = tallies.unionByName(rows.groupBy(*group).agg(F.count("*").alias(name)), allowMissingColumns=True)
     n_delivered, n_rejected, n_stored, n_series, n_late = (
-        F.zeroifnull(F.sum(name)).alias(name) for name in ("n_delivered", "n_rejected", "n_stored", "n_series", "n_late")
+        F.zeroifnull(F.sum(name)).alias(name)
+        for name in ("n_delivered", "n_rejected", "n_stored", "n_series", "n_late")
     )
     return tallies.groupBy("day", "metric").agg(
         n_delivered,

@@ -127,4 +127,5 @@ def packed_scaler() -> Column:
 
 def scaled_features(features: Sequence[str]) -> list[str]:
     """SQL for each feature as (value - center) / scale by the packed ``scaler``; null by an empty one."""
-    return [f"({name} - get(scaler, {no}).center) / get(scaler, {no}).scale AS {name}" for no, name in enumerate(features)]
+    entries = {name: f"get(scaler, {feature_no})" for feature_no, name in enumerate(features)}
+    return [f"({name} - {entry}.center) / {entry}.scale AS {name}" for name, entry in entries.items()]

@@ -20,6 +20,8 @@ LEAF = -1
 NODE_COLUMNS = ("node_no", "feature_no", "split", "left_no", "right_no", "n_rows", "depth")
 
 _EULER = 0.5772156649
+# Path lengths are added as whole numbers of tiny units, so equal sums tie exactly in any order.
+_UNITS = 2**42
 _WORD = 64
 # Leaves and rows handled at once; few enough for the working arrays to stay in the CPU cache.
 _BLOCK_LEAVES = 4_096
@@ -81,7 +83,7 @@ def _leaf_boxes(nodes: pa.Table, n_features: int) -> tuple[np.ndarray, np.ndarra
     leaves = np.flatnonzero(feature == LEAF)
     per_tree = np.bincount(tree[leaves])
     gaps = np.repeat(per_tree.cumsum(), -per_tree % _WORD)
-    path_length = (depth + expected_depth(n_rows))[leaves]
+    path_length = (depth * _UNITS + np.rint(expected_depth(n_rows) * _UNITS).astype(np.int64))[leaves]
     return tuple(np.insert(part, gaps, 0, axis=0) for part in (low[leaves], high[leaves], path_length))
 
 
@@ -113,7 +115,7 @@ def _total_path_length(block: dict, scaled: np.ndarray) -> np.ndarray:
     """Each row's path lengths over a block of leaves: it lands in those that all its features allow."""
     stretches = [np.searchsorted(cuts, values) for cuts, values in zip(block["cuts"], scaled.T)]
     word_start = np.arange(len(block["path_length"])) * (_WORD + 1)
-    total = np.empty(len(scaled))
+    total = np.empty(len(scaled), np.int64)
     for start in range(0, len(scaled), _BLOCK_ROWS):
         rows = slice(start, start + _BLOCK_ROWS)
         allowed = (table.take(stretch[rows], axis=0) for table, stretch in zip(block["allows"], stretches))
@@ -128,7 +130,7 @@ def score_matrix(forest: dict, matrix: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore", invalid="ignore"):
         scaled = np.nan_to_num((values - forest["center"]) / forest["scale"])
     total = sum(_total_path_length(block, scaled) for block in forest["blocks"])
-    return np.where(np.isfinite(values).all(axis=1), np.exp2(-total / forest["usual_total"]), np.nan)
+    return np.where(np.isfinite(values).all(axis=1), np.exp2(-total / _UNITS / forest["usual_total"]), np.nan)
 
 
 def as_matrix(columns) -> np.ndarray:

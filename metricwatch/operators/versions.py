@@ -81,7 +81,8 @@ def merge_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.max("version").alias("winner"))
     )
     promoted = F.col("version") == F.col("winner")
-    action = F.when(F.col("is_new"), "inserted").when(promoted != has_alias(PRODUCTION), "updated").otherwise("unchanged")
+    has_moved = promoted != has_alias(PRODUCTION)
+    action = F.when(F.col("is_new"), "inserted").when(has_moved, "updated").otherwise("unchanged")
     return (
         merged.join(winners, "model_name", "left")
         .withColumns({"action": action, "aliases": moved_alias(PRODUCTION, promoted)})

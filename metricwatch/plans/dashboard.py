@@ -66,14 +66,14 @@ def dashboard_refresh(
     def figure(rows: DataFrame, value: str, status: str = "status", time: str = "ts") -> DataFrame:
         return in_range(rows.select(time, value, status).toDF("ts", "value", "status"))
 
-    recent = samples.where(feeds_range)
+    recent, monitored = samples.where(feeds_range), (max(first, start), now)
     recorded = record_availability(read_table(spark, data_dir, "deployment_replicas").where(feeds_range), namespace)
     compliance = settle(in_range(panels.slo_compliance(recorded), "tick"))
     tables = replace_tables(
         spark,
         output_folder(spark, output),
         pods_running=lambda: figure(panels.ready_pods(recent, namespace), "ready_pods"),
-        active_alerts=lambda: figure(panels.active_alerts(recent, namespace, (max(first, start), now)), "active_alerts"),
+        active_alerts=lambda: figure(panels.active_alerts(recent, namespace, monitored), "active_alerts"),
         sli=lambda: figure(compliance, "sli", "sli_status", "tick"),
         budget_remaining=lambda: figure(compliance, "budget_remaining", "remaining_status", "tick"),
         cpu_by_pod=lambda: in_range(panels.cpu_by_pod(recent, namespace)),

@@ -7,7 +7,8 @@ _NOW = "(SELECT max(epoch_us(ts)) // 15000000 * 15000000 FROM metric_samples)"
 
 
 def _colour(value: str, low: float, high: float, first: str, last: str) -> str:
-    return f"CASE WHEN {value} < {low} THEN '{first}' WHEN {value} < {high} THEN 'yellow' WHEN {value} >= {high} THEN '{last}' END"
+    return f"""CASE WHEN {value} < {low} THEN '{first}' WHEN {value} < {high} THEN 'yellow'
+                    WHEN {value} >= {high} THEN '{last}' END"""
 
 
 READY_PODS = f"""

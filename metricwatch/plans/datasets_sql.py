@@ -16,7 +16,8 @@ def _number(name: str) -> str:
 
 
 def _time(name: str) -> str:
-    return f"CASE WHEN regexp_full_match({_cell(name)}, '{_TIME}') THEN TRY_CAST({_cell(name)} || 'Z' AS TIMESTAMPTZ) END"
+    cell = _cell(name)
+    return f"CASE WHEN regexp_full_match({cell}, '{_TIME}') THEN TRY_CAST({cell} || 'Z' AS TIMESTAMPTZ) END"
 
 
 _LINES = rf"""
@@ -40,7 +41,8 @@ FEATURE_STORE = f"""
 SELECT pod, ts, {_FEATURES}, label, collected_at, source
 FROM (SELECT *, 'stored' AS source FROM feature_rows UNION ALL BY NAME SELECT *, 'landed' AS source FROM ({_LINES}))
 QUALIFY row_number() OVER (
-    PARTITION BY pod, ts ORDER BY collected_at DESC, source = 'landed' DESC, row_id DESC, path DESC, line_no DESC) = 1"""
+    PARTITION BY pod, ts
+    ORDER BY collected_at DESC, source = 'landed' DESC, row_id DESC, path DESC, line_no DESC) = 1"""
 
 EXPORTED_RUNS = f"""
 SELECT run_id,

@@ -33,7 +33,8 @@ __all__ = [
     "compare_model_versions",
 ]
 
-_ZERO_WITHOUT_ROWS = ["n_rows", "n_actual", "n_detected", "precision", "recall", "f1_score"]
+_COUNTS = ("n_rows", "n_actual", "n_detected")
+_ZERO_WITHOUT_ROWS = [*_COUNTS, "precision", "recall", "f1_score"]
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def contamination_cuts(spark: SparkSession, data_dir: str, *, model: ModelChoice
 
 def approx_contamination_cuts(spark: SparkSession, data_dir: str, *, model: ModelChoice = LATEST_MODEL) -> DataFrame:
     """Estimate the contamination thresholds in one pass, without storing any score."""
-    return evaluation.estimate_cuts(_score(_rows(spark, data_dir).where(~labelled_anomaly()), model.load(spark, data_dir)))
+    normal = _rows(spark, data_dir).where(~labelled_anomaly())
+    return evaluation.estimate_cuts(_score(normal, model.load(spark, data_dir)))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, *, model: ModelChoice = LATEST_MODEL) -> DataFrame:
@@ -153,10 +155,11 @@ def compare_model_versions(spark: SparkSession, data_dir: str, *, registry: str
     forests = Forests(versions.where(F.isnotnull("scaler")), models.nodes())
     scored = forests.score_with_each(_rows(spark, data_dir).withColumn("actual", labelled_anomaly()), "actual")
     decided = scored.join(lookup_side(versions).select("model_id", "threshold"), "model_id")
-    measured = evaluation.measure(decided.withColumn("detected", F.col("anomaly_score") > F.col("threshold")), ["model_id"])
+    detected = F.col("anomaly_score") > F.col("threshold")
+    measured = evaluation.measure(decided.withColumn("detected", detected), ["model_id"])
     return (
         versions.join(measured, "model_id", "left")
         .fillna(0, _ZERO_WITHOUT_ROWS)
         .withColumn("is_prod", has_alias(PRODUCTION))
-        .select("model_id", "model_name", "version", "is_prod", "n_rows", "n_actual", "n_detected", *evaluation.MEASURES)
+        .select("model_id", "model_name", "version", "is_prod", *_COUNTS, *evaluation.MEASURES)
     )

@@ -67,7 +67,7 @@ def severity(threshold: str) -> str:
 
 
 _LATEST = scores("SELECT * FROM feature_rows", chosen_model())
-_COUNTS = "coalesce(m.n_rows, 0) AS n_rows, coalesce(m.n_actual, 0) AS n_actual, coalesce(m.n_detected, 0) AS n_detected"
+_COUNTS = ", ".join(f"coalesce(m.{name}, 0) AS {name}" for name in ("n_rows", "n_actual", "n_detected"))
 
 SCORES = f"SELECT row_id, ts, pod, anomaly_score, detected, label = 'anomaly' AS actual FROM ({_LATEST})"
 

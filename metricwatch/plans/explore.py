@@ -63,12 +63,16 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.correlations(_rows(spark, data_dir))
 
 
-def prune_features(spark: SparkSession, data_dir: str, *, max_correlation: float = profiles.MAX_CORRELATION) -> DataFrame:
+def prune_features(
+    spark: SparkSession, data_dir: str, *, max_correlation: float = profiles.MAX_CORRELATION
+) -> DataFrame:
     """Decide which features to drop for having no variance or for nearly duplicating another metric."""
     return profiles.pruning_decisions(_rows(spark, data_dir), max_correlation)
 
 
-def usage_timeline(spark: SparkSession, data_dir: str, *, offset_hours: int = profiles.DISPLAY_OFFSET_HOURS) -> DataFrame:
+def usage_timeline(
+    spark: SparkSession, data_dir: str, *, offset_hours: int = profiles.DISPLAY_OFFSET_HOURS
+) -> DataFrame:
     """Give each pod's collected CPU and memory in display units and local time, in drawing order."""
     return profiles.usage_series(_rows(spark, data_dir), offset_hours)
 

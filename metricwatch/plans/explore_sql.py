@@ -51,4 +51,5 @@ SELECT row_id, pod, row_number() OVER (PARTITION BY pod ORDER BY ts, row_id) AS
 FROM feature_rows"""
 
 EARLIEST_ROWS = """
-SELECT row_number() OVER (ORDER BY ts, row_id)::INT AS row_no, * EXCLUDE (run_id) FROM feature_rows QUALIFY row_no <= 5"""
+SELECT row_number() OVER (ORDER BY ts, row_id)::INT AS row_no, * EXCLUDE (run_id)
+FROM feature_rows QUALIFY row_no <= 5"""

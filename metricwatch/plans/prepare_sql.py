@@ -12,7 +12,8 @@ ROBUST_SCALER = f"""
 SELECT feature, feature_no, count(value) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS center,
        quantile_cont(value, 0.75) AS q3, CASE WHEN q3 = q1 THEN 1 ELSE q3 - q1 END AS scale
 FROM (SELECT unnest({list(MODEL_FEATURES)}) AS feature, unnest(range({len(MODEL_FEATURES)}))::INT AS feature_no)
-LEFT JOIN ({finite_values(f"{USABLE_ROWS} AND label <> 'anomaly'", "row_id", MODEL_FEATURES)}) USING (feature, feature_no)
+LEFT JOIN ({finite_values(f"{USABLE_ROWS} AND label <> 'anomaly'", "row_id", MODEL_FEATURES)})
+     USING (feature, feature_no)
 GROUP BY feature, feature_no"""
 
 _SCALED = ", ".join(

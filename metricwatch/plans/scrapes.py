@@ -119,7 +119,8 @@ def backfill_features(
         samples = samples.where(F.col("ts") < instant(_midnight(last_day) + DAY * MICROS))
     matrix = materialize(scrapes.pod_metric_matrix(samples, namespace))
     features = without_rounding_noise(build_features(matrix, ["pod"])).withColumn("day", utc_date("ts"))
-    table = replace_partitions(features.where(in_range), table_path(output_folder(spark, output), "pod_features"), "day")
+    path = table_path(output_folder(spark, output), "pod_features")
+    table = replace_partitions(features.where(in_range), path, "day")
     return table.where(in_range).drop("day")
 
 

@@ -54,7 +54,8 @@ def slo_rules(
     output: str | None = None,
 ) -> DataFrame:
     """Record pod availability and its error budget every five minutes; a rerun replaces its ticks."""
-    return _record(availability.record_availability(_readings(spark, data_dir), namespace, target), output, "availability")
+    recorded = availability.record_availability(_readings(spark, data_dir), namespace, target)
+    return _record(recorded, output, "availability")
 
 
 def slo_breach_alert(
@@ -106,7 +107,8 @@ def rolling_budget(
     spark: SparkSession, data_dir: str, *, namespace: str = NAMESPACE, target: float = AVAILABILITY_TARGET
 ) -> DataFrame:
     """Track how much of the pod availability budget the trailing 30 days have used."""
-    return budgets.trailing_budget(availability.record_availability(_readings(spark, data_dir), namespace, target), target)
+    recorded = availability.record_availability(_readings(spark, data_dir), namespace, target)
+    return budgets.trailing_budget(recorded, target)
 
 
 def slo_budget_report(spark: SparkSession, data_dir: str, *, namespace: str = NAMESPACE) -> DataFrame:

@@ -80,7 +80,8 @@ FROM located"""
 
 _INDICATORS = f"""
 SELECT *, round(least(greatest(1 - value, 0), 1), 12) AS loss
-FROM (SELECT 'pod-availability' AS slo, 'apps' AS scope, 0.995::DOUBLE AS target, tick, sli AS value FROM ({AVAILABILITY})
+FROM (SELECT 'pod-availability' AS slo, 'apps' AS scope, 0.995::DOUBLE AS target, tick, sli AS value
+      FROM ({AVAILABILITY})
       UNION ALL SELECT 'http-availability', service, 0.99, tick, availability FROM ({HTTP_AVAILABILITY})
       UNION ALL SELECT 'http-latency', service, 0.95, tick, share_fast FROM ({HTTP_LATENCY}))
 WHERE value IS NOT NULL"""
@@ -114,7 +115,8 @@ SELECT make_timestamp(epoch_us(tick))::DATE AS day, deployment_id, arg_max(deplo
        count(*) AS n_ticks, count(*) FILTER (shortfall > 0) AS short_ticks,
        (5 * sum(shortfall))::BIGINT AS missing_replica_minutes,
        coalesce(sum(5 * shortfall / nullif(all_desired, 0)), 0) AS downtime_minutes
-FROM (SELECT *, greatest(desired::BIGINT - available, 0) AS shortfall, sum(desired) OVER (PARTITION BY tick) AS all_desired
+FROM (SELECT *, greatest(desired::BIGINT - available, 0) AS shortfall,
+             sum(desired) OVER (PARTITION BY tick) AS all_desired
       FROM ({_replicas(live=False)}))
 GROUP BY day, deployment_id"""
 

@@ -12,7 +12,14 @@ from metricwatch.functions.labels import workload
 from metricwatch.functions.times import epoch_micros
 from metricwatch.operators import evaluation, training_data
 from metricwatch.operators.evaluation import MEASURES
-from metricwatch.operators.forest import DEFAULT_SETTINGS, PRODUCTION_SETTINGS, ForestSettings, Forests, fit_forests, for_model
+from metricwatch.operators.forest import (
+    DEFAULT_SETTINGS,
+    PRODUCTION_SETTINGS,
+    Forests,
+    ForestSettings,
+    fit_forests,
+    for_model,
+)
 from metricwatch.operators.training import Training, hold_out, train, train_variants, weekly_folds
 from metricwatch.operators.versions import run_rank
 from metricwatch.plans.datasets import landed_rows
@@ -37,7 +44,12 @@ __all__ = [
 # The tracked settings, as (trees, contamination).
 SWEEP = ((100, 0.148), (150, 0.08), (250, 0.10), (300, 0.10))
 
-_TEST_COUNTS = {"n_rows": "test_samples", "n_actual": "anomaly_samples_actual", "n_detected": "anomaly_samples_detected"}
+# The run log's names for the counts over the test rows.
+_TEST_COUNTS = {
+    "n_rows": "test_samples",
+    "n_actual": "anomaly_samples_actual",
+    "n_detected": "anomaly_samples_detected",
+}
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +78,8 @@ def _describe_runs(training: Training, tested: DataFrame, started_at: datetime)
         "train_samples": F.col("n_fitted"),
         **{name: F.col(count) for count, name in _TEST_COUNTS.items()},
     }
-    return settle(training.forests.heads.join(evaluation.measure(tested, ["model_id"]), "model_id").withColumns(described))
+    measured = evaluation.measure(tested, ["model_id"])
+    return settle(training.forests.heads.join(measured, "model_id").withColumns(described))
 
 
 def _log_test_report(tested: DataFrame) -> None:
@@ -157,7 +170,8 @@ def sweep_and_promote(
     """Train the four tracked settings on one split, register them all and promote the best by F1."""
     variants = [ForestSettings(trees, contamination, seed=seed) for trees, contamination in SWEEP]
     models = Registry(spark, output_folder(spark, registry), data_dir)
-    runs = train_and_register(read_as_stored(spark, data_dir, "feature_rows"), models, model_name, variants, promote=True)
+    rows = read_as_stored(spark, data_dir, "feature_rows")
+    runs = train_and_register(rows, models, model_name, variants, promote=True)
     return runs.select(
         F.col("model_id").cast("int").alias("run_no"),
         "n_estimators",
@@ -180,7 +194,9 @@ def forest_fit(
     return forests.nodes.drop("model_id")
 
 
-def forest_holdout_scores(spark: SparkSession, data_dir: str, *, settings: ForestSettings = PRODUCTION_SETTINGS) -> DataFrame:
+def forest_holdout_scores(
+    spark: SparkSession, data_dir: str, *, settings: ForestSettings = PRODUCTION_SETTINGS
+) -> DataFrame:
     """Train with the production settings and give every training and test row its score."""
     split = hold_out(read_usable_rows(spark, data_dir), MODEL_FEATURES, settings.seed)
     scored = train(for_model(split, 1), MODEL_FEATURES, settings).scored
@@ -224,5 +240,6 @@ def retrain_backtest(
     runs = _describe_runs(training, training.scored.where(~F.col("fitted") & F.isnotnull("anomaly_score")), started_at)
     runs = runs.withColumn("week_start", F.date_from_unix_date(F.col("model_id").cast("int")))
     with_week = F.map_concat("params", _as_map({"week_start": F.col("week_start")}, "string"))
-    Registry(spark, output_folder(spark, registry)).log_runs(runs.withColumn("params", with_week), model_name, started_at)
+    models = Registry(spark, output_folder(spark, registry))
+    models.log_runs(runs.withColumn("params", with_week), model_name, started_at)
     return runs.select("week_start", "train_samples", "test_samples", "n_actual", "n_detected", *MEASURES)

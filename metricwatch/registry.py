@@ -53,7 +53,8 @@ class Registry:
     def versions(self) -> DataFrame:
         """The current list of versions."""
         if revision := self._revision():
-            return read_written(self._spark, f"{self._path('versions')}/{_REVISION}{revision}", SCHEMAS["model_versions"])
+            path = f"{self._path('versions')}/{_REVISION}{revision}"
+            return read_written(self._spark, path, SCHEMAS["model_versions"])
         return self._inherited("model_versions")
 
     def nodes(self) -> DataFrame:

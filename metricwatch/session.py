@@ -15,6 +15,8 @@ _DEFAULTS = {
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Shuffled chunks are small but unfold into much work, so they shouldn't be merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -27,8 +29,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
-def temporary_settings(spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]) -> Iterator[None]:
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
     """Inside the block, apply ``overrides`` and those ``defaults`` that the session's owner hasn't set."""
     with _settings_lock:
         before = {name: spark.conf.get(name, None) for name in (*defaults, *overrides)}

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from metricwatch.functions.times import MICROS
-from metricwatch.session import temporary_settings
+from metricwatch.session import is_local, temporary_settings
 from metricwatch.sources.sinks import read_written
 from metricwatch.sources.storage import Location, output_folder
 from metricwatch.sources.tables import SCHEMAS, read_table, table_path, time_span
@@ -22,6 +22,7 @@ FINISH, CATCH_UP, FOLLOW = "finish", "catch-up", "follow"
 
 # A row is seen for one lookback; the last tick that saw it holds, and then lapses, one rule later.
 _AFTERMATH_SECONDS = LOOKBACK_SECONDS + 2 * RULE_SECONDS
+_IS_ROW = "_is_row"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -124,6 +125,9 @@ class Flow:
 
         A finished feed sends no more rows to move time on, so the flow sets the clock past its end.
         """
+        if not all(field.nullable for field in stream.schema if field.name != _IS_ROW):
+            # Its type would differ between batches with and without a clock row, and so would the state's.
+            raise ValueError("derive columns that can't be null after merging in the clock, not before")
         self._clocked.append(table)
         clock = self._clock(table)
         clock.make_folder()
@@ -132,11 +136,11 @@ class Flow:
 
     def with_watermark(self, stream: DataFrame, time_column: str, table: str) -> DataFrame:
         """Put a watermark on a stream bound for ``table``, moved on by its rows and by the clock."""
-        ticking = self.with_clock(stream.withColumn("_is_row", F.lit(True)), time_column, table)
+        ticking = self.with_clock(stream.withColumn(_IS_ROW, F.lit(True)), time_column, table)
         marked = ticking.withWatermark(time_column, f"{self.pace.disorder_seconds} seconds")
         # Observing also keeps later filters above the watermark; below it they would hide the clock.
-        observed = marked.observe(f"input {len(self._clocked)}", F.count("_is_row").alias("rows_read"))
-        return observed.where("_is_row").drop("_is_row")
+        observed = marked.observe(f"input {len(self._clocked)}", F.count(_IS_ROW).alias("rows_read"))
+        return observed.where(_IS_ROW).drop(_IS_ROW)
 
     def append(self, stream: DataFrame, table: str, partitions: int | None = None) -> None:
         """Append a stream to a table, exactly once. A query that is already writing it is replaced.
@@ -183,14 +187,12 @@ class Flow:
 
     def _run(self, writer: DataStreamWriter, table: str, partitions: int | None = None) -> None:
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{table}")
-        is_mounted = str(Location(self.spark, self.output)).startswith("file:")
-        defaults = _STATE_SETTINGS | (_MOUNTED_SETTINGS if is_mounted else {})
         overrides = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
 
         def start(**trigger) -> StreamingQuery:
             if table in self._queries:
                 self._queries[table].stop()
-            with temporary_settings(self.spark, defaults, overrides):
+            with temporary_settings(self.spark, self._default_settings(), overrides):
                 self._queries[table] = writer.trigger(**trigger).start()
             return self._queries[table]
 
@@ -208,6 +210,15 @@ class Flow:
             self._close_clock(table)
         catch_up()
 
+    def _default_settings(self) -> dict[str, str]:
+        settings = dict(_STATE_SETTINGS)
+        if str(Location(self.spark, self.output)).startswith("file:"):
+            settings |= _MOUNTED_SETTINGS
+        if is_local(self.spark):
+            # Streams don't merge small partitions, and Spark's default would open 200 state stores.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
+
     def _clock(self, table: str) -> Location:
         return Location(self.spark, f"{self.output}/clocks/{table}")
 

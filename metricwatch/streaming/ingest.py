@@ -4,17 +4,24 @@ Where no row may be dropped for being late, the state is the table itself: each
 merged into the partitions it touches, by a rule that gives the same result in any order and on repeats.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.functions.labels import label, or_unknown, selector
-from metricwatch.functions.times import HOUR, floor_time, seconds_between, utc_date
+from metricwatch.functions.times import HOUR, floor_time, seconds_between
 from metricwatch.operators.counters import live_counter_rates
 from metricwatch.operators.grid import is_reading
 from metricwatch.operators.panels import sum_cpu_rates
-from metricwatch.operators.samples import select_samples
+from metricwatch.operators.samples import with_pod_names
 from metricwatch.sources.responses import check_responses, invalid_responses, points_of
-from metricwatch.sources.sinks import greatest_wins, in_partitions_of, quarantine, read_written, replace_partitions, upsert
+from metricwatch.sources.sinks import (
+    greatest_wins,
+    in_partitions_of,
+    quarantine,
+    read_written,
+    replace_partitions,
+    upsert,
+)
 from metricwatch.sources.storage import materialize
 from metricwatch.streaming.flow import DEFAULT_PACE, Flow, Pace
 from metricwatch.vocabulary import CPU_SECONDS, DETECTION_SECONDS, LOOKBACK_SECONDS, NAMESPACE, POD_READINESS
@@ -31,16 +38,24 @@ POD_STATES = "pod_states"
 _POINT = ("pod", "ts", "metric")
 _POD = ("cluster", "namespace", "pod")
 _POD_BUCKETS = 8
-_CURRENT_POINT_SCHEMA = "pod string, ts timestamp, metric string, value double, response_id bigint, received_at timestamp"
+_CURRENT_POINT_SCHEMA = (
+    "pod string, ts timestamp, metric string, value double, response_id bigint, received_at timestamp"
+)
 _LATENESS_SCHEMA = (
     "window_start timestamp, metric string, n_points bigint, n_prompt bigint, n_late bigint, n_too_late bigint, "
     "n_redelivered bigint, max_delay_seconds double"
 )
 _POD_STATE_SCHEMA = (
-    "cluster string, namespace string, pod string, first_seen timestamp, last_seen timestamp, ready double, state string"
+    "cluster string, namespace string, pod string, first_seen timestamp, last_seen timestamp, ready double, "
+    "state string"
 )
 
 
+def _period(hours: int) -> Column:
+    """The start of a point's partition in epoch seconds, which name a folder the same in every time zone."""
+    return F.unix_seconds(floor_time("ts", hours * HOUR))
+
+
 def stream_cpu_rate(
     spark: SparkSession,
     data_dir: str,
@@ -52,27 +67,34 @@ def stream_cpu_rate(
 ) -> DataFrame:
     """Append each pod's five-minute CPU rate at every tick, from the scrapes that have arrived by then."""
     with Flow(spark, data_dir, output, pace) as flow:
-        selected = select_samples(flow.arrivals("metric_samples"), namespace, CPU_SECONDS)
-        samples = selected.select("series_id", "pod", "ts", "value", "received_at")
-        rates = live_counter_rates(flow.with_watermark(samples, "received_at", CPU_RATES), ["series_id", "pod"], interval_seconds)
+        scrapes = flow.arrivals("metric_samples").where(selector(CPU_SECONDS, namespace))
+        needed = scrapes.select("series_id", "pod", "ts", "value", "received_at")
+        samples = with_pod_names(flow.with_watermark(needed, "received_at", CPU_RATES))
+        rates = live_counter_rates(samples, ["series_id", "pod"], interval_seconds)
         flow.append(sum_cpu_rates(rates, "tick", "pod").where(F.col("n_series") > 0), CPU_RATES)
     return flow.read(CPU_RATES)
 
 
 def stream_response_upsert(
-    spark: SparkSession, data_dir: str, *, pace: Pace = DEFAULT_PACE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    partition_hours: int = 24,
+    pace: Pace = DEFAULT_PACE,
+    output: str | None = None,
 ) -> DataFrame:
     """Ingest range responses as they land and keep one current value per point, although pulls overlap.
 
     The response received last wins, even with a missing value. Invalid responses are quarantined.
+    A batch rewrites the partitions it touches, so give a busy table short ones, and keep their length.
     """
     newest = greatest_wins(_POINT, ["received_at", "response_id", "value"])
 
     def merge_batch(responses: DataFrame, batch_id: int) -> None:
         checked = materialize(check_responses(responses))
         quarantine(invalid_responses(checked), f"{flow.path(INVALID_RESPONSES)}/batch={batch_id}")
-        points = points_of(checked, "metric", "response_id", "received_at").withColumn("day", utc_date("ts"))
-        upsert(points, flow.path(CURRENT_POINTS), "day", newest)
+        points = points_of(checked, "metric", "response_id", "received_at")
+        upsert(points.withColumn("period", _period(partition_hours)), flow.path(CURRENT_POINTS), "period", newest)
 
     with Flow(spark, data_dir, output, pace) as flow:
         flow.each_batch(flow.arrivals("range_responses"), CURRENT_POINTS, merge_batch)
@@ -96,7 +118,9 @@ def _count_lateness(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def stream_late_points(spark: SparkSession, data_dir: str, *, pace: Pace = DEFAULT_PACE, output: str | None = None) -> DataFrame:
+def stream_late_points(
+    spark: SparkSession, data_dir: str, *, pace: Pace = DEFAULT_PACE, output: str | None = None
+) -> DataFrame:
     """Watch how late the live feed is and how much of it arrives after the detector's lookback has passed.
 
     Each point's first and last arrival are kept by hour, and the hours that a batch touches are recounted.
@@ -107,7 +131,7 @@ def stream_late_points(spark: SparkSession, data_dir: str, *, pace: Pace = DEFAU
             *_POINT,
             F.col("received_at").alias("first_received"),
             F.col("received_at").alias("last_received"),
-            F.unix_seconds(floor_time("ts", HOUR)).alias("hour"),
+            _period(hours=1).alias("hour"),
         )
         deliveries = upsert(arrivals, flow.path(DELIVERIES), "hour", _merge_deliveries)
         touched = deliveries.where(in_partitions_of(arrivals, "hour"))
@@ -124,7 +148,9 @@ def _merge_pod_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return pods.agg(F.min("first_seen").alias("first_seen"), newest).select(*_POD, "bucket", "first_seen", "newest.*")
 
 
-def stream_pod_state(spark: SparkSession, data_dir: str, *, pace: Pace = DEFAULT_PACE, output: str | None = None) -> DataFrame:
+def stream_pod_state(
+    spark: SparkSession, data_dir: str, *, pace: Pace = DEFAULT_PACE, output: str | None = None
+) -> DataFrame:
     """Maintain a table of every pod's last known readiness; an older scrape never replaces a newer one."""
     ready = F.col("ready")
     state = F.when(ready.isNull(), "gone").when(ready >= 1, "ready").otherwise("not_ready")

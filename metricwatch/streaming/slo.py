@@ -98,7 +98,8 @@ def stream_anomaly_slo(
     with Flow(spark, data_dir, output, pace) as flow:
         LiveDetector(flow, model, settings)
         _append_availability(flow, namespace, target)
-        events, recorded = (flow.with_watermark(flow.follow(table), "tick", IMPACTS) for table in (EVENTS, AVAILABILITY))
-        impacts = with_budget_impact(events.where("is_anomaly"), recorded, settings.interval_seconds, target, join_spread)
+        anomalies = flow.with_watermark(flow.follow(EVENTS), "tick", IMPACTS).where("is_anomaly")
+        recorded = flow.with_watermark(flow.follow(AVAILABILITY), "tick", IMPACTS)
+        impacts = with_budget_impact(anomalies, recorded, settings.interval_seconds, target, join_spread)
         flow.append(impacts, IMPACTS)
     return flow.read(IMPACTS)

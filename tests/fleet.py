@@ -85,7 +85,8 @@ def http_samples(random: Random) -> list[dict]:
     rows, series_id = [], 0
     for service, (codes, bounds) in services.items():
         times = _scrape_times(random, -3000, 1500, 60) + _scrape_times(random, 22_000, 23_500, 60)
-        for metric, label, speeds in ((names.HTTP_REQUESTS, "code", codes), (names.HTTP_DURATION_BUCKETS, "le", bounds)):
+        families = ((names.HTTP_REQUESTS, "code", codes), (names.HTTP_DURATION_BUCKETS, "le", bounds))
+        for metric, label, speeds in families:
             for text, speed in speeds.items():
                 series_id, value = series_id + 1, 0.0
                 for time in times:
@@ -133,7 +134,8 @@ def live_points(random: Random) -> list[tuple]:
 
 
 def _document(result: object, **extra) -> str:
-    return json.dumps({"status": "success", "data": {"resultType": "any", "result": result}, **extra}, ensure_ascii=False)
+    document = {"status": "success", "data": {"resultType": "any", "result": result}, **extra}
+    return json.dumps(document, ensure_ascii=False)
 
 
 def _bad_bodies(field: str) -> list[str | None]:
@@ -142,7 +144,8 @@ def _bad_bodies(field: str) -> list[str | None]:
 
     good = with_pair([1743465600, "1"])
     texts = ("n/a", "", " 1", "1d", "Inf", "nan", "0x10", "1\n")
-    pairs = (*([5, text] for text in texts), [5, 1.5], ["5", "1"], [True, "1"], [5], [5, "1", "2"], [5, None], None, "x")
+    pairs = [[5, text] for text in texts]
+    pairs += [[5, 1.5], ["5", "1"], [True, "1"], [5], [5, "1", "2"], [5, None], None, "x"]
     results = ("text", None, {}, [None], [3], [{field: []}], [{"metric": {}}], [{"metric": "pod", field: []}])
     return [
         *(None, "", "null", "7", "{}", "<html>502</html>", good[:-9], f"{good} x", f"{good}{good}", f"{good},{good}"),
@@ -160,7 +163,8 @@ def range_responses(random: Random) -> list[tuple]:
         texts = ["NaN"] * 4 + ["+Inf", "-Inf", "1e2", ".5", "-3.", *(f"{random.random():.4f}" for _ in range(16))]
         seconds = [*range(-120, 120, 15), 4000, 9000, 9000]
         start = at(0).timestamp() + random.choice((0.2504, 0.2496))
-        return {"metric": labels, "values": [[start + s, random.choice(texts)] for s in seconds if random.random() < 0.8]}
+        pairs = [[start + second, random.choice(texts)] for second in seconds if random.random() < 0.8]
+        return {"metric": labels, "values": pairs}
 
     bodies = []
     for run_id, metrics in ((1, (*names.POD_METRICS, "cpu_usage_rate", "disk_bytes")), (2, names.POD_METRICS[1:5])):
@@ -179,7 +183,8 @@ def instant_responses() -> list[tuple]:
     """Equal series, series without a pod, and every kind of bad body."""
     pairs = ([1743465600.0006, "1.5"], [1743465600.0006, "1.5"], [1.7e9, "NaN"], [-2, "+Inf"])
     good = _document([{"metric": labels, "value": pair} for labels in ({"pod": "api-1"}, {}) for pair in pairs])
-    rows = [(number, "pod_ready", at(0), body) for number, body in enumerate([good, _document([]), *_bad_bodies("value")])]
+    bodies = [good, _document([]), *_bad_bodies("value")]
+    rows = [(number, "pod_ready", at(0), body) for number, body in enumerate(bodies)]
     return rows + rows[:2]
 
 
@@ -191,9 +196,11 @@ def feature_rows(random: Random) -> list[dict]:
     for run_no, label in enumerate(labels):
         for step in range(12):
             for pod in pods if (run_no, step) == (0, 0) else pods[:-1]:
-                values = {name: random.gauss(5 * (label == "anomaly" and step > 2), 1) for name in names.FEATURE_COLUMNS}
+                level = 5 * (label == "anomaly" and step > 2)
+                values = {name: random.gauss(level, 1) for name in names.FEATURE_COLUMNS}
                 values["network_transmit_bytes_rate"] = -3 * values["network_receive_bytes_rate"] + random.random()
-                values |= {"pod_ready": 1.0, "pod_ready_rolling_std": 0.0, "restart_delta": float(random.random() < 0.05)}
+                values["restart_delta"] = float(random.random() < 0.05)
+                values |= {"pod_ready": 1.0, "pod_ready_rolling_std": 0.0}
                 values = {name: _spoil(random, value, 0.01) for name, value in values.items()}
                 start = (run_no - 4) * 3 * 86_400
                 row = {"run_id": min(run_no, 5), "ts": at(start + step * 700.000001), "pod": pod, "label": label}
@@ -240,7 +247,8 @@ def training_runs(random: Random) -> list[dict]:
     for training_id in range(1, 70):
         name = random.choice((names.MODEL_NAME, "Pod-Health", "lite", "new"))
         metrics = {key: _spoil(random, random.choice((0.5, 0.7)), 0.2) for key in ("f1_score", "precision", "recall")}
-        params = {key: random.choice(("100", "0.1", "1e2", "auto", "9" * 12)) for key in ("n_estimators", "contamination")}
+        texts = ("100", "0.1", "1e2", "auto", "9" * 12)
+        params = {key: random.choice(texts) for key in ("n_estimators", "contamination")}
         row = {"training_id": training_id, "model_name": name, "started_at": at(0)}
         row |= {"status": random.choice(("FINISHED",) * 5 + ("finished", "FAILED"))}
         row |= {"ended_at": random.choice((None, at(5), at(9))), "params": random.choice((params, params, None))}
@@ -258,7 +266,8 @@ def _random_tree(random: Random, n_features: int, n_rows: int) -> list[tuple]:
         if size > 1 and depth < 5:
             right = random.randint(1, max(1, size // 8))
             feature, split = random.randrange(n_features), random.uniform(0, 2.5)
-            nodes[place] = (2 * place, feature, split, grow(size - right, depth + 1), grow(right, depth + 1), size, depth)
+            children = grow(size - right, depth + 1), grow(right, depth + 1)
+            nodes[place] = (2 * place, feature, split, *children, size, depth)
         return 2 * place
 
     grow(n_rows, 0)
@@ -274,9 +283,10 @@ def models(random: Random) -> tuple[list[tuple], list[tuple]]:
     )
     versions, nodes = [], []
     for model_id, name, version, aliases, features in registered:
-        scaler = [{"feature": one, "center": random.uniform(-0.2, 0.2), "scale": random.uniform(1, 2)} for one in features]
+        scaler = [(feature, random.uniform(-0.2, 0.2), random.uniform(1, 2)) for feature in features]
         versions.append((model_id, name, version, model_id, at(0), aliases, scaler, 64, 0.1, 0.52))
-        nodes += [(model_id, tree_no, *node) for tree_no in range(12) for node in _random_tree(random, len(features), 64)]
+        for tree_no in range(12):
+            nodes += [(model_id, tree_no, *node) for node in _random_tree(random, len(features), 64)]
     random.shuffle(nodes)
     return versions, nodes
 
@@ -287,7 +297,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     random = Random(seed)
     versions, nodes = models(random)
     stored = feature_rows(random)
-    runs = [(run_id, "anomaly" if run_id == 2 else "normal", at(-120), at(120), 15, at(200.5)) for run_id in range(1, 6)]
+    labels = ("normal", "anomaly", "normal", "normal", "normal")
+    runs = [(run_id, label, at(-120), at(120), 15, at(200.5)) for run_id, label in enumerate(labels, start=1)]
     return {
         "metric_samples": metric_samples(random),
         "http_samples": http_samples(random),

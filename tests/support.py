@@ -33,7 +33,8 @@ def at(seconds: float) -> datetime:
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """Rows given as dicts (absent columns are null) or as tuples."""
     declared = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows], declared)
+    named = [row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, declared)
 
 
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
@@ -98,7 +99,7 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns, types and rows in any order; doubles agree to nine digits."""
     actual, expected = _in_order(actual), _in_order(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for field in actual.schema:
         ours, theirs = actual[field.name], expected[field.name]

@@ -13,7 +13,8 @@ def events(spark, *ticks, pod="api-1"):
 
 
 def test_the_third_hit_confirms_and_only_a_miss_resets(spark):
-    ticks = [(0, 0.9, True), (30, 0.9, True), (9000, 0.5, True), (9030, 0.9, True), (9060, 0.7, False), (9090, 0.6, True)]
+    ticks = [(0, 0.9, True), (30, 0.9, True), (9000, 0.5, True), (9030, 0.9, True)]
+    ticks += [(9060, 0.7, False), (9090, 0.6, True)]
     graded = events(spark, *ticks)
     assert [(row["consecutive"], row["is_anomaly"], row["severity"]) for row in records(graded, "tick")] == [
         (1, False, "pending"),

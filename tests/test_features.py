@@ -53,7 +53,8 @@ def features_by_pandas(history: pd.DataFrame) -> pd.DataFrame:
     rise = filled.pop(RESTARTS).diff()
     kept = filled.assign(restart_delta=rise.where((rise > 0) & (rise < INF), 0.0)).dropna()
     windows = kept.rolling(5, min_periods=1)
-    return kept.join(windows.mean().add_suffix("_rolling_mean")).join(windows.std().fillna(0).add_suffix("_rolling_std"))
+    means, deviations = windows.mean(), windows.std().fillna(0)
+    return kept.join(means.add_suffix("_rolling_mean")).join(deviations.add_suffix("_rolling_std"))
 
 
 cells = st.sampled_from([None, None, 0.0, 1.0, 2.0, 4.0, INF])

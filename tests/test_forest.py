@@ -17,6 +17,7 @@ from metricwatch.sources.tables import SCALER_TYPE
 from tests.support import INF, NAN, assert_same_rows, assert_whole_tree, column, frame, physical_plan, records
 
 FEATURES = ("a", "b", "c")
+ROWS = "row_id bigint, model_id bigint, a double, b double, c double"
 UNSCALED = [{"feature": name, "center": 0.0, "scale": 1.0} for name in FEATURES]
 SMALL = ForestSettings(n_estimators=8)
 
@@ -82,9 +83,10 @@ def test_a_tree_uses_only_its_share_of_the_features():
 
 def test_trees_draw_from_all_rows_evenly_and_independently(spark):
     heads = spark.createDataFrame([(1, UNSCALED, 4160)], f"model_id long, scaler {SCALER_TYPE}, n_fitted long")
-    offered = records(forest.tree_candidates(noise(spark, 4160), heads, FEATURES, ForestSettings(n_estimators=60)))
+    rows = noise(spark, 4160).withColumn("a", F.col("row_id").cast("double"))
+    offered = records(forest.tree_candidates(rows, heads, FEATURES, ForestSettings(n_estimators=60)))
     per_tree = Counter(row["tree_no"] for row in offered)
-    per_row = np.bincount([row["row_id"] for row in offered], minlength=4160)
+    per_row = np.bincount([int(row["a"]) for row in offered], minlength=4160)
     assert len(per_tree) == 60 and all(330 < size < 500 for size in per_tree.values())
     assert (per_row.mean(), per_row.var()) == pytest.approx((60 * 0.1, 60 * 0.1 * 0.9), rel=0.1)
 
@@ -100,12 +102,17 @@ def test_a_forest_depends_only_on_its_seed_and_its_own_rows(spark):
     assert set(column(reseeded, "split")) & set(column(alone, "split")) == {0.0}
 
 
+def test_a_planted_outlier_ranks_first(spark):
+    usual = np.random.default_rng(4).normal(size=(600, 3)).tolist()
+    rows = frame(spark, [(row_id, 1, *values) for row_id, values in enumerate([[50.0] * 3, *usual])], ROWS)
+    assert column(fit_forests(rows, FEATURES).score(rows), "row_id", "anomaly_score")[-1] == 0
+
+
 def test_models_too_large_to_broadcast_score_the_same(spark, monkeypatch):
     fitted = fit_forests(noise(spark, 600, "id % 2"), FEATURES, SMALL)
     odd = [(-1, 0, 50.0, 50.0, 50.0), (-2, 1, NAN, 0.0, 0.0), (-3, 1, 0.0, INF, None), (-4, 9, 0.0, 0.0, 0.0)]
-    rows = noise(spark, 600, "id % 2").union(frame(spark, odd, "i long, m long, a double, b double, c double"))
+    rows = noise(spark, 600, "id % 2").union(frame(spark, odd, ROWS))
     in_place = fitted.score(rows)
-    assert in_place.orderBy(F.desc("anomaly_score"), "row_id").first().row_id == -1
     assert column(in_place.where("anomaly_score IS NULL"), "row_id", "row_id") == [-4, -3, -2]
 
     monkeypatch.setattr(forest, "BROADCAST_NODE_LIMIT", 10)

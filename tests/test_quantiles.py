@@ -22,8 +22,13 @@ def groups() -> dict[str, np.ndarray]:
     }
 
 
-@pytest.mark.parametrize(("max_cells", "broadcast_limit"), [(quantiles.MAX_CELLS, 1000), (64, 0)])
-def test_quantiles_are_exact(spark, monkeypatch, max_cells, broadcast_limit):
+@pytest.mark.parametrize(
+    ("direct_limit", "max_cells", "broadcast_limit"),
+    [(quantiles.DIRECT_LIMIT, quantiles.MAX_CELLS, 1000), (0, quantiles.MAX_CELLS, 1000), (0, 64, 0)],
+    ids=["direct", "two passes", "many passes without broadcasts"],
+)
+def test_quantiles_are_exact(spark, monkeypatch, direct_limit, max_cells, broadcast_limit):
+    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", direct_limit)
     monkeypatch.setattr(quantiles, "MAX_CELLS", max_cells)
     monkeypatch.setattr(storage, "BROADCAST_ROW_LIMIT", broadcast_limit)
     rows = [(key, value) for key, values in groups().items() for value in values.tolist()]

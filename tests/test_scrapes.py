@@ -22,7 +22,7 @@ def by_time(rows, name):
 
 
 def sample(time, value, metric="up"):
-    return {"series_id": 1, "ts": at(time), "metric": metric, "labels": {"a": "b"}, "value": value, "received_at": at(0)}
+    return (1, at(time), metric, "apps", "api-1", None, {"a": "b"}, value, at(0))
 
 
 def test_a_value_holds_for_five_minutes_across_the_hour(spark):
@@ -31,7 +31,8 @@ def test_a_value_holds_for_five_minutes_across_the_hour(spark):
 
 
 def test_a_null_stops_a_series_until_its_next_sample(spark):
-    values = by_time(grid_values(series(spark, (1, 1.0), (14, 2.0), (31, None), (75, 3.0), (76, None)), ["id"]), "value")
+    samples = series(spark, (1, 1.0), (14, 2.0), (31, None), (75, 3.0), (76, None))
+    values = by_time(grid_values(samples, ["id"]), "value")
     assert values == {15: 2.0, 30: 2.0, 75: 3.0}
 
 
@@ -53,7 +54,8 @@ def test_steps_need_not_divide_the_hour(spark, awkward_dir, step):
 
 
 def test_hourly_increases_bridge_silent_hours(spark):
-    hours = records(hourly_increases(series(spark, (0, 5.0), (9, 7.0), (9000, 10.0), (20000, 4.0)), ["id"]), "hour_start")
+    samples = series(spark, (0, 5.0), (9, 7.0), (9000, 10.0), (20000, 4.0))
+    hours = records(hourly_increases(samples, ["id"]), "hour_start")
     assert [(hour["increase"], hour["n_resets"]) for hour in hours] == [(2, 0), (3, 0), (4, 1)]
 
 
@@ -94,7 +96,8 @@ def test_series_counts_are_exact_when_small(spark, awkward_dir):
 
 
 def test_series_counts_are_close_when_large_and_ignore_repeats(spark):
-    many = spark.range(120_000).selectExpr("id AS series_id", "'m' AS metric", "timestamp(0) AS ts", "string(NULL) AS pod")
+    columns = ("id AS series_id", "'m' AS metric", "timestamp(0) AS ts", "string(NULL) AS pod")
+    many = spark.range(120_000).selectExpr(*columns)
     once, twice = hourly_coverage(many).first(), hourly_coverage(many.union(many).repartition(5)).first()
     assert once.n_series == twice.n_series == pytest.approx(120_000, rel=0.03)
     assert (once.n_pods, twice.n_rows) == (0, 240_000)

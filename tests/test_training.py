@@ -37,7 +37,15 @@ def labelled(row_id, value, label="normal"):
 
 @pytest.mark.parametrize(
     ("n_rows", "n_actual", "n_test", "n_test_actual"),
-    [(0, 0, 0, 0), (1, 1, 1, 1), (10, 0, 2, 0), (20, 5, 4, 1), (36, 9, 8, 2), (8, 2, 2, 1), (30_001, 3_333, 6_001, 667)],
+    [
+        (0, 0, 0, 0),
+        (1, 1, 1, 1),
+        (10, 0, 2, 0),
+        (20, 5, 4, 1),
+        (36, 9, 8, 2),
+        (8, 2, 2, 1),
+        (30_001, 3_333, 6_001, 667),
+    ],
 )
 def test_split_has_exact_sizes(spark, n_rows, n_actual, n_test, n_test_actual):
     rows = spark.range(n_rows).selectExpr("id AS row_id", f"id < {n_actual} AS actual")
