@@ -119,7 +119,6 @@ def test_registered_model_reproduces_the_reported_measures(spark, sample_dir, tm
     actual, detected = (sum(row[name] for row in tested) for name in ("actual", "detected"))
     right = sum(row["actual"] and row["detected"] for row in tested)
     expected = {
-        "model_name": MODEL_NAME,
         "version": Registry(spark, base=sample_dir).load(MODEL_NAME).entry.version + 1,
         "feature_count": 11,
         "train_samples": len(fitted),
@@ -132,6 +131,7 @@ def test_registered_model_reproduces_the_reported_measures(spark, sample_dir, tm
         "f1_score": 2 * right / (actual + detected),
         "roc_auc": auc_by_pairs(tested),
     }
+    assert result.pop("model_name") == MODEL_NAME
     assert result == pytest.approx(expected, rel=1e-12)
     assert result["roc_auc"] > 0.85
     (logged,) = records(models.best_runs(spark, str(tmp_path)))
