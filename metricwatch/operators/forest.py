@@ -140,6 +140,16 @@ class Forests:
         return paired.applyInArrow(score_shard, schema.toNullable())
 
 
+def with_heads(rows: DataFrame, heads: DataFrame, *columns: str) -> DataFrame:
+    """Add columns from the settled head of each row's model; they are null where there is no such model."""
+    if len(heads.take(2)) > 1:
+        return rows.join(lookup_side(heads).select("model_id", *columns), "model_id", "left")
+    only = F.col("_head")
+    own = {name: F.when(only["model_id"] == F.col("model_id"), only[name]) for name in columns}
+    head = heads.select(F.struct("model_id", *columns)).scalar()
+    return rows.withColumn("_head", head).withColumns(own).drop("_head")
+
+
 def _uniform(purpose: str, seed: int, *identity: str) -> Column:
     """A number in (0, 1) that looks random but depends only on its arguments, so retries agree."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), *identity), 12) + 0.5) / 2.0**52
@@ -157,7 +167,9 @@ def tree_candidates(rows: DataFrame, heads: DataFrame, features: Sequence[str],
     skipped = F.floor(F.log(_uniform("first tree", seed, "row_id")) / F.log1p(-F.col("chance")))
     first_tree, tree_no = F.col("first_tree"), F.col("tree_no")
     return (
-        rows.join(lookup_side(heads).select("model_id", "scaler", chance.alias("chance")), "model_id")
+        with_heads(rows, heads, "scaler", "n_fitted")
+        .where(F.isnotnull("n_fitted"))
+        .withColumn("chance", chance)
         .withColumn("first_tree", F.zeroifnull(skipped))
         .where(first_tree <= last_tree)
         .selectExpr("model_id", "row_id", "chance", "first_tree", *scaled_features(features))

@@ -1,7 +1,9 @@
 """Row numbers and running totals without sorting a whole table, or a whole key, in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,17 @@ from metricwatch.operators.history import so_far
 from metricwatch.sources.storage import materialize
 
 
+def _totals_before(blocks: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Replace each block's totals by those of all earlier blocks of its key."""
+    if keys:
+        across = so_far(Window.partitionBy(*keys).orderBy("_block"))
+        return blocks.withColumns({name: F.sum(name).over(across) - F.col(name) for name in names})
+    table = blocks.toArrow().sort_by("_block")
+    before = {name: list(accumulate(table[name].to_pylist(), initial=0))[:-1] for name in names}
+    offsets = pa.table({"_block": table["_block"], **before}, table.schema)
+    return F.broadcast(blocks.sparkSession.createDataFrame(offsets, blocks.schema))
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -20,22 +33,18 @@ def running_totals(
     """Add, per key, the running total of each of the non-null ``amounts`` in the given order.
 
     ``block`` cuts a key's rows into stretches and must never fall along ``order``. Totals run
-    inside each block and are then raised by the sum of the earlier blocks.
+    inside each block and are then raised by the sum of the earlier blocks. Without keys one row
+    per block is collected, so their number must not grow with the rows: use days or ranges of a score.
     """
     blocked = rows.withColumn("_block", block)
-    across = so_far(Window.partitionBy(*keys).orderBy("_block"))
     inside = so_far(Window.partitionBy(*keys, "_block").orderBy(*order))
-    before = F.struct(*[(F.sum(name).over(across) - F.col(name)).alias(name) for name in amounts])
-    offsets = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(*keys, "_block", before.alias("_before"))
-    )
+    before = {name: f"_before_{name}" for name in amounts}
+    blocks = blocked.groupBy(*keys, "_block").agg(*[F.sum(amounts[name]).alias(before[name]) for name in amounts])
     return (
         blocked.withColumns({name: F.sum(amount).over(inside) for name, amount in amounts.items()})
-        .join(offsets, [*keys, "_block"])
-        .withColumns({name: F.col(name) + F.col("_before")[name] for name in amounts})
-        .drop("_block", "_before")
+        .join(_totals_before(blocks, keys, list(before.values())), [*keys, "_block"])
+        .withColumns({name: F.col(name) + F.col(before[name]) for name in amounts})
+        .drop("_block", *before.values())
     )
 
 

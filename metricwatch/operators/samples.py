@@ -11,6 +11,7 @@ from metricwatch.functions.numbers import any_of
 from metricwatch.functions.times import HOUR, floor_time, seconds_between, utc_date
 from metricwatch.operators.counters import counter_rates
 from metricwatch.operators.grid import grid_values
+from metricwatch.sources.sinks import gather_partitions
 
 SERIES = ("series_id", "metric", "pod")
 SAMPLE_KEY = ("series_id", "ts")
@@ -67,13 +68,24 @@ def pod_metric_matrix(samples: DataFrame, namespace: str, step_seconds: int = na
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One row per series and time, with its ``day``.
+    """One row per series and time, with its ``day``, laid out for writing by day and metric.
 
-    Repeats are exact copies, so all columns can be the key of a hash aggregate; the label map
-    joins in as its list of entries.
+    Samples travel in chunks of one series and hour, which drop their repeats before the shuffle and
+    carry their labels only once. They also end up side by side in the files, which halves their size.
     """
-    distinct = samples.withColumn("labels", F.map_entries("labels")).distinct()
-    return distinct.withColumns({"labels": F.map_from_entries("labels"), "day": utc_date("ts")})
+    described = "metric, namespace, pod, container"
+    # A series that loses a label starts another chunk. A hash passes over nulls, so they are spelled out.
+    variant = f"xxhash64({described}, map_entries(labels), isnull(namespace), isnull(pod), isnull(container))"
+    chunks = (
+        samples.groupBy("series_id", floor_time("ts", HOUR).alias("hour"), F.expr(variant))
+        .agg(
+            F.expr(f"first(struct({described}, labels)) AS description"),
+            F.expr("sort_array(collect_set(struct(ts, value, received_at))) AS chunk"),
+        )
+        .select("series_id", "description.*", "chunk", utc_date("hour").alias("day"))
+    )
+    unfolded = gather_partitions(chunks, "day", "metric").select("*", F.inline_outer("chunk"))
+    return unfolded.select(*samples.columns, "day")
 
 
 def ingest_ledger(delivered: DataFrame, stored: DataFrame, rejected: DataFrame) -> DataFrame:

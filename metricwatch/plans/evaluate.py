@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from metricwatch.functions.labels import labelled_anomaly, workload
 from metricwatch.operators import evaluation
 from metricwatch.operators.detection import DEFAULT_SEVERITY_THRESHOLD, TUNED_SEVERITY_THRESHOLD
-from metricwatch.operators.forest import Forests
+from metricwatch.operators.forest import Forests, with_heads
 from metricwatch.operators.profiles import anomaly_span
 from metricwatch.operators.training_data import report_unusable, usable_rows
 from metricwatch.operators.versions import has_alias
 from metricwatch.registry import LATEST_MODEL, Model, ModelChoice, Registry
 from metricwatch.sources.sinks import replace_tables
-from metricwatch.sources.storage import lookup_side, materialize, output_folder, settle
+from metricwatch.sources.storage import materialize, output_folder, settle
 from metricwatch.sources.tables import read_table
 from metricwatch.vocabulary import PRODUCTION
 
@@ -154,7 +154,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str, *, registry: str
     versions = settle(models.versions())
     forests = Forests(versions.where(F.isnotnull("scaler")), models.nodes())
     scored = forests.score_with_each(_rows(spark, data_dir).withColumn("actual", labelled_anomaly()), "actual")
-    decided = scored.join(lookup_side(versions).select("model_id", "threshold"), "model_id")
+    decided = with_heads(scored, versions, "threshold")
     detected = F.col("anomaly_score") > F.col("threshold")
     measured = evaluation.measure(decided.withColumn("detected", detected), ["model_id"])
     return (

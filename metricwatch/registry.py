@@ -150,6 +150,10 @@ class ModelChoice:
     version: str = LATEST
     registry: str | None = None
 
+    def current_version(self, spark: SparkSession, data_dir: str) -> int:
+        """The number of the version that the choice stands for right now."""
+        return Registry(spark, self.registry, data_dir).resolve(self.model_name, self.version).first().version
+
     def load(self, spark: SparkSession, data_dir: str) -> Model:
         """Load the version that the choice stands for right now."""
         return Registry(spark, self.registry, data_dir).load(self.model_name, self.version)

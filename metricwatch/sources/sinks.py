@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
@@ -54,16 +54,17 @@ def quarantine(rows: DataFrame, path: str) -> None:
         log.warning("%d bad records quarantined in %s", n_rows, path)
 
 
-def _partitioned_writer(rows: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:
+def gather_partitions(rows: DataFrame, *partitions: str) -> DataFrame:
     """Gather each partition in a few tasks, so files aren't tiny; adaptive execution splits large ones further."""
     scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     salted = rows.selectExpr("*", f"pmod(hash({', '.join(scalars)}), {_WRITERS_PER_PARTITION}) AS _writer")
-    return salted.hint("rebalance", *partitions, "_writer").drop("_writer").write.partitionBy(*partitions)
+    return salted.hint("rebalance", *partitions, "_writer").drop("_writer")
 
 
 def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Replace the partitions that ``rows`` fall in, keep the others and return the whole table."""
-    _partitioned_writer(rows, partitions).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = gather_partitions(rows, *partitions).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=partitions)
     return read_written(rows.sparkSession, path, rows.schema)
 
 
@@ -73,17 +74,19 @@ def in_partitions_of(rows: DataFrame, partition: str) -> Column:
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], *partitions: str) -> DataFrame:
-    """Append the rows whose keys the table doesn't hold yet. The keys must fix the first partition.
+    """Append those of ``rows``, already gathered by partition, whose keys the table doesn't hold yet.
 
-    Returns all the given rows, from storage, so that reading them again doesn't compute them again.
+    The keys must fix the first partition. Returns all the given rows, from storage, so that reading
+    them again doesn't compute them again.
     """
     spark = rows.sparkSession
     if not Location(spark, path).exists():
-        _partitioned_writer(rows, partitions).parquet(path)
+        rows.write.parquet(path, partitionBy=partitions)
         return read_written(spark, path, rows.schema)
     rows = materialize(rows)
     stored = read_written(spark, path, rows.schema).where(in_partitions_of(rows, partitions[0]))
-    _partitioned_writer(rows.join(stored, list(keys), "left_anti"), partitions).mode("append").parquet(path)
+    new = rows if stored.isEmpty() else gather_partitions(rows.join(stored, list(keys), "left_anti"), *partitions)
+    new.write.parquet(path, mode="append", partitionBy=partitions)
     return rows
 
 

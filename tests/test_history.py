@@ -58,10 +58,11 @@ def test_streaks_run_across_slices(spark, monkeypatch, max_gap, broadcast_limit)
     assert [(row["streak_start"], row["streak_position"]) for row in records(streaks, "key", "ts")] == expected
 
 
-def test_running_totals_carry_over_blocks(spark):
+@pytest.mark.parametrize(("keys", "window"), [(["key"], "PARTITION BY key ORDER BY id"), ([], "ORDER BY id")])
+def test_running_totals_carry_over_blocks(spark, keys, window):
     rows = spark.range(200).selectExpr("id", "id % 3 AS key", "id * id % 7 - 3 AS amount")
-    totals = running_totals(rows, ["key"], F.floor(F.sqrt("id")), ["id"], {"total": F.col("amount")})
-    assert_same_rows(totals, rows.selectExpr("*", "sum(amount) OVER (PARTITION BY key ORDER BY id) AS total"))
+    totals = running_totals(rows, keys, F.floor(F.sqrt("id")), ["id"], {"total": F.col("amount")})
+    assert_same_rows(totals, rows.selectExpr("*", f"sum(amount) OVER ({window}) AS total"))
 
 
 def test_rows_are_numbered_across_partitions(spark):

@@ -9,7 +9,7 @@ import pytest
 from metricwatch.registry import ModelChoice, Registry
 from metricwatch.sources.tables import SCHEMAS
 from metricwatch.streaming import detect, detect_sql, ingest, ingest_sql, slo, slo_sql
-from metricwatch.streaming.flow import CATCH_UP, FOLLOW, Pace
+from metricwatch.streaming.flow import CATCH_UP, FOLLOW, Flow, Pace
 from metricwatch.vocabulary import MODEL_NAME, POD_METRICS
 from tests.fleet import awkward_tables
 from tests.support import INF, arrow_table, assert_same_rows, at, column, land, records, run_sql
@@ -127,6 +127,17 @@ def test_a_running_detector_picks_up_a_promotion_with_its_counts(spark, tmp_path
     assert events == [(at(0), 1, 1), (at(30), 1, 2), (at(90), 3, 3)]
 
 
+def test_a_promotion_that_cannot_be_loaded_leaves_the_model_in_place(spark, tmp_path, caplog):
+    data = land(with_models(tmp_path), "live_points", [])
+    model = ModelChoice(MODEL_NAME, "prod", f"{data}/registry")
+    registry = Registry(spark, model.registry, data)
+    with Flow(spark, data, pace=Pace(CATCH_UP)) as flow:
+        detector = detect.LiveDetector(flow, model)
+        registry.publish(registry.versions().where("version = 3"))
+        assert not detector.refresh_model()
+    assert "keeping version 1" in caplog.text
+
+
 def test_the_whole_chain_from_responses_to_events(spark, sample_dir, tmp_path):
     events = detect.collect_train_detect(spark, sample_dir, output=str(tmp_path))
     expected = run_sql(detect_sql.LIVE_EVENTS, sample_dir).select(["tick", "pod"])
