@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.functions.numbers import clamp_unit, ratio_or_zero
 from metricwatch.functions.times import DAY, MICROS, MINUTE, grid_between, shift, utc_date
-from metricwatch.operators.grid import at_ticks
+from metricwatch.operators.grid import at_ticks, hourly_chunks
 from metricwatch.operators.history import with_streaks
 from metricwatch.sources.storage import lookup_side, materialize
 from metricwatch.vocabulary import LOOKBACK_SECONDS, NAMESPACE, RULE_SECONDS, STEP_SECONDS
@@ -110,15 +110,18 @@ def find_breaches(
     An episode ends at a healthy reading or after five minutes without any.
     """
     ts, ratio = F.col("ts"), F.col("ratio")
-    ratios = (
-        _successful(readings)
-        .withColumn("ratio", F.when(F.col("desired") > 0, F.try_divide("available", "desired")))
-        .withColumn("breached", ratio < target)
-        .select("deployment_id", "ts", "namespace", "deployment", "ratio", "breached")
-        .distinct()
+    ratios = _successful(readings).withColumn(
+        "ratio", F.when(F.col("desired") > 0, F.try_divide("available", "desired"))
+    )
+    # A healthy reading matters only where it may end an episode, so most never leave their chunk.
+    telling = f"filter(chunk, (reading, i) -> i = 0 OR least(reading.ratio, chunk[i - 1].ratio) < {target}D)"
+    judged = (
+        hourly_chunks(ratios, ["deployment_id"], ["ratio", "namespace", "deployment"])
+        .selectExpr("deployment_id", f"inline({telling})")
+        .withColumns({"ts": F.timestamp_micros("at"), "breached": ratio < target})
     )
     return (
-        with_streaks(ratios, ["deployment_id"], "ts", "breached", max_gap_seconds=LOOKBACK_SECONDS)
+        with_streaks(judged, ["deployment_id"], "ts", "breached", max_gap_seconds=LOOKBACK_SECONDS)
         .where("breached")
         .groupBy("deployment_id", F.col("streak_start").alias("started_at"))
         .agg(

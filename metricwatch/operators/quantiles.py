@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.operators.history import so_far
-from metricwatch.sources.storage import lookup_side, settle
+from metricwatch.sources.storage import has_more_rows, lookup_side, settle
 
 QUARTILES = (0.25, 0.5, 0.75)
 DIRECT_LIMIT = 500_000
@@ -46,7 +46,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Seque
     a value give no row.
     """
     values = values.select(*keys, "value").where("value IS NOT NULL")
-    if values.limit(DIRECT_LIMIT + 1).count() > DIRECT_LIMIT:
+    if has_more_rows(values, DIRECT_LIMIT):
         return _narrowed_quantiles(values, keys, probabilities)
     quantiles = F.percentile("value", list(probabilities))
     return values.groupBy(*keys).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))

@@ -27,8 +27,8 @@ def save_models(heads: DataFrame, nodes: DataFrame, folder: str) -> None:
     sizes = nodes.groupBy("model_id").agg(F.count("*").alias("n_nodes"))
     declared = no_rows(heads.sparkSession, HEAD_SCHEMA)
     heads = declared.unionByName(heads.join(sizes, "model_id"), allowMissingColumns=True).select(*declared.columns)
-    parts = [rows.withColumn("part", F.lit(name)) for name, rows in (("head", heads), ("nodes", nodes))]
-    replace_partitions(parts[0].unionByName(parts[1], allowMissingColumns=True), folder, "model_id", "part")
+    heads, nodes = heads.withColumn("part", F.lit("head")), nodes.withColumn("part", F.lit("nodes"))
+    replace_partitions(heads.unionByName(nodes, allowMissingColumns=True), folder, "model_id", "part", writers=1)
 
 
 def load_models(spark: SparkSession, folder: str, model_id: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from metricwatch.sources.tables import table_path
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_WRITERS_PER_PARTITION = 8
+WRITERS_PER_PARTITION = 8
 
 log = logging.getLogger(__name__)
 
@@ -54,16 +54,16 @@ def quarantine(rows: DataFrame, path: str) -> None:
         log.warning("%d bad records quarantined in %s", n_rows, path)
 
 
-def gather_partitions(rows: DataFrame, *partitions: str) -> DataFrame:
+def gather_partitions(rows: DataFrame, *partitions: str, writers: int = WRITERS_PER_PARTITION) -> DataFrame:
     """Gather each partition in a few tasks, so files aren't tiny; adaptive execution splits large ones further."""
     scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salted = rows.selectExpr("*", f"pmod(hash({', '.join(scalars)}), {_WRITERS_PER_PARTITION}) AS _writer")
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join(scalars)}), {writers}) AS _writer")
     return salted.hint("rebalance", *partitions, "_writer").drop("_writer")
 
 
-def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+def replace_partitions(rows: DataFrame, path: str, *partitions: str, writers: int = WRITERS_PER_PARTITION) -> DataFrame:
     """Replace the partitions that ``rows`` fall in, keep the others and return the whole table."""
-    writer = gather_partitions(rows, *partitions).write.option("partitionOverwriteMode", "dynamic")
+    writer = gather_partitions(rows, *partitions, writers=writers).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partitions)
     return read_written(rows.sparkSession, path, rows.schema)
 

@@ -83,6 +83,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def has_more_rows(rows: DataFrame, limit: int) -> bool:
+    """Whether there are more than ``limit`` rows. Reads partitions only until that is known."""
+    return bool(rows.select().offset(limit).take(1))
+
+
 def settle(summary: DataFrame) -> DataFrame:
     """Compute a summary now: held in the plan if it proves small, else kept in the shared folder."""
     if summary.isLocal():

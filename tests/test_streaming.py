@@ -128,14 +128,18 @@ def test_a_running_detector_picks_up_a_promotion_with_its_counts(spark, tmp_path
 
 
 def test_a_promotion_that_cannot_be_loaded_leaves_the_model_in_place(spark, tmp_path, caplog):
-    data = land(with_models(tmp_path), "live_points", [])
+    data = land(with_models(tmp_path), "live_points", stressed(0, 45))
     model = ModelChoice(MODEL_NAME, "prod", f"{data}/registry")
     registry = Registry(spark, model.registry, data)
-    with Flow(spark, data, pace=Pace(CATCH_UP)) as flow:
+    with Flow(spark, data, pace=Pace(FOLLOW, trigger_seconds=0.2)) as flow:
         detector = detect.LiveDetector(flow, model)
+        flow.drain()
+        assert flow.read(detect.EVENTS).count() == 2
         registry.publish(registry.versions().where("version = 3"))
         assert not detector.refresh_model()
+        flow.finish()
     assert "keeping version 1" in caplog.text
+    assert_same_rows(flow.read(detect.EVENTS).drop("model_version"), run_sql(detect_sql.LIVE_EVENTS, data))
 
 
 def test_the_whole_chain_from_responses_to_events(spark, sample_dir, tmp_path):
