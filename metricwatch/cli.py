@@ -28,6 +28,7 @@ from metricwatch.session import build_session
 from metricwatch.streaming import detect as live_detect
 from metricwatch.streaming import ingest
 from metricwatch.streaming import slo as live_slo
+from metricwatch.streaming.flow import FOLLOW, Pace
 
 _JOB_MODULES = (
     collect,
@@ -50,6 +51,26 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__
 }
 
+# What the flags mean whose names don't say it all.
+_FLAG_HELP = {
+    "output": "folder for the job's tables; a new one under spark.checkpoint.dir if not given",
+    "registry": "folder of the model registry",
+    "version": "a version number; where a model is loaded also 'latest' or an alias",
+    "csv_folder": "folder of collected metrics_*.csv files",
+    "json_folder": "folder of answers saved as run_id=<id>/metric=<name>/*.json",
+    "n_estimators": "trees in the forest",
+    "contamination": "share of its own training rows that the model should flag",
+    "max_features": "share of the features that each tree may use",
+    "interval_seconds": "time between ticks",
+    "severity_threshold": "score from which an event is a warning; 1.5 times it is critical",
+    "required_hits": "hits in a row that confirm an anomaly",
+    "target": "the objective, as a share",
+    "hold_seconds": "how long a breach must last before the alert fires",
+    "mode": "'finish', 'catch-up' or 'follow'",
+    "files_per_batch": "most input files in one micro-batch",
+    "disorder_seconds": "how far a file may reach back behind the newest row of earlier files",
+}
+
 
 def _options(job: Callable) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
@@ -58,15 +79,16 @@ def _options(job: Callable) -> list[inspect.Parameter]:
 def _add_flag(parser: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
     kind = (typing.get_args(annotation) or (annotation,))[0]
     parse = kind.fromisoformat if kind in (date, datetime) else kind
-    flag = f"--{name.replace('_', '-')}"
-    if default is inspect.Parameter.empty:
-        parser.add_argument(flag, type=parse, required=True)
-    else:
-        parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+    required = default is inspect.Parameter.empty
+    text = _FLAG_HELP.get(name, "") + ("" if required or default is None else " (default: %(default)s)")
+    parser.add_argument(f"--{name.replace('_', '-')}", type=parse, required=required, default=default, help=text)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser for all jobs. An option that is a settings object becomes one flag per field."""
+    """A parser for all jobs. An option that is a settings object becomes one flag per field.
+
+    From the command line, live jobs keep running unless they are told otherwise.
+    """
     parser = argparse.ArgumentParser(prog="metricwatch", description="Anomaly detection and SLO analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -80,6 +102,8 @@ def build_parser() -> argparse.ArgumentParser:
             if dataclasses.is_dataclass(option.default):
                 for field in dataclasses.fields(option.default):
                     _add_flag(command, field.name, field.type, getattr(option.default, field.name))
+                if isinstance(option.default, Pace):
+                    command.set_defaults(mode=FOLLOW)
             else:
                 _add_flag(command, option.name, option.annotation, option.default)
     return parser

@@ -158,9 +158,9 @@ def _uniform(purpose: str, seed: int, *identity: str) -> Column:
 def tree_candidates(rows: DataFrame, heads: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
     """Offer every row to every tree with the same small chance, independently.
 
-    The chance leaves a margin of ten deviations over the sample size. The first tree to get a row
-    is drawn directly from its geometric distribution, so one hash rules out nearly every row of a
-    large input, and only the rest is tried against the later trees.
+    A tree is offered 416 rows on average, and fewer than its 256 less than once in 10**15 times. The
+    first tree to get a row is drawn directly from its geometric distribution, so one hash rules out
+    nearly every row of a large input, and only the rest is tried against the later trees.
     """
     seed, last_tree = settings.seed, settings.n_estimators - 1
     chance = F.least((SAMPLE_SIZE + 10 * math.sqrt(SAMPLE_SIZE)) / F.col("n_fitted"), F.lit(1.0))

@@ -82,6 +82,7 @@ def with_streaks(
             return previous.isNotNull()
         return (own_micros - previous <= max_gap_seconds * MICROS).eqNullSafe(True)
 
+    # Streaks as if every slice stood alone.
     inside = Window.partitionBy(*keys, SLICE).orderBy(time)
     opens, row_no = F.col("_opens"), F.col("_row_no")
     local = materialize(
@@ -102,6 +103,8 @@ def with_streaks(
         )
     )
 
+    # One row per slice: its last streak, which may lead the slice and so reach further back. What a
+    # linked slice inherits began at the latest earlier slice whose last streak did start there.
     across = Window.partitionBy(*keys).orderBy(SLICE)
     position, total = F.col("streak_position"), F.col("_total")
     leads_slice = position == row_no

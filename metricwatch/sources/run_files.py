@@ -58,7 +58,7 @@ def _plan_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
 
 
 def _name_part_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rename the part file that each task wrote for a run to the name planned for it."""
+    """Rename the part file that each task wrote for a run to the name planned for it. Safe to retry."""
     if folder.startswith("file:"):
         system, root = fs.LocalFileSystem(), folder.removeprefix("file:")
     else:
@@ -68,10 +68,13 @@ def _name_part_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
             run_folder = f"{root}/run_id={planned['run_id']}"
             prefix = f"part-{planned['task']:05d}-"
             target = f"{run_folder}/part-{planned['part']}" if planned["part"] else run_folder
-            for entry in system.get_file_info(fs.FileSelector(run_folder)):
-                if entry.base_name.startswith(prefix):
-                    system.create_dir(target)
-                    system.move(entry.path, f"{target}/{planned['name']}")
+            found = {entry.base_name: entry.path for entry in system.get_file_info(fs.FileSelector(run_folder))}
+            written = [path for name, path in found.items() if name.startswith(prefix)]
+            if written:
+                system.create_dir(target)
+                system.move(written[0], f"{target}/{planned['name']}")
+            elif planned["n_parts"] == 1 and planned["name"] not in found:
+                raise FileNotFoundError(f"{run_folder} has no file {prefix}* to name {planned['name']}")
         yield batch
 
 
@@ -108,7 +111,7 @@ def write_runs(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
     )
     qualified = str(Location(spark, folder))
     parts = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    parts = parts.select("run_id", "name", "part", task.alias("task"))
+    parts = parts.select("run_id", "name", "n_parts", "part", task.alias("task"))
     renamed = parts.mapInArrow(lambda batches: _name_part_files(qualified, batches), parts.schema)
     renamed.write.format("noop").mode("append").save()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from metricwatch.functions.times import MICROS
+from metricwatch.functions.times import MICROS, instant
 from metricwatch.session import is_local, temporary_settings
 from metricwatch.sources.sinks import read_written
 from metricwatch.sources.storage import Location, output_folder
@@ -28,6 +28,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A mounted file system renames atomically and Hadoop already checksums it, so Spark's own guards,
 # which start several processes per file there, can go.
@@ -186,6 +188,7 @@ class Flow:
             query.stop()
 
     def _run(self, writer: DataStreamWriter, table: str, partitions: int | None = None) -> None:
+        """Start the query that writes ``table`` and, unless the flow follows its input, see it through."""
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{table}")
         overrides = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
 
@@ -200,6 +203,7 @@ class Flow:
             start(availableNow=True).awaitTermination()
             self._report(table)
 
+        self._refuse_rows_after_the_end(table)
         if self.pace.mode == FOLLOW:
             start(processingTime=f"{round(self.pace.trigger_seconds * 1000)} milliseconds")
             return
@@ -223,16 +227,27 @@ class Flow:
         return Location(self.spark, f"{self.output}/clocks/{table}")
 
     def _close_clock(self, table: str) -> None:
+        """Set a query's clock to when the last row of any of the flow's feeds has stopped mattering."""
         for feed in [name for name, last in self._feeds.items() if last is None]:
             rows = read_table(self.spark, self.data_dir, feed).select(F.greatest("ts", "received_at").alias("ts"))
             _, self._feeds[feed] = time_span(rows) or (0, 0)
-        end = max(self._feeds.values()) + (_AFTERMATH_SECONDS + self.pace.disorder_seconds) * MICROS
-        mark = self._clock(table) / f"{end}.txt"
+        last = max(self._feeds.values())
+        mark = self._clock(table) / str(last)
         if not mark.exists():
             draft = self._clock(table) / f".draft-{uuid.uuid4().hex}"
-            draft.write_text(str(end))
+            draft.write_text(str(last + (_AFTERMATH_SECONDS + self.pace.disorder_seconds) * MICROS))
             draft.rename(mark)
 
+    def _refuse_rows_after_the_end(self, table: str) -> None:
+        """Fail rather than drop rows of a feed that went on just after an earlier run took it as finished."""
+        if not (marks := [int(name) for name in self._clock(table).names() if name.isdigit()]):
+            return
+        last = max(marks)
+        closed = F.col("received_at").between(instant(last + 1), instant(last + _AFTERMATH_SECONDS * MICROS))
+        for feed in self._feeds:
+            if not read_table(self.spark, self.data_dir, feed).where(closed).isEmpty():
+                raise ValueError(f"{feed} went on after it was finished in {self.output}; use a new output folder")
+
     def _report(self, table: str) -> None:
         """Log the counts observed in new micro-batches, and warn of rows that came after their tick closed."""
         for progress in self._queries[table].recentProgress:

@@ -1,15 +1,22 @@
 """The Spark session and the data folders that the tests share."""
 
+import logging
 import os
-from concurrent.futures import ThreadPoolExecutor
+from io import StringIO
 from pathlib import Path
 
 import pytest
 
 from metricwatch.session import build_session
+from tests import side_by_side
 from tests.fleet import write_awkward_fleet
 
 
+def pytest_configure(config):
+    if not config.pluginmanager.is_registered(side_by_side):
+        config.pluginmanager.register(side_by_side)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in an unusual time zone, which must not show in any result."""
@@ -41,26 +48,10 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_awkward_fleet(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="module")
-def started_cases():
-    """A pool of threads, and the test cases that it has been given."""
-    pool = ThreadPoolExecutor(6)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture
-def side_by_side(request, started_cases):
-    """Call ``check(**parameters)`` for this case, having started it for all selected cases of the test.
-
-    A job on tiny tables mostly waits for Spark to plan it, so several at once take little longer than one.
-    """
-    pool, started = started_cases
-
-    def run(check):
-        if request.node not in started:
-            cases = [item for item in request.session.items if item.function is request.function]
-            started.update({case: pool.submit(check, **case.callspec.params) for case in cases})
-        started[request.node].result()
-
-    return run
+@pytest.fixture(scope="session")
+def job_log() -> StringIO:
+    """All that the jobs log from now on."""
+    text, logger = StringIO(), logging.getLogger("metricwatch")
+    logger.setLevel(logging.INFO)
+    logger.addHandler(logging.StreamHandler(text))
+    return text

@@ -1,9 +1,7 @@
 """Helpers for building input tables and comparing results."""
 
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -120,10 +118,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print; standard output is shared by all threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def auc_by_pairs(rows: list[dict]) -> float | None:

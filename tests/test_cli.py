@@ -20,7 +20,7 @@ def test_flags_are_typed_and_default_to_the_jobs_own_values():
     backfill = parser.parse_args(["backfill_features", "data", "--first-day", "2025-04-01", "--history-days", "2"])
     assert (backfill.first_day, backfill.last_day, backfill.history_days) == (date(2025, 4, 1), None, 2)
     live, replay = (parser.parse_args([job, "data"]) for job in ("detect_realtime", "detect_replay"))
-    assert (live.severity_threshold, live.version, live.mode) == (0.58, "prod", "finish")
+    assert (live.severity_threshold, live.version, live.mode) == (0.58, "prod", "follow")
     assert replay.severity_threshold == 0.5
 
 

@@ -61,6 +61,7 @@ cells = st.sampled_from([None, None, 0.0, 1.0, 2.0, 4.0, INF])
 histories = st.lists(st.tuples(*[cells] * len(POD_METRICS)), min_size=8, max_size=21)
 
 
+@pytest.mark.alone
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(histories, min_size=8, max_size=8))
 def test_history_and_tick_features_agree_with_pandas(spark, pods):

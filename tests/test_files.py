@@ -1,6 +1,5 @@
 """Responses and CSV files in, CSV runs out. The broken bodies and lines are made up for the tests."""
 
-import logging
 from collections import Counter
 from pathlib import Path
 
@@ -39,13 +38,12 @@ def test_invalid_responses_are_quarantined_with_their_reason(spark, tmp_path):
     assert column(invalid, "body", "response_id") == bodies[1:]
 
 
-def test_collector_reads_json_files_and_writes_each_run_once(spark, awkward_dir, tmp_path, caplog):
+def test_collector_reads_json_files_and_writes_each_run_once(spark, awkward_dir, tmp_path, job_log):
     for response_id, run_id, metric, _, body in awkward_tables()["range_responses"]:
         write_file(tmp_path / f"json/run_id={run_id}/metric={metric}/{response_id}.json", body or "")
     output = str(tmp_path / "out")
-    with caplog.at_level(logging.INFO, "metricwatch"):
-        collect.collect_features(spark, awkward_dir, output=output)
-    assert "2 runs saved, 1 of them short of a metric; 3 runs without data" in caplog.text
+    collect.collect_features(spark, awkward_dir, output=output)
+    assert "2 runs saved, 1 of them short of a metric; 3 runs without data" in job_log.getvalue()
     collect.collect_features(spark, awkward_dir, json_folder=str(tmp_path / "json"), output=output)
     names = ["run_id=1/metrics_normal_20250401_000320.csv", "run_id=2/metrics_anomaly_20250401_000320.csv"]
     assert csv_files(f"{output}/runs") == names
@@ -73,6 +71,7 @@ def test_a_huge_run_is_written_by_several_tasks(spark, tmp_path):
     assert_same_rows(read_runs(spark, str(tmp_path)).drop("file_name"), rows.drop("row_id"))
 
 
+@pytest.mark.alone
 def test_a_folder_read_in_small_blocks_equals_the_packed_files(spark, awkward_dir, tmp_path):
     for path, _, content in awkward_tables()["feature_files"]:
         write_file(tmp_path / "landing" / path, content)

@@ -65,6 +65,7 @@ def test_running_totals_carry_over_blocks(spark, keys, window):
     assert_same_rows(totals, rows.selectExpr("*", f"sum(amount) OVER ({window}) AS total"))
 
 
+@pytest.mark.alone
 def test_rows_are_numbered_across_partitions(spark):
     rows = spark.range(500).selectExpr("id", "id * 7 % 10 AS digit")
     with temporary_settings(spark, {}, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -52,6 +52,7 @@ def test_a_lookup_is_broadcast_only_when_small(spark, monkeypatch, n_rows, is_br
         assert joined.count() == n_rows
 
 
+@pytest.mark.alone
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
@@ -67,6 +68,7 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.alone
 def test_temporary_settings_respect_and_restore_the_session(spark):
     chosen, free = "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
     zone = spark.conf.get(chosen)

@@ -1,6 +1,5 @@
 """Live jobs give the same result however their input is cut into batches and restarts."""
 
-import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -40,6 +39,10 @@ def stressed(*times, value=9.0):
     return [("api-1", at(second), metric, value, at(second)) for second in times for metric in POD_METRICS]
 
 
+def reading(second):
+    return (1, at(second), "apps", "web", 1, 2, at(second))
+
+
 def wait_until(condition) -> None:
     deadline = time.monotonic() + 180
     while not condition():
@@ -48,20 +51,17 @@ def wait_until(condition) -> None:
 
 
 @pytest.mark.parametrize(("job", "sql", "feeds"), RESUMABLE, ids=[job.__name__ for job, _, _ in RESUMABLE])
-def test_a_restart_loses_and_repeats_nothing(spark, tmp_path_factory, side_by_side, job, sql, feeds):
-    @side_by_side
-    def check(job, sql, feeds):
-        folder = tmp_path_factory.mktemp(job.__name__)
-        data, output = with_models(folder / "in"), folder / "out"
-        for feed in feeds:
-            land(data, feed, in_arrival_order(feed, 2)[0])
-        job(spark, data, pace=Pace(CATCH_UP), output=str(output))
-        # Without its commit record, as after a crash, each query runs its last batch again.
-        for commits in output.glob("checkpoints/*/commits"):
-            max(commits.glob("[0-9]*"), key=lambda record: int(record.name)).rename(folder / commits.parent.name)
-        for feed in feeds:
-            land(data, feed, in_arrival_order(feed, 2)[1])
-        assert_same_rows(job(spark, data, output=str(output)), run_sql(sql, data))
+def test_a_restart_loses_and_repeats_nothing(spark, tmp_path, job, sql, feeds):
+    data, output = with_models(tmp_path / "in"), tmp_path / "out"
+    for feed in feeds:
+        land(data, feed, in_arrival_order(feed, 2)[0])
+    job(spark, data, pace=Pace(CATCH_UP), output=str(output))
+    # Without its commit record, as after a crash, each query runs its last batch again.
+    for commits in output.glob("checkpoints/*/commits"):
+        max(commits.glob("[0-9]*"), key=lambda record: int(record.name)).rename(tmp_path / commits.parent.name)
+    for feed in feeds:
+        land(data, feed, in_arrival_order(feed, 2)[1])
+    assert_same_rows(job(spark, data, output=str(output)), run_sql(sql, data))
 
 
 def test_the_join_waits_for_anomalies_that_lag_behind(spark, tmp_path):
@@ -83,26 +83,33 @@ def test_a_backlog_in_small_batches_leaves_no_state_behind(spark, tmp_path):
         assert spark.read.format("statestore").option("operatorId", operator).load(str(checkpoint)).isEmpty()
 
 
-def test_an_open_breach_survives_a_restart(spark, tmp_path, caplog):
-    def reading(second):
-        return (1, at(second), "apps", "web", 1, 2, at(second))
+def test_a_finished_feed_can_be_run_again_but_not_continued(spark, tmp_path):
+    data = land(tmp_path, "deployment_replicas", [reading(-10)])
+    for _ in range(2):
+        assert column(slo.stream_sli(spark, data, output=data), "tick") == [at(0)]
+    with pytest.raises(ValueError, match="went on after it was finished"):
+        slo.stream_sli(spark, land(data, "deployment_replicas", [reading(50)]), output=data)
+
 
+def test_an_open_breach_survives_a_restart(spark, tmp_path, job_log):
     data = land(tmp_path, "deployment_replicas", [reading(-10), reading(290)])
     announced = slo.stream_slo_alert(spark, data, pace=Pace(CATCH_UP), output=data)
     assert column(announced, "state", "ts") == ["pending", "firing"]
     land(data, "deployment_replicas", [reading(590), reading(-1000)])
     changes = records(slo.stream_slo_alert(spark, data, output=data), "ts")
     assert [(row["active_since"], row["ts"]) for row in changes] == [(at(0), at(0)), (at(0), at(120)), (at(0), at(900))]
-    assert "landed out of order" in caplog.text
+    assert "landed out of order" in job_log.getvalue()
 
 
+@pytest.mark.alone
 def test_the_detector_needs_its_model(spark, awkward_dir):
     with pytest.raises(LookupError):
         detect.detect_realtime(spark, awkward_dir, model=ModelChoice("lite", "prod"))
     assert not spark.streams.active
 
 
-def test_a_running_detector_picks_up_a_promotion_with_its_counts(spark, tmp_path, caplog):
+@pytest.mark.alone
+def test_a_running_detector_picks_up_a_promotion_with_its_counts(spark, tmp_path, job_log):
     data = land(with_models(tmp_path), "live_points", stressed(0, 30, 45))
     model = ModelChoice(MODEL_NAME, "prod", f"{data}/registry")
     pace = Pace(FOLLOW, trigger_seconds=0.5)
@@ -111,15 +118,15 @@ def test_a_running_detector_picks_up_a_promotion_with_its_counts(spark, tmp_path
         events = tmp_path / "live_events.parquet"
         return lambda: events.exists() and spark.read.schema("pod string").parquet(str(events)).count() == count
 
-    with caplog.at_level(logging.INFO, "metricwatch"), ThreadPoolExecutor(1) as pool:
+    with ThreadPoolExecutor(1) as pool:
         running = pool.submit(detect.detect_with_model_rollover, spark, data, model=model, pace=pace, output=data)
         try:
             wait_until(has_events(2))
             Registry(spark, model.registry, data).set_alias(MODEL_NAME, 3)
-            wait_until(lambda: "now scoring with version 3" in caplog.text)
+            wait_until(lambda: "now scoring with version 3" in job_log.getvalue())
             land(data, "live_points", [*stressed(60, value=INF), *stressed(90, 105)])
             wait_until(has_events(3))
-            wait_until(lambda: "'rows_skipped': 1" in caplog.text)
+            wait_until(lambda: "'rows_skipped': 1" in job_log.getvalue())
         finally:
             for query in spark.streams.active:
                 query.stop()
@@ -127,7 +134,7 @@ def test_a_running_detector_picks_up_a_promotion_with_its_counts(spark, tmp_path
     assert events == [(at(0), 1, 1), (at(30), 1, 2), (at(90), 3, 3)]
 
 
-def test_a_promotion_that_cannot_be_loaded_leaves_the_model_in_place(spark, tmp_path, caplog):
+def test_a_promotion_that_cannot_be_loaded_leaves_the_model_in_place(spark, tmp_path, job_log):
     data = land(with_models(tmp_path), "live_points", stressed(0, 45))
     model = ModelChoice(MODEL_NAME, "prod", f"{data}/registry")
     registry = Registry(spark, model.registry, data)
@@ -138,7 +145,7 @@ def test_a_promotion_that_cannot_be_loaded_leaves_the_model_in_place(spark, tmp_
         registry.publish(registry.versions().where("version = 3"))
         assert not detector.refresh_model()
         flow.finish()
-    assert "keeping version 1" in caplog.text
+    assert "keeping version 1" in job_log.getvalue()
     assert_same_rows(flow.read(detect.EVENTS).drop("model_version"), run_sql(detect_sql.LIVE_EVENTS, data))
 
 

@@ -1,6 +1,5 @@
 """Splitting, scaling and training, judged by invariants and by accuracy on held-out rows."""
 
-import logging
 import math
 from collections import Counter
 from datetime import timedelta
@@ -108,10 +107,9 @@ def test_fitted_forest_is_whole_and_saved(spark, awkward_dir, tmp_path):
     assert_same_rows(saved.drop("model_id"), nodes)
 
 
-def test_registered_model_reproduces_the_reported_measures(spark, sample_dir, tmp_path, caplog):
-    with caplog.at_level(logging.INFO, "metricwatch"):
-        (result,) = records(train.train_detector(spark, sample_dir, registry=str(tmp_path)))
-    assert "weighted avg" in caplog.text and "predicted_class" in caplog.text
+def test_registered_model_reproduces_the_reported_measures(spark, sample_dir, tmp_path, job_log):
+    (result,) = records(train.train_detector(spark, sample_dir, registry=str(tmp_path)))
+    assert "weighted avg" in job_log.getvalue() and "predicted_class" in job_log.getvalue()
     scored = evaluate.forest_score(spark, sample_dir, model=ModelChoice(registry=str(tmp_path)))
     rows = records(scored.join(prepare.stratified_split(spark, sample_dir), "row_id"))
     fitted = [row["anomaly_score"] for row in rows if row["side"] == "train" and not row["actual"]]
@@ -138,12 +136,12 @@ def test_registered_model_reproduces_the_reported_measures(spark, sample_dir, tm
     assert (logged["n_estimators"], logged["contamination"], logged["f1_score"]) == (100, 0.148, result["f1_score"])
 
 
-def test_absent_feature_columns_are_skipped_with_a_warning(spark, awkward_dir, tmp_path, caplog):
+def test_absent_feature_columns_are_skipped_with_a_warning(spark, awkward_dir, tmp_path, job_log):
     rows = read_table(spark, awkward_dir, "feature_rows").drop("cpu_usage_rate")
     rows.write.parquet(f"{tmp_path}/feature_rows.parquet")
     result = train.train_detector(spark, str(tmp_path), settings=QUICK).first()
     assert (result.version, result.feature_count) == (1, 10)
-    assert "skipping absent feature columns: cpu_usage_rate" in caplog.text
+    assert "skipping absent feature columns: cpu_usage_rate" in job_log.getvalue()
 
 
 def test_training_from_files(spark, sample_dir):
