@@ -8,16 +8,21 @@ from metricwatch.llm.warc_source import BLOCK_SCHEMA, HEADER_SCHEMA, WarcSource
 from metricwatch.sources.storage import lookup_side
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, **options
+) -> DataFrame:
     """The records of an archive or a folder of them; see ``WarcReader`` for the options.
 
-    Filters on header columns are pushed down, so the payloads of other records are not decoded. Without
-    ``payloads`` none is. Turns on filter pushdown for Python data sources in the session.
+    Conditions on header columns in ``where`` are pushed down, so the payloads of other records are not decoded.
+    Without ``payloads`` none is. Turns on filter pushdown for Python data sources in the session.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     schema = f"{HEADER_SCHEMA}, {BLOCK_SCHEMA}" if payloads else HEADER_SCHEMA
-    return spark.read.format(WarcSource.name()).schema(schema).options(**options).load(str(path))
+    records = spark.read.format(WarcSource.name()).schema(schema).options(**options).load(str(path)).where(where)
+    # Spark 4.1 keeps one set of pushed filters per loaded table and applies it to every query of that table. The
+    # generator keeps later filters from being pushed, so that the result is safe to use more than once.
+    return records.select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, folder: str, **options) -> None:
@@ -48,7 +53,7 @@ def archive_pages(pages: DataFrame, folder: str, revisit_bytes: int = 1000, **op
         .where("least < original")
     )
     is_revisit = F.col("page_id") < F.col("original")
-    http_headers = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
+    http_headers = "map('Content-Type', 'text/html; charset=utf-8', 'Content-Length', string(length(payload)))"
     records = pages.join(lookup_side(originals), "content", "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id(F.col("page_id")).alias("record_id"),
@@ -56,9 +61,7 @@ def archive_pages(pages: DataFrame, folder: str, revisit_bytes: int = 1000, **op
         F.when(is_revisit, _record_id(F.col("original"))).alias("refers_to"),
         F.concat(F.lit("sha1:"), F.sha1("payload")).alias("payload_digest"),
         F.lit(200).alias("http_status"),
-        F.map_from_arrays(
-            F.lit(list(http_headers)), F.array(*(value.cast("string") for value in http_headers.values()))
-        ).alias("http_headers"),
+        F.expr(http_headers).alias("http_headers"),
         F.when(is_revisit, None).otherwise(F.col("payload")).alias("payload"),
     )
     write_warc(records, folder, **options)
@@ -74,7 +77,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     is_response = F.col("record_type") == "response"
     recorded_bytes = F.col("http_headers")["content-length"].cast("long")
     recorded_digest = F.substring_index("payload_digest", ":", -1)
-    records = read_warc(spark, folder).where(F.col("record_type").isin("response", "revisit"))
+    records = read_warc(spark, folder, where=F.col("record_type").isin("response", "revisit"))
     return records.select(
         _page_id("record_id").alias("page_id"),
         F.when(is_response, F.length("payload")).otherwise(recorded_bytes).alias("payload_bytes"),

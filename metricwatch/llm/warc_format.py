@@ -74,7 +74,10 @@ def _member_record(member: bytes) -> Record:
     headers, length = _warc_headers(head)
 
     def read_block() -> bytes:
-        return _read_exactly(io.BytesIO(block_start + inflater.decompress(inflater.unconsumed_tail)), length)
+        block = block_start + inflater.decompress(inflater.unconsumed_tail)
+        if not inflater.eof or len(block) < length:
+            raise EOFError("a gzip member ends inside its record")
+        return block[:length]
 
     return Record(headers, read_block)
 
