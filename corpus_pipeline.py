@@ -7,7 +7,7 @@ before kept. All but the last return the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.llm.corpus import read_corpus
+from metricwatch.llm.corpus import read_corpus, whole_row
 from metricwatch.llm.decontamination import remove_contaminated_documents
 from metricwatch.llm.lines import drop_boilerplate_lines
 from metricwatch.llm.near_duplicates import drop_near_duplicates
@@ -25,7 +25,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines found in ten or more documents. A document stays even if that empties it."""
-    return drop_boilerplate_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = drop_boilerplate_lines(docs.select("doc_id", "text", whole_row()))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
