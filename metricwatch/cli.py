@@ -26,7 +26,7 @@ from metricwatch.plans import (
 )
 from metricwatch.session import build_session
 from metricwatch.streaming import detect as live_detect
-from metricwatch.streaming import ingest
+from metricwatch.streaming import ingest, report
 from metricwatch.streaming import slo as live_slo
 from metricwatch.streaming.flow import FOLLOW, Pace
 
@@ -44,6 +44,7 @@ _JOB_MODULES = (
     slo,
     dashboard,
     live_detect,
+    report,
     live_slo,
     ingest,
 )
@@ -68,7 +69,10 @@ _FLAG_HELP = {
     "hold_seconds": "how long a breach must last before the alert fires",
     "mode": "'finish', 'catch-up' or 'follow'",
     "files_per_batch": "most input files in one micro-batch",
-    "disorder_seconds": "how far a file may reach back behind the newest row of earlier files",
+    "bytes_per_batch": "input bytes in one micro-batch, unless files are counted instead",
+    "disorder_seconds": "how far a new file may reach back behind the newest row that has been read",
+    "landing_seconds": "how long after its arrival a row is sure to be in a file; silent ticks close then",
+    "events": "a detector's event table, to read instead of scoring again",
 }
 
 
@@ -76,6 +80,10 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
+def _flag_fields(settings: object) -> list[dataclasses.Field]:
+    return [field for field in dataclasses.fields(settings) if not callable(field.default)]
+
+
 def _add_flag(parser: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
     kind = (typing.get_args(annotation) or (annotation,))[0]
     parse = kind.fromisoformat if kind in (date, datetime) else kind
@@ -100,7 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="new Parquet folder for the whole result")
         for option in _options(job):
             if dataclasses.is_dataclass(option.default):
-                for field in dataclasses.fields(option.default):
+                for field in _flag_fields(option.default):
                     _add_flag(command, field.name, field.type, getattr(option.default, field.name))
                 if isinstance(option.default, Pace):
                     command.set_defaults(mode=FOLLOW)
@@ -115,7 +123,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
     def value(option: inspect.Parameter) -> object:
         if dataclasses.is_dataclass(option.default):
-            return option.annotation(**{field.name: flags[field.name] for field in dataclasses.fields(option.default)})
+            return option.annotation(**{field.name: flags[field.name] for field in _flag_fields(option.default)})
         return flags[option.name]
 
     return job(spark, arguments.data_dir, **{option.name: value(option) for option in _options(job)})

@@ -49,19 +49,30 @@ def _rates(windows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def counter_rates(samples: DataFrame, series: Sequence[str], step_seconds: int = STEP_SECONDS) -> DataFrame:
-    """Each series' five-minute ``rate`` at every multiple ``ts`` of the step that sees two samples."""
+def _counter_windows(chunks: DataFrame, step_seconds: int, is_counter: str = "true") -> DataFrame:
+    """The ``tick_windows`` of chunks, with what each has ``lost`` to resets."""
     seen_resets = f"filter(resets, i -> chunk[i].at >= t - {LOOKBACK_MICROS} AND chunk[i + 1].at <= t)"
-    chunks = (
-        chunks_with_ticks(samples.where(is_finite("value")), series, ["value"], step_seconds)
-        .selectExpr("*", f"{_RESETS} AS resets")
-        .selectExpr("*", f"if(size(resets) > 0, transform(ticks, t -> {_lost_in(seen_resets)}), NULL) AS losses")
+    chunks = chunks.selectExpr("*", f"if({is_counter}, {_RESETS}, array()) AS resets").selectExpr(
+        "*", f"if(size(resets) > 0, transform(ticks, t -> {_lost_in(seen_resets)}), NULL) AS losses"
     )
-    windows = tick_windows(chunks, step_seconds).where("newest > oldest")
-    windows = windows.selectExpr("*", "tick AS closes_at", "coalesce(losses[tick_no], 0) AS lost")
+    windows = tick_windows(chunks, step_seconds)
+    return windows.selectExpr("*", "tick AS closes_at", "coalesce(losses[tick_no], 0) AS lost")
+
+
+def counter_rates(samples: DataFrame, series: Sequence[str], step_seconds: int = STEP_SECONDS) -> DataFrame:
+    """Each series' five-minute ``rate`` at every multiple ``ts`` of the step that sees two samples."""
+    chunks = chunks_with_ticks(samples.where(is_finite("value")), series, ["value"], step_seconds)
+    windows = _counter_windows(chunks, step_seconds).where("newest > oldest")
     return _rates(windows, *series, "timestamp_micros(tick) AS ts")
 
 
+def rates_or_levels(chunks: DataFrame, keys: Sequence[str], step_seconds: int) -> DataFrame:
+    """At each ``ts`` of a chunk's ``ticks``, its ``value``: the rate if it ``is_counter``, else the newest sample."""
+    windows = _counter_windows(chunks, step_seconds, "is_counter")
+    both = _rates(windows, *keys, "is_counter", "timestamp_micros(tick) AS ts", "chunk[newest].value AS level")
+    return both.selectExpr(*keys, "ts", "if(is_counter, rate, level) AS value")
+
+
 def live_counter_rates(samples: DataFrame, series: Sequence[str], interval_seconds: int) -> DataFrame:
     """Each series' ``rate`` at every ``tick``, from the samples received by then; null below two.
 

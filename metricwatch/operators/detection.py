@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from metricwatch.functions.grading import severity
 from metricwatch.functions.labels import workload
 from metricwatch.functions.numbers import is_finite
-from metricwatch.functions.times import HOUR, floor_time, seconds_between, utc_text
+from metricwatch.functions.times import HOUR, MICROS, floor_time, seconds_between, utc_text
 from metricwatch.operators.history import with_streaks
 from metricwatch.operators.ordering import number_rows
 from metricwatch.sources.storage import lookup_side
@@ -109,6 +109,44 @@ def summarize_confirmed(events: DataFrame) -> DataFrame:
     )
 
 
+def on_call_log(events: DataFrame, origin: int, span: tuple[int, int], interval_seconds: int) -> DataFrame:
+    """The full log of every tick in a ``span``: a header, the ``log_lines`` and a warning, or that it was skipped.
+
+    Times are epoch microseconds, and ``iteration`` counts the ticks from ``origin``.
+    """
+    step = interval_seconds * MICROS
+    iteration = F.expr(f"(unix_micros(tick) - {origin}) div {step} + 1")
+    scores = F.transform(
+        F.sort_array(F.collect_list(F.when(F.col("is_anomaly"), F.struct("pod", "anomaly_score")))),
+        lambda event: F.regexp_replace(event["anomaly_score"].cast("decimal(5,4)").cast("string"), r"\.?0+$", ""),
+    )
+    summaries = events.groupBy("tick").agg(F.count("*").alias("n_pods"), scores.alias("scores"))
+
+    def line(line_no: Column, kind: str, text: Column) -> Column:
+        return F.struct(line_no.cast("bigint").alias("line_no"), F.lit(kind).alias("kind"), text.alias("line"))
+
+    header = F.format_string("[%s] Iteration %d — %d pods evaluated", utc_text("tick", "HH:mm:ss"), iteration, "n_pods")
+    warning = F.format_string(
+        "CONFIRMED ANOMALIES: %d pods | scores: [%s]", F.size("scores"), F.array_join("scores", ", ")
+    )
+    frame = F.array(
+        F.when(F.isnull("n_pods"), line(F.lit(1), "skipped", F.lit("No data available for inference, skipping"))),
+        F.when(F.isnotnull("n_pods"), line(F.lit(1), "header", header)),
+        F.when(F.size("scores") > 0, line(F.col("n_pods") + 2, "warning", warning)),
+    )
+    ticks = events.sparkSession.range(span[0], span[1] + 1, step).select(F.timestamp_micros("id").alias("tick"))
+    frames = ticks.join(summaries, "tick", "left").select("tick", F.inline(F.array_compact(frame)))
+    pods = log_lines(events).withColumns({"line_no": F.col("line_no") + 1, "kind": F.lit("event")})
+    lines = frames.unionByName(pods, allowMissingColumns=True)
+    return lines.select("tick", iteration.alias("iteration"), "line_no", "kind", "pod", "line")
+
+
+def with_first_hits(events: DataFrame) -> DataFrame:
+    """Give stored events the ``first_hit`` of their streak."""
+    streaks = with_streaks(events.select(*EVENT_COLUMNS), ["pod"], "tick", "hit")
+    return streaks.select(*EVENT_COLUMNS, F.col("streak_start").alias("first_hit"))
+
+
 def find_episodes(events: DataFrame) -> DataFrame:
     """One row per streak that was confirmed, with its times, its peak and the miss that cleared it."""
     hit, tick = F.col("hit"), F.col("tick")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.functions import sql
 from metricwatch.operators.history import over_preceding_rows
+from metricwatch.sources.storage import lookup_side
 from metricwatch.vocabulary import BASE_COLUMNS, POD_METRICS, REQUIRED_METRICS, RESTARTS, ROLLING_COLUMNS
 
 FILL_ROWS = 2
@@ -67,15 +68,17 @@ def is_complete() -> Column:
     return F.expr(" AND ".join(f"{metric} IS NOT NULL" for metric in REQUIRED_METRICS))
 
 
-def add_rolling(rows: DataFrame, keys: Sequence[str], window_rows: int = ROLLING_ROWS) -> DataFrame:
+def add_rolling(
+    rows: DataFrame, keys: Sequence[str], window_rows: int = ROLLING_ROWS, bases: Sequence[str] = BASE_COLUMNS
+) -> DataFrame:
     """Add each base column's mean and sample deviation over the finite values of the last rows."""
 
     def derive(window: str) -> list[str]:
         frame = f"OVER ({window} ROWS {window_rows - 1} PRECEDING)"
         columns = []
-        for base, (mean, deviation) in ROLLING_COLUMNS.items():
-            columns.append(f"avg({sql.finite(base)}) {frame} AS {mean}")
-            columns.append(f"coalesce(stddev_samp({sql.finite(base)}) {frame}, 0) AS {deviation}")
+        for base in bases:
+            columns.append(f"avg({sql.finite(base)}) {frame} AS {base}_rolling_mean")
+            columns.append(f"coalesce(stddev_samp({sql.finite(base)}) {frame}, 0) AS {base}_rolling_std")
         return columns
 
     return over_preceding_rows(rows, keys, window_rows - 1, derive)
@@ -90,6 +93,45 @@ def build_features(matrix: DataFrame, keys: Sequence[str], window_rows: int = RO
     return add_rolling(surviving.select(*keys, "ts", *BASE_COLUMNS), keys, window_rows)
 
 
+def features_of_any_metric(points: DataFrame, window_rows: int = ROLLING_ROWS) -> DataFrame:
+    """Like ``build_features``, for whatever metrics each pod has: one row per pod, surviving ``ts`` and feature.
+
+    Metrics stay rows instead of becoming columns, so the plan needn't know their names. A
+    metric whose name ends in '_mean' or '_std' is a statistic already and gets no rolling values.
+    """
+    points, series = points.where("metric != 'restart_delta'"), ("pod", "metric")
+    own_metrics = lookup_side(points.groupBy("pod").agg(F.collect_set("metric").alias("metrics")))
+    cells = (
+        points.groupBy(*series, "ts")
+        .agg(F.expr(f"{LATEST_DELIVERY} AS value"))
+        .groupBy("pod", "ts")
+        .agg(F.expr("map_from_entries(collect_list(struct(metric, value))) AS delivered"))
+        .join(own_metrics, "pod")
+        .selectExpr("pod", "ts", "delivered", "explode(metrics) AS metric")
+        .selectExpr(*series, "ts", "try_element_at(delivered, metric) AS value")
+    )
+
+    def derive(window: str) -> list[str]:
+        return [f"{_filled('value', window)} AS filled", f"{_filled('value', window, rows_back=1)} AS previous"]
+
+    is_restarts = f"metric = '{RESTARTS}'"
+    surviving = (
+        over_preceding_rows(cells, series, FILL_ROWS + 1, derive)
+        .selectExpr(
+            "pod",
+            "ts",
+            f"if({is_restarts}, 'restart_delta', metric) AS feature",
+            f"if({is_restarts}, {sql.positive_rise('filled', 'previous')}, filled) AS value",
+        )
+        .selectExpr("*", "bool_and(value IS NOT NULL) OVER (PARTITION BY pod, ts) AS is_complete")
+        .where("is_complete")
+        .drop("is_complete")
+    )
+    is_statistic = "endswith(feature, '_mean') OR endswith(feature, '_std')"
+    rolling = [f"if({is_statistic}, NULL, value_{name}) AS {name}" for name in ("rolling_mean", "rolling_std")]
+    return add_rolling(surviving, ["pod", "feature"], window_rows, ["value"]).selectExpr(*surviving.columns, *rolling)
+
+
 def without_rounding_noise(features: DataFrame) -> DataFrame:
     """Report a deviation below a millionth of its mean as 0: it comes from summing, not from the pod."""
     return features.withColumns(

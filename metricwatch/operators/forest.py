@@ -58,52 +58,77 @@ class Forests:
     """Models as two tables keyed by ``model_id``.
 
     ``heads`` has a row per model with its ``scaler`` and ``sample_size``; ``nodes`` has its trees.
-    ``features`` names all the columns that any of the models reads.
+    ``features`` names all the columns that any of the models reads. Models are ``nested`` if they
+    share their scaler and each consists of the first trees of the largest.
     """
 
     heads: DataFrame
     nodes: DataFrame
     features: tuple[str, ...] = MODEL_FEATURES
+    nested: bool = False
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` by each row's ``model_id``; higher is worse.
 
         The score is null if there is no such model or one of its features isn't finite. Models
-        are broadcast if they prove small enough, and else shuffled to shards of their rows.
+        are broadcast if they prove small enough, and else shuffled to shards of their rows. A
+        stream is scored by the few versions chosen for it, whose size follows from their tree
+        counts and not from any data, so those are always broadcast.
         """
-        if self._broadcast is not None:
-            return self._score_in_place(rows)
         if rows.isStreaming:
-            raise ValueError(f"a model for live scoring may have at most {BROADCAST_NODE_LIMIT} nodes")
-        return self._score_in_shards(rows)
+            return self._score_in_place(rows, self._shipped(self.nodes.toArrow()))
+        return self._score_in_shards(rows) if self._broadcast is None else self._score_in_place(rows, self._broadcast)
 
-    def score_with_each(self, rows: DataFrame, *columns: str) -> DataFrame:
+    def score_with_each(self, rows: DataFrame, *columns: str, ids: tuple[Column, Column] | None = None) -> DataFrame:
         """Score all rows with every model: ``columns``, ``model_id`` and a non-null ``anomaly_score``.
 
-        Meant for comparing a handful of models, since the work grows with their number.
+        ``ids`` limits each row to the models from one id to another. A batch of features reaches
+        Python once for all models, and only the scores are unfolded.
         """
-        every_model = F.explode(self.heads.agg(F.collect_list("model_id")).scalar())
-        scored = self.score(rows.select(*columns, *self.features, every_model.alias("model_id")))
-        return scored.where(F.isnotnull("anomaly_score")).drop(*self.features)
+        first, last = ids or (F.lit(int(end)) for end in (np.iinfo(np.int64).min, np.iinfo(np.int64).max))
+        if self._broadcast is None:
+            every_model = F.explode(self.heads.agg(F.collect_list("model_id")).scalar())
+            pairs = rows.withColumn("model_id", every_model).where(F.col("model_id").between(first, last))
+            scored = self.score(pairs.select(*columns, *self.features, "model_id")).drop(*self.features)
+            return scored.where(F.isnotnull("anomaly_score"))
+        shared, all_rows = self._broadcast, ids is None
+
+        @F.arrow_udf("array<struct<model_id:bigint,anomaly_score:double>>")
+        def isolation_scores(first_id: pa.Array, last_id: pa.Array, *values: pa.Array) -> pa.Array:
+            matrix, model_ids, known_totals = as_matrix(values), np.array(list(shared.value), np.int64), {}
+            scores = np.full((len(matrix), len(model_ids)), np.nan)
+            for place, (model_id, forest) in enumerate(shared.value.items()):
+                own = (first_id.to_numpy() <= model_id) & (model_id <= last_id.to_numpy())
+                scores[own, place] = score_matrix(forest, matrix[own], known_totals if all_rows else None)
+            row, place = np.nonzero(~np.isnan(scores))
+            pairs = pa.StructArray.from_arrays([model_ids[place], scores[row, place]], ["model_id", "anomaly_score"])
+            return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(matrix) + 1)), pairs)
+
+        scores = isolation_scores.asNondeterministic()(first, last, *self.features)
+        return rows.select(*columns, scores.alias("_scores")).select(*columns, F.inline("_scores"))
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         nodes = self.nodes.limit(BROADCAST_NODE_LIMIT + 1).toArrow()
-        if nodes.num_rows > BROADCAST_NODE_LIMIT:
-            return None
+        return None if nodes.num_rows > BROADCAST_NODE_LIMIT else self._shipped(nodes)
+
+    def _shipped(self, nodes: pa.Table) -> Broadcast:
         nodes = nodes.sort_by("model_id")
         model_ids = nodes["model_id"].to_numpy()
-        packed = {}
-        for model_id, scaler, sample_size in self.heads.select("model_id", "scaler", "sample_size").collect():
-            start, end = (np.searchsorted(model_ids, model_id, side) for side in ("left", "right"))
-            if start == end:
+
+        def own_nodes(model_id: int) -> pa.Table:
+            return nodes[np.searchsorted(model_ids, model_id, "left") : np.searchsorted(model_ids, model_id, "right")]
+
+        heads = self.heads.select("model_id", "scaler", "sample_size").collect()
+        packed, smaller = {}, None
+        for model_id, scaler, sample_size in sorted(heads, key=lambda head: len(own_nodes(head.model_id))):
+            if not len(own_nodes(model_id)):
                 raise LookupError(f"model {model_id} has no trees")
-            packed[model_id] = pack_forest(nodes.slice(start, end - start), scaler, sample_size, self.features)
+            packed[model_id] = pack_forest(own_nodes(model_id), scaler, sample_size, self.features, smaller)
+            smaller = packed[model_id] if self.nested else None
         return self.nodes.sparkSession.sparkContext.broadcast(packed)
 
-    def _score_in_place(self, rows: DataFrame) -> DataFrame:
-        shared = self._broadcast
-
+    def _score_in_place(self, rows: DataFrame, shared: Broadcast) -> DataFrame:
         @F.arrow_udf("double")
         def isolation_score(model_id: pa.Array, *columns: pa.Array) -> pa.Array:
             matrix, model_ids = as_matrix(columns), model_id.to_numpy()

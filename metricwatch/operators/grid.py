@@ -91,14 +91,16 @@ def event_time(rows: DataFrame, time: Column, name: str, derived_from: str) -> C
     return time.alias(name, metadata=rows.schema[derived_from].metadata)
 
 
-def at_ticks(rows: DataFrame, interval_seconds: int, known_from: str | None = None) -> DataFrame:
-    """Repeat each row for every ``tick`` that has its ``ts`` within the last five minutes.
+def at_ticks(
+    rows: DataFrame, interval_seconds: int, known_from: str | None = None, reach_seconds: int = LOOKBACK_SECONDS
+) -> DataFrame:
+    """Repeat each row for every ``tick`` that has its ``ts`` within its reach, the last five minutes by default.
 
     With ``known_from``, ticks before that column's time don't see the row, as in a live system,
     and ``tick`` takes that column's place as event time.
     """
     first = F.greatest("ts", known_from) if known_from else F.col("ts")
-    ticks = grid_between(F.unix_micros(first), F.unix_micros("ts") + LOOKBACK_MICROS, interval_seconds)
+    ticks = grid_between(F.unix_micros(first), F.unix_micros("ts") + reach_seconds * MICROS, interval_seconds)
     tick = event_time(rows, F.timestamp_micros("_tick"), "tick", known_from or "ts")
     kept = [name for name in rows.columns if name != known_from]
     return rows.withColumn("_tick", F.explode(ticks)).select(tick, *kept)

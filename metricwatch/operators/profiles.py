@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions import sql
 from metricwatch.functions.labels import labelled_anomaly
-from metricwatch.functions.numbers import finite, is_finite
+from metricwatch.functions.numbers import finite
 from metricwatch.functions.times import HOUR, shift
+from metricwatch.operators.moments import MOMENTS, pair_moments
 from metricwatch.operators.ordering import number_points, number_rows
 from metricwatch.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 from metricwatch.sources.storage import settle
@@ -139,22 +140,30 @@ def sketch_quartiles(rows: DataFrame, keys: Sequence[str], features: Sequence[st
 def _correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's coefficient of the given column pairs, each over the rows where both are finite.
 
-    Every task reduces its rows to one set of moments per pair before anything is shuffled.
+    Every task reduces its rows by matrix products to one set of centred moments per pair. Those are
+    moved to the common mean and added up.
     """
     structs = ", ".join(
         f"named_struct('a_no', {FEATURE_COLUMNS.index(a)}, 'b_no', {FEATURE_COLUMNS.index(b)})" for a, b in pairs
     )
     column_pairs = F.inline(F.expr(f"array({structs})"))
-    a, b = F.col("a"), F.col("b")
-    varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    coefficient = finite(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+    n, per_pair = F.col("n"), Window.partitionBy("a_no", "b_no")
+
+    def gap(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return mean - F.sum(n * mean).over(per_pair) / F.sum(n).over(per_pair)
+
+    spreads = F.expr("sqrt(sum(squares_a + n * gap_a * gap_a)) * sqrt(sum(squares_b + n * gap_b * gap_b))")
     measured = (
-        rows.select(F.array(*FEATURE_COLUMNS).alias("values"))
-        .select("values", column_pairs)
-        .select("a_no", "b_no", F.get("values", F.col("a_no")).alias("a"), F.get("values", F.col("b_no")).alias("b"))
-        .where(is_finite(a) & is_finite(b))
+        rows.select(*FEATURE_COLUMNS)
+        .mapInArrow(pair_moments, MOMENTS)
+        .withColumns({"gap_a": gap("a"), "gap_b": gap("b")})
         .groupBy("a_no", "b_no")
-        .agg(F.count("*").alias("n"), varies.alias("varies"), coefficient.alias("r"))
+        .agg(
+            F.sum(n).alias("n"),
+            F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS varies"),
+            finite(F.try_divide(F.expr("sum(products + n * gap_a * gap_b)"), spreads)).alias("r"),
+        )
     )
     r = F.col("r")
     correlation = F.when(F.col("a_no") == F.col("b_no"), 1.0).when(F.abs(r) > 1, F.signum(r)).otherwise(r)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from metricwatch import vocabulary as names
 from metricwatch.functions.labels import or_unknown, selector
 from metricwatch.functions.numbers import any_of
-from metricwatch.functions.times import HOUR, floor_time, seconds_between, utc_date
-from metricwatch.operators.counters import counter_rates
-from metricwatch.operators.grid import grid_values
+from metricwatch.functions.times import HOUR, floor_time, grid_between, seconds_between, utc_date
+from metricwatch.operators.counters import counter_rates, rates_or_levels
+from metricwatch.operators.grid import LOOKBACK_MICROS, at_ticks, grid_values, is_reading
 from metricwatch.sources.sinks import gather_partitions
 
 SERIES = ("series_id", "metric", "pod")
@@ -41,12 +41,22 @@ def select_samples(samples: DataFrame, namespace: str | None, *metrics: str) ->
     return with_pod_names(samples.where(any_of(selector(metric, namespace) for metric in metrics)))
 
 
-def _numbered(samples: DataFrame, namespace: str, sources: Mapping[str, str]) -> DataFrame:
-    """Select the sources of some pod metrics, with that metric's position as a narrow sort key."""
-    metric_no = F.coalesce(
+def _metric_no(sources: Mapping[str, str]) -> Column:
+    """The position of the pod metric that a sample feeds, as a narrow sort key."""
+    return F.coalesce(
         *[F.when(F.col("metric") == source, names.POD_METRICS.index(metric)) for metric, source in sources.items()]
     )
-    return select_samples(samples, namespace, *sources.values()).withColumn("metric_no", metric_no)
+
+
+def _numbered(samples: DataFrame, namespace: str, sources: Mapping[str, str]) -> DataFrame:
+    return select_samples(samples, namespace, *sources.values()).withColumn("metric_no", _metric_no(sources))
+
+
+def _metric_sums() -> list[Column]:
+    return [
+        F.sum(F.when(F.col("metric_no") == metric_no, F.col("value"))).alias(metric)
+        for metric_no, metric in enumerate(names.POD_METRICS)
+    ]
 
 
 def pod_metric_matrix(samples: DataFrame, namespace: str, step_seconds: int = names.STEP_SECONDS) -> DataFrame:
@@ -59,12 +69,33 @@ def pod_metric_matrix(samples: DataFrame, namespace: str, step_seconds: int = na
     rates = counter_rates(_numbered(samples, namespace, _RATES), series, step_seconds)
     levels = grid_values(_numbered(samples, namespace, _LEVELS), series, step_seconds)
     values = rates.withColumnRenamed("rate", "value").unionByName(levels.drop("sample_ts"))
-    return values.groupBy("pod", "ts").agg(
-        *[
-            F.sum(F.when(F.col("metric_no") == metric_no, F.col("value"))).alias(metric)
-            for metric_no, metric in enumerate(names.POD_METRICS)
-        ]
+    return values.groupBy("pod", "ts").agg(*_metric_sums())
+
+
+def feeds_pod_metrics(namespace: str) -> Column:
+    """Whether a sample goes into one of the six pod metrics of a namespace."""
+    return any_of(selector(source, namespace) for source in (_RATES | _LEVELS).values())
+
+
+def live_pod_metrics(samples: DataFrame, interval_seconds: int) -> DataFrame:
+    """At every ``tick``, the last five minutes of ``pod_metric_matrix`` from the samples received by then.
+
+    Takes samples that ``feeds_pod_metrics``, as a batch or as a stream with a watermark on
+    ``received_at``. The oldest grid time looks back five minutes itself, so a group is one series'
+    distinct samples of ten minutes. It is evicted when its tick closes.
+    """
+    is_counter, now = F.col("metric").isin(*_RATES.values()), F.unix_micros("now")
+    usable = with_pod_names(samples.where(is_reading() & (F.isnotnull("value") | ~is_counter)))
+    numbered = usable.withColumns({"metric_no": _metric_no(_RATES | _LEVELS), "is_counter": is_counter})
+    chunks = (
+        at_ticks(numbered, interval_seconds, "received_at", reach_seconds=2 * names.LOOKBACK_SECONDS)
+        .groupBy("series_id", "tick", "metric_no", "is_counter", "pod")
+        .agg(F.expr("sort_array(collect_set(struct(unix_micros(ts) AS at, value))) AS chunk"))
+        .withColumnRenamed("tick", "now")
+        .withColumn("ticks", grid_between(now - LOOKBACK_MICROS, now, names.STEP_SECONDS))
     )
+    values = rates_or_levels(chunks, ["now", "pod", "metric_no"], names.STEP_SECONDS).withColumnRenamed("now", "tick")
+    return values.groupBy("tick", "pod", "ts").agg(*_metric_sums()).dropna("all", subset=names.POD_METRICS)
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:

@@ -66,6 +66,12 @@ def hindsight_features(matrix: DataFrame, interval_seconds: int = DETECTION_SECO
     return _newest_features(windows)
 
 
+def features_at_ticks(matrix: DataFrame) -> DataFrame:
+    """Tick features from what each ``tick`` sees, given as one row of the six metrics per tick, pod and ``ts``."""
+    rows = F.collect_list(F.struct(F.unix_micros("ts").alias("at"), *POD_METRICS))
+    return _newest_features(matrix.groupBy("tick", "pod").agg(F.sort_array(rows, asc=False).alias("rows")))
+
+
 def _merge_deliveries(windows: DataFrame) -> DataFrame:
     """Fold the ``deliveries`` that share a time into one of ``rows``; per metric the newest counts."""
     opens_row = "i = 0 OR deliveries[i].at != deliveries[i - 1].at"

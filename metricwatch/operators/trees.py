@@ -98,16 +98,26 @@ def _index_leaves(low: np.ndarray, high: np.ndarray, path_length: np.ndarray) ->
     return {"cuts": cuts, "allows": allows, "path_length": np.pad(path_length.reshape(-1, _WORD), ((0, 0), (0, 1)))}
 
 
-def pack_forest(nodes: pa.Table, scaler: list[dict], sample_size: int, inputs: tuple[str, ...]) -> dict:
-    """Prepare one model for ``score_matrix``, whose columns will be ``inputs``."""
-    boxes = _leaf_boxes(nodes, len(scaler))
+def pack_forest(
+    nodes: pa.Table, scaler: list[dict], sample_size: int, inputs: tuple[str, ...], extends: dict | None = None
+) -> dict:
+    """Prepare one model for ``score_matrix``, whose columns will be ``inputs``.
+
+    ``extends`` is a packed model with the same scaler that consists of this one's first trees. The two then share
+    those blocks of leaves.
+    """
+    shared_blocks, n_shared = (extends["blocks"], extends["n_trees"]) if extends else ([], 0)
+    tree_numbers, places = np.unique(nodes["tree_no"].to_numpy(), return_inverse=True)
+    boxes = _leaf_boxes(nodes.filter(places >= n_shared), len(scaler)) if n_shared < len(tree_numbers) else [()]
     starts = range(0, len(boxes[0]), _BLOCK_LEAVES)
+    own_blocks = [_index_leaves(*(part[start : start + _BLOCK_LEAVES] for part in boxes)) for start in starts]
     return {
         "inputs": [inputs.index(entry["feature"]) for entry in scaler],
         "center": np.array([entry["center"] for entry in scaler]),
         "scale": np.array([entry["scale"] for entry in scaler]),
-        "blocks": [_index_leaves(*(part[start : start + _BLOCK_LEAVES] for part in boxes)) for start in starts],
-        "usual_total": len(nodes["tree_no"].unique()) * max(float(expected_depth(np.array(sample_size))), 1),
+        "blocks": shared_blocks + own_blocks,
+        "n_trees": len(tree_numbers),
+        "usual_total": len(tree_numbers) * max(float(expected_depth(np.array(sample_size))), 1),
     }
 
 
@@ -124,12 +134,17 @@ def _total_path_length(block: dict, scaled: np.ndarray) -> np.ndarray:
     return total
 
 
-def score_matrix(forest: dict, matrix: np.ndarray) -> np.ndarray:
-    """Each row's anomaly score in (0, 1], or NaN if a feature that the model uses isn't finite."""
+def score_matrix(forest: dict, matrix: np.ndarray, known_totals: dict | None = None) -> np.ndarray:
+    """Each row's anomaly score in (0, 1], or NaN if a feature that the model uses isn't finite.
+
+    Calls for one matrix may pass the same ``known_totals``, so that blocks which their models share are done once.
+    """
     values = matrix[:, forest["inputs"]]
     with np.errstate(over="ignore", invalid="ignore"):
         scaled = np.nan_to_num((values - forest["center"]) / forest["scale"])
-    total = sum(_total_path_length(block, scaled) for block in forest["blocks"])
+    totals = {} if known_totals is None else known_totals
+    totals |= {id(block): _total_path_length(block, scaled) for block in forest["blocks"] if id(block) not in totals}
+    total = sum(totals[id(block)] for block in forest["blocks"])
     return np.where(np.isfinite(values).all(axis=1), np.exp2(-total / _UNITS / forest["usual_total"]), np.nan)
 
 

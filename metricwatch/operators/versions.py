@@ -50,8 +50,20 @@ def pick_best_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def merge_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add unregistered finished runs as versions and move 'prod' to each name's best run.
+def has_model() -> Column:
+    """Whether a version can be loaded; one that was merged in from a run log alone cannot."""
+    return (F.size("scaler") > 0).eqNullSafe(True)
+
+
+def promotable_runs(runs: DataFrame, versions: DataFrame, served: DataFrame) -> DataFrame:
+    """The runs that may become 'prod': for the model names in ``served``, only those whose model can be loaded."""
+    loadable = runs.join(versions.where(has_model()), ["model_name", "training_id"], "left_semi")
+    others = runs.join(served, "model_name", "left_anti")
+    return others.unionByName(loadable.join(served, "model_name", "left_semi"))
+
+
+def merge_runs(versions: DataFrame, runs: DataFrame, promotable: DataFrame) -> DataFrame:
+    """Add unregistered finished runs as versions and move 'prod' to each name's best ``promotable`` run.
 
     New versions are numbered on in order of their end. ``action`` tells what happened to each row.
     """
@@ -76,7 +88,7 @@ def merge_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
     merged = versions.unionByName(added, allowMissingColumns=True)
     winners = (
-        merged.join(pick_best_runs(runs), ["model_name", "training_id"], "left_semi")
+        merged.join(pick_best_runs(promotable), ["model_name", "training_id"], "left_semi")
         .groupBy("model_name")
         .agg(F.max("version").alias("winner"))
     )

@@ -1,7 +1,8 @@
 """The results of the collecting jobs, stated in DuckDB's SQL."""
 
 from metricwatch.plans.features_sql import IS_POD_METRIC, filled, rolled
-from metricwatch.vocabulary import POD_METRICS, REQUIRED_METRICS
+from metricwatch.plans.scrapes_sql import POD_METRIC_VALUES, denoised, pivoted
+from metricwatch.vocabulary import POD_METRICS, REQUIRED_METRICS, ROLLING_COLUMNS
 
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
@@ -57,23 +58,40 @@ totals AS (
 SELECT response_id, run_id, metric, outcome, n_series, n_points, n_missing
 FROM judged LEFT JOIN totals USING (response_id)"""
 
-_RUN_MATRIX = f"""
-SELECT run_id, pod, ts, {", ".join(f"max(value) FILTER (metric = '{name}') AS {name}" for name in POD_METRICS)}
-FROM points GROUP BY run_id, pod, ts"""
-
 _KEPT = " AND ".join(f"({name} IS NOT NULL OR NOT list_contains(present, '{name}'))" for name in REQUIRED_METRICS)
+_NULL_IF_ABSENT = ", ".join(
+    f"CASE WHEN list_contains(present, '{metric}') THEN {name} END AS {name}"
+    for metric, (base, rolling) in zip(POD_METRICS, ROLLING_COLUMNS.items())
+    for name in (base, *rolling)
+)
+
+
+def _run_rows(points: str) -> str:
+    """Common table expressions that lead from the points of runs to their ``features``."""
+    return f"""
+    WITH points AS ({points}),
+    coverage AS (SELECT run_id, list(DISTINCT metric) AS present FROM points GROUP BY run_id),
+    joined AS (
+        SELECT *, {_KEPT} AS kept
+        FROM ({filled(pivoted("SELECT * FROM points", "run_id, pod"), "run_id, pod")}) JOIN coverage USING (run_id)),
+    features AS (
+        SELECT * EXCLUDE (present) REPLACE ({_NULL_IF_ABSENT})
+        FROM ({rolled("SELECT * FROM joined WHERE kept", "run_id, pod")}) JOIN coverage USING (run_id))"""
 
-_RUN_ROWS = f"""
-WITH points AS (SELECT * FROM ({RANGE_POINTS}) SEMI JOIN collection_runs USING (run_id) WHERE {IS_POD_METRIC}),
-coverage AS (SELECT run_id, list(DISTINCT metric) AS present FROM points GROUP BY run_id),
-joined AS (
-    SELECT * REPLACE (CASE WHEN list_contains(present, 'pod_restarts_total') THEN restart_delta END AS restart_delta),
-           {_KEPT} AS kept
-    FROM ({filled(_RUN_MATRIX, "run_id, pod")}) JOIN coverage USING (run_id))"""
+
+_RUN_ROWS = _run_rows(f"SELECT * FROM ({RANGE_POINTS}) SEMI JOIN collection_runs USING (run_id) WHERE {IS_POD_METRIC}")
 
 COLLECTED_FEATURES = f"""{_RUN_ROWS}
-SELECT features.*, label, collected_at
-FROM ({rolled("SELECT * FROM joined WHERE kept", "run_id, pod")}) features JOIN collection_runs USING (run_id)"""
+SELECT features.*, label, collected_at FROM features JOIN collection_runs USING (run_id)"""
+
+_NOW = "(SELECT max(epoch_us(ts)) // 15000000 * 15000000 FROM metric_samples)"
+_WINDOW_POINTS = f"""
+SELECT *, 0 AS run_id FROM ({POD_METRIC_VALUES}) WHERE epoch_us(ts) BETWEEN {_NOW} - 1800000000 AND {_NOW}"""
+
+COLLECTED_WINDOW = f"""{_run_rows(_WINDOW_POINTS)}
+SELECT strftime(make_timestamp({_NOW}), 'metrics_normal_%Y%m%d_%H%M%S.csv') AS file_name, * EXCLUDE (run_id),
+       'normal' AS label, make_timestamptz({_NOW}) AS collected_at
+FROM ({denoised("SELECT * FROM features")})"""
 
 RUN_AUDIT = f"""{_RUN_ROWS},
 answered AS (

@@ -3,15 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from metricwatch.functions.times import MICROS, MINUTE, epoch_micros, instant
+from metricwatch.functions.times import MICROS, MINUTE, epoch_micros
 from metricwatch.operators import panels
 from metricwatch.operators.availability import record_availability
 from metricwatch.operators.grid import LOOKBACK_MICROS
 from metricwatch.sources.sinks import replace_tables
 from metricwatch.sources.storage import output_folder, settle
-from metricwatch.sources.tables import read_table, time_span
+from metricwatch.sources.tables import read_table, stored_span, time_span, within
 from metricwatch.vocabulary import NAMESPACE
 
 __all__ = [
@@ -34,9 +33,9 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
 
 
-def _steps_covered(samples: DataFrame) -> tuple[int, int]:
+def _steps_covered(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     """The first sample's time and the last grid step that the samples reach, in epoch microseconds."""
-    first, last = time_span(samples) or (0, -1)
+    first, last = stored_span(spark, data_dir, "metric_samples") or (0, -1)
     return first, last - last % panels.STEP_MICROS
 
 
@@ -52,22 +51,25 @@ def dashboard_refresh(
     """Replace the tables of all eleven panels and return the six headline figures with their colours.
 
     The range ends at ``until``, or else at the newest scrape. Only that range and the five minutes
-    before it are read.
+    before it are read. Finding the newest scrape reads two days of a table partitioned by day,
+    and else the time of every row.
     """
     samples = _samples(spark, data_dir)
-    first, now = _steps_covered(samples)
-    now = epoch_micros(until) if until else now
+    first, now = (None, epoch_micros(until)) if until else _steps_covered(spark, data_dir)
     start = now - window_minutes * MINUTE * MICROS
-    feeds_range = F.col("ts").between(instant(start - LOOKBACK_MICROS), instant(now))
+    recent = within(samples, start - LOOKBACK_MICROS, now)
+    if first is None:
+        first = (time_span(recent) or (now + 1,))[0] if within(samples, None, start).isEmpty() else start
 
     def in_range(rows: DataFrame, time: str = "ts") -> DataFrame:
-        return rows.where(F.col(time).between(instant(start), instant(now)))
+        return within(rows, start, now, time)
 
     def figure(rows: DataFrame, value: str, status: str = "status", time: str = "ts") -> DataFrame:
         return in_range(rows.select(time, value, status).toDF("ts", "value", "status"))
 
-    recent, monitored = samples.where(feeds_range), (max(first, start), now)
-    recorded = record_availability(read_table(spark, data_dir, "deployment_replicas").where(feeds_range), namespace)
+    monitored = (max(first, start), now)
+    readings = within(read_table(spark, data_dir, "deployment_replicas"), start - LOOKBACK_MICROS, now)
+    recorded = record_availability(readings, namespace)
     compliance = settle(in_range(panels.slo_compliance(recorded), "tick"))
     tables = replace_tables(
         spark,
@@ -94,8 +96,7 @@ def panel_pods_running(spark: SparkSession, data_dir: str, *, namespace: str = N
 
 def panel_active_alerts(spark: SparkSession, data_dir: str, *, namespace: str = NAMESPACE) -> DataFrame:
     """Chart the number of firing alerts over time, showing zero when there are none."""
-    samples = _samples(spark, data_dir)
-    return panels.active_alerts(samples, namespace, _steps_covered(samples))
+    return panels.active_alerts(_samples(spark, data_dir), namespace, _steps_covered(spark, data_dir))
 
 
 def panel_slo_compliance(spark: SparkSession, data_dir: str, *, namespace: str = NAMESPACE) -> DataFrame:
@@ -125,8 +126,8 @@ def panel_restarts_by_pod(spark: SparkSession, data_dir: str, *, namespace: str
 
 def panel_pod_status(spark: SparkSession, data_dir: str, *, namespace: str = NAMESPACE) -> DataFrame:
     """List every current pod with its readiness, sorted by name."""
-    samples = _samples(spark, data_dir)
-    return panels.pod_status(samples, namespace, _steps_covered(samples)[1])
+    now = _steps_covered(spark, data_dir)[1]
+    return panels.pod_status(within(_samples(spark, data_dir), now - LOOKBACK_MICROS, now), namespace, now)
 
 
 def memory_leak_trend(spark: SparkSession, data_dir: str, *, namespace: str = NAMESPACE) -> DataFrame:

@@ -68,5 +68,4 @@ def feature_store_merge(
 def export_labelled_runs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the labelled rows as one named CSV file per run and return them as read back, unchanged."""
     folder = f"{output_folder(spark, output)}/exported_runs"
-    write_runs(read_table(spark, data_dir, "feature_rows"), folder)
-    return read_runs(spark, folder)
+    return read_runs(spark, folder, write_runs(read_table(spark, data_dir, "feature_rows"), folder))

@@ -1,20 +1,25 @@
-"""Replaying the detector over stored history, and what on-call staff read from its events."""
+"""Replaying the detector over stored history, and what on-call staff read from its events.
+
+The reports replay the live feed, or read the event table that any detector wrote at ``events``.
+"""
+
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.functions.times import utc_date
-from metricwatch.operators import budgets, detection
+from metricwatch.functions.times import epoch_micros, utc_date
+from metricwatch.operators import budgets, detection, incidents
 from metricwatch.operators.availability import record_availability
-from metricwatch.operators.detection import DEFAULT_SEVERITY_THRESHOLD, EVENT_COLUMNS, DetectorSettings
+from metricwatch.operators.detection import DEFAULT_SEVERITY_THRESHOLD, EVENT_COLUMNS, EVENT_SCHEMA, DetectorSettings
 from metricwatch.operators.features import LATEST_DELIVERY, pivot_metrics
 from metricwatch.operators.samples import pod_metric_matrix
 from metricwatch.operators.ticks import hindsight_features
 from metricwatch.registry import PRODUCTION_MODEL, Model, ModelChoice
 from metricwatch.sources.sinks import replace_partitions
-from metricwatch.sources.storage import output_folder
-from metricwatch.sources.tables import read_table, table_path
-from metricwatch.vocabulary import NAMESPACE
+from metricwatch.sources.storage import lookup_side, materialize, output_folder
+from metricwatch.sources.tables import Period, read_table, table_path, within
+from metricwatch.vocabulary import LOOKBACK_SECONDS, NAMESPACE
 
 __all__ = [
     "detect_replay",
@@ -23,6 +28,8 @@ __all__ = [
     "detection_report",
     "confirmed_summary",
     "anomaly_episodes",
+    "anomaly_causes",
+    "alert_lead_time",
     "confirmation_tuning",
     "anomaly_slo_impact",
     "incident_priority",
@@ -31,22 +38,58 @@ __all__ = [
 REPLAY = DetectorSettings(severity_threshold=DEFAULT_SEVERITY_THRESHOLD)
 
 
+def _matrix(points: DataFrame) -> DataFrame:
+    return pivot_metrics(points, ["pod"], LATEST_DELIVERY)
+
+
 def _feed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pivot_metrics(read_table(spark, data_dir, "live_points"), ["pod"], LATEST_DELIVERY)
+    return _matrix(read_table(spark, data_dir, "live_points"))
+
+
+def _scored(matrix: DataFrame, model: Model, settings: DetectorSettings) -> DataFrame:
+    return model.score(hindsight_features(matrix, settings.interval_seconds)).where(F.isnotnull("anomaly_score"))
+
+
+def _hits(matrix: DataFrame, model: Model, settings: DetectorSettings) -> DataFrame:
+    return _scored(matrix, model, settings).selectExpr("tick", "pod", "anomaly_score", "detected AS hit")
 
 
 def _detect(matrix: DataFrame, model: Model, settings: DetectorSettings) -> DataFrame:
-    scored = model.score(hindsight_features(matrix, settings.interval_seconds)).where(F.isnotnull("anomaly_score"))
-    return detection.confirm_hits(scored.selectExpr("tick", "pod", "anomaly_score", "detected AS hit"), settings)
+    return detection.confirm_hits(_hits(matrix, model, settings), settings)
+
+
+def _detect_during(points: DataFrame, period: Period, model: Model, settings: DetectorSettings) -> DataFrame:
+    """The events of a period, as in a replay of all history.
 
+    Only a pod that enters the period with a hit may be in a streak, so only such pods' earlier points are scored.
+    """
+    seen = period.select(points, lookback_seconds=LOOKBACK_SECONDS)
+    hits = period.select(_hits(_matrix(seen), model, settings), "tick")
+    if period.since:
+        hits, before = materialize(hits), epoch_micros(period.since) - 1
+        entering = hits.groupBy("pod").agg(F.min_by("hit", "tick").alias("hit")).where("hit")
+        history = within(points, None, before).join(lookup_side(entering), "pod", "semi")
+        hits = hits.union(within(_hits(_matrix(history), model, settings), None, before, "tick"))
+    return period.select(detection.confirm_hits(hits, settings), "tick")
 
-def _events(spark: SparkSession, data_dir: str, model: ModelChoice, settings: DetectorSettings) -> DataFrame:
-    return _detect(_feed_matrix(spark, data_dir), model.load(spark, data_dir), settings)
+
+def _events(
+    spark: SparkSession,
+    data_dir: str,
+    model: ModelChoice,
+    settings: DetectorSettings,
+    events: str | None = None,
+    first_hits: bool = False,
+) -> DataFrame:
+    if events is None:
+        return _detect(_feed_matrix(spark, data_dir), model.load(spark, data_dir), settings)
+    stored = spark.read.schema(EVENT_SCHEMA).parquet(events)
+    return detection.with_first_hits(stored) if first_hits else stored
 
 
 def _save_events(events: DataFrame, output: str | None, table: str) -> DataFrame:
     path = table_path(output_folder(events.sparkSession, output), table)
-    return replace_partitions(events.select(*EVENT_COLUMNS, utc_date("tick").alias("day")), path, "day").drop("day")
+    return replace_partitions(events.select(*EVENT_COLUMNS, utc_date("tick").alias("day")), path, "day")
 
 
 def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +100,20 @@ def detect_replay(
     spark: SparkSession,
     data_dir: str,
     *,
+    first_day: date | None = None,
+    last_day: date | None = None,
     model: ModelChoice = PRODUCTION_MODEL,
     settings: DetectorSettings = REPLAY,
     output: str | None = None,
 ) -> DataFrame:
-    """Replay the detector in one batch, with late and revised points in place; a rerun replaces its days."""
-    return _save_events(_events(spark, data_dir, model, settings), output, "replayed_events")
+    """Replay the detector in one batch, with late and revised points in place; a rerun replaces its days.
+
+    Some UTC days give the same events, hit counts included, as they have in a replay of all history.
+    """
+    since, until = (day and datetime.combine(day, end) for day, end in ((first_day, time.min), (last_day, time.max)))
+    period, points = Period(since, until), read_table(spark, data_dir, "live_points")
+    events = _detect_during(points, period, model.load(spark, data_dir), settings)
+    return period.select(_save_events(events, output, "replayed_events"), "tick").drop("day")
 
 
 def detect_from_scrapes(
@@ -76,7 +127,7 @@ def detect_from_scrapes(
 ) -> DataFrame:
     """Run the detector over raw scrapes, for namespaces and times that never had a live feed."""
     matrix = pod_metric_matrix(read_table(spark, data_dir, "metric_samples"), namespace)
-    return _save_events(_detect(matrix, model.load(spark, data_dir), settings), output, "scrape_events")
+    return _save_events(_detect(matrix, model.load(spark, data_dir), settings), output, "scrape_events").drop("day")
 
 
 def feature_drift(spark: SparkSession, data_dir: str, *, model: ModelChoice = PRODUCTION_MODEL) -> DataFrame:
@@ -89,29 +140,64 @@ def detection_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    events: str | None = None,
     model: ModelChoice = PRODUCTION_MODEL,
     settings: DetectorSettings = REPLAY,
     output: str | None = None,
 ) -> DataFrame:
     """Write each tick's detection log, worst pod first, as text files that read in order of their names."""
-    lines = detection.log_lines(_events(spark, data_dir, model, settings))
+    lines = detection.log_lines(_events(spark, data_dir, model, settings, events))
     text = lines.orderBy("tick", "line_no").select("line")
     text.write.mode("overwrite").text(f"{output_folder(spark, output)}/detection_log")
     return lines
 
 
 def confirmed_summary(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = PRODUCTION_MODEL, settings: DetectorSettings = REPLAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    events: str | None = None,
+    model: ModelChoice = PRODUCTION_MODEL,
+    settings: DetectorSettings = REPLAY,
 ) -> DataFrame:
     """Summarise the confirmed anomalies of each tick for the on-call warning."""
-    return detection.summarize_confirmed(_events(spark, data_dir, model, settings))
+    return detection.summarize_confirmed(_events(spark, data_dir, model, settings, events))
 
 
 def anomaly_episodes(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = PRODUCTION_MODEL, settings: DetectorSettings = REPLAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    events: str | None = None,
+    model: ModelChoice = PRODUCTION_MODEL,
+    settings: DetectorSettings = REPLAY,
 ) -> DataFrame:
     """Condense detection events into one incident per confirmed streak, with its time to confirmation."""
-    return detection.find_episodes(_events(spark, data_dir, model, settings))
+    return detection.find_episodes(_events(spark, data_dir, model, settings, events, first_hits=True))
+
+
+def anomaly_causes(
+    spark: SparkSession, data_dir: str, *, model: ModelChoice = PRODUCTION_MODEL, settings: DetectorSettings = REPLAY
+) -> DataFrame:
+    """Explain each confirmed incident: rank CPU, memory, network and restarts by how much each drives its score."""
+    loaded = model.load(spark, data_dir)
+    scored = _scored(_feed_matrix(spark, data_dir), loaded, settings)
+    return incidents.rank_causes(scored, loaded.score, loaded.entry.scaler, settings.required_hits)
+
+
+def alert_lead_time(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    namespace: str = NAMESPACE,
+    model: ModelChoice = PRODUCTION_MODEL,
+    settings: DetectorSettings = REPLAY,
+) -> DataFrame:
+    """Check the detector against the cluster's own pod alerts: what both or only one found, and who was first."""
+    samples = read_table(spark, data_dir, "metric_samples")
+    events = _detect(pod_metric_matrix(samples, namespace), model.load(spark, data_dir), settings)
+    alerts = incidents.firing_alerts(samples, namespace)
+    return incidents.match_alerts(alerts, detection.find_episodes(events), settings.interval_seconds)
 
 
 def confirmation_tuning(
@@ -122,16 +208,26 @@ def confirmation_tuning(
 
 
 def anomaly_slo_impact(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = PRODUCTION_MODEL, settings: DetectorSettings = REPLAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    events: str | None = None,
+    model: ModelChoice = PRODUCTION_MODEL,
+    settings: DetectorSettings = REPLAY,
 ) -> DataFrame:
     """Tell for each confirmed anomaly whether error budget was being spent at that moment."""
-    anomalies = _events(spark, data_dir, model, settings).where("is_anomaly")
+    anomalies = _events(spark, data_dir, model, settings, events).where("is_anomaly")
     return budgets.with_budget_impact(anomalies, _recorded(spark, data_dir), settings.interval_seconds)
 
 
 def incident_priority(
-    spark: SparkSession, data_dir: str, *, model: ModelChoice = PRODUCTION_MODEL, settings: DetectorSettings = REPLAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    events: str | None = None,
+    model: ModelChoice = PRODUCTION_MODEL,
+    settings: DetectorSettings = REPLAY,
 ) -> DataFrame:
     """Rank incidents by the error budget spent while they lasted, to decide which to handle first."""
-    episodes = anomaly_episodes(spark, data_dir, model=model, settings=settings)
+    episodes = anomaly_episodes(spark, data_dir, events=events, model=model, settings=settings)
     return budgets.prioritize(episodes, _recorded(spark, data_dir), settings.interval_seconds)

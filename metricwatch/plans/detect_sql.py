@@ -3,21 +3,25 @@
 from metricwatch.plans.evaluate_sql import chosen_model, scores, severity
 from metricwatch.plans.explore_sql import finite_values
 from metricwatch.plans.features_sql import features_of, latest_deliveries
-from metricwatch.plans.scrapes_sql import POD_METRIC_VALUES, at_ticks
+from metricwatch.plans.scrapes_sql import POD_METRIC_VALUES, SAMPLES, at_ticks, levels
 from metricwatch.plans.slo_sql import AVAILABILITY
 from metricwatch.vocabulary import MODEL_FEATURES
 
 _PRODUCTION = chosen_model("list_contains(aliases, 'prod')")
 
 
-def tick_features(live: bool, points: str = "SELECT * FROM live_points") -> str:
-    """Each pod's newest feature row at every tick, with hindsight or from what had arrived by then."""
-    matrix = latest_deliveries(at_ticks(points, 30, live), "tick, pod")
+def newest_features(matrix: str) -> str:
+    """Each pod's newest feature row at every tick, from the metric matrix that the tick sees."""
     return f"""
     SELECT * FROM ({features_of(matrix, "tick, pod")})
     QUALIFY row_number() OVER (PARTITION BY tick, pod ORDER BY ts DESC) = 1"""
 
 
+def tick_features(live: bool, points: str = "SELECT * FROM live_points") -> str:
+    """The ``newest_features`` of points, with hindsight or from what had arrived by each tick."""
+    return newest_features(latest_deliveries(at_ticks(points, 30, live), "tick, pod"))
+
+
 def events(features: str, threshold: str) -> str:
     """The detector's events under the production model."""
     return f"""
@@ -56,13 +60,20 @@ FROM (SELECT *, (value - center) / scale AS scaled
       JOIN (SELECT unnest(scaler, recursive := true) FROM ({_PRODUCTION})) USING (feature))
 WHERE scaled IS NOT NULL GROUP BY hour_start, feature"""
 
-DETECTION_LOG = f"""
-SELECT tick, pod, row_number() OVER (PARTITION BY tick ORDER BY anomaly_score DESC, pod) AS line_no,
-       count(*) OVER (PARTITION BY tick) AS pods_evaluated,
-       rpad('[' || CASE WHEN severity = 'normal' THEN 'OK' ELSE upper(severity) END || ']', 10, ' ')
-           || ' pod=' || short_name || repeat(' ', greatest(20 - length(short_name), 0))
-           || printf(' score=%.4f', anomaly_score) || strftime(make_timestamp(epoch_us(tick)), ' time=%H:%M:%S') AS line
-FROM (SELECT *, split_part(pod, '-', 1) AS short_name FROM ({REPLAYED_EVENTS}))"""
+
+def log_lines(detected: str) -> str:
+    """The log line of every event, numbered within its tick."""
+    return f"""
+    SELECT tick, pod, row_number() OVER (PARTITION BY tick ORDER BY anomaly_score DESC, pod) AS line_no,
+           count(*) OVER (PARTITION BY tick) AS pods_evaluated,
+           rpad('[' || CASE WHEN severity = 'normal' THEN 'OK' ELSE upper(severity) END || ']', 10, ' ')
+               || ' pod=' || short_name || repeat(' ', greatest(20 - length(short_name), 0))
+               || printf(' score=%.4f', anomaly_score)
+               || strftime(make_timestamp(epoch_us(tick)), ' time=%H:%M:%S') AS line
+    FROM (SELECT *, split_part(pod, '-', 1) AS short_name FROM ({detected}))"""
+
+
+DETECTION_LOG = log_lines(REPLAYED_EVENTS)
 
 CONFIRMED_SUMMARY = f"""
 SELECT tick, count(*) AS pods_evaluated, count(*) FILTER (severity = 'pending') AS n_pending,
@@ -70,20 +81,63 @@ SELECT tick, count(*) AS pods_evaluated, count(*) FILTER (severity = 'pending')
        list(anomaly_score ORDER BY pod) FILTER (is_anomaly) AS scores
 FROM ({REPLAYED_EVENTS}) GROUP BY tick HAVING n_confirmed > 0"""
 
-_STREAKS = f"""
-SELECT pod, list(tick ORDER BY tick) AS hits, max(anomaly_score) AS peak_score,
-       last(next_tick ORDER BY tick) AS cleared_at
-FROM (SELECT *, count(*) FILTER (NOT hit) OVER own AS misses, lead(tick) OVER own AS next_tick
-      FROM ({REPLAYED_EVENTS}) WINDOW own AS (PARTITION BY pod ORDER BY tick))
-WHERE hit GROUP BY pod, misses"""
 
-EPISODES = f"""
-SELECT pod, hits[1] AS first_hit, hits[3] AS confirmed_at, hits[-1] AS last_hit, cleared_at, len(hits) AS n_hits,
-       peak_score, (epoch(hits[3]) - epoch(hits[1]))::BIGINT AS seconds_to_confirm
-FROM ({_STREAKS}) WHERE len(hits) >= 3"""
+def _streaks(detected: str) -> str:
+    return f"""
+    SELECT pod, list(tick ORDER BY tick) AS hits, max(anomaly_score) AS peak_score,
+           last(next_tick ORDER BY tick) AS cleared_at
+    FROM (SELECT *, count(*) FILTER (NOT hit) OVER own AS misses, lead(tick) OVER own AS next_tick
+          FROM ({detected}) WINDOW own AS (PARTITION BY pod ORDER BY tick))
+    WHERE hit GROUP BY pod, misses"""
+
+
+def _episodes(detected: str) -> str:
+    return f"""
+    SELECT pod, hits[1] AS first_hit, hits[3] AS confirmed_at, hits[-1] AS last_hit, cleared_at, len(hits) AS n_hits,
+           peak_score, (epoch(hits[3]) - epoch(hits[1]))::BIGINT AS seconds_to_confirm
+    FROM ({_streaks(detected)}) WHERE len(hits) >= 3"""
+
+
+EPISODES = _episodes(REPLAYED_EVENTS)
+
+_CAUSES = ["cpu_usage_rate", "memory_working_set_bytes", "network_receive_bytes_rate", "restart_delta"]
+_MADE_ORDINARY = ", ".join(
+    f"if(starts_with('{name}', metric), [e.center FOR e IN scaler IF e.feature = '{name}'][1], {name}) AS {name}"
+    for name in MODEL_FEATURES
+)
+
+EPISODE_CAUSES = f"""
+WITH originals AS MATERIALIZED ({scores(tick_features(live=False), _PRODUCTION)}),
+altered AS MATERIALIZED (
+    SELECT pod, first_hit, metric, cause_no, anomaly_score AS original, [{", ".join(_CAUSES)}][cause_no] AS level,
+           {_MADE_ORDINARY}
+    FROM originals JOIN ({_episodes("SELECT *, detected AS hit FROM originals")}) USING (pod)
+    JOIN model_versions USING (model_id), unnest({_CAUSES}) WITH ORDINALITY causes(metric, cause_no)
+    WHERE tick BETWEEN first_hit AND last_hit)
+SELECT * EXCLUDE (cause_no),
+       (row_number() OVER (PARTITION BY pod, first_hit ORDER BY score_drop DESC, cause_no))::INT AS cause_rank
+FROM (SELECT pod, first_hit, metric, cause_no, round(avg(original - anomaly_score), 6) AS score_drop,
+             count(*) FILTER (NOT detected) AS n_cleared, max(level) AS peak_value
+      FROM ({scores("SELECT * FROM altered", _PRODUCTION)}) GROUP BY pod, first_hit, metric, cause_no)"""
+
+_FIRING = f"""
+SELECT series_id, coalesce(nullif(labels['alertname'], ''), 'unknown') AS metric, pod, ts, value FROM ({SAMPLES}) s
+WHERE s.metric = 'ALERTS' AND namespace = 'apps' AND labels['alertstate'] = 'firing'"""
+
+ALERT_LEAD_TIMES = f"""
+WITH alerts AS (
+    SELECT pod, metric AS alertname, min(ts) AS fired_at, max(ts) AS last_firing
+    FROM (SELECT *, epoch(ts) - 15 * dense_rank() OVER (PARTITION BY pod, metric ORDER BY ts) AS stretch
+          FROM ({levels(_FIRING)}))
+    GROUP BY pod, metric, stretch)
+SELECT coalesce(a.pod, i.pod) AS pod, alertname, fired_at, last_firing, confirmed_at, last_hit,
+       CASE WHEN i.pod IS NULL THEN 'alert_only' WHEN a.pod IS NULL THEN 'detector_only' ELSE 'both' END AS outcome,
+       (epoch(fired_at) - epoch(confirmed_at))::BIGINT AS lead_seconds
+FROM alerts a FULL JOIN ({_episodes(SCRAPE_EVENTS)}) i
+    ON a.pod = i.pod AND confirmed_at <= last_firing AND epoch(fired_at) < epoch(last_hit) + 30"""
 
 CONFIRMATION_TUNING = f"""
-WITH streaks AS MATERIALIZED ({_STREAKS})
+WITH streaks AS MATERIALIZED ({_streaks(REPLAYED_EVENTS)})
 SELECT required_hits::INT AS required_hits, count(pod) AS n_alerts,
        (SELECT count(*) FROM streaks) - count(pod) AS n_suppressed, count(DISTINCT pod) AS n_pods,
        coalesce(sum(len(hits) - required_hits + 1), 0)::BIGINT AS n_confirmed_rows,

@@ -8,7 +8,15 @@ from metricwatch.operators import features
 from metricwatch.sources.tables import read_table
 from metricwatch.vocabulary import LOOKBACK_SECONDS, MODEL_FEATURES, RESTARTS
 
-__all__ = ["wide_matrix", "fill_gaps", "restart_deltas", "incomplete_rows", "rolling_features", "latest_per_pod"]
+__all__ = [
+    "wide_matrix",
+    "fill_gaps",
+    "restart_deltas",
+    "incomplete_rows",
+    "rolling_features",
+    "any_metric_features",
+    "latest_per_pod",
+]
 
 _POD = ("pod",)
 
@@ -48,6 +56,11 @@ def rolling_features(spark: SparkSession, data_dir: str, *, window_rows: int = f
     return features.build_features(_matrix(spark, data_dir), _POD, window_rows)
 
 
+def any_metric_features(spark: SparkSession, data_dir: str, *, window_rows: int = features.ROLLING_ROWS) -> DataFrame:
+    """Build filled values and rolling features for whatever metrics the feed holds, so a new one needs no code."""
+    return features.features_of_any_metric(read_table(spark, data_dir, "live_points"), window_rows)
+
+
 def latest_per_pod(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pod's newest complete model input and tell whether it is fresh enough to score."""
     now = read_table(spark, data_dir, "live_points").agg(F.max("ts")).scalar()

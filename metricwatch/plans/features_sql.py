@@ -67,3 +67,25 @@ LATEST_PER_POD = f"""
 SELECT pod, ts, {", ".join(MODEL_FEATURES)}, age_seconds, age_seconds <= 300 AS in_lookback
 FROM (SELECT *, ((SELECT max(epoch_us(ts)) FROM live_points) - epoch_us(ts)) / 1e6 AS age_seconds
       FROM ({ROLLING_FEATURES}) QUALIFY row_number() OVER (PARTITION BY pod ORDER BY ts DESC) = 1)"""
+
+ANY_METRIC_FEATURES = """
+WITH points AS (
+    SELECT pod, ts, metric, CASE WHEN NOT isnan(value) THEN value END AS value FROM live_points
+    WHERE metric <> 'restart_delta'
+    QUALIFY row_number() OVER (PARTITION BY pod, ts, metric ORDER BY received_at DESC) = 1),
+filled AS (
+    SELECT pod, ts, metric,
+           last_value(value IGNORE NULLS) OVER (PARTITION BY pod, metric ORDER BY ts ROWS 2 PRECEDING) AS level
+    FROM (SELECT DISTINCT pod, ts FROM points) JOIN (SELECT DISTINCT pod, metric FROM points) USING (pod)
+    LEFT JOIN points USING (pod, ts, metric)),
+renamed AS (
+    SELECT pod, ts, if(metric = 'pod_restarts_total', 'restart_delta', metric) AS feature,
+           CASE WHEN feature = metric THEN level WHEN isfinite(rise) AND rise > 0 THEN rise ELSE 0 END AS value
+    FROM (SELECT *, level - lag(level) OVER (PARTITION BY pod, metric ORDER BY ts) AS rise FROM filled)),
+surviving AS (
+    SELECT *, if(isfinite(value), value, NULL) AS x, regexp_matches(feature, '_(mean|std)$') AS is_statistic
+    FROM renamed QUALIFY bool_and(value IS NOT NULL) OVER (PARTITION BY pod, ts))
+SELECT pod, ts, feature, value, if(is_statistic, NULL, avg(x) OVER five) AS rolling_mean,
+       CASE WHEN is_statistic THEN NULL WHEN min(x) OVER five < max(x) OVER five THEN stddev_samp(x) OVER five
+            ELSE 0 END AS rolling_std
+FROM surviving WINDOW five AS (PARTITION BY pod, feature ORDER BY ts ROWS 4 PRECEDING)"""

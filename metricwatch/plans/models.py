@@ -1,9 +1,18 @@
 """Looking after the registry: best runs, promotion, resolution and export."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.operators.versions import merge_runs, pick_best_runs, resolve_selectors
+from metricwatch.operators.versions import (
+    has_alias,
+    has_model,
+    merge_runs,
+    pick_best_runs,
+    promotable_runs,
+    resolve_selectors,
+)
 from metricwatch.registry import Registry
 from metricwatch.sources.artifacts import load_models, save_models
 from metricwatch.sources.storage import materialize, output_folder
@@ -12,6 +21,8 @@ from metricwatch.vocabulary import MODEL_NAME, PRODUCTION
 
 __all__ = ["best_runs", "register_and_promote", "promote_version", "registry_resolve", "model_export_reload"]
 
+log = logging.getLogger(__name__)
+
 
 def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each model's best logged training run by F1, then precision."""
@@ -21,11 +32,19 @@ def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_and_promote(spark: SparkSession, data_dir: str, *, registry: str | None = None) -> DataFrame:
     """Merge finished training runs into the registry and move each model's 'prod' to its best version.
 
+    The runs are those of the data folder and of the registry's own log. A model that was trained into
+    this registry is also served from it, so its 'prod' goes only to a version that can be loaded.
     All changes appear at once. When there are none, as on a second run, nothing is written.
     """
     models = Registry(spark, output_folder(spark, registry), data_dir)
-    merged = materialize(merge_runs(models.versions(), read_table(spark, data_dir, "training_runs")))
-    if not merged.where(F.col("action") != "unchanged").isEmpty():
+    versions, own_runs = models.versions(), models.logged_runs()
+    runs = own_runs.unionByName(read_table(spark, data_dir, "training_runs").join(own_runs, "training_id", "left_anti"))
+    merged = materialize(merge_runs(versions, runs, promotable_runs(runs, versions, served=own_runs)))
+    changed = merged.where(F.col("action") != "unchanged")
+    n_changed, n_unloadable = changed.agg(F.count("*"), F.count_if(has_alias(PRODUCTION) & ~has_model())).first()
+    if n_unloadable:
+        log.warning("'prod' of %d models moves to a run without a saved model, which no job can load", n_unloadable)
+    if n_changed:
         models.publish(merged.drop("action"))
     return merged.select("model_name", "version", "training_id", "aliases", "action")
 

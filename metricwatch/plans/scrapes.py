@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.functions.times import DAY, MICROS, MINUTE, epoch_micros, instant, utc_date
+from metricwatch.functions.times import DAY, MICROS, MINUTE, epoch_micros, utc_date
 from metricwatch.operators import samples as scrapes
 from metricwatch.operators.counters import counter_rates, hourly_increases
 from metricwatch.operators.features import build_features, without_rounding_noise
@@ -14,8 +14,8 @@ from metricwatch.operators.grid import grid_values, is_reading
 from metricwatch.session import run_together
 from metricwatch.sources.sinks import append_new, replace_partitions
 from metricwatch.sources.storage import materialize, output_folder
-from metricwatch.sources.tables import read_checked, read_table, table_path, time_span
-from metricwatch.vocabulary import CPU_SECONDS, MEMORY_BYTES, NAMESPACE, POD_METRICS, STEP_SECONDS
+from metricwatch.sources.tables import ALL_TIME, Period, read_checked, read_table, stored_span, table_path, within
+from metricwatch.vocabulary import CPU_SECONDS, LOOKBACK_SECONDS, MEMORY_BYTES, NAMESPACE, POD_METRICS, STEP_SECONDS
 
 __all__ = [
     "ingest_samples",
@@ -60,9 +60,8 @@ def select_recent_samples(
     spark: SparkSession, data_dir: str, *, namespace: str = NAMESPACE, window_minutes: int = 30
 ) -> DataFrame:
     """Select a namespace's container CPU and memory samples of the last minutes, both ends included."""
-    samples = _samples(spark, data_dir)
-    _, now = time_span(samples) or (0, 0)
-    recent = samples.where(F.col("ts") >= instant(now - window_minutes * MINUTE * MICROS))
+    _, now = stored_span(spark, data_dir, "metric_samples") or (0, 0)
+    recent = within(_samples(spark, data_dir), now - window_minutes * MINUTE * MICROS, None)
     selected = scrapes.select_samples(recent, namespace, CPU_SECONDS, MEMORY_BYTES)
     return selected.select("series_id", "ts", "metric", "pod", "container", "value").distinct()
 
@@ -83,10 +82,16 @@ def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pod_metrics(
-    spark: SparkSession, data_dir: str, *, namespace: str = NAMESPACE, step_seconds: int = STEP_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    namespace: str = NAMESPACE,
+    step_seconds: int = STEP_SECONDS,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Evaluate the six pod metrics on raw scrapes: one value per pod, step and metric."""
-    matrix = scrapes.pod_metric_matrix(_samples(spark, data_dir), namespace, step_seconds)
+    samples = period.select(_samples(spark, data_dir), lookback_seconds=LOOKBACK_SECONDS)
+    matrix = period.select(scrapes.pod_metric_matrix(samples, namespace, step_seconds))
     return matrix.unpivot(["pod", "ts"], list(POD_METRICS), "metric", "value").where(F.isnotnull("value"))
 
 
@@ -101,22 +106,19 @@ def backfill_features(
     namespace: str = NAMESPACE,
     first_day: date | None = None,
     last_day: date | None = None,
-    history_days: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Build the feature table, partitioned by UTC day, from raw scrapes; a rerun replaces its days.
 
-    Features look back by rows, not by time, so all scrapes before ``first_day`` are read unless
-    ``history_days`` limits them. A limit only affects pods that were silent for that long.
+    Features look back by rows, not by time, so the scrapes before ``first_day`` are read too, and
+    a part of the table equals that part of the whole.
     """
     samples, in_range = _samples(spark, data_dir), F.lit(True)
     if first_day:
         in_range &= F.col("day") >= first_day
-        if history_days is not None:
-            samples = samples.where(F.col("ts") >= instant(_midnight(first_day) - history_days * DAY * MICROS))
     if last_day:
         in_range &= F.col("day") <= last_day
-        samples = samples.where(F.col("ts") < instant(_midnight(last_day) + DAY * MICROS))
+        samples = within(samples, None, _midnight(last_day) + DAY * MICROS - 1)
     matrix = materialize(scrapes.pod_metric_matrix(samples, namespace))
     features = without_rounding_noise(build_features(matrix, ["pod"])).withColumn("day", utc_date("ts"))
     path = table_path(output_folder(spark, output), "pod_features")

@@ -1,5 +1,7 @@
 """The results of the scrape jobs, stated in DuckDB's SQL by handing every sample to every tick that sees it."""
 
+from collections.abc import Callable
+
 from metricwatch.plans.features_sql import features_of
 from metricwatch.vocabulary import POD_METRICS, ROLLING_COLUMNS
 
@@ -14,12 +16,12 @@ def matching(condition: str) -> str:
     return f"SELECT {_COLUMNS} FROM ({SAMPLES}) WHERE namespace = 'apps' AND {condition}"
 
 
-def at_ticks(rows: str, step: int, live: bool = False) -> str:
-    """Every row once for each ``tick`` that has it in its last five minutes and, if live, has received it."""
-    micros = step * 1_000_000
+def at_ticks(rows: str, step: int, live: bool = False, minutes: int = 5) -> str:
+    """Every row once for each ``tick`` that has it in its last minutes and, if live, has received it."""
+    micros, reach = step * 1_000_000, minutes * 60_000_000
     return f"""
     SELECT * EXCLUDE (tick_no), make_timestamptz(tick_no * {micros}) AS tick
-    FROM (SELECT *, unnest(range((epoch_us(ts) + {micros - 1}) // {micros}, (epoch_us(ts) + 300000000) // {micros} + 1))
+    FROM (SELECT *, unnest(range((epoch_us(ts) + {micros - 1}) // {micros}, (epoch_us(ts) + {reach}) // {micros} + 1))
                     AS tick_no
           FROM ({rows}))
     {f"WHERE epoch_us(received_at) <= tick_no * {micros}" if live else ""}"""
@@ -89,25 +91,38 @@ SELECT series_id, metric, pod, make_timestamptz(epoch_us(ts) // 3600000000 * 360
 FROM (SELECT *, lag(value) OVER (PARTITION BY series_id, metric, pod ORDER BY ts) AS previous FROM ({_COUNTERS}))
 GROUP BY series_id, metric, pod, hour_start"""
 
-_SOURCES = {
-    "cpu_usage_rate": ("rate", rates(CPU)),
-    "memory_working_set_bytes": ("value", levels(MEMORY)),
-    "network_receive_bytes_rate": ("rate", rates(matching("metric = 'container_network_receive_bytes_total'"))),
-    "network_transmit_bytes_rate": ("rate", rates(matching("metric = 'container_network_transmit_bytes_total'"))),
-    "pod_ready": ("value", levels(READINESS)),
-    "pod_restarts_total": ("value", levels(RESTARTS)),
+_COUNTER_SOURCES = {
+    "cpu_usage_rate": CPU,
+    "network_receive_bytes_rate": matching("metric = 'container_network_receive_bytes_total'"),
+    "network_transmit_bytes_rate": matching("metric = 'container_network_transmit_bytes_total'"),
 }
+_GAUGE_SOURCES = {"memory_working_set_bytes": MEMORY, "pod_ready": READINESS, "pod_restarts_total": RESTARTS}
+
+
+def pod_metric_values(view: Callable[[str], str] = str) -> str:
+    """The six pod metrics per pod and step, from each one's samples as ``view`` presents them."""
+    sources = {metric: ("rate", rates(view(samples))) for metric, samples in _COUNTER_SOURCES.items()}
+    sources |= {metric: ("value", levels(view(samples))) for metric, samples in _GAUGE_SOURCES.items()}
+    return " UNION ALL ".join(
+        f"SELECT pod, ts, '{metric}' AS metric, sum({column}) AS value FROM ({source}) GROUP BY pod, ts"
+        for metric, (column, source) in sources.items()
+    )
+
+
+def pivoted(values: str, keys: str) -> str:
+    """One row per keys and ts with a column for each pod metric."""
+    columns = ", ".join(f"max(value) FILTER (metric = '{name}') AS {name}" for name in POD_METRICS)
+    return f"SELECT {keys}, ts, {columns} FROM ({values}) GROUP BY {keys}, ts"
+
+
+def denoised(features: str) -> str:
+    """Features with deviations below a millionth of their mean as 0."""
+    deviations = ", ".join(
+        f"CASE WHEN {std} < abs({mean}) * 1e-6 THEN 0 ELSE {std} END AS {std}" for mean, std in ROLLING_COLUMNS.values()
+    )
+    return f"SELECT * REPLACE ({deviations}) FROM ({features})"
 
-POD_METRIC_VALUES = " UNION ALL ".join(
-    f"SELECT pod, ts, '{metric}' AS metric, sum({column}) AS value FROM ({source}) GROUP BY pod, ts"
-    for metric, (column, source) in _SOURCES.items()
-)
 
-_MATRIX = f"""
-SELECT pod, ts, {", ".join(f"max(value) FILTER (metric = '{name}') AS {name}" for name in POD_METRICS)}
-FROM ({POD_METRIC_VALUES}) GROUP BY pod, ts"""
-_DENOISED = ", ".join(
-    f"CASE WHEN {std} < abs({mean}) * 1e-6 THEN 0 ELSE {std} END AS {std}" for mean, std in ROLLING_COLUMNS.values()
-)
+POD_METRIC_VALUES = pod_metric_values()
 
-BACKFILLED_FEATURES = f"SELECT * REPLACE ({_DENOISED}) FROM ({features_of(_MATRIX, 'pod')})"
+BACKFILLED_FEATURES = denoised(features_of(pivoted(POD_METRIC_VALUES, "pod"), "pod"))

@@ -8,8 +8,8 @@ from metricwatch.operators import availability, budgets, requests
 from metricwatch.operators.availability import AVAILABILITY_TARGET, HOLD_SECONDS
 from metricwatch.sources.sinks import incoming_wins, upsert
 from metricwatch.sources.storage import output_folder
-from metricwatch.sources.tables import read_table, table_path
-from metricwatch.vocabulary import NAMESPACE
+from metricwatch.sources.tables import ALL_TIME, Period, read_table, table_path
+from metricwatch.vocabulary import LOOKBACK_SECONDS, NAMESPACE
 
 __all__ = [
     "slo_rules",
@@ -28,11 +28,12 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "deployment_replicas")
 
 
-def _record(series: DataFrame, output: str | None, table: str, time: str = "tick") -> DataFrame:
-    """Store a recorded series by month, replacing the times that it covers and keeping all others."""
+def _record(series: DataFrame, namespace: str, output: str | None, table: str, time: str = "tick") -> DataFrame:
+    """Store a namespace's series by month, replacing the times that it covers; return all of that namespace."""
     path = table_path(output_folder(series.sparkSession, output), table)
-    by_month = series.withColumn("month", F.trunc(utc_date(time), "month"))
-    return upsert(by_month, path, "month", incoming_wins(time)).drop("month")
+    keyed = series.withColumns({"namespace": F.lit(namespace), "month": F.trunc(utc_date(time), "month")})
+    stored = upsert(keyed, path, "month", incoming_wins("namespace", time))
+    return stored.where(F.col("namespace") == namespace).select(series.columns)
 
 
 def _indicators(spark: SparkSession, data_dir: str, namespace: str) -> DataFrame:
@@ -51,11 +52,13 @@ def slo_rules(
     *,
     namespace: str = NAMESPACE,
     target: float = AVAILABILITY_TARGET,
+    period: Period = ALL_TIME,
     output: str | None = None,
 ) -> DataFrame:
     """Record pod availability and its error budget every five minutes; a rerun replaces its ticks."""
-    recorded = availability.record_availability(_readings(spark, data_dir), namespace, target)
-    return _record(recorded, output, "availability")
+    readings = period.select(_readings(spark, data_dir), lookback_seconds=LOOKBACK_SECONDS)
+    recorded = period.select(availability.record_availability(readings, namespace, target), "tick")
+    return period.select(_record(recorded, namespace, output, "availability"), "tick")
 
 
 def slo_breach_alert(
@@ -69,7 +72,8 @@ def slo_breach_alert(
 ) -> DataFrame:
     """Record the alert that fires when pod availability stays below its target for the hold time."""
     recorded = availability.record_availability(_readings(spark, data_dir), namespace, target)
-    return _record(availability.alert_states(recorded, target, hold_seconds), output, "alert_states", time="ts")
+    states = availability.alert_states(recorded, target, hold_seconds)
+    return _record(states, namespace, output, "alert_states", time="ts")
 
 
 def http_availability(
@@ -82,7 +86,7 @@ def http_availability(
 ) -> DataFrame:
     """Record each service's share of requests that didn't fail, every five minutes, against its target."""
     recorded = requests.record_success(read_table(spark, data_dir, "http_samples"), namespace, target)
-    return _record(recorded, output, "http_availability")
+    return _record(recorded, namespace, output, "http_availability")
 
 
 def http_latency_p95(
@@ -95,7 +99,7 @@ def http_latency_p95(
 ) -> DataFrame:
     """Record each service's 95th latency percentile and its share of fast requests, from histogram buckets."""
     recorded = requests.record_latency(read_table(spark, data_dir, "http_samples"), namespace, fast_seconds)
-    return _record(recorded, output, "http_latency")
+    return _record(recorded, namespace, output, "http_latency")
 
 
 def burn_rate_alerts(spark: SparkSession, data_dir: str, *, namespace: str = NAMESPACE) -> DataFrame:

@@ -20,7 +20,7 @@ from metricwatch.operators.forest import (
     fit_forests,
     for_model,
 )
-from metricwatch.operators.training import Training, hold_out, train, train_variants, weekly_folds
+from metricwatch.operators.training import Training, hold_out, train, train_variants, train_weekly
 from metricwatch.operators.versions import run_rank
 from metricwatch.plans.datasets import landed_rows
 from metricwatch.plans.prepare import read_usable_rows
@@ -107,12 +107,13 @@ def train_and_register(
     tested = training.scored.where(F.col("side") == "test")
     runs = _describe_runs(training, tested, started_at)
     best = runs.orderBy(run_rank("model_id").desc()).first().model_id
-    last_version, _, _ = run_together(
+    last_version, _ = run_together(
         rows.sparkSession,
         partial(registry.register, model_name, Forests(runs, training.forests.nodes), best if promote else None),
-        partial(registry.log_runs, runs, model_name, started_at),
         partial(_log_test_report, tested.where(F.col("model_id") == best)),
     )
+    # Only now, so that no run counts as finished whose model wasn't saved.
+    registry.log_runs(runs, model_name, started_at)
     return runs.withColumns({"version": F.col("model_id") + last_version, "best": F.col("model_id") == best})
 
 
@@ -236,8 +237,8 @@ def retrain_backtest(
     All weeks are trained side by side in the same Spark jobs.
     """
     started_at = datetime.now(UTC)
-    training = train(weekly_folds(read_usable_rows(spark, data_dir), MODEL_FEATURES), MODEL_FEATURES, settings)
-    runs = _describe_runs(training, training.scored.where(~F.col("fitted") & F.isnotnull("anomaly_score")), started_at)
+    training = train_weekly(read_usable_rows(spark, data_dir), MODEL_FEATURES, settings)
+    runs = _describe_runs(training, training.scored.where("NOT fitted"), started_at)
     runs = runs.withColumn("week_start", F.date_from_unix_date(F.col("model_id").cast("int")))
     with_week = F.map_concat("params", _as_map({"week_start": F.col("week_start")}, "string"))
     models = Registry(spark, output_folder(spark, registry))

@@ -7,8 +7,9 @@ sees an alias on exactly one version and never a version whose artifact isn't th
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.functions.times import epoch_micros, instant
@@ -38,6 +39,37 @@ class Model:
         return scored.withColumn("detected", F.col("anomaly_score") > self.entry.threshold)
 
 
+@dataclass(frozen=True)
+class Succession:
+    """Versions that take over from each other: each of ``models`` scores the ticks from its start on."""
+
+    starts: tuple[int, ...]
+    models: tuple[Model, ...]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Turn rows of ``tick``, ``pod`` and features into ``anomaly_score``, ``detected`` and ``model_version``."""
+        distinct = {model.entry.model_id: model.forests for model in self.models}.values()
+        forests = Forests(
+            reduce(DataFrame.unionByName, [forest.heads for forest in distinct]),
+            reduce(DataFrame.unionByName, [forest.nodes for forest in distinct]),
+            tuple(dict.fromkeys(name for forest in distinct for name in forest.features)),
+        )
+        takeovers = F.lit(list(self.starts[1:])).cast("array<bigint>")
+        turn = F.size(F.filter(takeovers, lambda start: start <= F.unix_micros("tick")))
+
+        def current(name: str, kind: str) -> Column:
+            return F.lit([model.entry[name] for model in self.models])[F.col("turn")].cast(kind)
+
+        scored = forests.score(rows.withColumn("turn", turn).withColumn("model_id", current("model_id", "bigint")))
+        return scored.select(
+            "tick",
+            "pod",
+            "anomaly_score",
+            (F.col("anomaly_score") > current("threshold", "double")).alias("detected"),
+            current("version", "bigint").alias("model_version"),
+        )
+
+
 class Registry:
     """Versions and aliases of named models, for one writer and any number of readers.
 
@@ -84,6 +116,30 @@ class Registry:
             nodes = self._inherited("model_nodes").where(F.col("model_id") == entry.model_id)
         return Model(entry, Forests(head, nodes, tuple(item.feature for item in entry.scaler)))
 
+    def terms(self, name: str, selector: str) -> list[tuple[int, int]]:
+        """Which version a selector stands for from when on, as (epoch microseconds, version) in order of time.
+
+        The first term is the registry's own state. The others are the moves in the data folder's
+        ``model_promotions`` that take effect after the registry's last change; of two at one
+        instant the one logged later holds.
+        """
+        revision = self._revision()
+        changed_at = revision and Location(self._spark, f"{self._path('versions')}/{_REVISION}{revision}").changed_at()
+        moves = (
+            self._inherited("model_promotions")
+            .where((F.col("alias") == selector) & (F.col("promoted_at") > instant(changed_at)))
+            .join(self.versions().where(F.col("model_name") == name), "model_id")
+            .groupBy(F.unix_micros("promoted_at"))
+            .agg(F.max_by("version", "promotion_id"))
+        )
+        return [(0, self.resolve(name, selector).first().version), *sorted(map(tuple, moves.collect()))]
+
+    def load_succession(self, name: str, terms: list[tuple[int, int]]) -> Succession:
+        """Load the versions of some ``terms``."""
+        starts, versions = zip(*terms)
+        models = {version: self.load(name, str(version)) for version in set(versions)}
+        return Succession(starts, tuple(models[version] for version in versions))
+
     def register(self, name: str, forests: Forests, promote: int | None = None) -> int:
         """Save models with ids from 1 as the next versions of ``name``; return the version before them.
 
@@ -117,6 +173,10 @@ class Registry:
         """Make ``versions`` the current list."""
         publish(versions, self._path("versions"), f"{_REVISION}{self._revision() + 1}")
 
+    def logged_runs(self) -> DataFrame:
+        """The runs that were trained into this registry."""
+        return read_written(self._spark, table_path(self._path(), "training_runs"), SCHEMAS["training_runs"])
+
     def log_runs(self, runs: DataFrame, name: str, started_at: datetime) -> None:
         """Append finished runs, given as (training_id, params, metrics), to the run log."""
         runs.select(
@@ -150,10 +210,6 @@ class ModelChoice:
     version: str = LATEST
     registry: str | None = None
 
-    def current_version(self, spark: SparkSession, data_dir: str) -> int:
-        """The number of the version that the choice stands for right now."""
-        return Registry(spark, self.registry, data_dir).resolve(self.model_name, self.version).first().version
-
     def load(self, spark: SparkSession, data_dir: str) -> Model:
         """Load the version that the choice stands for right now."""
         return Registry(spark, self.registry, data_dir).load(self.model_name, self.version)

@@ -1,134 +1,142 @@
 """Collection runs as named CSV files: ``run_id=<id>/metrics_<label>_<yyyyMMdd_HHmmss>.csv``.
 
-Spark's CSV writer replaces the folders of the runs it is given; its part files are then renamed
-on the executors. A run too large for one task continues in subfolders ``part-1``, ``part-2``, ...
-under the same file name.
+A run is one file at any size. Its lines are formatted in parallel, and those of a large run are also sorted and
+joined into chunks in parallel, so the task that owns the file only copies bytes. Spark's writer replaces the folders
+of the given runs, and its part files are then renamed through the same Hadoop file system.
 """
 
-import re
-import sys
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions.times import floor_time, utc_text
-from metricwatch.sources.landed_files import FILE_PATTERN, FILE_PREFIX, FILE_SUFFIX, ROW_COLUMNS
+from metricwatch.sources.landed_files import FILE_COLUMNS, FILE_PATTERN, FILE_PREFIX, FILE_SUFFIX, ROW_COLUMNS
 from metricwatch.sources.storage import Location, lookup_side, settle
 from metricwatch.sources.tables import FEATURE_FIELDS
 from metricwatch.vocabulary import FEATURE_COLUMNS
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LARGE_RUN_ROWS = 200_000
 
-ROWS_PER_FILE = 2_000_000
-
-_FILE_SCHEMA = f"timestamp timestamp, pod string, {FEATURE_FIELDS}, label string, collected_at timestamp"
+_CHUNK_LINES = 4_096
+_RENAMING_THREADS = 8
+_FILE_SCHEMA = f"timestamp timestamp, pod string, {FEATURE_FIELDS}, label string, collected_at timestamp, run_id bigint"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "timeZone": "UTC",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
 }
 
 
-def _cell(name: str) -> Column:
-    """A number as text, with infinities spelled as the collectors' files have them."""
-    return F.expr(f"replace(string({name}), 'Infinity', 'inf') AS {name}")
+def file_name(label: Column, collected_at: str) -> Column:
+    """The name of the file that holds rows with this label and collection time."""
+    return F.concat(F.lit(FILE_PREFIX), label, F.lit("_"), utc_text(collected_at, "yyyyMMdd_HHmmss"), F.lit(FILE_SUFFIX))
+
+
+def _line() -> Column:
+    """A row as a line of CSV, with infinities spelled as the collectors' files have them."""
+
+    def text(name: str) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(F.col(name).rlike('[",\r\n]'), quoted).otherwise(F.col(name))
+
+    return F.concat_ws(
+        ",",
+        utc_text("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+        text("pod"),
+        *[F.expr(f"coalesce(replace(string({name}), 'Infinity', 'inf'), '')") for name in FEATURE_COLUMNS],
+        text("label"),
+        utc_text("collected_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+    )
 
 
-def _plan_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
-    """Per run, label and second of collection: the file name and the run's slots that it takes."""
-    n_parts = F.ceil(F.count("*") / rows_per_file).alias("n_parts")
-    in_run = Window.partitionBy("run_id").orderBy("label", "second")
-    stamp = utc_text("second", "yyyyMMdd_HHmmss")
+def _plan_files(rows: DataFrame) -> DataFrame:
+    """Per run, label and second of collection: the file's ``name``, its size, and its ``slot`` in the run."""
+    has_line_breaks = F.bool_or(F.concat("pod", "label").rlike("[\r\n]")).alias("has_line_breaks")
+    slot = F.row_number().over(Window.partitionBy("run_id").orderBy("label", "second"))
     return settle(
         rows.groupBy("run_id", "label", "second")
-        .agg(n_parts)
-        .withColumns(
-            {
-                "first_slot": F.sum("n_parts").over(in_run) - F.col("n_parts"),
-                "name": F.format_string(f"{FILE_PREFIX}%s_%s{FILE_SUFFIX}", F.url_encode("label"), stamp),
-            }
-        )
+        .agg(F.count("*").alias("n_rows"), has_line_breaks)
+        .withColumns({"slot": slot, "name": file_name(F.url_encode("label"), "second")})
+    )
+
+
+def _in_chunks(lines: DataFrame) -> DataFrame:
+    """Sort lines across the cluster and join neighbours into one row, numbered by ``chunk_no``."""
+    place = F.monotonically_increasing_id()
+    return (
+        lines.orderBy("run_id", "slot", "pod", "ts", "text")
+        .withColumn("place", place)
+        .groupBy("run_id", "slot", F.expr(f"place div {_CHUNK_LINES} AS chunk_no"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n").alias("text"))
     )
 
 
-def _name_part_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rename the part file that each task wrote for a run to the name planned for it. Safe to retry."""
-    if folder.startswith("file:"):
-        system, root = fs.LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        system, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
-    for batch in batches:
-        for planned in batch.to_pylist():
-            run_folder = f"{root}/run_id={planned['run_id']}"
-            prefix = f"part-{planned['task']:05d}-"
-            target = f"{run_folder}/part-{planned['part']}" if planned["part"] else run_folder
-            found = {entry.base_name: entry.path for entry in system.get_file_info(fs.FileSelector(run_folder))}
-            written = [path for name, path in found.items() if name.startswith(prefix)]
-            if written:
-                system.create_dir(target)
-                system.move(written[0], f"{target}/{planned['name']}")
-            elif planned["n_parts"] == 1 and planned["name"] not in found:
-                raise FileNotFoundError(f"{run_folder} has no file {prefix}* to name {planned['name']}")
-        yield batch
-
-
-def write_runs(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write labelled feature rows as one file per run, label and collection time.
+def write_runs(rows: DataFrame, folder: str, large_run_rows: int = LARGE_RUN_ROWS) -> DataFrame:
+    """Write labelled feature rows as one file per run, label and second of collection, and list those files.
 
     The folders of the given runs are replaced and all other runs are left alone.
     """
     spark = rows.sparkSession
     rows = rows.withColumn("second", floor_time("collected_at", 1))
-    files = _plan_files(rows, rows_per_file)
-    slots = files.agg(F.max(F.col("first_slot") + F.col("n_parts"))).first()[0] or 0
-    n_tasks = max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # The slots of a run go to neighbouring tasks, so that no two of them share a part file.
-    slot = F.hash("run_id").cast("bigint") + F.col("first_slot") + F.col("part")
-    task = F.pmod(slot, F.lit(n_tasks)).cast("int")
+    files = _plan_files(rows)
+    n_slots, most_rows = (number or 0 for number in files.agg(F.max("slot"), F.max("n_rows")).first())
+    n_tasks = max(n_slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The files of a run go to neighbouring tasks, so that no two of them share a part file.
+    task = F.pmod(F.hash("run_id").cast("bigint") + F.col("slot"), F.lit(n_tasks)).cast("int")
+
+    lines = rows.join(lookup_side(files), ["run_id", "label", "second"]).select(
+        "run_id", "slot", "n_rows", "pod", "ts", _line().alias("text"), F.lit(0).cast("bigint").alias("chunk_no")
+    )
+    if most_rows > large_run_rows:
+        is_large = F.col("n_rows") > large_run_rows
+        lines = lines.where(~is_large).unionByName(_in_chunks(lines.where(is_large)), allowMissingColumns=True)
+    headers = files.select("run_id", "slot", F.lit(",".join(FILE_COLUMNS)).alias("text"))
     (
-        rows.join(lookup_side(files).drop("name"), ["run_id", "label", "second"])
-        .withColumn("part", F.pmod(F.xxhash64(*rows.columns), "n_parts"))
+        lines.unionByName(headers, allowMissingColumns=True)
         .repartitionById(n_tasks, task)
-        .sortWithinPartitions("run_id", "pod", "ts")
-        .select(
-            "run_id",
-            F.col("ts").alias("timestamp"),
-            "pod",
-            *map(_cell, FEATURE_COLUMNS),
-            "label",
-            utc_text("collected_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("collected_at"),
-        )
+        .sortWithinPartitions("run_id", F.asc_nulls_first("chunk_no"), "pod", "ts")
+        .select("run_id", "text")
         .write.partitionBy("run_id")
         .mode("overwrite")
-        .options(**_DIALECT, partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        .csv(folder, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        .text(folder, lineSep="\n")
     )
-    qualified = str(Location(spark, folder))
-    parts = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    parts = parts.select("run_id", "name", "n_parts", "part", task.alias("task"))
-    renamed = parts.mapInArrow(lambda batches: _name_part_files(qualified, batches), parts.schema)
-    renamed.write.format("noop").mode("append").save()
 
+    root = Location(spark, folder)
+
+    def give_name(file: Row) -> None:
+        run = root / f"run_id={file.run_id}"
+        (written,) = (name for name in run.names() if name.startswith(f"part-{file.task:05d}-"))
+        (run / written).rename(run / file.name)
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        for some in batched(files.select("run_id", "name", task.alias("task")).toLocalIterator(), 1_000):
+            list(pool.map(give_name, some))
+    return files
 
-def read_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back what ``write_runs`` wrote, with each row's ``run_id`` and ``file_name``."""
-    reader = spark.read.schema(_FILE_SCHEMA).options(**_DIALECT, recursiveFileLookup=True, pathGlobFilter=FILE_PATTERN)
-    stored = reader.csv(folder, multiLine=True, lineSep="\n", mode="FAILFAST", positiveInf="inf", negativeInf="-inf")
+
+def read_runs(spark: SparkSession, folder: str, written: DataFrame | None = None) -> DataFrame:
+    """Read runs back with each row's ``run_id`` and ``file_name``: all, or those that ``write_runs`` listed.
+
+    Only that list tells that no cell holds a line break, which lets several tasks share a large file.
+    """
+    multi_line = written is None or not written.where("has_line_breaks").isEmpty()
+    reader = spark.read.schema(_FILE_SCHEMA).options(**_DIALECT, pathGlobFilter=FILE_PATTERN)
     path = F.col("_metadata.file_path")
-    run_id = F.regexp_extract(path, r"/run_id=(-?\d+)/(?:part-\d+/)?[^/]+\z", 1).cast("bigint")
     name_on_disk = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return stored.withColumns(
+    rows = reader.csv(folder, multiLine=multi_line, mode="FAILFAST").withColumns(
         {
-            "run_id": run_id,
             "file_name": F.url_decode(name_on_disk),
             "ts": F.col("timestamp"),
             "pod": F.coalesce("pod", F.lit("")),
             "label": F.coalesce("label", F.lit("")),
         }
-    ).select("run_id", "file_name", *ROW_COLUMNS)
+    )
+    if written is not None:
+        rows = rows.join(lookup_side(written).select("run_id"), "run_id", "semi")
+    return rows.select("run_id", "file_name", *ROW_COLUMNS)

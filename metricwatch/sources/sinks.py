@@ -121,20 +121,22 @@ def incoming_wins(*keys: str) -> Merge:
     return lambda stored, incoming: incoming.unionByName(stored.join(incoming, list(keys), "left_anti"))
 
 
-def greatest_wins(keys: Sequence[str], precedence: Sequence[Column | str]) -> Merge:
-    """A merge that keeps, per key, the whole row that ranks highest; order and repeats don't matter."""
+def greatest_rows(rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str]) -> DataFrame:
+    """Per key, the whole row that ranks highest; order and repeats don't matter."""
+    others = [name for name in rows.columns if name not in keys]
+    winner = F.max_by(F.struct(*others), F.struct(*precedence)).alias("winner")
+    return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*")
 
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        others = [name for name in incoming.columns if name not in keys]
-        winner = F.max_by(F.struct(*others), F.struct(*precedence)).alias("winner")
-        return stored.unionByName(incoming).groupBy(*keys).agg(winner).select(*keys, "winner.*")
 
-    return merge
+def greatest_wins(keys: Sequence[str], precedence: Sequence[Column | str]) -> Merge:
+    """A merge that keeps the ``greatest_rows`` of both sides."""
+    return lambda stored, incoming: greatest_rows(incoming.unionByName(stored), keys, precedence)
 
 
-def publish(rows: DataFrame, folder: str, name: str) -> None:
+def publish(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> Location:
     """Write ``folder/name`` under a hidden name and rename it, so readers see all of it or nothing."""
     parent = Location(rows.sparkSession, folder)
     draft = parent / f".draft-{uuid.uuid4().hex}"
-    rows.write.parquet(str(draft))
+    rows.write.save(str(draft), file_format)
     draft.rename(parent / name)
+    return parent / name

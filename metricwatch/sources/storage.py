@@ -1,7 +1,9 @@
 """Shared storage: the job's folders, and intermediate results that outlive any executor."""
 
+import copy
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +13,22 @@ from metricwatch.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROW_LIMIT = 20_000
 
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 class Location:
     """A file or folder on any file system that the cluster's Hadoop settings know."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._spark = spark
-        self._path = context._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(str(path))
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        inside = copy.copy(self)
+        inside._path = self._new_path(self._path, self._new_path(None, None, name))
+        return inside
 
     def __str__(self) -> str:
         return self._system.makeQualified(self._path).toString()
@@ -35,6 +41,10 @@ class Location:
         """Whether this is a single file rather than a folder."""
         return self._system.isFile(self._path)
 
+    def changed_at(self) -> int:
+        """When this was last written, in epoch microseconds."""
+        return self._system.getFileStatus(self._path).getModificationTime() * 1000
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it doesn't exist."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
@@ -51,6 +61,16 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Create this file under a hidden name and rename it, so readers see all of it or nothing."""
+        draft = self / f"../.draft-{uuid.uuid4().hex}"
+        draft.write_text(text)
+        draft.rename(self)
+
+    def discard(self) -> None:
+        """Remove a file or folder. Only for one that the caller made itself in this run."""
+        self._system.delete(self._path, True)
+
     def rename(self, target: "Location") -> None:
         """Move to ``target``, which must not exist yet."""
         if target.exists():
@@ -80,7 +100,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _materialized.add(stored)
+    return stored
 
 
 def has_more_rows(rows: DataFrame, limit: int) -> bool:
@@ -88,13 +110,21 @@ def has_more_rows(rows: DataFrame, limit: int) -> bool:
     return bool(rows.select().offset(limit).take(1))
 
 
+def _is_small_by_plan(rows: DataFrame) -> bool:
+    """Whether the plan alone bounds the rows, as for a limit or an aggregate without keys."""
+    bound = rows._jdf.queryExecution().analyzed().maxRows()
+    return bound.isDefined() and bound.get() <= BROADCAST_ROW_LIMIT
+
+
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary now: held in the plan if it proves small, else kept in the shared folder."""
+    """Compute a summary now, and once: held in the plan if it proves small, else kept in the shared folder."""
     if summary.isLocal():
         return summary
+    if summary not in _materialized and not _is_small_by_plan(summary):
+        summary = materialize(summary)
     head = summary.limit(BROADCAST_ROW_LIMIT + 1).toArrow()
     if head.num_rows > BROADCAST_ROW_LIMIT:
-        return materialize(summary)
+        return summary
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 

@@ -1,8 +1,15 @@
 """The input tables and their declared schemas. A data folder holds each as ``<name>.parquet``."""
 
+import operator
+import re
+from dataclasses import dataclass
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.functions.times import MICROS, epoch_micros, instant, utc_date
+from metricwatch.sources.storage import Location
 from metricwatch.vocabulary import FEATURE_COLUMNS
 
 FEATURE_FIELDS = ", ".join(f"{name} double" for name in FEATURE_COLUMNS)
@@ -45,6 +52,7 @@ SCHEMAS = {
         "model_id bigint, tree_no bigint, node_no bigint, feature_no bigint, split double, left_no bigint, "
         "right_no bigint, n_rows bigint, depth bigint"
     ),
+    "model_promotions": "promotion_id bigint, model_id bigint, alias string, promoted_at timestamp",
 }
 
 
@@ -85,3 +93,39 @@ def time_span(rows: DataFrame, time: str = "ts") -> tuple[int, int] | None:
     """The smallest and largest time in epoch microseconds, or None without rows."""
     first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     return None if first is None else (first, last)
+
+
+def stored_span(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int] | None:
+    """The ``time_span`` of an input table. Of one partitioned by ``day``, only the first and last day are read."""
+    rows, folders = read_table(spark, data_dir, name), Location(spark, table_path(data_dir, name)).names()
+    days = sorted(date.fromisoformat(folder[4:]) for folder in folders if re.fullmatch(r"day=[\d-]{10}", folder))
+    if "day" not in rows.columns:
+        return time_span(rows)
+    ends = [next((day for day in way if rows.where(F.col("day") == day).take(1)), None) for way in (days, days[::-1])]
+    return time_span(rows.where(F.col("day").isin(ends)))
+
+
+def within(rows: DataFrame, first: int | None, last: int | None, time: str = "ts") -> DataFrame:
+    """The rows between two epoch times, both included and either open. Prunes the UTC ``day`` partitions, if any."""
+    for bound, is_inside in ((first, operator.ge), (last, operator.le)):
+        if bound is not None:
+            rows = rows.where(is_inside(F.col(time), instant(bound)))
+            if "day" in rows.columns:
+                rows = rows.where(is_inside(F.col("day"), utc_date(instant(bound))))
+    return rows
+
+
+@dataclass(frozen=True)
+class Period:
+    """The times that a job should give results for, both ends included. A time without a zone is UTC."""
+
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def select(self, rows: DataFrame, time: str = "ts", lookback_seconds: int = 0) -> DataFrame:
+        """The rows of the period and of ``lookback_seconds`` before it."""
+        first = self.since and epoch_micros(self.since) - lookback_seconds * MICROS
+        return within(rows, first, self.until and epoch_micros(self.until), time)
+
+
+ALL_TIME = Period()

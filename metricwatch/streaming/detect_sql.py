@@ -1,7 +1,21 @@
 """The final results of the live detector, stated in DuckDB's SQL."""
 
-from metricwatch.plans.detect_sql import events, tick_features
+from metricwatch.plans.detect_sql import events, newest_features, tick_features
+from metricwatch.plans.scrapes_sql import at_ticks, pivoted, pod_metric_values
 
 LIVE_FEATURES = tick_features(live=True)
 
 LIVE_EVENTS = events(LIVE_FEATURES, "0.58")
+
+
+def _as_each_tick_sees(samples: str) -> str:
+    """Every tick gets its own copy of each pod, with the samples that had arrived by then."""
+    seen = at_ticks(samples, 30, live=True, minutes=10)
+    return f"SELECT * EXCLUDE (tick) REPLACE (struct_pack(name := pod, seen_at := tick) AS pod) FROM ({seen})"
+
+
+_SEEN_VALUES = f"""
+SELECT v.pod.seen_at AS tick, v.pod.name AS pod, ts, metric, value FROM ({pod_metric_values(_as_each_tick_sees)}) v
+WHERE epoch(v.pod.seen_at) - epoch(ts) BETWEEN 0 AND 300"""
+
+LIVE_SCRAPE_EVENTS = events(newest_features(pivoted(_SEEN_VALUES, "tick, pod")), "0.58")

@@ -1,21 +1,22 @@
 """The plumbing that all live jobs share: file sources, checkpoints, triggers and closing a feed."""
 
-import logging
 import time
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from metricwatch.functions.times import MICROS, instant
+from metricwatch.functions.times import MICROS
 from metricwatch.session import is_local, temporary_settings
 from metricwatch.sources.sinks import read_written
 from metricwatch.sources.storage import Location, output_folder
-from metricwatch.sources.tables import SCHEMAS, read_table, table_path, time_span
+from metricwatch.sources.tables import SCHEMAS, table_path
+from metricwatch.streaming.clock import LANDED_AT, Clock, Feed, Landing
+from metricwatch.streaming.query import NEWEST_LANDED, LiveQuery, QueryStopped
 from metricwatch.vocabulary import LOOKBACK_SECONDS, RULE_SECONDS
 
 FINISH, CATCH_UP, FOLLOW = "finish", "catch-up", "follow"
@@ -23,6 +24,8 @@ FINISH, CATCH_UP, FOLLOW = "finish", "catch-up", "follow"
 # A row is seen for one lookback; the last tick that saw it holds, and then lapses, one rule later.
 _AFTERMATH_SECONDS = LOOKBACK_SECONDS + 2 * RULE_SECONDS
 _IS_ROW = "_is_row"
+# One batch may be under way, the next reads what is there now, and the third closes the ticks that this ends.
+_BATCHES_TO_SETTLE = 3
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,6 +33,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.pollingDelay": "50ms",
 }
 # A mounted file system renames atomically and Hadoop already checksums it, so Spark's own guards,
 # which start several processes per file there, can go.
@@ -40,12 +44,10 @@ _MOUNTED_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Pace:
-    """How a live job consumes its input, whose files must land in order of ``received_at``.
+    """How a live job consumes its input. Files that are waiting may be in any order.
 
     ``mode`` is one of:
 
@@ -53,14 +55,19 @@ class Pace:
     * 'catch-up': process what has landed and stop. Open ticks wait in the checkpoint.
     * 'follow': keep running, looking for new files every ``trigger_seconds``.
 
-    ``files_per_batch`` works off a backlog in bounded steps. ``disorder_seconds`` is how far a file
-    may reach back behind the newest row of earlier files.
+    A micro-batch takes ``files_per_batch`` files, or else about ``bytes_per_batch``; neither changes the result. A
+    tick closes once everything that has landed is read and a row arrived ``disorder_seconds`` after the tick. When
+    following, it also closes ``landing_seconds`` after its time by the clock ``now``, however silent the feed is.
+    Rows that land later than that are quarantined in ``late_<feed>``.
     """
 
     mode: str = FINISH
     files_per_batch: int | None = None
+    bytes_per_batch: int = 1 << 30
     disorder_seconds: int = 1
+    landing_seconds: int = 60
     trigger_seconds: float = 5.0
+    now: Callable[[], float] = field(default=time.time, repr=False)
 
     def __post_init__(self):
         if self.mode not in (FINISH, CATCH_UP, FOLLOW):
@@ -75,8 +82,8 @@ DEFAULT_PACE = Pace()
 class Flow:
     """The streaming queries of one job. Each writes one table, which a later query may follow.
 
-    Used as a context manager: a flow that follows its input runs on at the end of the block until
-    it is stopped, and no query outlives the block.
+    Used as a context manager: the block declares the queries, and at its end they run as the pace
+    says. No query outlives the block.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = DEFAULT_PACE):
@@ -84,19 +91,22 @@ class Flow:
         self.data_dir = data_dir
         self.output = output_folder(spark, output)
         self.pace = pace
-        self._feeds: dict[str, int | None] = {}
-        self._clocked: list[str] = []
+        self._feeds: dict[str, Feed] = {}
+        self._tick_micros: dict[str, int] = {}
+        self._clocks: dict[str, Clock] = {}
         self._schemas: dict[str, StructType] = {}
-        self._queries: dict[str, StreamingQuery] = {}
-        self._reported: dict[str, int] = {}
+        self._queries: dict[str, LiveQuery] = {}
+        self._n_inputs = 0
 
     def __enter__(self) -> "Flow":
         return self
 
     def __exit__(self, error_type, *_) -> None:
         try:
-            if error_type is None:
+            if error_type is None and self.pace.mode == FOLLOW:
                 self.watch()
+            elif error_type is None:
+                self.drain(finished=self.pace.mode == FINISH)
         finally:
             self.stop()
 
@@ -105,15 +115,27 @@ class Flow:
         return table_path(self.output, table)
 
     def arrivals(self, table: str) -> DataFrame:
-        """An input table as a stream of files, with its declared schema."""
-        self._feeds.setdefault(table)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        """An input table as a stream of files, oldest first, with its declared schema."""
+        # No file is too old, and every batch chooses among all files that have landed by then.
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", maxCachedFiles=0)
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.pace.bytes_per_batch)
         path = table_path(self.data_dir, table)
         # The file source takes a folder or a pattern, so a single file is spelled as a pattern.
         return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Location(self.spark, path).is_file() else path)
 
+    def ticking(
+        self, feed: str, table: str, tick_seconds: int, columns: Sequence[str], where: Column | str = "true"
+    ) -> DataFrame:
+        """Some rows of a feed that are bound for ``table``, with the clock as the watermark of ``received_at``."""
+        self._feeds[table] = Feed(self.spark, self.data_dir, feed, f"{self.output}/ledgers/{table}")
+        self._tick_micros[table] = tick_seconds * MICROS
+        rows = self.arrivals(feed).where(where).select("received_at", *columns, F.unix_micros(LANDED_AT).alias(_IS_ROW))
+        times = self._clock(table).stream("received_at").withWatermark("received_at", "0 seconds")
+        return self._without_clock(times.unionByName(rows, True), F.max(_IS_ROW).alias(NEWEST_LANDED))
+
     def follow(self, table: str) -> DataFrame:
         """A table that this flow appends to, as a stream. It shows whole micro-batches only."""
         return self.spark.readStream.schema(self._schemas[table]).parquet(self.path(table))
@@ -122,27 +144,20 @@ class Flow:
         """All that has been appended to a table so far."""
         return read_written(self.spark, self.path(table), self._schemas[table])
 
-    def with_clock(self, stream: DataFrame, time_column: str, table: str) -> DataFrame:
+    def with_clock(self, followed: DataFrame, time_column: str, table: str) -> DataFrame:
         """Merge in the clock of the query that writes ``table``: rows with a time and nothing else.
 
-        A finished feed sends no more rows to move time on, so the flow sets the clock past its end.
+        They tell that the followed table is complete up to that time, even if it has no tick there.
         """
-        if not all(field.nullable for field in stream.schema if field.name != _IS_ROW):
+        if not all(field.nullable for field in followed.schema if field.name != _IS_ROW):
             # Its type would differ between batches with and without a clock row, and so would the state's.
             raise ValueError("derive columns that can't be null after merging in the clock, not before")
-        self._clocked.append(table)
-        clock = self._clock(table)
-        clock.make_folder()
-        times = self.spark.readStream.text(str(clock)).select(F.timestamp_micros(F.col("value").cast("bigint")))
-        return stream.unionByName(times.toDF(time_column), allowMissingColumns=True)
-
-    def with_watermark(self, stream: DataFrame, time_column: str, table: str) -> DataFrame:
-        """Put a watermark on a stream bound for ``table``, moved on by its rows and by the clock."""
-        ticking = self.with_clock(stream.withColumn(_IS_ROW, F.lit(True)), time_column, table)
-        marked = ticking.withWatermark(time_column, f"{self.pace.disorder_seconds} seconds")
-        # Observing also keeps later filters above the watermark; below it they would hide the clock.
-        observed = marked.observe(f"input {len(self._clocked)}", F.count(_IS_ROW).alias("rows_read"))
-        return observed.where(_IS_ROW).drop(_IS_ROW)
+        return followed.unionByName(self._clock(table).stream(time_column), allowMissingColumns=True)
+
+    def with_watermark(self, followed: DataFrame, time_column: str, table: str) -> DataFrame:
+        """Put a watermark on a followed table bound for ``table``. Its ticks come whole and in order."""
+        ticking = self.with_clock(followed.withColumn(_IS_ROW, F.lit(True)), time_column, table)
+        return self._without_clock(ticking.withWatermark(time_column, "0 seconds"))
 
     def append(self, stream: DataFrame, table: str, partitions: int | None = None) -> None:
         """Append a stream to a table, exactly once. A query that is already writing it is replaced.
@@ -151,68 +166,101 @@ class Flow:
         """
         # Through DDL, to shed the watermark that the columns carry.
         self._schemas[table] = StructType.fromDDL(stream.schema.toNullable().toDDL())
-        self._run(stream.writeStream.format("parquet").option("path", self.path(table)), table, partitions)
+        Location(self.spark, self.path(table)).make_folder()
+        self._declare(stream.writeStream.format("parquet").option("path", self.path(table)), table, partitions)
 
     def each_batch(self, stream: DataFrame, table: str, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand every micro-batch to ``handle``, which must be safe to repeat for the same batch."""
-        self._run(stream.writeStream.foreachBatch(handle), table)
+        self._declare(stream.writeStream.foreachBatch(handle), table)
 
-    def drain(self) -> None:
-        """Wait until everything that has landed has passed through all running queries."""
-        for query in self._queries.values():
-            query.processAllAvailable()
+    def drain(self, finished: bool = False) -> None:
+        """Pass everything that has landed through all queries, and close the ticks that are due.
+
+        With ``finished`` the feeds have ended, so all ticks that their rows can reach are due.
+        """
+        for table, query in self._queries.items():
+            if table in self._feeds:
+                self._drain_feed(table, finished)
+                continue
+            if table in self._clocks:
+                next_ticks = [self._clocks[fed].time + self._tick_micros[fed] for fed in self._feeds]
+                self._clocks[table].advance((max if finished else min)(next_ticks) - 1)
+            query.wait(_has_settled)
 
     def finish(self) -> None:
         """End a flow that follows its input: process all that has landed, close the open ticks and stop."""
-        for table, query in self._queries.items():
-            query.processAllAvailable()
-            if table in self._clocked:
-                self._close_clock(table)
-                query.processAllAvailable()
+        self.drain(finished=True)
         self.stop()
 
     def watch(self, between_triggers: Callable[[], object] = lambda: None) -> None:
-        """Block while all queries are running, and raise the error of one that fails."""
-        while self._queries and all(query.isActive for query in self._queries.values()):
-            between_triggers()
-            for table in self._queries:
-                self._report(table)
-            time.sleep(self.pace.trigger_seconds)
-        for query in self._queries.values():
-            if not query.isActive:
-                query.awaitTermination()
+        """Keep the clocks going until a query is stopped, and raise the error of one that fails."""
+        with suppress(QueryStopped):
+            while self._queries:
+                between_triggers()
+                self.drain()
+                time.sleep(self.pace.trigger_seconds)
+        self.stop()
 
     def stop(self) -> None:
         """Stop all queries. Their checkpoints let a later run resume."""
-        for query in self._queries.values():
-            query.stop()
-
-    def _run(self, writer: DataStreamWriter, table: str, partitions: int | None = None) -> None:
-        """Start the query that writes ``table`` and, unless the flow follows its input, see it through."""
-        writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{table}")
+        while self._queries:
+            self._queries.popitem()[1].stop()
+
+    def _declare(self, writer: DataStreamWriter, table: str, partitions: int | None = None) -> None:
+        """Add the query that writes ``table``. Unless the flow follows its input, it starts once it has work."""
+        follows = self.pace.mode == FOLLOW
+        ends_by_itself = not follows and not self._feeds
+        pause = f"{round(self.pace.trigger_seconds * 1000) if follows else 0} milliseconds"
+        writer = writer.trigger(availableNow=True) if ends_by_itself else writer.trigger(processingTime=pause)
         overrides = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
 
-        def start(**trigger) -> StreamingQuery:
-            if table in self._queries:
-                self._queries[table].stop()
+        def start() -> StreamingQuery:
             with temporary_settings(self.spark, self._default_settings(), overrides):
-                self._queries[table] = writer.trigger(**trigger).start()
-            return self._queries[table]
-
-        def catch_up() -> None:
-            start(availableNow=True).awaitTermination()
-            self._report(table)
-
-        self._refuse_rows_after_the_end(table)
-        if self.pace.mode == FOLLOW:
-            start(processingTime=f"{round(self.pace.trigger_seconds * 1000)} milliseconds")
-            return
-        if self.pace.mode == FINISH and table in self._clocked:
-            if self.pace.files_per_batch:
-                # The clock must not overtake files that are held back for later batches.
-                catch_up()
-            self._close_clock(table)
-        catch_up()
+                return writer.start(checkpointLocation=f"{self.output}/checkpoints/{table}")
+
+        if table in self._queries:
+            self._queries[table].stop()
+        self._queries[table] = LiveQuery(table, start, ends_by_itself)
+        if follows:
+            self._queries[table].start()
+
+    def _drain_feed(self, table: str, finished: bool) -> None:
+        feed, clock, query = self._feeds[table], self._clocks[table], self._queries[table]
+        # The time is taken first, so that the survey sees all that had landed by then.
+        now = round(self.pace.now() * MICROS)
+        landing = feed.survey()
+        feed.set_aside_late_rows(landing, self.path(f"late_{feed.table}"))
+        due = self._due(landing, now, finished)
+
+        def close_ticks(until: int) -> bool:
+            return clock.advance(until - until % self._tick_micros[table])
+
+        def has_read_landing(n_batches: int) -> bool:
+            """Meanwhile close the ticks before the oldest unread row, which keeps a backlog's state small."""
+            # The first batch may have chosen its files before the survey.
+            unread = landing.oldest_unread(query.newest_landed if n_batches > 1 else 0)
+            if unread is not None and n_batches > 1 and close_ticks(min(unread - 1, due)):
+                for follower in self._queries.values():
+                    follower.start()
+            return unread is None
+
+        query.wait(has_read_landing)
+        close_ticks(due)
+        query.wait(_has_settled)
+        feed.record(landing, clock.time, finished)
+
+    def _due(self, landing: Landing, now: int, finished: bool) -> int:
+        """The time up to which no further row of a feed is expected."""
+        if finished:
+            return landing.newest_time + _AFTERMATH_SECONDS * MICROS
+        by_rows = landing.newest_arrival - self.pace.disorder_seconds * MICROS
+        return max(by_rows, now - self.pace.landing_seconds * MICROS) if self.pace.mode == FOLLOW else by_rows
+
+    def _without_clock(self, ticking: DataFrame, *observed: Column) -> DataFrame:
+        # Observing also keeps later filters above the watermark; below it they would hide the clock.
+        self._n_inputs += 1
+        counted = ticking.observe(f"input {self._n_inputs}", F.count(_IS_ROW).alias("rows_read"), *observed)
+        return counted.where(F.isnotnull(_IS_ROW)).drop(_IS_ROW)
 
     def _default_settings(self) -> dict[str, str]:
         settings = dict(_STATE_SETTINGS)
@@ -223,38 +271,11 @@ class Flow:
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         return settings
 
-    def _clock(self, table: str) -> Location:
-        return Location(self.spark, f"{self.output}/clocks/{table}")
-
-    def _close_clock(self, table: str) -> None:
-        """Set a query's clock to when the last row of any of the flow's feeds has stopped mattering."""
-        for feed in [name for name, last in self._feeds.items() if last is None]:
-            rows = read_table(self.spark, self.data_dir, feed).select(F.greatest("ts", "received_at").alias("ts"))
-            _, self._feeds[feed] = time_span(rows) or (0, 0)
-        last = max(self._feeds.values())
-        mark = self._clock(table) / str(last)
-        if not mark.exists():
-            draft = self._clock(table) / f".draft-{uuid.uuid4().hex}"
-            draft.write_text(str(last + (_AFTERMATH_SECONDS + self.pace.disorder_seconds) * MICROS))
-            draft.rename(mark)
-
-    def _refuse_rows_after_the_end(self, table: str) -> None:
-        """Fail rather than drop rows of a feed that went on just after an earlier run took it as finished."""
-        if not (marks := [int(name) for name in self._clock(table).names() if name.isdigit()]):
-            return
-        last = max(marks)
-        closed = F.col("received_at").between(instant(last + 1), instant(last + _AFTERMATH_SECONDS * MICROS))
-        for feed in self._feeds:
-            if not read_table(self.spark, self.data_dir, feed).where(closed).isEmpty():
-                raise ValueError(f"{feed} went on after it was finished in {self.output}; use a new output folder")
-
-    def _report(self, table: str) -> None:
-        """Log the counts observed in new micro-batches, and warn of rows that came after their tick closed."""
-        for progress in self._queries[table].recentProgress:
-            if progress.batchId <= self._reported.get(table, -1) or "addBatch" not in progress.durationMs:
-                continue
-            self._reported[table] = progress.batchId
-            for counts in progress.observedMetrics.values():
-                log.info("%s, batch %d: %s", table, progress.batchId, counts.asDict())
-            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                log.warning("%s: %d groups of rows landed out of order, after their tick had closed", table, dropped)
+    def _clock(self, table: str) -> Clock:
+        if table not in self._clocks:
+            self._clocks[table] = Clock(self.spark, f"{self.output}/clocks/{table}")
+        return self._clocks[table]
+
+
+def _has_settled(n_batches: int) -> bool:
+    return n_batches >= _BATCHES_TO_SETTLE

@@ -1,10 +1,12 @@
 """Keeping tables current from arriving scrapes, points and responses.
 
-Where no row may be dropped for being late, the state is the table itself: each micro-batch is
-merged into the partitions it touches, by a rule that gives the same result in any order and on repeats.
+Where no row may be dropped for being late, the state is the table itself: each micro-batch appends
+a delta, and reading resolves them by a rule that gives the same result in any order and on repeats.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.functions.labels import label, or_unknown, selector
@@ -13,16 +15,11 @@ from metricwatch.operators.counters import live_counter_rates
 from metricwatch.operators.grid import is_reading
 from metricwatch.operators.panels import sum_cpu_rates
 from metricwatch.operators.samples import with_pod_names
+from metricwatch.sources.deltas import DeltaFolder
 from metricwatch.sources.responses import check_responses, invalid_responses, points_of
-from metricwatch.sources.sinks import (
-    greatest_wins,
-    in_partitions_of,
-    quarantine,
-    read_written,
-    replace_partitions,
-    upsert,
-)
+from metricwatch.sources.sinks import greatest_rows, in_partitions_of, quarantine, read_written, replace_partitions
 from metricwatch.sources.storage import materialize
+from metricwatch.sources.tables import table_path
 from metricwatch.streaming.flow import DEFAULT_PACE, Flow, Pace
 from metricwatch.vocabulary import CPU_SECONDS, DETECTION_SECONDS, LOOKBACK_SECONDS, NAMESPACE, POD_READINESS
 
@@ -37,25 +34,22 @@ POD_STATES = "pod_states"
 
 _POINT = ("pod", "ts", "metric")
 _POD = ("cluster", "namespace", "pod")
-_POD_BUCKETS = 8
 _CURRENT_POINT_SCHEMA = (
     "pod string, ts timestamp, metric string, value double, response_id bigint, received_at timestamp"
 )
+_DELIVERY_SCHEMA = (
+    "pod string, ts timestamp, metric string, hour bigint, first_received timestamp, last_received timestamp"
+)
 _LATENESS_SCHEMA = (
     "window_start timestamp, metric string, n_points bigint, n_prompt bigint, n_late bigint, n_too_late bigint, "
     "n_redelivered bigint, max_delay_seconds double"
 )
 _POD_STATE_SCHEMA = (
     "cluster string, namespace string, pod string, first_seen timestamp, last_seen timestamp, ready double, "
-    "state string"
+    "series_id bigint"
 )
 
 
-def _period(hours: int) -> Column:
-    """The start of a point's partition in epoch seconds, which name a folder the same in every time zone."""
-    return F.unix_seconds(floor_time("ts", hours * HOUR))
-
-
 def stream_cpu_rate(
     spark: SparkSession,
     data_dir: str,
@@ -67,43 +61,42 @@ def stream_cpu_rate(
 ) -> DataFrame:
     """Append each pod's five-minute CPU rate at every tick, from the scrapes that have arrived by then."""
     with Flow(spark, data_dir, output, pace) as flow:
-        scrapes = flow.arrivals("metric_samples").where(selector(CPU_SECONDS, namespace))
-        needed = scrapes.select("series_id", "pod", "ts", "value", "received_at")
-        samples = with_pod_names(flow.with_watermark(needed, "received_at", CPU_RATES))
+        columns, is_cpu = ("series_id", "pod", "ts", "value"), selector(CPU_SECONDS, namespace)
+        samples = with_pod_names(flow.ticking("metric_samples", CPU_RATES, interval_seconds, columns, is_cpu))
         rates = live_counter_rates(samples, ["series_id", "pod"], interval_seconds)
         flow.append(sum_cpu_rates(rates, "tick", "pod").where(F.col("n_series") > 0), CPU_RATES)
     return flow.read(CPU_RATES)
 
 
+def current_points(spark: SparkSession, output: str) -> DeltaFolder:
+    """The table that ``stream_response_upsert`` keeps in an output folder."""
+    newest = partial(greatest_rows, keys=_POINT, precedence=["received_at", "response_id", "value"])
+    return DeltaFolder(spark, table_path(output, CURRENT_POINTS), _CURRENT_POINT_SCHEMA, newest)
+
+
 def stream_response_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    partition_hours: int = 24,
-    pace: Pace = DEFAULT_PACE,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, pace: Pace = DEFAULT_PACE, output: str | None = None
 ) -> DataFrame:
     """Ingest range responses as they land and keep one current value per point, although pulls overlap.
 
     The response received last wins, even with a missing value. Invalid responses are quarantined.
-    A batch rewrites the partitions it touches, so give a busy table short ones, and keep their length.
     """
-    newest = greatest_wins(_POINT, ["received_at", "response_id", "value"])
 
     def merge_batch(responses: DataFrame, batch_id: int) -> None:
         checked = materialize(check_responses(responses))
         quarantine(invalid_responses(checked), f"{flow.path(INVALID_RESPONSES)}/batch={batch_id}")
-        points = points_of(checked, "metric", "response_id", "received_at")
-        upsert(points.withColumn("period", _period(partition_hours)), flow.path(CURRENT_POINTS), "period", newest)
+        points.upsert(points_of(checked, "metric", "response_id", "received_at"), batch_id)
 
     with Flow(spark, data_dir, output, pace) as flow:
+        points = current_points(spark, flow.output)
         flow.each_batch(flow.arrivals("range_responses"), CURRENT_POINTS, merge_batch)
-    return read_written(spark, flow.path(CURRENT_POINTS), _CURRENT_POINT_SCHEMA)
+    return points.read()
 
 
-def _merge_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _first_and_last_deliveries(arrivals: DataFrame) -> DataFrame:
     extremes = F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")
-    return stored.unionByName(incoming).groupBy(*_POINT, "hour").agg(*extremes)
+    # In order of time, so that recounting an hour skips the rest of a compacted file.
+    return arrivals.groupBy(*_POINT, "hour").agg(*extremes).sortWithinPartitions("hour")
 
 
 def _count_lateness(deliveries: DataFrame) -> DataFrame:
@@ -126,44 +119,55 @@ def stream_late_points(
     Each point's first and last arrival are kept by hour, and the hours that a batch touches are recounted.
     """
 
-    def merge_batch(points: DataFrame, _: int) -> None:
+    def merge_batch(points: DataFrame, batch_id: int) -> None:
         arrivals = points.select(
             *_POINT,
             F.col("received_at").alias("first_received"),
             F.col("received_at").alias("last_received"),
-            _period(hours=1).alias("hour"),
+            # In epoch seconds, which name a folder the same in every time zone.
+            F.unix_seconds(floor_time("ts", HOUR)).alias("hour"),
         )
-        deliveries = upsert(arrivals, flow.path(DELIVERIES), "hour", _merge_deliveries)
-        touched = deliveries.where(in_partitions_of(arrivals, "hour"))
-        replace_partitions(_count_lateness(touched), flow.path(LATENESS), "hour")
+        deliveries.upsert(arrivals, batch_id)
+        touched = deliveries.read(in_partitions_of(arrivals, "hour"))
+        replace_partitions(_count_lateness(touched), flow.path(LATENESS), "hour", writers=1)
 
     with Flow(spark, data_dir, output, pace) as flow:
+        deliveries = DeltaFolder(spark, flow.path(DELIVERIES), _DELIVERY_SCHEMA, _first_and_last_deliveries)
         flow.each_batch(flow.arrivals("live_points").drop("value"), LATENESS, merge_batch)
     return read_written(spark, flow.path(LATENESS), _LATENESS_SCHEMA)
 
 
-def _merge_pod_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("last_seen", "series_id", "ready", "state")).alias("newest")
-    pods = stored.unionByName(incoming).groupBy(*_POD, "bucket")
-    return pods.agg(F.min("first_seen").alias("first_seen"), newest).select(*_POD, "bucket", "first_seen", "newest.*")
+def _newest_readiness(readings: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("last_seen", "series_id", "ready")).alias("newest")
+    pods = readings.groupBy(*_POD).agg(F.min("first_seen").alias("first_seen"), newest)
+    return pods.select(*_POD, "first_seen", "newest.*")
+
+
+def _readiness(spark: SparkSession, output: str) -> DeltaFolder:
+    return DeltaFolder(spark, table_path(output, POD_STATES), _POD_STATE_SCHEMA, _newest_readiness)
+
+
+def pod_states(spark: SparkSession, output: str) -> DataFrame:
+    """The table that ``stream_pod_state`` keeps in an output folder."""
+    ready = F.col("ready")
+    state = F.when(ready.isNull(), "gone").when(ready >= 1, "ready").otherwise("not_ready")
+    return _readiness(spark, output).read().withColumn("state", state).drop("series_id")
 
 
 def stream_pod_state(
     spark: SparkSession, data_dir: str, *, pace: Pace = DEFAULT_PACE, output: str | None = None
 ) -> DataFrame:
     """Maintain a table of every pod's last known readiness; an older scrape never replaces a newer one."""
-    ready = F.col("ready")
-    state = F.when(ready.isNull(), "gone").when(ready >= 1, "ready").otherwise("not_ready")
 
-    def merge_batch(scrapes: DataFrame, _: int) -> None:
+    def merge_batch(scrapes: DataFrame, batch_id: int) -> None:
         per_series = scrapes.groupBy(*_POD, "series_id").agg(
             F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.max_by("value", "ts").alias("ready")
         )
-        rows = per_series.withColumns({"state": state, "bucket": F.pmod(F.hash(*_POD), F.lit(_POD_BUCKETS))})
-        upsert(rows, flow.path(POD_STATES), "bucket", _merge_pod_states)
+        pods.upsert(per_series, batch_id)
 
     names = {"cluster": or_unknown(label("cluster")), "namespace": or_unknown("namespace"), "pod": or_unknown("pod")}
     with Flow(spark, data_dir, output, pace) as flow:
+        pods = _readiness(spark, flow.output)
         readiness = flow.arrivals("metric_samples").where(selector(POD_READINESS, None) & is_reading())
         flow.each_batch(readiness.withColumns(names).select(*_POD, "series_id", "ts", "value"), POD_STATES, merge_batch)
-    return read_written(spark, flow.path(POD_STATES), _POD_STATE_SCHEMA)
+    return pod_states(spark, flow.output)

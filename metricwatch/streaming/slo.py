@@ -24,7 +24,8 @@ IMPACTS = "live_anomaly_impacts"
 
 
 def _append_availability(flow: Flow, namespace: str, target: float) -> None:
-    readings = flow.with_watermark(flow.arrivals("deployment_replicas").drop("deployment"), "received_at", AVAILABILITY)
+    columns = ("deployment_id", "ts", "namespace", "available", "desired")
+    readings = flow.ticking("deployment_replicas", AVAILABILITY, RULE_SECONDS, columns, F.col("namespace") == namespace)
     flow.append(record_availability(readings, namespace, target, live=True), AVAILABILITY)
 
 

@@ -149,6 +149,7 @@ def _bad_bodies(field: str) -> list[str | None]:
     results = ("text", None, {}, [None], [3], [{field: []}], [{"metric": {}}], [{"metric": "pod", field: []}])
     return [
         *(None, "", "null", "7", "{}", "<html>502</html>", good[:-9], f"{good} x", f"{good}{good}", f"{good},{good}"),
+        *(f'{good}],"x":[1', f'{good}],"documents":[{good}', with_pair([5, 1.5])[:-1] + ',"stats":[1,"x"]}'),
         *(f"[{good}]", f"{good}}}", good.replace('"', "'"), good.replace("success", "Success")),
         *('{"status":"error","data":"gone"}', '{"status":"success"}', '{"status":"success","data":[]}'),
         *map(with_pair, pairs),

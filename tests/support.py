@@ -20,7 +20,7 @@ NAN, INF = math.nan, math.inf
 
 # Columns rounded to a fixed place may land on either side of a tie, depending on summation order.
 _LAST_PLACE = dict.fromkeys(("mean", "std", "min_value", "p25", "p50", "p75", "max_value"), 1e-4)
-_LAST_PLACE |= dict.fromkeys(("bytes_per_minute", "r_squared"), 1e-6)
+_LAST_PLACE |= dict.fromkeys(("bytes_per_minute", "r_squared", "score_drop"), 1e-6)
 
 
 def at(seconds: float) -> datetime:
@@ -55,11 +55,11 @@ def run_sql(sql: str, data_dir) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, *(path.stem for path in Path(data_dir).glob("*.parquet") if path.is_file())):
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
@@ -69,6 +69,12 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
     return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
 
 
+def values(rows: DataFrame, *names: str) -> list[tuple]:
+    """Some columns of a small result, sorted by them, with doubles rounded to 9 decimals."""
+    table = records(rows.select(*names), *names)
+    return [tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row.values()) for row in table]
+
+
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """One column of a small result, in the given order."""
     return [row[name] for row in records(rows, *order)]

@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -17,8 +17,10 @@ def test_a_job_runs_with_flags_for_its_settings(spark, awkward_dir, tmp_path, ca
 
 def test_flags_are_typed_and_default_to_the_jobs_own_values():
     parser = cli.build_parser()
-    backfill = parser.parse_args(["backfill_features", "data", "--first-day", "2025-04-01", "--history-days", "2"])
-    assert (backfill.first_day, backfill.last_day, backfill.history_days) == (date(2025, 4, 1), None, 2)
+    backfill = parser.parse_args(["backfill_features", "data", "--first-day", "2025-04-01"])
+    assert (backfill.first_day, backfill.last_day) == (date(2025, 4, 1), None)
+    metrics = parser.parse_args(["pod_metrics", "data", "--since", "2025-04-01T10:00", "--step-seconds", "30"])
+    assert (metrics.since, metrics.until, metrics.step_seconds) == (datetime(2025, 4, 1, 10), None, 30)
     live, replay = (parser.parse_args([job, "data"]) for job in ("detect_realtime", "detect_replay"))
     assert (live.severity_threshold, live.version, live.mode) == (0.58, "prod", "follow")
     assert replay.severity_threshold == 0.5

@@ -1,6 +1,8 @@
 """Responses and CSV files in, CSV runs out. The broken bodies and lines are made up for the tests."""
 
+import csv
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,8 +11,9 @@ from metricwatch.plans import collect, collect_sql, datasets, datasets_sql
 from metricwatch.session import temporary_settings
 from metricwatch.sources import landed_files
 from metricwatch.sources.run_files import read_runs, write_runs
+from metricwatch.vocabulary import MEMORY_BYTES, POD_METRICS, ROLLING_COLUMNS
 from tests.fleet import awkward_tables
-from tests.support import INF, assert_same_rows, at, column, frame, land, run_sql
+from tests.support import INF, assert_same_rows, at, column, frame, land, records, run_sql, values
 
 
 def csv_files(folder) -> list[str]:
@@ -64,11 +67,77 @@ def test_a_rerun_replaces_its_runs_and_leaves_the_others(spark, tmp_path):
     assert_same_rows(loaded, read_runs(spark, str(folder)).drop("run_id", "file_name"))
 
 
-def test_a_huge_run_is_written_by_several_tasks(spark, tmp_path):
-    rows = run_rows(spark, 1, "normal", n_rows=100)
-    write_runs(rows, str(tmp_path), rows_per_file=20)
-    assert Counter(Path(name).name for name in csv_files(tmp_path)) == {"metrics_normal_20250401_000101.csv": 5}
-    assert_same_rows(read_runs(spark, str(tmp_path)).drop("file_name"), rows.drop("row_id"))
+def test_a_large_run_gives_the_same_single_file_as_a_small_one(spark, tmp_path):
+    rows = run_rows(spark, 1, "normal", n_rows=9_000).union(run_rows(spark, 2, "normal"))
+    names = [f"run_id={run_id}/metrics_normal_20250401_000101.csv" for run_id in (1, 2)]
+    write_runs(rows, f"{tmp_path}/small")
+    written = write_runs(rows, f"{tmp_path}/large", large_run_rows=20)
+    assert csv_files(tmp_path / "large") == names
+    assert all((tmp_path / "large" / name).read_bytes() == (tmp_path / "small" / name).read_bytes() for name in names)
+    assert_same_rows(read_runs(spark, f"{tmp_path}/large", written).drop("file_name"), rows.drop("row_id"))
+
+
+def test_an_export_into_a_used_folder_returns_only_its_own_runs(spark, tmp_path):
+    write_runs(run_rows(spark, 1, "normal"), f"{tmp_path}/exported_runs")
+    data = land(tmp_path, "feature_rows", records(run_rows(spark, 2, "normal", n_rows=2)))
+    assert column(datasets.export_labelled_runs(spark, data, output=data), "run_id") == [2, 2]
+    assert len(csv_files(tmp_path)) == 2
+
+
+def runs_that_each_lack_a_metric(folder) -> str:
+    body = '{"status":"success","data":{"result":[{"metric":{"pod":"p"},"values":[[1743465600,"2"]]}]}}'
+    responses = [
+        (10 * run_id + n, run_id, metric, at(0), body)
+        for run_id in range(6)
+        for n, metric in enumerate(POD_METRICS)
+        if n != run_id
+    ]
+    runs = [(run_id, "normal", at(0), at(0), 15, at(0)) for run_id in range(6)]
+    return land(land(folder, "range_responses", responses), "collection_runs", runs)
+
+
+def test_all_three_columns_of_a_metric_that_a_run_lacks_are_null(spark, tmp_path):
+    data = runs_that_each_lack_a_metric(tmp_path)
+    for row, (base, rolling) in zip(
+        records(collect.collect_features(spark, data, output=data), "run_id"), ROLLING_COLUMNS.items(), strict=True
+    ):
+        (stored,) = csv.DictReader(next(tmp_path.glob(f"runs/run_id={row['run_id']}/*.csv")).read_text().splitlines())
+        assert [name for name in row if row[name] is None] == [base, *rolling]
+        assert [name for name in stored if not stored[name]] == [base, *rolling]
+
+
+def test_collecting_one_run_touches_no_other(spark, tmp_path):
+    data = runs_that_each_lack_a_metric(tmp_path)
+    assert column(collect.collect_features(spark, data, run_id=3, output=data), "run_id") == [3]
+    assert csv_files(tmp_path) == ["runs/run_id=3/metrics_normal_20250401_000000.csv"]
+
+
+def test_a_window_is_fed_by_older_samples_but_not_by_older_points(spark, tmp_path, job_log):
+    memory = {"series_id": 1, "metric": MEMORY_BYTES, "namespace": "apps", "pod": "p", "container": "c"}
+    data = land(tmp_path, "metric_samples", [memory | {"ts": at(t), "value": v} for t, v in ((-200, 2.0), (-40, 8.0))])
+    window = partial(collect.collect_window, spark, data, window_minutes=1, step_seconds=30, output=data)
+    rows = window(until=at(29), label="anomaly")
+    assert values(rows, "ts", "memory_working_set_bytes_rolling_mean", "restart_delta_rolling_std") == [
+        (at(-60), 2, None),
+        (at(-30), 5, None),
+        (at(0), 6, None),
+    ]
+    assert "memory_working_set_bytes: 1 pods, 3 points" in job_log.getvalue()
+    assert window(until=at(9_000)).isEmpty()
+    assert [Path(name).name for name in csv_files(tmp_path)] == ["metrics_anomaly_20250401_000000.csv"]
+    with pytest.raises(ValueError, match="label"):
+        window(label="odd")
+
+
+def test_extra_fields_neither_excuse_nor_spoil_a_response(spark, tmp_path):
+    def body(pair: str) -> str:
+        data = '{"result":[{"metric":{},"values":[' + pair + "]}]}"
+        return '{"status":"success","stats":[1,"x"],"warnings":["a",2],"data":' + data + "}"
+
+    bodies = [body('[1,"2"]'), body("[1,2]"), body('["1","2"]'), body('[1,"2"]') + '],"x":[1']
+    data = land(tmp_path, "range_responses", [(n, 1, "m", at(0), text) for n, text in enumerate(bodies)])
+    outcomes = column(collect.collection_manifest(spark, data), "outcome", "response_id")
+    assert outcomes == ["ok", "malformed", "malformed", "unreadable"]
 
 
 @pytest.mark.alone

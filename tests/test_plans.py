@@ -1,11 +1,13 @@
 """Properties of the query plans that decide whether a job still works on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 
-from metricwatch.plans import dashboard, evaluate, features, scrapes, slo
-from tests.support import physical_plan
+from metricwatch.plans import dashboard, detect, evaluate, features, scrapes, slo
+from metricwatch.sources.tables import Period
+from tests.support import assert_same_rows, at, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -46,3 +48,20 @@ def test_slices_and_seams_share_their_shuffle(spark, awkward_dir):
     rolled.collect()
     final_plan = physical_plan(rolled).split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 1
+
+
+def test_jobs_on_a_time_range_skip_the_other_days_of_an_ingested_table(spark, awkward_dir, tmp_path):
+    data = str(tmp_path)
+    scrapes.ingest_samples(spark, awkward_dir, output=data)
+    period = Period(at(30), at(300))
+    some_metrics = scrapes.pod_metrics(spark, data, period=period)
+    for rows in (scrapes.select_recent_samples(spark, data), some_metrics):
+        assert re.search(r"PartitionFilters: .*\(day#\d+ >= ", physical_plan(rows, "formatted"))
+    assert_same_rows(some_metrics, period.select(scrapes.pod_metrics(spark, awkward_dir)))
+    assert_same_rows(dashboard.panel_pod_status(spark, data), dashboard.panel_pod_status(spark, awkward_dir))
+
+
+def test_replaying_one_day_carries_the_hit_counts_of_the_day_before(spark, awkward_dir):
+    day = detect.detect_replay(spark, awkward_dir, first_day=date(2025, 4, 1), last_day=date(2025, 4, 1))
+    assert not Period(until=at(0)).select(day, "tick").where("consecutive > 1").isEmpty()
+    assert_same_rows(day, Period(since=at(0)).select(detect.detect_replay(spark, awkward_dir), "tick"))

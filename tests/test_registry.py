@@ -2,7 +2,7 @@
 
 import pytest
 
-from metricwatch.plans import models
+from metricwatch.plans import models, train
 from metricwatch.registry import Registry
 from metricwatch.sources.artifacts import IncompleteArtifact, load_models, save_models
 from metricwatch.vocabulary import MODEL_NAME
@@ -47,3 +47,11 @@ def test_an_incomplete_artifact_is_refused(spark, awkward_dir, tmp_path, part):
     with pytest.raises(IncompleteArtifact, match="model 7"):
         load_models(spark, str(folder))
     assert column(load_models(spark, str(folder), model_id=3)[0], "model_name") == ["lite"]
+
+
+def test_merging_runs_after_a_sweep_leaves_production_loadable(spark, awkward_dir, tmp_path):
+    swept = train.sweep_and_promote(spark, awkward_dir, registry=str(tmp_path))
+    merged = models.register_and_promote(spark, awkward_dir, registry=str(tmp_path))
+    assert "inserted" in column(merged.where(f"model_name = '{MODEL_NAME}'"), "action")
+    production = Registry(spark, str(tmp_path), awkward_dir).load(MODEL_NAME, "prod")
+    assert production.entry.version in (1, 3, *column(swept.where("promoted"), "version"))

@@ -4,6 +4,7 @@ import pytest
 
 from metricwatch.operators import availability, budgets
 from metricwatch.plans import dashboard, slo
+from metricwatch.sources.tables import Period
 from tests.support import at, column, frame, land, records
 
 
@@ -43,6 +44,14 @@ def test_a_rerun_replaces_its_ticks_and_keeps_the_others(spark, tmp_path):
     assert column(table, "available", "tick") == [1, 2, 4, 5]
 
 
+def test_two_namespaces_share_an_output(spark, tmp_path):
+    staging = (2, at(-1), "staging", "web", 7, 7, at(0))
+    data = land(tmp_path, "deployment_replicas", [*readings((0, 1), (300, 2)), staging])
+    assert column(slo.slo_rules(spark, data, period=Period(at(0), at(299)), output=data), "available") == [1]
+    assert column(slo.slo_rules(spark, data, namespace="staging", output=data), "available") == [7]
+    assert column(spark.read.parquet(f"{data}/availability.parquet"), "available", "namespace") == [1, 7]
+
+
 def test_a_refresh_replaces_all_eleven_panels(spark, awkward_dir, tmp_path):
     dashboard.dashboard_refresh(spark, awkward_dir, output=str(tmp_path))
     figures = dashboard.dashboard_refresh(spark, awkward_dir, window_minutes=2, until=at(0), output=str(tmp_path))

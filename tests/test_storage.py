@@ -4,9 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from metricwatch.operators.evaluation import trace_roc
 from metricwatch.session import temporary_settings
 from metricwatch.sources import sinks, storage
+from metricwatch.sources.deltas import DeltaFolder
 from tests.support import column, frame, physical_plan
 
 SCHEMA = "key int, value string, part int"
@@ -36,6 +39,41 @@ def test_upsert_recovers_a_partition_lost_in_the_middle_of_a_swap(spark, tmp_pat
     assert upsert(spark, tmp_path, (2, "B", 1), (3, "c", 1)) == ["a", "B", "c"]
 
 
+def test_a_batch_writes_only_its_own_rows_until_deltas_are_compacted(spark, tmp_path):
+    def table() -> DeltaFolder:
+        return DeltaFolder(spark, str(tmp_path), SCHEMA, lambda rows: sinks.greatest_rows(rows, ["key"], ["part"]), 2)
+
+    def folders() -> list[str]:
+        return sorted(path.name.removeprefix("batches=") for path in tmp_path.glob("batches=*"))
+
+    table().upsert(frame(spark, [(key, "old", 0) for key in range(1_000)], SCHEMA), 0)
+    writer = table()
+    for batch in (1, 2, 2):
+        writer.upsert(frame(spark, [(1, f"new {batch}", batch)], SCHEMA), batch)
+    assert folders() == ["0-0", "0-1", "1-1", "2-2"]
+    assert spark.read.parquet(f"{tmp_path}/batches=2-2").count() == 1
+    assert column(table().read(F.col("key") < 3), "value", "key") == ["old", "new 2", "old"]
+    writer.upsert(frame(spark, [(1, "late", 0)], SCHEMA), 3)
+    assert folders() == ["0-0", "0-1", "0-3", "2-3"]
+    assert column(table().read(), "value", "key") == ["old", "new 2"] + ["old"] * 998
+
+
+@pytest.mark.parametrize("n_rows", [10, 40])
+def test_a_curve_computes_each_score_once_below_and_above_the_limit(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(storage, "BROADCAST_ROW_LIMIT", 20)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    scored = spark.range(1).selectExpr(f"explode(sequence(1, {n_rows})) AS n")
+    scored = scored.selectExpr("n / 100 AS anomaly_score", "n % 2 = 0 AS actual")
+    assert trace_roc(scored.mapInArrow(count, scored.schema)).count() == n_rows + 1
+    assert computed.value == n_rows
+
+
 def test_publish_never_replaces_what_is_there(spark, tmp_path):
     sinks.publish(spark.range(1), str(tmp_path), "first")
     with pytest.raises(FileExistsError):

@@ -4,17 +4,23 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
+from metricwatch.operators.forest import BROADCAST_NODE_LIMIT, Forests, ForestSettings
+from metricwatch.plans import detect as replay
+from metricwatch.plans import detect_sql as replay_sql
 from metricwatch.registry import ModelChoice, Registry
 from metricwatch.sources.tables import SCHEMAS
-from metricwatch.streaming import detect, detect_sql, ingest, ingest_sql, slo, slo_sql
+from metricwatch.streaming import detect, detect_sql, ingest, ingest_sql, report, report_sql, slo, slo_sql
 from metricwatch.streaming.flow import CATCH_UP, FOLLOW, Flow, Pace
 from metricwatch.vocabulary import MODEL_NAME, POD_METRICS
 from tests.fleet import awkward_tables
-from tests.support import INF, arrow_table, assert_same_rows, at, column, land, records, run_sql
+from tests.support import INF, arrow_table, assert_same_rows, at, column, frame, land, records, run_sql, values
 
 RESUMABLE = [
     (detect.detect_realtime, detect_sql.LIVE_EVENTS, ["live_points"]),
+    (detect.stream_scrape_detection, detect_sql.LIVE_SCRAPE_EVENTS, ["metric_samples"]),
+    (report.stream_detection_log, report_sql.ON_CALL_LOG, ["live_points"]),
     (slo.stream_slo_alert, slo_sql.ALERT_CHANGES, ["deployment_replicas"]),
     (slo.stream_anomaly_slo, slo_sql.LIVE_IMPACTS, ["live_points", "deployment_replicas"]),
     (ingest.stream_cpu_rate, ingest_sql.LIVE_CPU_RATES, ["metric_samples"]),
@@ -83,6 +89,38 @@ def test_a_backlog_in_small_batches_leaves_no_state_behind(spark, tmp_path):
         assert spark.read.format("statestore").option("operatorId", operator).load(str(checkpoint)).isEmpty()
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_unordered_files_give_the_same_rows_in_batches_of_any_size(spark, tmp_path, files_per_batch):
+    parts = in_arrival_order("deployment_replicas", 8)
+    for place in (0, 1, 2, 7, 4, 3, 6, 5):
+        data = land(tmp_path, "deployment_replicas", parts[place])
+    recorded = slo.stream_sli(spark, data, pace=Pace(files_per_batch=files_per_batch))
+    assert_same_rows(recorded, run_sql(slo_sql.LIVE_AVAILABILITY, data))
+
+
+@pytest.mark.alone
+def test_the_clock_closes_the_ticks_of_a_silent_feed_but_never_overtakes_a_backlog(spark, tmp_path):
+    for second in (290, -10):
+        data = land(tmp_path, "deployment_replicas", [reading(second)])
+    times = [at(400)]
+    pace = Pace(FOLLOW, files_per_batch=1, trigger_seconds=0.2, now=lambda: times[-1].timestamp())
+    changes = tmp_path / f"{slo.ALERT_CHANGES}.parquet"
+
+    def has_announced(count):
+        return lambda: changes.exists() and spark.read.schema("state string").parquet(str(changes)).count() == count
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(slo.stream_slo_alert, spark, data, pace=pace, output=data)
+        try:
+            wait_until(has_announced(2))
+            times.append(at(660))
+            wait_until(has_announced(3))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result(), "ts", "state") == [(at(0), "pending"), (at(120), "firing"), (at(600), "resolved")]
+
+
 def test_a_finished_feed_can_be_run_again_but_not_continued(spark, tmp_path):
     data = land(tmp_path, "deployment_replicas", [reading(-10)])
     for _ in range(2):
@@ -99,6 +137,7 @@ def test_an_open_breach_survives_a_restart(spark, tmp_path, job_log):
     changes = records(slo.stream_slo_alert(spark, data, output=data), "ts")
     assert [(row["active_since"], row["ts"]) for row in changes] == [(at(0), at(0)), (at(0), at(120)), (at(0), at(900))]
     assert "landed out of order" in job_log.getvalue()
+    assert column(spark.read.parquet(f"{data}/late_deployment_replicas.parquet"), "ts") == [at(-1000)]
 
 
 @pytest.mark.alone
@@ -112,7 +151,7 @@ def test_the_detector_needs_its_model(spark, awkward_dir):
 def test_a_running_detector_picks_up_a_promotion_with_its_counts(spark, tmp_path, job_log):
     data = land(with_models(tmp_path), "live_points", stressed(0, 30, 45))
     model = ModelChoice(MODEL_NAME, "prod", f"{data}/registry")
-    pace = Pace(FOLLOW, trigger_seconds=0.5)
+    pace = Pace(FOLLOW, trigger_seconds=0.5, now=at(0).timestamp)
 
     def has_events(count):
         events = tmp_path / "live_events.parquet"
@@ -138,7 +177,7 @@ def test_a_promotion_that_cannot_be_loaded_leaves_the_model_in_place(spark, tmp_
     data = land(with_models(tmp_path), "live_points", stressed(0, 45))
     model = ModelChoice(MODEL_NAME, "prod", f"{data}/registry")
     registry = Registry(spark, model.registry, data)
-    with Flow(spark, data, pace=Pace(FOLLOW, trigger_seconds=0.2)) as flow:
+    with Flow(spark, data, pace=Pace(FOLLOW, trigger_seconds=0.2, now=at(0).timestamp)) as flow:
         detector = detect.LiveDetector(flow, model)
         flow.drain()
         assert flow.read(detect.EVENTS).count() == 2
@@ -149,6 +188,66 @@ def test_a_promotion_that_cannot_be_loaded_leaves_the_model_in_place(spark, tmp_
     assert_same_rows(flow.read(detect.EVENTS).drop("model_version"), run_sql(detect_sql.LIVE_EVENTS, data))
 
 
+def test_a_model_of_any_size_can_be_promoted_into_a_running_detector(spark, tmp_path):
+    data = land(with_models(tmp_path), "live_points", stressed(0, 45))
+    model = ModelChoice(MODEL_NAME, "prod", f"{data}/registry")
+    small = model.load(spark, data).forests
+    copies = BROADCAST_NODE_LIMIT // small.nodes.count() + 1
+    nodes = small.nodes.withColumn("tree_no", F.explode(F.sequence("tree_no", F.lit(12 * copies - 1), F.lit(12))))
+    large = Forests(*(table.withColumn("model_id", F.lit(1).cast("bigint")) for table in (small.heads, nodes)))
+    with Flow(spark, data) as flow:
+        detector = detect.LiveDetector(flow, model)
+        flow.drain()
+        Registry(spark, model.registry, data).register(MODEL_NAME, large, promote=1)
+        assert detector.refresh_model()
+    events = flow.read(detect.EVENTS)
+    assert column(events, "model_version", "tick") == [1] * 2 + [4] * 10
+    assert_same_rows(events.drop("model_version"), run_sql(detect_sql.LIVE_EVENTS, data))
+
+
+def test_logged_promotions_hold_from_their_tick_and_a_retrained_model_takes_over(spark, tmp_path):
+    data = land(with_models(tmp_path), "live_points", stressed(*range(0, 165, 30), 165))
+    land(data, "feature_rows", awkward_tables()["feature_rows"])
+    moves = [(1, 7, "prod", at(30)), (1, 7, "prod", at(30)), (2, 11, "Prod", at(40)), (3, 3, "prod", at(41))]
+    moves += [(4, 99, "prod", at(42)), (6, 11, "prod", at(61)), (5, 7, "prod", at(61))]
+    land(data, "model_promotions", [*moves, (8, 7, "prod", at(100)), (7, 11, "prod", at(105))])
+    events = detect.detect_with_model_rollover(spark, data, forest=ForestSettings(10), output=data)
+    rows, hits = records(events, "tick"), 0
+    assert [row["model_version"] for row in rows] == [1, 3, 3, 1, 1, 1] + [4] * 10
+    for row in rows:
+        hits = hits + 1 if row["hit"] else 0
+        assert row["consecutive"] == hits
+    assert rows[5]["consecutive"] == 6
+
+
+def test_the_log_follows_any_event_table_and_counts_skipped_ticks(spark, tmp_path):
+    def log(*events):
+        frame(spark, list(events), detect.EVENT_SCHEMA).write.parquet(f"{tmp_path}/events", "append")
+        return report.stream_detection_log(spark, "unused", events=f"{tmp_path}/events", output=str(tmp_path))
+
+    log((at(0), "b-1", 0.7342, True, 3, True, "warning"), (at(0), "a-1", 0.5, True, 9, True, "normal"))
+    lines = log((at(60), "a-1", 0.4, False, 0, False, "normal"), (at(0), "late", 0.4, False, 0, False, "normal"))
+    expected = [
+        "[00:00:00] Iteration 1 — 2 pods evaluated",
+        "[WARNING]  pod=b                    score=0.7342 time=00:00:00",
+        "[OK]       pod=a                    score=0.5000 time=00:00:00",
+        "CONFIRMED ANOMALIES: 2 pods | scores: [0.5, 0.7342]",
+        "No data available for inference, skipping",
+        "[00:01:00] Iteration 3 — 1 pods evaluated",
+        "[OK]       pod=a                    score=0.4000 time=00:01:00",
+    ]
+    assert column(lines, "line", "tick", "line_no") == expected
+    files = sorted((tmp_path / report.LOG_TEXT).glob("piece=*/part-*"))
+    assert "".join(file.read_text() for file in files).splitlines() == expected
+
+
+def test_reports_read_a_written_event_table(spark, awkward_dir, tmp_path):
+    replay.detect_replay(spark, awkward_dir, output=str(tmp_path))
+    reports = {replay.anomaly_episodes: replay_sql.EPISODES, replay.confirmed_summary: replay_sql.CONFIRMED_SUMMARY}
+    for job, sql in reports.items():
+        assert_same_rows(job(spark, "unused", events=f"{tmp_path}/replayed_events.parquet"), run_sql(sql, awkward_dir))
+
+
 def test_the_whole_chain_from_responses_to_events(spark, sample_dir, tmp_path):
     events = detect.collect_train_detect(spark, sample_dir, output=str(tmp_path))
     expected = run_sql(detect_sql.LIVE_EVENTS, sample_dir).select(["tick", "pod"])
