@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +89,7 @@ class LineRuns:
             dealt = lines.where(F.pmod(F.xxhash64("key"), F.lit(count_in_batches)) == share)
             self._count(dealt, first_batch + share, min_docs)
         frequent = self._merged(self.runs()).where(F.col("n_docs") >= min_docs).select("line_hash")
-        # Joining outside the buckets, on the hash as text, lets adaptive execution split a hot line's partition.
+        # With the hash as text both sides are shuffled anew, so adaptive execution can split a hot line's partition.
         same_line = F.hex("line.line_hash") == F.hex("frequent.line_hash")
         rare = _not_blank(lines).alias("line").join(frequent.alias("frequent").hint("merge"), same_line, "anti")
         return _rebuild(docs, lines, rare.select("key", "line_no"))
@@ -117,7 +116,9 @@ class LineRuns:
             self._write(self._merged(newest), newest[0].level + 1, newest[0].first_batch, newest[-1].last_batch)
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read, runs), no_rows(self._spark, _RUN_SCHEMA))
+        # As plain files: Spark 4.1 can take a union of bucketed scans for grouped by hash when it isn't.
+        reader = self._spark.read.schema(_RUN_SCHEMA)
+        entries = reader.parquet(*(run.path for run in runs)) if runs else no_rows(self._spark, _RUN_SCHEMA)
         return entries.groupBy("line_hash").agg(
             F.sum("n_docs").alias("n_docs"), F.min("first_batch").alias("first_batch")
         )

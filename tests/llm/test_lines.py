@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from metricwatch.llm.lines import LineRuns, drop_boilerplate_lines
@@ -50,6 +51,8 @@ def test_each_batch_keeps_only_unseen_lines_across_compactions_and_replays(spark
         assert add(batch) == [(1, f"\nnew {batch}"), (2, "")]
     runs = LineRuns(spark, str(tmp_path))
     assert [(run.level, run.first_batch, run.last_batch) for run in runs.runs()] == [(1, 0, 1), (0, 2, 2)]
+    compacted = spark.read.parquet(runs.runs()[0].path)
+    assert tuples(compacted, "first_batch", "n_docs") == [(0, 1), (0, 2), (0, 2), (1, 2)]
     assert [Path(folder).name[:17] for folder in runs.unused_folders()] == [
         "level0-batches0-0",
         "level0-batches1-1",
@@ -57,10 +60,12 @@ def test_each_batch_keeps_only_unseen_lines_across_compactions_and_replays(spark
     ]
 
 
-def test_counts_add_up_over_batches(spark, tmp_path):
-    runs = LineRuns(spark, str(tmp_path), buckets=2)
+@pytest.mark.parametrize(("fan_in", "stored_counts"), [(2, [1, 2, 2]), (4, [1, 1])])
+def test_counts_add_up_over_batches_whether_compacted_or_not(spark, tmp_path, fan_in, stored_counts):
+    runs = LineRuns(spark, str(tmp_path), fan_in, buckets=2)
     runs.count_lines(documents(spark, [(1, "a\nb"), (2, "a")]), batch=0, min_docs=2)
     runs.count_lines(documents(spark, [(3, "a\nb\nc")]), batch=1, min_docs=2)
+    assert [count for (count,) in tuples(spark.read.parquet(runs.runs()[-1].path), "n_docs")] == stored_counts
     assert tuples(runs.drop_frequent_lines(documents(spark, [(9, "a\nb\nc\nd")]), 2), *RESULT) == [(9, "c\nd", 4, 2)]
 
 
