@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions.labels import labelled_anomaly
@@ -42,11 +42,14 @@ def identify_lines(lines: DataFrame) -> DataFrame:
 def report_unusable(rows: DataFrame, features: Sequence[str]) -> tuple[int, int]:
     """Log and return how many rows are usable and how many have a feature that isn't finite."""
     usable, total = rows.agg(F.count_if(all_finite(features)), F.count("*")).first()
-    level = logging.WARNING if usable < total else logging.INFO
-    log.log(level, "%d of %d rows left out as unusable", total - usable, total)
+    _log_unusable(total - usable, total)
     return usable, total - usable
 
 
+def _log_unusable(unusable: int, total: int) -> None:
+    log.log(logging.WARNING if unusable else logging.INFO, "%d of %d rows left out as unusable", unusable, total)
+
+
 def usable_rows(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The rows whose features are all finite, with ``actual``: whether they are labelled anomalies."""
     return rows.where(all_finite(features)).withColumn("actual", labelled_anomaly())
@@ -60,16 +63,33 @@ def _test_quotas(sizes: dict[bool, int], test_share: float) -> dict[bool, int]:
     return {True: anomalies, False: n_test - anomalies}
 
 
-def split_rows(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(f"split {seed}"), "row_id")
+
+
+def _lots(rows: DataFrame, seed: int) -> DataFrame:
+    return rows.select("actual", _lot(seed).alias("lot"), F.shiftright(_lot(seed), 64 - _LOT_BITS).alias("range"))
+
+
+def count_usable_lots(rows: DataFrame, features: Sequence[str], seed: int) -> list[Row]:
+    """The ``counts`` that ``split_rows`` needs for the usable ones of these rows. The same pass reports the others."""
+    classed = rows.withColumn("actual", F.when(all_finite(features), labelled_anomaly()))
+    counts = _lots(classed, seed).groupBy("actual", "range").count().collect()
+    _log_unusable(sum(size for actual, _, size in counts if actual is None), sum(size for _, _, size in counts))
+    return [count for count in counts if count.actual is not None]
+
+
+def split_rows(
+    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, counts: list[Row] | None = None
+) -> DataFrame:
     """Add ``side``: 'test' for an exact share of each ``actual`` class, drawn at random, else 'train'.
 
     Every ``row_id`` draws a lot by hashing, and a class's lowest lots are its test rows. Counting
     lots in 4,096 ranges shows in which one the quota is reached, so only that range is sorted and
     the rows themselves are never shuffled.
     """
-    lot = F.xxhash64(F.lit(f"split {seed}"), "row_id")
-    lots = rows.select("actual", lot.alias("lot"), F.shiftright(lot, 64 - _LOT_BITS).alias("range"))
-    counts = sorted(lots.groupBy("actual", "range").count().collect())
+    lot, lots = _lot(seed), _lots(rows, seed)
+    counts = sorted(counts or lots.groupBy("actual", "range").count().collect())
     sizes = {actual: sum(size for own, _, size in counts if own == actual) for actual in (False, True)}
     remaining = _test_quotas(sizes, test_share)
 

@@ -98,9 +98,9 @@ def train_and_register(
     """
     started_at = datetime.now(UTC)
     features = training_data.available_features(rows)
-    if not training_data.report_unusable(rows, features)[0]:
+    if not (counts := training_data.count_usable_lots(rows, features, variants[0].seed)):
         raise ValueError("there are no usable rows to train on")
-    split = hold_out(training_data.usable_rows(rows, features), features, variants[0].seed)
+    split = hold_out(training_data.usable_rows(rows, features), features, variants[0].seed, counts)
     training = train_variants(split, features, variants)
     if training.forests.heads.isEmpty():
         raise ValueError("training needs at least two normal rows besides the test rows")
