@@ -1,7 +1,13 @@
 """From raw documents to token ids: quality rules, line dedup, near dedup, decontamination and SentencePiece.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
-before kept. All but the last return the columns of ``documents``.
+before kept. All but the last return the columns of ``documents``, and pass extra ones through whatever their names.
+The last returns ``doc_id``, ``ids``, ``n_tokens`` and ``round_trips``.
+
+Each stage can also be used alone. A null or empty text fails the quality rules, is an empty text to line dedup, a
+copy of every other such text to near dedup, clean to decontamination, and has no ids. Repeated rows stay until near
+dedup keeps one. Nulls in other columns change nothing, except that a row without an id is the last choice of its
+class. Texts are processed whole at any length, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
