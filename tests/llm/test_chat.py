@@ -50,8 +50,10 @@ def test_a_long_conversation_gives_the_same_examples_in_parts(spark):
 
 
 def test_no_text_can_pose_as_a_turn(spark):
-    chance, bits = random.Random(1), ["\\", "#", "###", "### user\n", "</turn>", "</turn", ">", "\n", "b", "h", "e", "n"]
-    turns = [{name: "".join(chance.choices(bits, k=chance.randint(0, 7))) for name in ("role", "text")} for _ in range(300)]
+    chance = random.Random(1)
+    bits = ["\\", "#", "###", "### user\n", "</turn>", "</turn", ">", "\n", "b", "h", "e", "n"]
+    strings = ["".join(chance.choices(bits, k=chance.randint(0, 7))) for _ in range(600)]
+    turns = [{"role": role, "text": text} for role, text in zip(strings[::2], strings[1::2])]
     rows = [(1, number, turn["role"], turn["text"]) for number, turn in enumerate(turns)]
     examples = expand_replies(conversations(spark, rows), keep_unanswered=True)
     assert tuples(examples.select("conv_id", parse_turns(F.col("text")))) == [(1, turns)]
@@ -60,7 +62,8 @@ def test_no_text_can_pose_as_a_turn(spark):
 def test_examples_read_back_as_the_conversations_whatever_is_null_tied_or_repeated(spark):
     long_reply = "é#" * 300_000
     rows = [(3, None, "assistant", "last"), (3, 1, "user", "b"), (3, 1, "user", "a"), (3, 0, None, None)]
-    rows += [(3, 2, "assistant", "twice")] * 2 + [(None, 0, "assistant", long_reply), (4, 0, "assistant", None), TALK[6]]
+    rows += [(3, 2, "assistant", "twice")] * 2
+    rows += [(None, 0, "assistant", long_reply), (4, 0, "assistant", None), TALK[6]]
     listed = "\n\nuser\na\nuser\nb\nassistant\ntwice\nassistant\ntwice\nassistant\nlast\n"
     columns = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "n_examples")
     assert tuples(audit_chat_examples(conversations(spark, rows)), *columns) == [

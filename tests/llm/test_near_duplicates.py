@@ -29,10 +29,8 @@ def weighted_shingles(text: str | None) -> Counter:
 
 
 def by_definition(x: Counter, y: Counter) -> float:
-    kinds = Counter((x[shingle], y[shingle]) for shingle in x | y)
-    return sum(
-        n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in kinds.items()) for (xi, yi), n in kinds.items() if xi and yi
-    )
+    kinds = Counter((x[shingle], y[shingle]) for shingle in x | y).items()
+    return sum(n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in kinds) for (xi, yi), n in kinds if xi and yi)
 
 
 def shingled(*texts: str) -> Shingles:

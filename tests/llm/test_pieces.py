@@ -46,7 +46,8 @@ def assert_like_library(spark, serialized: bytes, rows: list[tuple]) -> None:
 
 def test_odd_texts_get_the_ids_of_the_library(spark):
     texts = [None, "", " ", "  lead and trail  ", "a\n\n\tb\r\n", "<s> <unk> <0x41>", "meta▁symbol", "\x00𠜎🫠 日本語 ǅ"]
-    texts += ["internationalization's 12345 ();\r", "x" + " " * 37 + "y", "a" * 255, "a" * 254, " " * 5000, "ab" * 50_000]
+    texts += ["internationalization's 12345 ();\r", "x" + " " * 37 + "y"]
+    texts += ["a" * 255, "a" * 254, " " * 5000, "ab" * 50_000]
     texts += ["-" * n + "=" * (40 - n) for n in range(40)] + [f"{prose(1, 3000)}\n" * 8]
     assert_like_library(spark, public_model(), [*enumerate(texts), (3, texts[3]), (None, "no id")])
 

@@ -18,7 +18,8 @@ from tests.llm.support import documents, in_order, prose, tuples
 
 def awkward_corpus() -> list[tuple]:
     chance, passage = random.Random(1), prose(0, 45)
-    texts = [None, "", " \n\t", "short", "a" * 49, "a" * 50, "a" * 400, "ab " * 70, "ab " * 23, "ñ" * 60, "é" + "ñ" * 25]
+    texts = [None, "", " \n\t", "short", "a" * 49, "a" * 50, "a" * 400, "ab " * 70, "ab " * 23]
+    texts += ["ñ" * 60, "é" + "ñ" * 25]
     texts += ["\x00" * 70, "x" + "\x00" * 55, passage.replace(" ", "\n \t"), f"{prose(1, 22)} {prose(1, 22)}"]
     texts += [f"{prose(n, chance.randint(0, 30))} {passage} {prose(-n, chance.randint(0, 30))}" for n in range(2, 160)]
     texts += [" ".join(chance.choices(["a", "b"], [9, 1], k=chance.randint(15, 90))) for _ in range(40)]

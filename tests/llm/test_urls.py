@@ -7,7 +7,12 @@ from metricwatch.llm.urls import ALLOW, BLOCK, BlockList, UrlRule, canonical_url
 from tests.llm.support import CLASHING, tuples, with_clashing_columns
 from tests.support import frame
 
-RULES = [UrlRule(BLOCK, "net"), UrlRule(ALLOW, "example.net", "/en/"), UrlRule(ALLOW, "a.org"), UrlRule(BLOCK, "org", "/xy")]
+RULES = [
+    UrlRule(BLOCK, "net"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(ALLOW, "a.org"),
+    UrlRule(BLOCK, "org", "/xy"),
+]
 
 
 def pages(spark, urls):
@@ -54,7 +59,8 @@ def test_spellings_of_one_page_have_one_canonical_form(spark):
 
 def test_the_filter_passes_all_listed_urls_and_few_others(spark):
     probes = numbered_urls(spark, 0, 22_000).select("id", canonical_url(F.col("url")).alias("canonical_url"))
-    passed = [n for n, in tuples(BlockList(numbered_urls(spark, 0, 2000)).with_possible_hits(probes).where("possible"), "id")]
+    probed = BlockList(numbered_urls(spark, 0, 2000)).with_possible_hits(probes)
+    passed = [n for (n,) in tuples(probed.where("possible"), "id")]
     assert passed[:2000] == list(range(2000)) and len(passed) < 2100
 
 

@@ -51,7 +51,9 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "archive", [b"".join(FOREIGN), gzip.compress(b"".join(FOREIGN)), b"".join(map(gzip.compress, FOREIGN))], ids=range(3)
+    "archive",
+    [b"".join(FOREIGN), gzip.compress(b"".join(FOREIGN)), b"".join(map(gzip.compress, FOREIGN))],
+    ids=["plain", "gzipped as a whole", "gzipped by record"],
 )
 def test_archives_of_other_writers_are_scanned(archive):
     records = scan_records(io.BytesIO(archive))
