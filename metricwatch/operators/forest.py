@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from metricwatch.operators.quantiles import Overlap
 from metricwatch.operators.training_data import SEED, fit_scalers, packed_scaler, scaled_features
 from metricwatch.operators.trees import NODE_COLUMNS, as_matrix, grow_tree, pack_forest, score_matrix
 from metricwatch.sources.storage import lookup_side, materialize, settle
@@ -180,6 +181,14 @@ def _uniform(purpose: str, seed: int, *identity: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), *identity), 12) + 0.5) / 2.0**52
 
 
+def _chance() -> Column:
+    return F.least((SAMPLE_SIZE + 10 * math.sqrt(SAMPLE_SIZE)) / F.col("n_fitted"), F.lit(1.0))
+
+
+def _first_tree(seed: int) -> Column:
+    return F.zeroifnull(F.floor(F.log(_uniform("first tree", seed, "row_id")) / F.log1p(-_chance())))
+
+
 def tree_candidates(rows: DataFrame, heads: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
     """Offer every row to every tree with the same small chance, independently.
 
@@ -188,14 +197,11 @@ def tree_candidates(rows: DataFrame, heads: DataFrame, features: Sequence[str],
     nearly every row of a large input, and only the rest is tried against the later trees.
     """
     seed, last_tree = settings.seed, settings.n_estimators - 1
-    chance = F.least((SAMPLE_SIZE + 10 * math.sqrt(SAMPLE_SIZE)) / F.col("n_fitted"), F.lit(1.0))
-    skipped = F.floor(F.log(_uniform("first tree", seed, "row_id")) / F.log1p(-F.col("chance")))
     first_tree, tree_no = F.col("first_tree"), F.col("tree_no")
     return (
         with_heads(rows, heads, "scaler", "n_fitted")
         .where(F.isnotnull("n_fitted"))
-        .withColumn("chance", chance)
-        .withColumn("first_tree", F.zeroifnull(skipped))
+        .withColumns({"chance": _chance(), "first_tree": _first_tree(seed)})
         .where(first_tree <= last_tree)
         .selectExpr("model_id", "row_id", "chance", "first_tree", *scaled_features(features))
         .withColumn("tree_no", F.explode(F.sequence(first_tree, F.lit(last_tree))))
@@ -204,12 +210,18 @@ def tree_candidates(rows: DataFrame, heads: DataFrame, features: Sequence[str],
     )
 
 
-def fit_forests(rows: DataFrame, features: Sequence[str], settings: ForestSettings = DEFAULT_SETTINGS) -> Forests:
+def fit_forests(
+    rows: DataFrame,
+    features: Sequence[str],
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    overlap: Overlap | None = None,
+) -> Forests:
     """Fit a scaler and a forest for each ``model_id`` with at least two rows.
 
     Rows need a ``row_id`` and finite features. Each tree draws its own rows without replacement,
     and depends only on the seed, its number and the set of rows: not on their order, on other
-    models or on how many trees there are.
+    models or on how many trees there are. Where models ``overlap``, a row lists the one with the
+    fewest rows first.
     """
     features, seed, feature_share = tuple(features), settings.seed, settings.max_features
 
@@ -221,14 +233,18 @@ def fit_forests(rows: DataFrame, features: Sequence[str], settings: ForestSettin
         owner = {"model_id": [model_id] * len(nodes), "tree_no": [tree_no] * len(nodes)}
         return pa.table({**owner, **dict(zip(NODE_COLUMNS, zip(*nodes)))})
 
-    rows = rows.select("model_id", "row_id", *features)
+    rows = rows.select(overlap.by if overlap else "model_id", "row_id", *features)
     heads = settle(
-        fit_scalers(rows, features, ["model_id"])
+        fit_scalers(rows, features, ["model_id"], overlap=overlap)
         .groupBy("model_id")
         .agg(packed_scaler().alias("scaler"), F.max("n").alias("n_fitted"))
         .where(F.col("n_fitted") >= MIN_FITTED_ROWS)
         .withColumn("sample_size", F.least("n_fitted", F.lit(SAMPLE_SIZE)))
     )
+    if overlap:
+        # A row that its smallest model offers to no tree is offered by no larger one either.
+        in_smallest = with_heads(rows.withColumn("model_id", F.get(overlap.members, 0)), heads, "n_fitted")
+        rows = overlap.unfold(in_smallest.where(_first_tree(seed) < settings.n_estimators).drop("n_fitted"))
     trees = tree_candidates(rows, heads, features, settings).groupBy("model_id", "tree_no")
     return Forests(heads, materialize(trees.applyInArrow(grow, SCHEMAS["model_nodes"])), features)
 

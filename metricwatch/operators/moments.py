@@ -15,9 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Of column a, over the rows in which column b is finite too; "squares" and "products" are of centred values.
 _ONE_SIDED = ("mean", "squares", "low", "high")
-MOMENTS = ", ".join(
-    ["a_no int, b_no int, n bigint, products double", *(f"{name}_{side} double" for name in _ONE_SIDED for side in "ab")]
-)
+_BOTH_SIDES = ", ".join(f"{name}_{side} double" for name in _ONE_SIDED for side in "ab")
+MOMENTS = f"a_no int, b_no int, n bigint, products double, {_BOTH_SIDES}"
 
 
 def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

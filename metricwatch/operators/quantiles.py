@@ -7,6 +7,7 @@ passes do unless a bin holds more than ``MAX_CELLS`` values, and only counts are
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +24,37 @@ SKETCH_ACCURACY = 4_000
 _BINS_PER_LOG_UNIT = 64
 
 
-def _count_cells(values: DataFrame, group: Sequence[str], *cell: Column) -> DataFrame:
-    """Per group and cell: its ``size``, its ``low`` and ``high`` value, and the count ``below`` it."""
-    ascending = Window.partitionBy(*group).orderBy("low")
-    return (
-        values.groupBy(*group, *cell)
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .select(*group, "size", "low", "high", (F.sum("size").over(so_far(ascending)) - F.col("size")).alias("below"))
-    )
+class Overlap(NamedTuple):
+    """Groups that share rows: a row belongs to every ``key`` in ``members``, a list derived from its column ``by``."""
+
+    key: str
+    by: str
+    members: Column
+
+    def columns(self, keys: Sequence[str]) -> list[str]:
+        """The columns that stand for ``keys`` before rows are unfolded."""
+        return [self.by if name == self.key else name for name in keys]
+
+    def unfold(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for each of its groups."""
+        return rows.withColumn(self.key, F.explode(self.members))
+
+
+def _bin(value: Column) -> Column:
+    magnitude = F.floor(F.log(F.abs(value)) * _BINS_PER_LOG_UNIT)
+    return (F.zeroifnull(magnitude) * 3 + F.signum(value).cast("int")).alias("bin")
+
+
+def _count_cells(values: DataFrame, *cell: Column | str) -> DataFrame:
+    """Per cell: its ``size`` and its ``low`` and ``high`` value."""
+    extremes = F.min("value").alias("low"), F.max("value").alias("high")
+    return values.groupBy(*cell).agg(F.count("*").alias("size"), *extremes)
+
+
+def _in_order(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Give each cell the count ``below`` it in its group."""
+    below = F.sum("size").over(so_far(Window.partitionBy(*group).orderBy("low"))) - F.col("size")
+    return cells.select(*group, "size", "low", "high", below.alias("below"))
 
 
 def _cells_holding_rank(cells: DataFrame) -> DataFrame:
@@ -39,33 +63,48 @@ def _cells_holding_rank(cells: DataFrame) -> DataFrame:
     return cells.withColumn("rank", rank - F.col("below")).where((rank >= 0) & (rank < F.col("size"))).drop("below")
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+def exact_quantiles(
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], overlap: Overlap | None = None
+) -> DataFrame:
     """Per group of the finite or null column ``value``: its count ``n`` and its ``quantiles``.
 
     Quantile p interpolates linearly at position p * (n - 1) of the sorted values. Groups without
-    a value give no row.
+    a value give no row. Where large groups ``overlap``, their histograms are added up from those
+    of their shared parts, and only the values in the wanted bins are repeated per group.
     """
-    values = values.select(*keys, "value").where("value IS NOT NULL")
-    if has_more_rows(values, DIRECT_LIMIT):
-        return _narrowed_quantiles(values, keys, probabilities)
+    values = values.select(*(overlap.columns(keys) if overlap else keys), "value").where("value IS NOT NULL")
+    grouped = overlap.unfold(values) if overlap else values
+    if has_more_rows(grouped, DIRECT_LIMIT):
+        return _narrowed_quantiles(values, keys, probabilities, overlap)
     quantiles = F.percentile("value", list(probabilities))
-    return values.groupBy(*keys).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+    return grouped.groupBy(*keys).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
 
 
-def _narrowed_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+def _narrowed_quantiles(
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], overlap: Overlap | None
+) -> DataFrame:
     """Find the two values on either side of each quantile by narrowing down the cell they lie in."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     positions = [(F.col("n") - 1) * probability for probability in probabilities]
     ranks = F.array(*[to_rank(position) for position in positions for to_rank in (F.floor, F.ceil)])
 
-    bins = _count_cells(values, keys, F.signum(value), F.floor(F.log(F.abs(value)) * _BINS_PER_LOG_UNIT))
-    counted = bins.withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
+    if overlap:
+        parts = overlap.unfold(_count_cells(values, *overlap.columns(keys), _bin(value))).groupBy(*keys, "bin")
+        bins = parts.agg(F.sum("size").alias("size"), F.min(low).alias("low"), F.max(high).alias("high"))
+    else:
+        bins = _count_cells(values, *keys, _bin(value))
+    counted = _in_order(bins, keys).withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
     targets = settle(_cells_holding_rank(counted.select("*", F.posexplode(ranks).alias("slot", "rank"))))
+    if overlap:
+        common = [name for name in keys if name != overlap.key]
+        wanted = lookup_side(targets).where(low < high).select(*common, _bin(low))
+        values = overlap.unfold(values.select("*", _bin(value)).join(wanted, [*common, "bin"], "semi"))
 
     finer = F.when(F.col("size") <= MAX_CELLS, value).otherwise(F.floor((value - low) / (high - low) * MAX_CELLS))
+    target = [*keys, "n", "slot", "rank"]
     while not targets.where(low < high).isEmpty():
         inside = values.join(lookup_side(targets).where(low < high), list(keys)).where(value.between(low, high))
-        narrowed = _cells_holding_rank(_count_cells(inside, [*keys, "n", "slot", "rank"], finer))
+        narrowed = _cells_holding_rank(_in_order(_count_cells(inside, *target, finer), target))
         targets = settle(targets.where(low == high).unionByName(narrowed))
 
     def interpolated(index: int) -> Column:

@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from metricwatch.functions.labels import labelled_anomaly
 from metricwatch.functions.numbers import all_finite
 from metricwatch.operators.profiles import feature_name, feature_values
-from metricwatch.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
+from metricwatch.operators.quantiles import QUARTILES, Overlap, approximate_quantiles, exact_quantiles
 from metricwatch.vocabulary import MODEL_FEATURES
 
 SEED = 42
@@ -111,15 +112,22 @@ def split_rows(
     return rows.withColumn("side", F.when(is_test, "test").otherwise("train"))
 
 
-def fit_scalers(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = (), exact: bool = True) -> DataFrame:
+def fit_scalers(
+    rows: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str] = (),
+    exact: bool = True,
+    overlap: Overlap | None = None,
+) -> DataFrame:
     """Per key and feature: the median as ``center`` and the interquartile range as ``scale``.
 
     A range of 0 becomes 1, so a feature that is nearly always 0 keeps its rare values. (Spark ML's
-    ``RobustScaler`` would flatten such a feature to 0.)
+    ``RobustScaler`` would flatten such a feature to 0.) Only exact scalers may ``overlap``.
     """
-    quantiles = exact_quantiles if exact else approximate_quantiles
+    quantiles = partial(exact_quantiles, overlap=overlap) if exact else approximate_quantiles
+    values = feature_values(rows, overlap.columns(keys) if overlap else keys, features)
     q1, center, q3 = (F.get("quantiles", index) for index in range(3))
-    return quantiles(feature_values(rows, keys, features), [*keys, "feature_no"], QUARTILES).select(
+    return quantiles(values, [*keys, "feature_no"], QUARTILES).select(
         *keys,
         feature_name(features).alias("feature"),
         "feature_no",

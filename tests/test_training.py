@@ -7,8 +7,10 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from metricwatch.operators.forest import ForestSettings
+from metricwatch.operators import quantiles
+from metricwatch.operators.forest import ForestSettings, fit_forests
 from metricwatch.operators.training_data import available_features, split_rows
 from metricwatch.plans import evaluate, models, prepare, train
 from metricwatch.registry import ModelChoice, Registry
@@ -191,6 +193,17 @@ def test_each_workload_gets_its_own_model(spark, awkward_dir, tmp_path):
     assert auc_by_pairs([row for row in rows if row["anomaly_score"]]) > 0.75
 
 
+def test_overlapping_models_equal_separate_ones_on_the_path_for_large_inputs(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 0)
+    rows = spark.range(6_000).selectExpr("id AS row_id", "if(id = 0, 0, 1 + id % 3) AS week", "sin(id) * id AS x")
+    overlap = quantiles.Overlap("model_id", "week", F.expr("filter(array(1L, 2L, 3L), model -> model > week)"))
+    shared = fit_forests(rows, ["x"], ForestSettings(3), overlap)
+    separate = fit_forests(overlap.unfold(rows), ["x"], ForestSettings(3))
+    assert column(shared.heads, "n_fitted", "model_id") == [2_000, 4_000]
+    assert_same_rows(shared.heads, separate.heads)
+    assert_same_rows(shared.nodes, separate.nodes)
+
+
 def test_backtest_never_learns_from_its_own_or_later_weeks(spark, awkward_dir, tmp_path):
     weeks = records(train.retrain_backtest(spark, awkward_dir, settings=QUICK, registry=str(tmp_path)), "week_start")
     rows = records(prepare.read_usable_rows(spark, awkward_dir))
