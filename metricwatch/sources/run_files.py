@@ -34,7 +34,7 @@ _DIALECT = {
 
 def file_name(label: Column, collected_at: str) -> Column:
     """The name of the file that holds rows with this label and collection time."""
-    return F.concat(F.lit(FILE_PREFIX), label, F.lit("_"), utc_text(collected_at, "yyyyMMdd_HHmmss"), F.lit(FILE_SUFFIX))
+    return F.format_string(f"{FILE_PREFIX}%s_%s{FILE_SUFFIX}", label, utc_text(collected_at, "yyyyMMdd_HHmmss"))
 
 
 def _line() -> Column:

@@ -3,7 +3,7 @@
 from metricwatch.operators import budgets, detection, incidents
 from metricwatch.operators.availability import record_availability
 from metricwatch.plans import detect, evaluate, explore, features
-from metricwatch.vocabulary import MODEL_FEATURES, MODEL_NAME, POD_METRICS
+from metricwatch.vocabulary import MODEL_FEATURES, MODEL_NAME, POD_METRICS, RESTARTS
 from tests.support import INF, NAN, at, frame, land, values
 
 # One tree fitted on two rows: CPU above 1 lands at depth 1 and scores 0.5; all else lands at depth 2 and scores 0.25.
@@ -39,7 +39,8 @@ def recorded(spark, *counts):
 
 
 def test_class_report(spark, tmp_path):
-    assert values(evaluate.class_report(spark, with_labelled_rows(tmp_path)), "entry", "recall", "f1_score", "support") == [
+    report = evaluate.class_report(spark, with_labelled_rows(tmp_path))
+    assert values(report, "entry", "recall", "f1_score", "support") == [
         ("accuracy", None, 0.666666667, 6),
         ("anomaly", 0.5, 0.5, 2),
         ("macro avg", 0.625, 0.625, 6),
@@ -128,9 +129,10 @@ def test_incidents_rank_by_downtime_then_peak_then_pod(spark):
 def test_alerts_and_incidents_overlap_up_to_their_exact_ends(spark):
     spans = {"ends on it": (-60, 0), "before": (-60, -15), "long": (-30, 9_000), "last": (7_215, 7_215)}
     alerts = [("p", name, at(first), at(last)) for name, (first, last) in (spans | {"after": (7_230, 7_245)}).items()]
+    episodes = [(pod, at(0), at(7_200)) for pod in "pq"]
     matched = incidents.match_alerts(
         frame(spark, alerts, "pod string, alertname string, fired_at timestamp, last_firing timestamp"),
-        frame(spark, [(pod, at(0), at(7_200)) for pod in "pq"], "pod string, confirmed_at timestamp, last_hit timestamp"),
+        frame(spark, episodes, "pod string, confirmed_at timestamp, last_hit timestamp"),
         interval_seconds=30,
     )
     assert values(matched, "pod", "alertname", "outcome", "lead_seconds") == [
@@ -144,12 +146,12 @@ def test_alerts_and_incidents_overlap_up_to_their_exact_ends(spark):
 
 
 def test_a_new_metric_is_filled_and_rolled_and_its_long_gaps_drop_the_whole_time(spark, tmp_path):
-    series = {"disk": [2.0, NAN, None, None, 8.0], "lag_std": [1.0] * 5, "pod_restarts_total": [1.0, 3.0, 0.0, 0.0, INF]}
+    series = {"disk": [2.0, NAN, None, None, 8.0], "lag_std": [1.0] * 5, RESTARTS: [1.0, 3.0, 0.0, 0.0, INF]}
     points = [("p", at(n), name, value, at(n)) for name, own in series.items() for n, value in enumerate(own)]
     data = land(tmp_path, "live_points", [*points, ("p", at(9), "restart_delta", 5.0, at(9))])
     rows = values(features.any_metric_features(spark, data, window_rows=2), "feature", "ts", "value", "rolling_mean")
     assert [row[1] for row in rows] == [at(0), at(1), at(2), at(4)] * 3
-    assert [row[2:] for row in rows] == [(2, 2), (2, 2), (2, 2), (8, 5), *[(1, None)] * 4, (0, 0), (2, 1), (0, 1), (0, 0)]
+    assert [row[2:] for row in rows] == [*[(2, 2)] * 3, (8, 5), *[(1, None)] * 4, (0, 0), (2, 1), (0, 1), (0, 0)]
 
 
 def test_a_correlation_uses_only_the_rows_of_its_pair_however_far_the_others_lie(spark, tmp_path):

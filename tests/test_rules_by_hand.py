@@ -32,7 +32,8 @@ def until(rows, second):
 
 def test_http_availability(spark, tmp_path):
     rows = [*requests(1, "edge", 2970, code=None), *requests(2, "edge", 30, code="503")]
-    rows += [*requests(3, "", 150, code="404"), *requests(4, None, 150, code="500"), *requests(5, "idle", 0, code="200")]
+    rows += [*requests(3, "", 150, code="404"), *requests(4, None, 150, code="500")]
+    rows += requests(5, "idle", 0, code="200")
     result = slo.http_availability(spark, land(tmp_path, "http_samples", rows * 2))
     assert values(result, "service", "request_rate", "error_rate", "availability", "breached") == [
         ("edge", 10, 0.1, 0.99, False),
@@ -68,7 +69,8 @@ def test_burn_rates_must_exceed_their_limits_and_budgets_stop_at_zero(spark, tmp
 
 
 def test_a_surplus_hides_no_shortfall_and_a_tick_belongs_to_its_own_day(spark, tmp_path):
-    data = land(tmp_path, "deployment_replicas", replicas((1, -1, 1, 4), (2, -1, 9, 6), (1, -301, 0, 0), (3, -1, None, 5)))
+    readings = replicas((1, -1, 1, 4), (2, -1, 9, 6), (1, -301, 0, 0), (3, -1, None, 5))
+    data = land(tmp_path, "deployment_replicas", readings)
     columns = ("day", "deployment_id", "short_ticks", "missing_replica_minutes", "downtime_minutes")
     assert values(slo.budget_by_deployment(spark, data), *columns) == [
         (at(-1).date(), 1, 0, 0, 0),
