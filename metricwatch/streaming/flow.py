@@ -226,9 +226,9 @@ class Flow:
 
     def _drain_feed(self, table: str, finished: bool) -> None:
         feed, clock, query = self._feeds[table], self._clocks[table], self._queries[table]
-        # The time is taken first, so that the survey sees all that had landed by then.
+        # The time is taken first, so that the listing holds all that had landed by then.
         now = round(self.pace.now() * MICROS)
-        landing = feed.survey()
+        landing = feed.new_landing()
         feed.set_aside_late_rows(landing, self.path(f"late_{feed.table}"))
         due = self._due(landing, now, finished)
 
@@ -237,7 +237,7 @@ class Flow:
 
         def has_read_landing(n_batches: int) -> bool:
             """Meanwhile close the ticks before the oldest unread row, which keeps a backlog's state small."""
-            # The first batch may have chosen its files before the survey.
+            # The first batch may have chosen its files before they were listed here.
             unread = landing.oldest_unread(query.newest_landed if n_batches > 1 else 0)
             if unread is not None and n_batches > 1 and close_ticks(min(unread - 1, due)):
                 for follower in self._queries.values():

@@ -12,6 +12,7 @@ from metricwatch.plans import detect_sql as replay_sql
 from metricwatch.registry import ModelChoice, Registry
 from metricwatch.sources.tables import SCHEMAS
 from metricwatch.streaming import detect, detect_sql, ingest, ingest_sql, report, report_sql, slo, slo_sql
+from metricwatch.streaming.clock import Landing
 from metricwatch.streaming.flow import CATCH_UP, FOLLOW, Flow, Pace
 from metricwatch.vocabulary import MODEL_NAME, POD_METRICS
 from tests.fleet import awkward_tables
@@ -89,6 +90,11 @@ def test_a_backlog_in_small_batches_leaves_no_state_behind(spark, tmp_path):
         assert spark.read.format("statestore").option("operatorId", operator).load(str(checkpoint)).isEmpty()
 
 
+def test_the_clock_is_held_at_the_oldest_row_of_any_file_that_may_be_unread():
+    landing = Landing([], oldest_rows={1: 100, 2: 900, 3: 300, 4: 500}, newest_arrival=999, newest_time=999)
+    assert [landing.oldest_unread(reading) for reading in range(6)] == [100, 100, 300, 300, 500, None]
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 3])
 def test_unordered_files_give_the_same_rows_in_batches_of_any_size(spark, tmp_path, files_per_batch):
     parts = in_arrival_order("deployment_replicas", 8)
