@@ -5,8 +5,9 @@ word shingles, weighted by count, reaches the threshold; a class is a connected
 
 No bucket is expanded into all its pairs, and none is capped. Exact copies become one node first. Then each member of
 a bucket is verified against the bucket's most central one, which settles a group of near copies in linear work. What
-remains are members of one bucket that are still in different classes, and those pairs are verified too. So a link
-is lost only to the signatures, about once in 15,000 for a pair just at the default threshold.
+remains are members of one bucket that are still in different classes. In a large bucket two of them are paired only
+if they share a rare shingle or have enough common ones to be similar by those alone, which is an exact bound. So a
+link is lost only to the signatures, about once in 15,000 for a pair just at the default threshold.
 
 A text with fewer words than a shingle is one shingle, and all texts without words, null included, form one class.
 Repeated rows are copies of each other. Ids only name the classes, so they may be null or repeated. An empty table
@@ -33,8 +34,12 @@ from metricwatch.llm.corpus import document_key, or_empty, whole_row
 from metricwatch.llm.probminhash import TEXTS_AT_ONCE, Shingles, probability_jaccard, signatures
 from metricwatch.sources.storage import materialize
 
+_MEMBER = ("node", "tile", "sketch")
+_PAIR = (*_MEMBER, "other_node", "other_tile", "other_sketch")
 _BYTES_AT_ONCE = 1 << 18
 _TILE_NODES = 128
+# A bucket with at most this many members is small, and a shingle with at most this many holders is rare.
+_FEW = 16
 _SKETCH_BITS = 4
 _SKETCH_DEVIATIONS = 4.5
 _ROUNDING = 1e-9
@@ -121,51 +126,113 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     )
     wanted = candidates.select("key", "node").hint("shuffle_hash")
     texts = materialize(texts.join(wanted, "key").select("node", "text"))
-    member = F.struct("node", "tile", "sketch").alias("member")
-    members = candidates.select("node", "centrality", member, F.explode("buckets").alias("bucket"))
+    members = candidates.drop("key").withColumn("bucket", F.explode("buckets"))
 
     roots = roots_of(_verified(_pairs_with_centres(members, similarity), texts, similarity))
-    open_pairs = _pairs_across_classes(_with_roots(members, roots), similarity)
+    open_pairs = _pairs_across_classes(_with_roots(members, roots), texts, similarity)
     return roots_of(roots.union(_verified(open_pairs, texts, similarity)))
 
 
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
+
+
 def _pairs_with_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member of a bucket with the one that shares most buckets with others, which is likely the original."""
-    centres = members.groupBy("bucket").agg(F.max_by("member", F.struct("centrality", "node")).alias("other"))
-    pairs = joined_with(members, centres, "bucket")
-    return pairs.where((F.col("member.node") != F.col("other.node")) & _may_be_similar(similarity))
+    centre = F.max_by(F.struct(*_as_other(*_MEMBER)), F.struct("centrality", "node")).alias("centre")
+    centres = members.groupBy("bucket").agg(centre).select("bucket", "centre.*")
+    return joined_with(members, centres, "bucket").where("node != other_node").where(_may_be_similar(similarity))
 
 
-def _pairs_across_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a bucket that are not yet in one class. Each has a member outside the bucket's largest class."""
+def _pairs_across_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs of a bucket that are not yet in one class and may be similar."""
     mixed = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
         .agg(
             F.max_by("root", F.struct("count", "root")).alias("main_root"),
-            F.ceil(F.sum("count") / _TILE_NODES).alias("n_salts"),
+            F.sum("count").alias("size"),
             F.count("*").alias("n_classes"),
         )
         .where("n_classes > 1")
     )
-    members = materialize(joined_with(members, mixed, "bucket"))
-    salted = members.select("bucket", "member", "root", F.pmod(F.xxhash64("node"), "n_salts").alias("salt"))
+    members, is_large = materialize(joined_with(members, mixed, "bucket")), F.col("size") > _FEW
+    crowd = members.where(is_large).select(*_MEMBER, "root").dropDuplicates(["node"])
+    schema = f"{crowd.schema.toNullable().toDDL()}, shingles array<bigint>, n_repetitions bigint"
+    shingled = materialize(crowd.join(texts, "node").mapInArrow(partial(_list_shingles, similarity), schema))
+    rare = _holders_of_rare_shingles(shingled)
+
+    large = members.where(is_large).join(_offers_and_needs(shingled, rare, similarity), "node")
+    large = joined_with(large, large.groupBy("bucket").agg(F.min("need").alias("least_need")), "bucket")
+    small = members.where(~is_large).withColumns(dict.fromkeys(("offer", "need", "least_need"), F.lit(0.0)))
+    hopeful = materialize(large.where("offer >= least_need").unionByName(small))
+    return _pairs_with_strays(hopeful, similarity).union(_pairs_of_holders(shingled, rare, similarity))
+
+
+def _holders_of_rare_shingles(shingled: DataFrame) -> DataFrame:
+    """Each set of a few ``holders``, and how many shingles (``n_rare``) just they have."""
+    held = shingled.select(F.struct("node", "root").alias("holder"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").count().where(F.col("count") > _FEW)
+    return materialize(
+        joined_with(held, common, "shingle", "anti")
+        .groupBy("shingle")
+        .agg(F.sort_array(F.collect_set("holder")).alias("holders"))
+        .groupBy("holders")
+        .agg(F.count("*").alias("n_rare"))
+    )
+
+
+def _pairs_of_holders(shingled: DataFrame, rare: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs in different classes that share a rare shingle."""
+    later = F.filter("holders", lambda holder: holder["root"] > F.col("root"))["node"]
+    return (
+        rare.select("holders", F.inline("holders"))
+        .select("node", F.explode(later).alias("other_node"))
+        .distinct()
+        .join(shingled.select(*_MEMBER), "node")
+        .join(shingled.select(*_as_other(*_MEMBER)), "other_node")
+        .where(_may_be_similar(similarity))
+        .select(*_PAIR)
+    )
+
+
+def _offers_and_needs(shingled: DataFrame, rare: DataFrame, similarity: Similarity) -> DataFrame:
+    """Two texts that share no rare shingle can be similar only if the ``offer`` of each covers the other's ``need``.
+
+    Let a text have n distinct shingles, c of them common, and e repetitions. The similarity of x and y is then at most
+    (c_x + e_x + e_y) / (n_x + n_y - c_x). For the threshold t, need is t n - e and offer is (1 + t) c - need.
+    """
+    threshold = similarity.threshold - _ROUNDING
+    n_rare = rare.select(F.inline("holders"), "n_rare").groupBy("node").agg(F.sum("n_rare").alias("n_rare"))
+    need = threshold * F.size("shingles") - F.col("n_repetitions")
+    offer = (1 + threshold) * (F.size("shingles") - F.zeroifnull("n_rare")) - need
+    return shingled.join(n_rare, "node", "left").select("node", offer.alias("offer"), need.alias("need"))
+
+
+def _pairs_with_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Members outside their bucket's largest class with others that they may resemble, each pair in one bucket."""
+    n_salts, compared = F.ceil(F.col("size") / _TILE_NODES), (*_MEMBER, "buckets", "root", "offer", "need")
     strays = members.where("root != main_root").select(
         "bucket",
         "main_root",
-        F.col("member").alias("other"),
-        F.col("root").alias("other_root"),
-        F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"),
+        *_as_other(*compared),
+        F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"),
+    )
+    return (
+        members.select("bucket", *compared, F.pmod(F.xxhash64("node"), n_salts).alias("salt"))
+        .join(strays, ["bucket", "salt"])
+        .where("(root = main_root OR root < other_root) AND offer >= other_need AND other_offer >= need")
+        .where(_may_be_similar(similarity))
+        .where("bucket = array_min(array_intersect(buckets, other_buckets))")
+        .select(*_PAIR)
     )
-    pairs = salted.join(strays, ["bucket", "salt"])
-    return pairs.where(F.expr("root = main_root OR root < other_root") & _may_be_similar(similarity))
 
 
 def _may_be_similar(similarity: Similarity) -> Column:
-    """False if ``member`` and ``other`` differ in so many registers that they cannot plausibly be similar."""
+    """False if a pair's texts differ in so many registers that they cannot plausibly be similar."""
     n_words = math.ceil(similarity.n_registers / 64)
-    bits = [F.col("member.sketch")[n].bitwiseXOR(F.col("other.sketch")[n]) for n in range(_SKETCH_BITS * n_words)]
+    bits = [F.col("sketch")[n].bitwiseXOR(F.col("other_sketch")[n]) for n in range(_SKETCH_BITS * n_words)]
     differing = sum(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), bits[word::n_words])) for word in range(n_words))
     expected = similarity.n_registers * (1 - similarity.threshold)
     return differing <= expected + _SKETCH_DEVIATIONS * math.sqrt(expected * similarity.threshold)
@@ -173,8 +240,8 @@ def _may_be_similar(similarity: Similarity) -> Column:
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are similar. All pairs between two tiles form a cell, which gets each of its texts once."""
-    cell = F.xxhash64(F.least("member.tile", "other.tile"), F.greatest("member.tile", "other.tile"))
-    lesser, greater = F.least("member.node", "other.node"), F.greatest("member.node", "other.node")
+    cell = F.xxhash64(F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
+    lesser, greater = F.least("node", "other_node"), F.greatest("node", "other_node")
     return (
         pairs.select(cell.alias("cell"), lesser.alias("lesser"), F.explode(F.array(lesser, greater)).alias("node"))
         .groupBy("cell", "node")
@@ -206,6 +273,15 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(columns, ["key", "digest", "buckets", "sketch"])
 
 
+def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for some, words in _in_portions(batch["text"]):
+            hashes, weights, bounds = Shingles.of(words, similarity.shingle_words)
+            listed = pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
+            rows = batch[some].drop_columns("text").append_column("shingles", listed)
+            yield rows.append_column("n_repetitions", pa.array(np.add.reduceat(weights - 1, bounds[:-1])))
+
+
 def _rows_of_longs(matrix: np.ndarray) -> pa.Array:
     longs = matrix.view(np.int64)
     return pa.ListArray.from_arrays(np.arange(len(longs) + 1) * longs.shape[1], longs.ravel())
