@@ -28,7 +28,7 @@ class Blocks:
     """The ``doc_id`` and ``text`` of documents, in ``count`` blocks of about ``block_bytes`` of text.
 
     A block is a function of the ids alone and reaches a task sorted by id, nulls last, and then by text. So every
-    pass and every retry sees the same block. Null texts are empty.
+    pass and every retry sees the same block. Rows that share an id share a block. Null texts are empty.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int):

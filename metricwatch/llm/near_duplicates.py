@@ -14,55 +14,17 @@ Repeated rows are copies of each other. Ids only name the classes, so they may b
 gives no rows.
 """
 
-import hashlib
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.arrays import Stream, mix, portions, texts_of
+from metricwatch.llm.candidate_pairs import TILE_NODES, pairs_across_classes, pairs_with_centres
 from metricwatch.llm.components import joined_with, roots_of
 from metricwatch.llm.corpus import document_key, or_empty, whole_row
-from metricwatch.llm.probminhash import TEXTS_AT_ONCE, Shingles, probability_jaccard, signatures
+from metricwatch.llm.similarity import Similarity, sign_texts, verify_cells
 from metricwatch.sources.storage import materialize
 
-_MEMBER = ("node", "tile", "sketch")
-_PAIR = (*_MEMBER, "other_node", "other_tile", "other_sketch")
-_BYTES_AT_ONCE = 1 << 18
-_TILE_NODES = 128
-# A bucket with at most this many members is small, and a shingle with at most this many holders is rare.
-_FEW = 16
-_SKETCH_BITS = 4
-_SKETCH_DEVIATIONS = 4.5
-_ROUNDING = 1e-9
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What makes a near duplicate, and the bands that find the candidates.
-
-    A pair of similarity s shares a bucket with probability 1 - (1 - s ** rows) ** bands, so a lower threshold
-    calls for fewer rows.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    rows: int = 6
-
-    @property
-    def n_registers(self) -> int:
-        """The length of a signature."""
-        return self.bands * self.rows
-
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per input row: ``doc_id``, ``class_id`` (the least id in its class) and ``class_size`` in rows.
@@ -83,9 +45,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per input row: its ``key``, the key of its class's ``first`` row, and ``class_size``."""
     texts = docs.select(document_key().alias("key"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    schema = "key struct<doc_id:bigint,text_hash:bigint>, digest binary, buckets array<bigint>, sketch array<bigint>"
-    texts = texts.withColumn("key", F.col("key").cast("struct<doc_id:bigint,text_hash:bigint>"))
-    signed = materialize(texts.mapInArrow(partial(_sign, similarity), schema))
+    schema = f"key {dict(texts.dtypes)['key']}, digest binary, buckets array<bigint>, sketch array<bigint>"
+    signed = materialize(texts.mapInArrow(partial(sign_texts, similarity), schema))
     nodes = materialize(
         signed.groupBy("digest")
         .agg(_least("key"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("buckets", "sketch")))
@@ -113,7 +74,7 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     entries = materialize(joined_with(entries, sizes, "bucket"))
 
     # A tile is a bounded share of a node's largest bucket, so that near copies lie in few tiles.
-    share = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.size") / _TILE_NODES))
+    share = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.size") / TILE_NODES))
     candidates = materialize(
         entries.groupBy("node")
         .agg(
@@ -128,116 +89,11 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     texts = materialize(texts.join(wanted, "key").select("node", "text"))
     members = candidates.drop("key").withColumn("bucket", F.explode("buckets"))
 
-    roots = roots_of(_verified(_pairs_with_centres(members, similarity), texts, similarity))
-    open_pairs = _pairs_across_classes(_with_roots(members, roots), texts, similarity)
+    roots = roots_of(_verified(pairs_with_centres(members, similarity), texts, similarity))
+    open_pairs = pairs_across_classes(_with_roots(members, roots), texts, similarity)
     return roots_of(roots.union(_verified(open_pairs, texts, similarity)))
 
 
-def _as_other(*names: str) -> list[Column]:
-    return [F.col(name).alias(f"other_{name}") for name in names]
-
-
-def _pairs_with_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member of a bucket with the one that shares most buckets with others, which is likely the original."""
-    centre = F.max_by(F.struct(*_as_other(*_MEMBER)), F.struct("centrality", "node")).alias("centre")
-    centres = members.groupBy("bucket").agg(centre).select("bucket", "centre.*")
-    return joined_with(members, centres, "bucket").where("node != other_node").where(_may_be_similar(similarity))
-
-
-def _pairs_across_classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs of a bucket that are not yet in one class and may be similar."""
-    mixed = (
-        members.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("root", F.struct("count", "root")).alias("main_root"),
-            F.sum("count").alias("size"),
-            F.count("*").alias("n_classes"),
-        )
-        .where("n_classes > 1")
-    )
-    members, is_large = materialize(joined_with(members, mixed, "bucket")), F.col("size") > _FEW
-    crowd = members.where(is_large).select(*_MEMBER, "root").dropDuplicates(["node"])
-    schema = f"{crowd.schema.toNullable().toDDL()}, shingles array<bigint>, n_repetitions bigint"
-    shingled = materialize(crowd.join(texts, "node").mapInArrow(partial(_list_shingles, similarity), schema))
-    rare = _holders_of_rare_shingles(shingled)
-
-    large = members.where(is_large).join(_offers_and_needs(shingled, rare, similarity), "node")
-    large = joined_with(large, large.groupBy("bucket").agg(F.min("need").alias("least_need")), "bucket")
-    small = members.where(~is_large).withColumns(dict.fromkeys(("offer", "need", "least_need"), F.lit(0.0)))
-    hopeful = materialize(large.where("offer >= least_need").unionByName(small))
-    return _pairs_with_strays(hopeful, similarity).union(_pairs_of_holders(shingled, rare, similarity))
-
-
-def _holders_of_rare_shingles(shingled: DataFrame) -> DataFrame:
-    """Each set of a few ``holders``, and how many shingles (``n_rare``) just they have."""
-    held = shingled.select(F.struct("node", "root").alias("holder"), F.explode("shingles").alias("shingle"))
-    common = held.groupBy("shingle").count().where(F.col("count") > _FEW)
-    return materialize(
-        joined_with(held, common, "shingle", "anti")
-        .groupBy("shingle")
-        .agg(F.sort_array(F.collect_set("holder")).alias("holders"))
-        .groupBy("holders")
-        .agg(F.count("*").alias("n_rare"))
-    )
-
-
-def _pairs_of_holders(shingled: DataFrame, rare: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs in different classes that share a rare shingle."""
-    later = F.filter("holders", lambda holder: holder["root"] > F.col("root"))["node"]
-    return (
-        rare.select("holders", F.inline("holders"))
-        .select("node", F.explode(later).alias("other_node"))
-        .distinct()
-        .join(shingled.select(*_MEMBER), "node")
-        .join(shingled.select(*_as_other(*_MEMBER)), "other_node")
-        .where(_may_be_similar(similarity))
-        .select(*_PAIR)
-    )
-
-
-def _offers_and_needs(shingled: DataFrame, rare: DataFrame, similarity: Similarity) -> DataFrame:
-    """Two texts that share no rare shingle can be similar only if the ``offer`` of each covers the other's ``need``.
-
-    Let a text have n distinct shingles, c of them common, and e repetitions. The similarity of x and y is then at most
-    (c_x + e_x + e_y) / (n_x + n_y - c_x). For the threshold t, need is t n - e and offer is (1 + t) c - need.
-    """
-    threshold = similarity.threshold - _ROUNDING
-    n_rare = rare.select(F.inline("holders"), "n_rare").groupBy("node").agg(F.sum("n_rare").alias("n_rare"))
-    need = threshold * F.size("shingles") - F.col("n_repetitions")
-    offer = (1 + threshold) * (F.size("shingles") - F.zeroifnull("n_rare")) - need
-    return shingled.join(n_rare, "node", "left").select("node", offer.alias("offer"), need.alias("need"))
-
-
-def _pairs_with_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Members outside their bucket's largest class with others that they may resemble, each pair in one bucket."""
-    n_salts, compared = F.ceil(F.col("size") / _TILE_NODES), (*_MEMBER, "buckets", "root", "offer", "need")
-    strays = members.where("root != main_root").select(
-        "bucket",
-        "main_root",
-        *_as_other(*compared),
-        F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"),
-    )
-    return (
-        members.select("bucket", *compared, F.pmod(F.xxhash64("node"), n_salts).alias("salt"))
-        .join(strays, ["bucket", "salt"])
-        .where("(root = main_root OR root < other_root) AND offer >= other_need AND other_offer >= need")
-        .where(_may_be_similar(similarity))
-        .where("bucket = array_min(array_intersect(buckets, other_buckets))")
-        .select(*_PAIR)
-    )
-
-
-def _may_be_similar(similarity: Similarity) -> Column:
-    """False if a pair's texts differ in so many registers that they cannot plausibly be similar."""
-    n_words = math.ceil(similarity.n_registers / 64)
-    bits = [F.col("sketch")[n].bitwiseXOR(F.col("other_sketch")[n]) for n in range(_SKETCH_BITS * n_words)]
-    differing = sum(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), bits[word::n_words])) for word in range(n_words))
-    expected = similarity.n_registers * (1 - similarity.threshold)
-    return differing <= expected + _SKETCH_DEVIATIONS * math.sqrt(expected * similarity.threshold)
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are similar. All pairs between two tiles form a cell, which gets each of its texts once."""
     cell = F.xxhash64(F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
@@ -249,74 +105,5 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .join(texts, "node")
         .repartition("cell")
         .sortWithinPartitions("cell")
-        .mapInArrow(partial(_verify_cells, similarity), "node bigint, partner bigint")
+        .mapInArrow(partial(verify_cells, similarity), "node bigint, partner bigint")
     )
-
-
-def _in_portions(texts: pa.Array) -> Iterator[tuple[slice, Stream]]:
-    weights = pc.binary_length(texts).to_numpy() + _BYTES_AT_ONCE // TEXTS_AT_ONCE
-    for some in portions(weights, _BYTES_AT_ONCE):
-        yield some, Stream.of_words(pc.utf8_lower(texts[some]))
-
-
-def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salts = mix(np.arange(1, similarity.n_registers + 1, dtype=np.uint64))
-    for batch in batches:
-        for some, words in _in_portions(batch["text"]):
-            registers = mix(signatures(Shingles.of(words, similarity.shingle_words), similarity.n_registers) ^ salts)
-            buckets = registers.reshape(-1, similarity.bands, similarity.rows).sum(axis=2)
-            low_bytes = np.pad(registers.astype(np.uint8), ((0, 0), (0, -similarity.n_registers % 64)))
-            sketch = np.hstack([np.packbits(low_bytes >> bit & 1, axis=1) for bit in range(_SKETCH_BITS)])
-            normalized = texts_of(words.data, words.byte_at(words.text_bounds)).to_pylist()
-            digests = [hashlib.sha256(text).digest()[:16] for text in normalized]
-            columns = [batch["key"][some], digests, _rows_of_longs(buckets), _rows_of_longs(sketch)]
-            yield pa.record_batch(columns, ["key", "digest", "buckets", "sketch"])
-
-
-def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for some, words in _in_portions(batch["text"]):
-            hashes, weights, bounds = Shingles.of(words, similarity.shingle_words)
-            listed = pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
-            rows = batch[some].drop_columns("text").append_column("shingles", listed)
-            yield rows.append_column("n_repetitions", pa.array(np.add.reduceat(weights - 1, bounds[:-1])))
-
-
-def _rows_of_longs(matrix: np.ndarray) -> pa.Array:
-    longs = matrix.view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(longs) + 1) * longs.shape[1], longs.ravel())
-
-
-def _verify_cells(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    texts, pairs, n_chars = {}, [], 0
-    for _, cell in groupby(rows, itemgetter("cell")):
-        for row in cell:
-            texts[row["node"]] = row["text"]
-            pairs += [(row["node"], partner) for partner in row["partners"]]
-            n_chars += len(row["text"]) + 1
-        if n_chars >= _BYTES_AT_ONCE:
-            yield _spanning_links(texts, pairs, similarity)
-            texts, pairs, n_chars = {}, [], 0
-    if texts:
-        yield _spanning_links(texts, pairs, similarity)
-
-
-def _spanning_links(texts: dict[int, str], pairs: list[tuple[int, int]], similarity: Similarity) -> pa.RecordBatch:
-    """Verify pairs exactly, except those already connected by others, and link each node to the least it reaches."""
-    weighted = []
-    for some, words in _in_portions(pa.array(texts.values(), pa.large_string())):
-        weighted += map(Shingles.of(words, similarity.shingle_words).of_text, range(some.stop - some.start))
-    shingles, parents = dict(zip(texts, weighted)), {}
-
-    def root(node: int) -> int:
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = node = parents.get(parent, parent)
-        return node
-
-    for one, other in pairs:
-        lesser, greater = sorted((root(one), root(other)))
-        if lesser != greater and probability_jaccard(shingles[one], shingles[other]) > similarity.threshold - _ROUNDING:
-            parents[greater] = lesser
-    nodes = list(parents)
-    return pa.record_batch([pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["node", "partner"])
