@@ -10,6 +10,8 @@ dedup keeps one. Nulls in other columns change nothing, except that a row withou
 class. Texts are processed whole at any length, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from metricwatch.llm.near_duplicates import drop_near_duplicates
 from metricwatch.llm.piece_model import PieceModel
 from metricwatch.llm.pieces import encode_documents
 from metricwatch.llm.quality import keep_passing
+from metricwatch.session import build_session
 from metricwatch.sources.storage import output_folder
 from metricwatch.sources.tables import table_path
 
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(table_path(folder, name))
         docs = spark.read.schema(result.schema).parquet(table_path(folder, name))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or with spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output).agg(F.count("*"), F.sum("n_tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
