@@ -226,6 +226,7 @@ class Flow:
 
     def _drain_feed(self, table: str, finished: bool) -> None:
         feed, clock, query = self._feeds[table], self._clocks[table], self._queries[table]
+        query.start()
         # The time is taken first, so that the listing holds all that had landed by then.
         now = round(self.pace.now() * MICROS)
         landing = feed.new_landing()
