@@ -24,6 +24,11 @@ _META_SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
 _NO_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+# Which of the four bytes around a cut a piece may cover: the middle two, one more on either side, or all.
+_REACHES = np.array([0x00FFFF00, 0x00FFFFFF, 0xFFFFFF00, 0xFFFFFFFF], np.uint32)
+_NEVER_SPANNED, _MAYBE_SPANNED, _SPANNED = range(3)
+_INSIDE_A_CHARACTER = slice(0x8000, 0xC000)
+_SLOT_BITS = 21
 _EACH_BAD_BYTE_REPLACED = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 
 
@@ -56,11 +61,7 @@ class PieceModel:
             surfaces[n] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
 
-        # No piece can span two characters whose adjoining bytes adjoin in no piece.
-        self._can_cut = np.ones((256, 256), bool)
-        self._can_cut[:, 0x80:0xC0] = False
-        for left, right in {pair for n in self._ids_of(_NORMAL) for pair in pairwise(self._pieces[n])}:
-            self._can_cut[left.encode()[-1], right.encode()[0]] = False
+        self._pairs, self._contexts = _inner_cuts(self._surfaces.filter(self._types == _NORMAL))
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -102,7 +103,11 @@ class PieceModel:
         """Cut texts wherever no piece can span the cut. Returns all words, and each text's bounds among them."""
         data, offsets = bytes_of(normalized)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._can_cut.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        contexts = _contexts(data)
+        kinds = self._pairs.take(contexts >> 8 & 0xFFFF)
+        is_cut[:-1] = kinds == _NEVER_SPANNED
+        doubtful = (kinds == _MAYBE_SPANNED).nonzero()[0]
+        is_cut[doubtful] = ~np.any([self._contexts[_slots(contexts[doubtful], reach)] for reach in _REACHES[1:]], 0)
         is_cut[offsets] = True
         cuts = is_cut.nonzero()[0]
         return texts_of(data, cuts), np.searchsorted(cuts, offsets)
@@ -140,6 +145,32 @@ class PieceModel:
         return (self._types == piece_type).nonzero()[0].tolist()
 
 
+def _contexts(data: np.ndarray) -> np.ndarray:
+    """For the cut before each byte, the two bytes on either side of it as one number."""
+    return np.ndarray(len(data), "<u4", np.pad(data, 2), strides=1).copy()
+
+
+def _slots(contexts: np.ndarray, reach: int | np.ndarray) -> np.ndarray:
+    return (contexts & reach) * np.uint32(0x9E3779B1) >> 32 - _SLOT_BITS
+
+
+def _inner_cuts(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """What each pair of adjoining bytes tells about a cut, and a hashed set of the contexts of cuts inside pieces.
+
+    A false positive of that set only leaves a word longer.
+    """
+    data, offsets = bytes_of(pieces)
+    is_inside = np.ones(len(data) + 1, bool)
+    is_inside[offsets] = False
+    cuts = is_inside.nonzero()[0]
+    contexts, reaches = _contexts(data)[cuts], _REACHES[is_inside[cuts - 1] + 2 * is_inside[cuts + 1]]
+    pairs, spanned = np.full(1 << 16, _NEVER_SPANNED, np.uint8), np.zeros(1 << _SLOT_BITS, bool)
+    pairs[contexts >> 8 & 0xFFFF] = _MAYBE_SPANNED
+    pairs[contexts[reaches == _REACHES[0]] >> 8 & 0xFFFF] = pairs[_INSIDE_A_CHARACTER] = _SPANNED
+    spanned[_slots(contexts, reaches)] = True
+    return pairs, spanned
+
+
 def _growth(piece: str, rank_of: dict[str, int]) -> tuple[list[int], list[int]] | None:
     """Merge a piece's characters by rank. For its first and for its last part, list each width that the part has.
 
