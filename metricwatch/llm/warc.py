@@ -1,5 +1,7 @@
 """Reading and writing WARC archives, and archiving web pages with each large payload stored once."""
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,14 @@ from metricwatch.llm.corpus import or_empty
 from metricwatch.llm.warc_source import BLOCK_SCHEMA, HEADER_SCHEMA, WarcSource
 from metricwatch.sources.storage import lookup_side
 
+_registering = threading.Lock()
+
+
+def _register(spark: SparkSession) -> None:
+    """Registering again is harmless, but two threads that both do it first are refused."""
+    with _registering:
+        spark.dataSource.register(WarcSource)
+
 
 def read_warc(
     spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, **options
@@ -17,7 +27,7 @@ def read_warc(
     Without ``payloads`` none is. Turns on filter pushdown for Python data sources in the session.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    _register(spark)
     schema = f"{HEADER_SCHEMA}, {BLOCK_SCHEMA}" if payloads else HEADER_SCHEMA
     records = spark.read.format(WarcSource.name()).schema(schema).options(**options).load(str(path)).where(where)
     # Spark 4.1 keeps one set of pushed filters per loaded table and applies it to every query of that table. The
@@ -30,7 +40,7 @@ def write_warc(records: DataFrame, folder: str, **options) -> None:
 
     Columns are those of ``read_warc``. Any may be absent or null, and others are ignored.
     """
-    records.sparkSession.dataSource.register(WarcSource)
+    _register(records.sparkSession)
     records.write.format(WarcSource.name()).mode("append").options(**options).save(str(folder))
 
 
