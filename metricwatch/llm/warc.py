@@ -14,6 +14,8 @@ _registering = threading.Lock()
 
 def _register(spark: SparkSession) -> None:
     """Registering again is harmless, but two threads that both do it first are refused."""
+    # A writer looks for the source in its thread's active session, and a new thread has none.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     with _registering:
         spark.dataSource.register(WarcSource)
 

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha1
 
 import pytest
@@ -99,6 +100,7 @@ def test_files_are_packed_into_partitions_and_records_survive_a_copy(spark, tmp_
         (tmp_path / "in" / name).write_bytes(b"".join(FOREIGN))
     records = read_warc(spark, tmp_path / "in", partition_bytes=2 * len(b"".join(FOREIGN)))
     assert tuples(records.groupBy(F.spark_partition_id()).count()) == [(0, 4), (1, 2)]
-    write_warc(records, tmp_path / "out")
+    with ThreadPoolExecutor(1) as new_thread:
+        new_thread.submit(write_warc, records, tmp_path / "out").result()
     columns = ("record_type", "target_uri", "http_status", "http_headers", "payload")
     assert tuples(read_warc(spark, tmp_path / "out"), *columns) == tuples(records, *columns)
