@@ -45,6 +45,8 @@ class LiveQuery:
         idle = self._waiter.submit(self._query.processAllAvailable)
         while not futures.wait([idle], _POLL_SECONDS).done and not is_far_enough(self._take_progress() - before):
             pass
+        if idle.done():
+            idle.result()
         idle.cancel()
         self._take_progress()
         if error := self._query.exception():
