@@ -17,6 +17,7 @@ from metricwatch.sources.storage import materialize
 TILE_NODES = 128
 _MEMBER = ("node", "tile", "sketch")
 _PAIR = (*_MEMBER, "other_node", "other_tile", "other_sketch")
+_BOUNDS = ("offer", "need", "oddity")
 # A bucket with at most this many members is small, and a shingle with at most this many holders is rare.
 _FEW = 16
 _SKETCH_DEVIATIONS = 4.5
@@ -48,25 +49,28 @@ def pairs_across_classes(members: DataFrame, texts: DataFrame, similarity: Simil
     )
     members, is_large = materialize(joined_with(members, mixed, "bucket")), F.col("size") > _FEW
     crowd = members.where(is_large).select(*_MEMBER, "root").dropDuplicates(["node"])
-    schema = f"{crowd.schema.toNullable().toDDL()}, shingles array<bigint>, n_repetitions bigint"
+    schema = f"{crowd.schema.toNullable().toDDL()}, shingles array<bigint>, weights array<bigint>"
     shingled = materialize(crowd.join(texts, "node").mapInArrow(partial(list_shingles, similarity), schema))
     rare = _holders_of_rare_shingles(shingled)
 
-    large = members.where(is_large).join(_offers_and_needs(shingled, rare, similarity), "node")
-    large = joined_with(large, large.groupBy("bucket").agg(F.min("need").alias("least_need")), "bucket")
-    small = members.where(~is_large).withColumns(dict.fromkeys(("offer", "need", "least_need"), F.lit(0.0)))
-    hopeful = materialize(large.where("offer >= least_need").unionByName(small))
+    large = members.where(is_large).join(_bounds(shingled, rare, similarity), "node")
+    easiest_partners = large.groupBy("bucket").agg(
+        F.max("offer").alias("other_offer"), F.min("need").alias("other_need"), F.min("oddity").alias("other_oddity")
+    )
+    large = joined_with(large, easiest_partners, "bucket").where(_within_bounds(similarity)).select(large.columns)
+    small = members.where(~is_large).withColumns(dict.fromkeys(_BOUNDS, F.lit(0.0)))
+    hopeful = materialize(large.unionByName(small))
     return _pairs_with_strays(hopeful, similarity).union(_pairs_of_holders(shingled, rare, similarity))
 
 
 def _holders_of_rare_shingles(shingled: DataFrame) -> DataFrame:
-    """Each set of a few ``holders``, and how many shingles (``n_rare``) just they have."""
-    held = shingled.select(F.struct("node", "root").alias("holder"), F.explode("shingles").alias("shingle"))
+    """Each set of a few ``holders`` with their weights, and how many shingles (``n_rare``) are held just so."""
+    held = shingled.select("node", "root", F.inline(F.arrays_zip("shingles", "weights")).alias("shingle", "weight"))
     common = held.groupBy("shingle").count().where(F.col("count") > _FEW)
     return materialize(
         joined_with(held, common, "shingle", "anti")
         .groupBy("shingle")
-        .agg(F.sort_array(F.collect_set("holder")).alias("holders"))
+        .agg(F.sort_array(F.collect_set(F.struct("node", "root", "weight"))).alias("holders"))
         .groupBy("holders")
         .agg(F.count("*").alias("n_rare"))
     )
@@ -86,22 +90,39 @@ def _pairs_of_holders(shingled: DataFrame, rare: DataFrame, similarity: Similari
     )
 
 
-def _offers_and_needs(shingled: DataFrame, rare: DataFrame, similarity: Similarity) -> DataFrame:
-    """Two texts that share no rare shingle can be similar only if the ``offer`` of each covers the other's ``need``.
+def _bounds(shingled: DataFrame, rare: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per node, the terms of two upper bounds on the similarity of texts x and y that share no rare shingle.
 
-    Let a text have n distinct shingles, c of them common, and e repetitions. The similarity of x and y is then at most
-    (c_x + e_x + e_y) / (n_x + n_y - c_x). For the threshold t, need is t n - e and offer is (1 + t) c - need.
+    Let a text have n distinct shingles, c of them common, and e repetitions. The first bound is
+    (c_x + e_x + e_y) / (n_x + n_y - c_x), which is tight without repetitions. It reaches the threshold t if the
+    ``offer`` of x, (1 + t) c - need, covers the ``need`` of y, t n - e. The second is 1 / (1 + oddity_x + oddity_y),
+    where ``oddity`` is the weight of the rare shingles over that of the common ones. It is tight where one dominates.
     """
-    threshold = similarity.lower_limit
-    n_rare = rare.select(F.inline("holders"), "n_rare").groupBy("node").agg(F.sum("n_rare").alias("n_rare"))
-    need = threshold * F.size("shingles") - F.col("n_repetitions")
-    offer = (1 + threshold) * (F.size("shingles") - F.zeroifnull("n_rare")) - need
-    return shingled.join(n_rare, "node", "left").select("node", offer.alias("offer"), need.alias("need"))
+    rare_totals = (
+        rare.select(F.inline("holders"), "n_rare")
+        .groupBy("node")
+        .agg(F.sum("n_rare").alias("n_rare"), F.expr("sum(n_rare * weight) AS rare_weight"))
+    )
+    threshold, n_shingles, rare_weight = similarity.lower_limit, F.col("n_shingles"), F.zeroifnull("rare_weight")
+    need = threshold * n_shingles - (F.col("weight") - n_shingles)
+    offer = (1 + threshold) * (n_shingles - F.zeroifnull("n_rare")) - need
+    oddity = F.coalesce(F.try_divide(rare_weight, F.col("weight") - rare_weight), F.lit(math.inf))
+    return (
+        shingled.selectExpr("node", "size(weights) AS n_shingles", "aggregate(weights, 0L, (a, b) -> a + b) AS weight")
+        .join(rare_totals, "node", "left")
+        .select("node", offer.alias("offer"), need.alias("need"), oddity.alias("oddity"))
+    )
+
+
+def _within_bounds(similarity: Similarity) -> Column:
+    """False if a pair that shares no rare shingle is sure to be dissimilar."""
+    by_weight = similarity.lower_limit * (1 + F.col("oddity") + F.col("other_oddity")) <= 1
+    return F.expr("offer >= other_need AND other_offer >= need") & by_weight
 
 
 def _pairs_with_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Members outside their bucket's largest class with others that they may resemble, each pair in one bucket."""
-    n_salts, compared = F.ceil(F.col("size") / TILE_NODES), (*_MEMBER, "buckets", "root", "offer", "need")
+    n_salts, compared = F.ceil(F.col("size") / TILE_NODES), (*_MEMBER, "buckets", "root", *_BOUNDS)
     strays = members.where("root != main_root").select(
         "bucket",
         "main_root",
@@ -111,8 +132,8 @@ def _pairs_with_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         members.select("bucket", *compared, F.pmod(F.xxhash64("node"), n_salts).alias("salt"))
         .join(strays, ["bucket", "salt"])
-        .where("(root = main_root OR root < other_root) AND offer >= other_need AND other_offer >= need")
-        .where(_may_be_similar(similarity))
+        .where("root = main_root OR root < other_root")
+        .where(_within_bounds(similarity) & _may_be_similar(similarity))
         .where("bucket = array_min(array_intersect(buckets, other_buckets))")
         .select(*_PAIR)
     )

@@ -6,7 +6,7 @@ word shingles, weighted by count, reaches the threshold; a class is a connected
 No bucket is expanded into all its pairs, and none is capped. Exact copies become one node first. Then each member of
 a bucket is verified against the bucket's most central one, which settles a group of near copies in linear work. What
 remains are members of one bucket that are still in different classes. In a large bucket two of them are paired only
-if they share a rare shingle or have enough common ones to be similar by those alone, which is an exact bound. So a
+if they share a rare shingle or have enough common ones to be similar by those alone, as exact bounds tell. So a
 link is lost only to the signatures, about once in 15,000 for a pair just at the default threshold.
 
 A text with fewer words than a shingle is one shingle, and all texts without words, null included, form one class.

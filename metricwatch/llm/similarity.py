@@ -63,13 +63,13 @@ def sign_texts(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by its distinct ``shingles`` and the number of their repetitions."""
+    """Replace ``text`` by its distinct ``shingles`` and their ``weights``."""
     for batch in batches:
         for some, words in _in_portions(batch["text"]):
             hashes, weights, bounds = Shingles.of(words, similarity.shingle_words)
-            listed = pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
-            rows = batch[some].drop_columns("text").append_column("shingles", listed)
-            yield rows.append_column("n_repetitions", pa.array(np.add.reduceat(weights - 1, bounds[:-1])))
+            rows = batch[some].drop_columns("text")
+            rows = rows.append_column("shingles", pa.ListArray.from_arrays(bounds, hashes.view(np.int64)))
+            yield rows.append_column("weights", pa.ListArray.from_arrays(bounds, weights))
 
 
 def _rows_of_longs(matrix: np.ndarray) -> pa.Array:

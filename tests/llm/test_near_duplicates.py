@@ -71,6 +71,7 @@ def test_classes_match_brute_force(spark):
     cousin = edited(prose(1, 150), 5, chance)
     texts += [cousin, edited(cousin, 1, chance)]
     texts += [edited("a b " * 20 + prose(4, 90), n % 5, chance) for n in range(40)]
+    texts += ["la " * 200 + "di " * 12 * (n % 4) + prose(100 + n, 2 * n) for n in range(40)]
     texts += [text for pair in WEIGHTED_PAIRS for text in pair] + [prose(9, 30_000), prose(9, 27_000)]
     texts += [" ".join(prose(10, 400).split()[start : start + 120]) for start in range(0, 100, 9)]
     rows = list(zip(chance.sample(range(-10, 1000), len(texts)), texts))
