@@ -22,21 +22,25 @@ PARCELS = "receiver int, sender int, buffers array<binary>"
 _PARCEL_SCHEMA = pa.schema({"receiver": pa.int32(), "sender": pa.int32(), "buffers": pa.list_(pa.binary())})
 _ROW_BYTES = 64
 _LEAST_BLOCK_BYTES = 256 << 10
+# Tasks pack the number of a block or bucket into 24 bits. A corpus that would need more gets larger blocks.
+_MOST_BLOCKS = 1 << 24
 
 
 class Blocks:
     """The ``doc_id`` and ``text`` of documents, in ``count`` blocks of about ``block_bytes`` of text.
 
-    A block is a function of the ids alone and reaches a task sorted by id, nulls last, and then by text. So every
-    pass and every retry sees the same block. Rows that share an id share a block. Null texts are empty.
+    A row's block follows from its id and text, and reaches a task sorted by id, nulls last, and then by text. So every
+    pass and every retry sees the same block, and many texts under one id, or under none, spread like any others. With
+    ``ids_together``, rows that share an id share a block instead. Null texts are empty.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int):
+    def __init__(self, docs: DataFrame, block_bytes: int, ids_together: bool = False):
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
         self.n_bytes = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
         for_all_cores = min(docs.sparkSession.sparkContext.defaultParallelism, self.n_bytes // _LEAST_BLOCK_BYTES)
-        self.count = max(1, for_all_cores, math.ceil(self.n_bytes / block_bytes))
-        dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int"))
+        self.count = min(_MOST_BLOCKS, max(1, for_all_cores, math.ceil(self.n_bytes / block_bytes)))
+        lot = F.xxhash64("doc_id") if ids_together else F.xxhash64("doc_id", "text")
+        dealt = texts.withColumn("block", F.pmod(lot, F.lit(self.count)).cast("int"))
         self._groups = dealt.mapInArrow(lambda batches: map(_compressed, batches), dealt.schema).groupBy("block")
 
     def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -25,6 +25,8 @@ _ANSWERS = pa.schema({"ids": pa.large_binary()})
 _BY_BUCKET_AND_WORD = [("bucket", "ascending"), ("word", "ascending")]
 _BYTES_AT_ONCE = 1 << 20
 _LATTICE_TASKS_PER_BLOCK = 4
+# A lattice task streams and spills, so beyond this many it takes more words instead.
+_MOST_LATTICE_TASKS = 1 << 18
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, block_bytes: int = 16 << 20) -> DataFrame:
@@ -38,7 +40,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, block_bytes: int = 16 <
     blocks = Blocks(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), block_bytes)
     asked = blocks.map(partial(_ask, model, blocks.count), PARCELS)
     words = answer(asked, _number_words, "word_id bigint, word string")
-    segmented = segment_words(words.repartition(_LATTICE_TASKS_PER_BLOCK * blocks.count, "word_id"), model)
+    n_tasks = min(_MOST_LATTICE_TASKS, _LATTICE_TASKS_PER_BLOCK * blocks.count)
+    segmented = segment_words(words.repartition(n_tasks, "word_id"), model)
     by_bucket = segmented.withColumn("bucket", F.shiftright("word_id", 32).cast("int")).groupBy("bucket")
     together, id_type = asked.groupBy("receiver").cogroup(by_bucket), model.id_type
     answers = together.applyInArrow(lambda key, mail, known: _reply(id_type, key[0].as_py(), mail, known), PARCELS)

@@ -108,7 +108,8 @@ def _announce(search: RepeatSearch, n_buckets: int, block: int, docs: pa.Table)
     """Send each pair of anchor and tag once, or twice if the block itself repeats it."""
     stream = search.to_stream(docs["text"])
     segments = _cut_segments(stream, search.window, n_buckets)
-    entries = np.sort(segments.anchors << 8 | _hashes(stream, segments.starts, segments.lengths).astype(np.uint8))
+    tags = _hashes(stream, segments.starts, segments.lengths).astype(np.uint8)
+    entries = np.sort(segments.anchors.astype(np.uint64) << 8 | tags)
     firsts, counts = runs_of(entries)
     entries = entries[firsts].repeat(np.minimum(counts, 2))
     rows = pa.table([(entries >> 8).astype(np.uint32), entries.astype(np.uint8)], schema=_ANNOUNCED)

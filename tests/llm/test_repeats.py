@@ -4,6 +4,7 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -109,6 +110,24 @@ def test_a_passage_in_many_surroundings_makes_no_large_shard(spark):
     assert remove_repeats(Blocks(docs, 100_000), search).toArrow().num_rows == 1999
 
 
+@pytest.mark.parametrize("n_blocks", [12_000_000, 100_000_000])
+def test_no_repeat_is_lost_among_millions_of_blocks(spark, n_blocks):
+    rows = [(n, f"{prose(n, 3)} {prose(100 + n % 4, 30)}") for n in range(8)]
+    docs = documents(spark, rows)
+    block_bytes = Blocks(docs, 1).n_bytes / n_blocks
+    by_bytes = expected_rows(by_brute_force(rows, bytes, 50, False), bytes)
+    assert tuples(remove_repeated_bytes(docs, 50, block_bytes)) == by_bytes
+    passages = remove_repeated_passages(docs, 20, 0, block_bytes)
+    assert tuples(passages, "doc_id", "n_removed") == [(n, 30 * (n >= 4)) for n in range(8)]
+
+
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_many_texts_under_one_id_spread_over_the_blocks(spark, hot_id):
+    blocks = Blocks(documents(spark, [(hot_id, prose(n, 20)) for n in range(600)]), 12_000)
+    sizes = tuples(blocks.map(lambda _, docs: pa.table({"n_rows": [len(docs)]}), "n_rows bigint"))
+    assert sum(n_rows for (n_rows,) in sizes) == 600 and max(sizes) < (120,)
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_passages])
 def test_tables_without_rows_or_without_text(spark, operator):
     assert tuples(operator(documents(spark, []))) == []
