@@ -1,5 +1,6 @@
 """Evaluation, incidents and drift under a model of one split, whose scores can be worked out by hand."""
 
+from metricwatch import vocabulary as names
 from metricwatch.operators import budgets, detection, incidents
 from metricwatch.operators.availability import record_availability
 from metricwatch.plans import detect, evaluate, explore, features
@@ -66,6 +67,30 @@ def test_each_version_is_judged_by_its_own_features_and_threshold(spark, tmp_pat
     ]
 
 
+def test_a_busy_pod_is_confirmed_from_raw_scrapes_at_its_third_hit(spark, tmp_path):
+    pods = [("apps", "busy", 4.0), ("apps", "calm", 0.1), ("other", "elsewhere", 4.0)]
+    metrics = (names.CPU_SECONDS, names.MEMORY_BYTES, names.RECEIVED_BYTES, names.TRANSMITTED_BYTES)
+    rows = [
+        (10 * n + m, at(second), metric, namespace, pod, "app", {"condition": "true"}, cores * second, at(second))
+        for n, (namespace, pod, cores) in enumerate(pods)
+        for m, metric in enumerate((*metrics, names.POD_READINESS))
+        for second in range(0, 181, 15)
+    ]
+    events = detect.detect_from_scrapes(spark, land(with_model(tmp_path), "metric_samples", rows * 2))
+    assert values(events.select("pod").distinct(), "pod") == [("busy",), ("calm",)]
+    assert values(events.where("hit").select("pod").distinct(), "pod") == [("busy",)]
+    # A counter that starts at 0 has the five-minute rate 4 t / 300 after t seconds, which passes 1 at 75 seconds.
+    early = events.where(f"pod = 'busy' AND unix_seconds(tick) <= {at(180).timestamp()}")
+    assert values(early, "tick", "anomaly_score", "consecutive", "is_anomaly") == [
+        (at(30), 0.25, 0, False),
+        (at(60), 0.25, 0, False),
+        (at(90), 0.5, 1, False),
+        (at(120), 0.5, 2, False),
+        (at(150), 0.5, 3, True),
+        (at(180), 0.5, 4, True),
+    ]
+
+
 def test_a_cause_is_the_metric_whose_center_clears_the_hits(spark, tmp_path):
     data = with_cpu(tmp_path, {0: 2.0, 30: 7.0, 60: 3.0, 90: 0.0, 120: 5.0, 150: 5.0, 180: 0.0})
     columns = ("cause_rank", "first_hit", "metric", "score_drop", "n_cleared", "peak_value")
