@@ -32,36 +32,44 @@ def expand_replies(
     doesn't end in a reply gets a last example with an empty mask, so that no turn is lost.
 
     No task gathers more than ``turns_per_part`` turn numbers of a conversation. An example that spans more is
-    several rows, to be read in the order of ``part``; the mask lies in the last.
+    several rows, to be read in the order of ``part``; the mask lies in the last. ``in_parts`` marks the rows of
+    such long conversations. All other rows are whole examples, and grouping them by ``conv_id`` and ``part`` needs no
+    further shuffle.
     """
     turns = conversations.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.coalesce(F.expr(f"turn DIV {turns_per_part:d}"), F.lit(_UNNUMBERED_PART)).alias("part"),
         F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text")).alias("turn"),
     )
-    split = turns.groupBy("conversation").agg(F.collect_set("part").alias("parts")).where(F.size("parts") > 1)
+    # As a struct the id can be joined on even if it is null.
+    conversation = F.struct("conv_id").alias("conversation")
+    split = turns.groupBy(conversation).agg(F.collect_set("part").alias("parts")).where(F.size("parts") > 1)
     later_parts = F.filter(F.coalesce("parts", F.array("part")), lambda part: part > F.col("part"))
     parts = (
-        turns.groupBy("conversation", "part")
+        turns.groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .select("*", conversation)
         .join(lookup_side(split), "conversation", "left")
-        .select("conversation", "part", "turns", later_parts.alias("later_parts"))
+        .withColumns({"later_parts": later_parts, "in_parts": F.col("parts").isNotNull()})
     )
     endings = _endings(parts, reply_role, keep_unanswered)
     earlier_parts = parts.where(F.size("later_parts") > 0).select(
         "conversation",
+        "conv_id",
         "part",
+        F.lit(True).alias("in_parts"),
         F.array_join(F.transform("turns", _format_turn), "").alias("text"),
         F.explode("later_parts").alias("last_part"),
     )
     context = earlier_parts.join(endings.select("conversation", "last_part", "position"), ["conversation", "last_part"])
     return endings.unionByName(context.withColumns({"loss_start": F.lit(0), "loss_length": F.lit(0)})).select(
-        "conversation.conv_id",
+        "conv_id",
         F.struct("last_part", "position").alias("example"),
         "part",
         "text",
         "loss_start",
         "loss_length",
+        "in_parts",
     )
 
 
@@ -87,11 +95,13 @@ def _endings(parts: DataFrame, reply_role: str, keep_unanswered: bool) -> DataFr
     is_last = (F.size("later_parts") == 0) & (F.col("position") == F.size("formatted") - 1)
     return (
         parts.select("*", once(F.transform("turns", _format_turn)).alias("formatted"))
-        .select("conversation", "part", "later_parts", "formatted", F.posexplode("turns").alias("position", "turn"))
+        .select("*", F.posexplode("turns").alias("position", "turn"))
         .where(is_reply | (is_last & F.lit(keep_unanswered)))
         .select(
             "conversation",
+            "conv_id",
             "part",
+            "in_parts",
             F.col("part").alias("last_part"),
             "position",
             F.array_join(F.slice("formatted", 1, F.col("position") + 1), "").alias("text"),

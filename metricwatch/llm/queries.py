@@ -92,16 +92,13 @@ def audit_chat_examples(conversations: DataFrame) -> DataFrame:
     A digest needs its whole input in one place, so unlike the expansion this holds a conversation in one task.
     """
     examples = chat.expand_replies(conversations, keep_unanswered=True)
-    parts = examples.groupBy("conv_id", "part").agg(
-        F.max_by("text", "example").alias("text"),
-        _in_order("example", chat.trained_text()).alias("trained"),
-        F.count_if(F.col("part") == F.col("example.last_part")).alias("n_examples"),
-        F.sum(F.length("text")).alias("example_chars"),
-    )
-    whole = parts.groupBy("conv_id").agg(
+    # Only conversations in several parts are shuffled again; the others are read back where they were expanded.
+    parts = _read_parts_back(examples.where("in_parts"))
+    rejoined = parts.groupBy("conv_id").agg(
         *(_in_order("part", F.col(name)).alias(name) for name in ("text", "trained")),
         *(F.sum(name).alias(name) for name in ("n_examples", "example_chars")),
     )
+    whole = _read_parts_back(examples.where("NOT in_parts")).drop("part").unionByName(rejoined)
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return whole.select("*", once(chat.parse_turns(F.col("text"))).alias("turns")).select(
         "conv_id",
@@ -115,5 +112,14 @@ def audit_chat_examples(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _read_parts_back(examples: DataFrame) -> DataFrame:
+    return examples.groupBy("conv_id", "part").agg(
+        F.max_by("text", "example").alias("text"),
+        _in_order("example", chat.trained_text()).alias("trained"),
+        F.count_if(F.col("part") == F.col("example.last_part")).alias("n_examples"),
+        F.sum(F.length("text")).alias("example_chars"),
+    )
+
+
 def _in_order(order: str, text: Column) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")

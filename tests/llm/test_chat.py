@@ -74,6 +74,17 @@ def test_examples_read_back_as_the_conversations_whatever_is_null_tied_or_repeat
     ]
 
 
+def test_short_conversations_are_expanded_and_read_back_in_one_shuffle(spark):
+    plan = audit_chat_examples(conversations(spark, TALK))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_only_long_conversations_are_marked_as_in_parts(spark):
+    rows = [(conv_id, turn, "assistant", "ok") for conv_id, n in ((1, 4), (2, 5), (None, 9)) for turn in range(n)]
+    examples = expand_replies(conversations(spark, rows), turns_per_part=4)
+    assert set(tuples(examples, "conv_id", "in_parts")) == {(1, False), (2, True), (None, True)}
+
+
 @pytest.mark.parametrize("rows", [[], TALK[6:]], ids=["no turns", "no reply"])
 def test_without_a_reply_there_is_no_example(spark, rows):
     assert tuples(expand_replies(conversations(spark, rows))) == []
