@@ -12,7 +12,7 @@ from metricwatch.operators.history import SLICE
 from metricwatch.vocabulary import LOOKBACK_SECONDS, STEP_SECONDS
 
 # A series that stays this many average gaps away from a window's edge began or ended inside it.
-_EDGE_GAPS = 1.1
+EDGE_GAPS = 1.1
 
 # The positions in a chunk after which the counter falls. It has then lost the value at that position.
 _RESETS = "filter(sequence(0, size(chunk) - 1), i -> get(chunk, i + 1).value < chunk[i].value)"
@@ -31,7 +31,7 @@ def _rates(windows: DataFrame, *columns: str) -> DataFrame:
     """
 
     def reach(seconds: str) -> str:
-        return f"if({seconds} >= {_EDGE_GAPS}D * gap, gap / 2, {seconds})"
+        return f"if({seconds} >= {EDGE_GAPS}D * gap, gap / 2, {seconds})"
 
     since_zero = "if(increase > 0 AND opening >= 0, try_divide(span * opening, increase), NULL)"
     covered = f"span + least({reach('head')}, {since_zero}) + {reach('tail')}"
@@ -49,10 +49,10 @@ def _rates(windows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _counter_windows(chunks: DataFrame, step_seconds: int, is_counter: str = "true") -> DataFrame:
+def _counter_windows(chunks: DataFrame, step_seconds: int) -> DataFrame:
     """The ``tick_windows`` of chunks, with what each has ``lost`` to resets."""
     seen_resets = f"filter(resets, i -> chunk[i].at >= t - {LOOKBACK_MICROS} AND chunk[i + 1].at <= t)"
-    chunks = chunks.selectExpr("*", f"if({is_counter}, {_RESETS}, array()) AS resets").selectExpr(
+    chunks = chunks.selectExpr("*", f"{_RESETS} AS resets").selectExpr(
         "*", f"if(size(resets) > 0, transform(ticks, t -> {_lost_in(seen_resets)}), NULL) AS losses"
     )
     windows = tick_windows(chunks, step_seconds)
@@ -66,13 +66,6 @@ def counter_rates(samples: DataFrame, series: Sequence[str], step_seconds: int =
     return _rates(windows, *series, "timestamp_micros(tick) AS ts")
 
 
-def rates_or_levels(chunks: DataFrame, keys: Sequence[str], step_seconds: int) -> DataFrame:
-    """At each ``ts`` of a chunk's ``ticks``, its ``value``: the rate if it ``is_counter``, else the newest sample."""
-    windows = _counter_windows(chunks, step_seconds, "is_counter")
-    both = _rates(windows, *keys, "is_counter", "timestamp_micros(tick) AS ts", "chunk[newest].value AS level")
-    return both.selectExpr(*keys, "ts", "if(is_counter, rate, level) AS value")
-
-
 def live_counter_rates(samples: DataFrame, series: Sequence[str], interval_seconds: int) -> DataFrame:
     """Each series' ``rate`` at every ``tick``, from the samples received by then; null below two.
 

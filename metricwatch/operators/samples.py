@@ -1,16 +1,19 @@
 """Raw scrapes: selecting them, accounting for them and adding them up to the six pod metrics."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from metricwatch import vocabulary as names
 from metricwatch.functions.labels import or_unknown, selector
 from metricwatch.functions.numbers import any_of
-from metricwatch.functions.times import HOUR, floor_time, grid_between, seconds_between, utc_date
-from metricwatch.operators.counters import counter_rates, rates_or_levels
-from metricwatch.operators.grid import LOOKBACK_MICROS, at_ticks, grid_values, is_reading
+from metricwatch.functions.times import HOUR, MICROS, ceil_micros, floor_micros, floor_time, seconds_between, utc_date
+from metricwatch.operators import tick_sums
+from metricwatch.operators.counters import counter_rates
+from metricwatch.operators.grid import event_time, grid_values, is_reading
 from metricwatch.sources.sinks import gather_partitions
 
 SERIES = ("series_id", "metric", "pod")
@@ -29,6 +32,8 @@ _LEVELS = {
 }
 # Theta sketches of 2**14 entries are exact below that many values and within 0.8 percent above.
 _SKETCH_BITS = 14
+# Live samples are held per bucket of series, so a micro-batch makes this many Python calls at most.
+_SERIES_BUCKETS = 512
 
 
 def with_pod_names(samples: DataFrame) -> DataFrame:
@@ -78,24 +83,50 @@ def feeds_pod_metrics(namespace: str) -> Column:
 
 
 def live_pod_metrics(samples: DataFrame, interval_seconds: int) -> DataFrame:
-    """At every ``tick``, the last five minutes of ``pod_metric_matrix`` from the samples received by then.
+    """Per ``tick`` and pod, the last five minutes of ``pod_metric_matrix`` from the samples received by then.
 
-    Takes samples that ``feeds_pod_metrics``, as a batch or as a stream with a watermark on
-    ``received_at``. The oldest grid time looks back five minutes itself, so a group is one series'
-    distinct samples of ten minutes. It is evicted when its tick closes.
+    They come as ``rows``, newest first. Takes samples that ``feeds_pod_metrics``, as a batch or as a
+    stream with a watermark on ``received_at``. Some twenty ticks see a sample, but it is shuffled and
+    held once, in its series' bucket, until the last of them closes. All buckets close a tick in the same
+    micro-batch and send one sum per pod and metric, so a pod name shared by many series is no hot spot.
     """
-    is_counter, now = F.col("metric").isin(*_RATES.values()), F.unix_micros("now")
+    interval, at, is_counter = interval_seconds * MICROS, F.unix_micros("ts"), F.col("metric").isin(*_RATES.values())
+    known, expires = F.unix_micros(F.greatest("ts", "received_at")), at + tick_sums.REACH_MICROS
     usable = with_pod_names(samples.where(is_reading() & (F.isnotnull("value") | ~is_counter)))
-    numbered = usable.withColumns({"metric_no": _metric_no(_RATES | _LEVELS), "is_counter": is_counter})
-    chunks = (
-        at_ticks(numbered, interval_seconds, "received_at", reach_seconds=2 * names.LOOKBACK_SECONDS)
-        .groupBy("series_id", "tick", "metric_no", "is_counter", "pod")
-        .agg(F.expr("sort_array(collect_set(struct(unix_micros(ts) AS at, value))) AS chunk"))
-        .withColumnRenamed("tick", "now")
-        .withColumn("ticks", grid_between(now - LOOKBACK_MICROS, now, names.STEP_SECONDS))
+    buckets = (
+        usable.select(
+            F.pmod(F.xxhash64("series_id"), F.lit(_SERIES_BUCKETS)).alias("bucket"),
+            "pod",
+            _metric_no(_RATES | _LEVELS).alias("metric_no"),
+            is_counter.alias("is_counter"),
+            # One null would make pandas round all ids to doubles.
+            F.zeroifnull("series_id").alias("series_id"),
+            F.isnotnull("series_id").alias("has_id"),
+            at.alias("at"),
+            "value",
+            (ceil_micros(known, interval_seconds) / interval).cast("bigint").alias("first"),
+            (floor_micros(expires, interval_seconds) / interval).cast("bigint").alias("last"),
+            event_time(samples, F.timestamp_micros(expires), "expires", "received_at"),
+        )
+        .where(F.col("first") <= F.col("last"))
+        .groupBy("bucket")
+    )
+    if samples.isStreaming:
+        shares = buckets.applyInPandasWithState(
+            partial(tick_sums.close_ticks, interval=interval),
+            tick_sums.SUMS_SCHEMA,
+            "samples binary",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    else:
+        shares = buckets.applyInPandas(
+            lambda key, bucket: tick_sums.partial_sums(key, bucket, interval), tick_sums.SUMS_SCHEMA
+        )
+    windows = shares.groupBy("pod", "block").applyInArrow(
+        lambda key, block: tick_sums.pod_windows(key, block, interval), tick_sums.WINDOWS_SCHEMA
     )
-    values = rates_or_levels(chunks, ["now", "pod", "metric_no"], names.STEP_SECONDS).withColumnRenamed("now", "tick")
-    return values.groupBy("tick", "pod", "ts").agg(*_metric_sums()).dropna("all", subset=names.POD_METRICS)
+    return windows.withColumn("tick", F.timestamp_micros("tick"))
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from metricwatch.sources.tables import SCHEMAS
 from metricwatch.streaming import detect, detect_sql, ingest, ingest_sql, report, report_sql, slo, slo_sql
 from metricwatch.streaming.clock import Landing
 from metricwatch.streaming.flow import CATCH_UP, FOLLOW, Flow, Pace
-from metricwatch.vocabulary import MODEL_NAME, POD_METRICS
+from metricwatch.vocabulary import CPU_SECONDS, MODEL_NAME, POD_METRICS
 from tests.fleet import awkward_tables
 from tests.support import INF, arrow_table, assert_same_rows, at, column, frame, land, records, run_sql, values
 
@@ -90,6 +91,35 @@ def test_a_backlog_in_small_batches_leaves_no_state_behind(spark, tmp_path):
         assert spark.read.format("statestore").option("operatorId", operator).load(str(checkpoint)).isEmpty()
 
 
+def test_a_scrape_is_held_once_for_all_its_ticks_and_then_forgotten(spark, tmp_path):
+    seconds = range(0, 600, 2)
+    scrapes = [(1, at(n), CPU_SECONDS, "apps", "api-1", "main", {}, n / 7, at(n)) for n in seconds]
+    data = land(with_models(tmp_path), "metric_samples", scrapes)
+
+    def bytes_held(pace):
+        detect.stream_scrape_detection(spark, data, pace=pace, output=data)
+        checkpoint = tmp_path / "checkpoints" / detect.FEATURES
+        operators = [folder.name for folder in checkpoint.glob("state/[0-9]*")]
+        stores = [spark.read.load(str(checkpoint), "statestore", operatorId=operator) for operator in operators]
+        return sum(store.select("value").toArrow().nbytes for store in stores if not store.isEmpty())
+
+    assert 0 < bytes_held(Pace(CATCH_UP)) < 64 * len(seconds)
+    assert bytes_held(Pace()) == 0
+
+
+def test_a_scrape_that_lands_after_its_tick_has_closed_counts_only_for_open_ticks(spark, tmp_path):
+    early, later = in_arrival_order("metric_samples", 2)
+    data = land(with_models(tmp_path / "in"), "metric_samples", [row for n, row in enumerate(early) if n % 5 != 1])
+    detect.stream_scrape_detection(spark, data, pace=Pace(CATCH_UP), output=data)
+    closed = max(int(mark.name) for mark in (tmp_path / "in" / "clocks" / detect.FEATURES).glob("[0-9]*"))
+    reopened = datetime.fromtimestamp(closed / 1e6 + 1, UTC)
+    delayed = [{**row, "received_at": max(row["received_at"], reopened)} for row in early[1::5]]
+    as_seen = [*(row for n, row in enumerate(early) if n % 5 != 1), *delayed, *later]
+    expected = run_sql(detect_sql.LIVE_SCRAPE_EVENTS, land(with_models(tmp_path / "seen"), "metric_samples", as_seen))
+    land(data, "metric_samples", [*early[1::5], *later])
+    assert_same_rows(detect.stream_scrape_detection(spark, data, output=data), expected)
+
+
 def test_the_clock_is_held_at_the_oldest_row_of_any_file_that_may_be_unread():
     landing = Landing([], oldest_rows={1: 100, 2: 900, 3: 300, 4: 500}, newest_arrival=999, newest_time=999)
     assert [landing.oldest_unread(reading) for reading in range(6)] == [100, 100, 300, 300, 500, None]
