@@ -7,10 +7,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from metricwatch.operators.features import LATEST_DELIVERY, build_features, fill_forward, pivot_metrics
-from metricwatch.operators.ticks import hindsight_features, live_features
+from metricwatch.operators.ticks import features_at_ticks, hindsight_features, live_features
 from metricwatch.plans.features import wide_matrix
 from metricwatch.vocabulary import BASE_COLUMNS, POD_METRICS, RESTARTS
-from tests.support import INF, NAN, assert_same_rows, at, column, frame, land, records
+from tests.support import INF, NAN, assert_same_rows, at, column, frame, land, physical_plan, records
 
 CPU = "cpu_usage_rate"
 MATRIX = f"pod string, ts timestamp, {', '.join(f'{metric} double' for metric in POD_METRICS)}"
@@ -88,6 +88,22 @@ def test_a_silent_pod_stays_until_its_rows_leave_the_window(spark):
     assert [rows[-1][name] for name in ("ts", *BASE_COLUMNS)] == [at(60), 3.0, 1.0, 1.0, 1.0, 1.0, 0.0]
 
 
+def test_windows_of_one_batch_are_evaluated_together_but_lend_each_other_nothing(spark):
+    calm = dict.fromkeys(POD_METRICS, 1.0)
+    windows = [
+        (at(0), "gap", [calm | {"at": 1, CPU: None}]),
+        (at(0), "first", [calm | {"at": 2, CPU: None, RESTARTS: 9.0}, calm | {"at": 1, CPU: 3.0, RESTARTS: 7.0}]),
+        (at(0), "empty", []),
+        (at(0), "second", [calm | {"at": 1, CPU: INF}]),
+    ]
+    schema = f"tick timestamp, pod string, rows array<struct<at:bigint,{':double,'.join(POD_METRICS)}:double>>"
+    features = features_at_ticks(frame(spark, windows, schema).repartition(1))
+    assert "lambdafunction" not in physical_plan(features)
+    names = ("pod", CPU, f"{CPU}_rolling_mean", "restart_delta", "restart_delta_rolling_mean")
+    rows = [tuple(row.values()) for row in records(features.select(*names), "pod")]
+    assert rows == [("first", 3.0, 3.0, 2.0, 1.0), ("second", INF, None, 0.0, 0.0)]
+
+
 def test_a_feed_without_pod_metrics_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="none of the six"):
         wide_matrix(spark, land(tmp_path, "live_points", points(0, disk_bytes=1.0)))

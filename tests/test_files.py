@@ -77,6 +77,18 @@ def test_a_large_run_gives_the_same_single_file_as_a_small_one(spark, tmp_path):
     assert_same_rows(read_runs(spark, f"{tmp_path}/large", written).drop("file_name"), rows.drop("row_id"))
 
 
+@pytest.mark.alone
+def test_more_small_runs_take_no_more_tasks_to_read(spark, tmp_path):
+    n_runs = 2 * spark.sparkContext.defaultParallelism + 10
+    rows = run_rows(spark, 0, "normal").drop("run_id").crossJoin(spark.range(n_runs).toDF("run_id"))
+    write_runs(rows, str(tmp_path))
+    assert csv_files(tmp_path) == sorted(f"run_id={n}/metrics_normal_20250401_000101.csv" for n in range(n_runs))
+    with temporary_settings(spark, {}, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        read = read_runs(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() <= max(3, n_runs - 10)
+        assert_same_rows(read.drop("file_name"), rows.drop("row_id"))
+
+
 def test_an_export_into_a_used_folder_returns_only_its_own_runs(spark, tmp_path):
     write_runs(run_rows(spark, 1, "normal"), f"{tmp_path}/exported_runs")
     data = land(tmp_path, "feature_rows", records(run_rows(spark, 2, "normal", n_rows=2)))
