@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from metricwatch import vocabulary as names
+from metricwatch.functions import sql
 from metricwatch.functions.labels import or_unknown, selector
 from metricwatch.functions.numbers import any_of
 from metricwatch.functions.times import HOUR, MICROS, ceil_micros, floor_micros, floor_time, seconds_between, utc_date
-from metricwatch.operators import tick_sums
+from metricwatch.operators import sample_pieces, tick_sums
 from metricwatch.operators.counters import counter_rates
 from metricwatch.operators.grid import event_time, grid_values, is_reading
 from metricwatch.sources.sinks import gather_partitions
@@ -134,20 +135,42 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 
     Samples travel in chunks of one series and hour, which drop their repeats before the shuffle and
     carry their labels only once. They also end up side by side in the files, which halves their size.
+    Tasks pack them as they read, since an aggregate would first sort, and spill, every row with its labels.
     """
     described = "metric, namespace, pod, container"
     # A series that loses a label starts another chunk. A hash passes over nulls, so they are spelled out.
     variant = f"xxhash64({described}, map_entries(labels), isnull(namespace), isnull(pod), isnull(container))"
+    rows = samples.withColumn("hour", floor_micros(F.unix_micros("ts"), HOUR)).selectExpr(
+        "series_id",
+        "hour",
+        f"{variant} AS variant",
+        "unix_micros(ts) - hour AS at",
+        "unix_micros(received_at) - zeroifnull(unix_micros(ts)) AS delay",
+        "value",
+        f"struct({described}, labels) AS description",
+    )
+    as_lists = rows.withColumns({name: F.array(name) for name in sample_pieces.LISTS})
+    in_order = f"sort_array(arrays_zip({', '.join(sample_pieces.LISTS)}))"
+    distinct = sql.let("sorted", in_order, "filter(sorted, (sample, i) -> NOT sample <=> get(sorted, i - 1))")
     chunks = (
-        samples.groupBy("series_id", floor_time("ts", HOUR).alias("hour"), F.expr(variant))
+        rows.mapInArrow(sample_pieces.pack, as_lists.schema.toNullable())
+        .groupBy(*sample_pieces.KEY)
         .agg(
-            F.expr(f"first(struct({described}, labels)) AS description"),
-            F.expr("sort_array(collect_set(struct(ts, value, received_at))) AS chunk"),
+            F.first("description").alias("description"),
+            *[F.flatten(F.collect_list(name)).alias(name) for name in sample_pieces.LISTS],
         )
-        .select("series_id", "description.*", "chunk", utc_date("hour").alias("day"))
+        .select("series_id", "hour", "description.*", *sample_pieces.LISTS)
+        .withColumn("day", utc_date(F.timestamp_micros("hour")))
+    )
+    return (
+        gather_partitions(chunks, "day", "metric")
+        .withColumn("chunk", F.expr(distinct))
+        .drop(*sample_pieces.LISTS)
+        .select("*", F.inline_outer("chunk"))
+        .withColumn("ts", F.expr("timestamp_micros(hour + at)"))
+        .withColumn("received_at", F.expr("timestamp_micros(zeroifnull(hour + at) + delay)"))
+        .select(*samples.columns, "day")
     )
-    unfolded = gather_partitions(chunks, "day", "metric").select("*", F.inline_outer("chunk"))
-    return unfolded.select(*samples.columns, "day")
 
 
 def ingest_ledger(delivered: DataFrame, stored: DataFrame, rejected: DataFrame) -> DataFrame:

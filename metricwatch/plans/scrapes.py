@@ -11,7 +11,7 @@ from metricwatch.operators import samples as scrapes
 from metricwatch.operators.counters import counter_rates, hourly_increases
 from metricwatch.operators.features import build_features, without_rounding_noise
 from metricwatch.operators.grid import grid_values, is_reading
-from metricwatch.session import run_together
+from metricwatch.session import run_together, temporary_settings
 from metricwatch.sources.sinks import append_new, replace_partitions
 from metricwatch.sources.storage import materialize, output_folder
 from metricwatch.sources.tables import ALL_TIME, Period, read_checked, read_table, stored_span, table_path, within
@@ -28,6 +28,13 @@ __all__ = [
     "approx_series_counts",
 ]
 
+_INGEST_SETTINGS = {
+    # With one open file a task would sort, and spill, its unfolded samples only to tell its few partitions apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
@@ -48,11 +55,12 @@ def ingest_samples(spark: SparkSession, data_dir: str, *, output: str | None = N
     def store(rows: DataFrame, table: str, *partitions: str) -> DataFrame:
         return append_new(scrapes.distinct_samples(rows), table_path(output, table), scrapes.SAMPLE_KEY, *partitions)
 
-    stored, rejected = run_together(
-        spark,
-        partial(store, delivered.where(is_reading()), "metric_samples", "day", "metric"),
-        partial(store, delivered.where(~is_reading()), "rejected_samples", "day"),
-    )
+    with temporary_settings(spark, _INGEST_SETTINGS, {}):
+        stored, rejected = run_together(
+            spark,
+            partial(store, delivered.where(is_reading()), "metric_samples", "day", "metric"),
+            partial(store, delivered.where(~is_reading()), "rejected_samples", "day"),
+        )
     return scrapes.ingest_ledger(delivered, stored, rejected)
 
 

@@ -1,16 +1,18 @@
 """Grids, counter rates, ingestion and backfills, on samples worked out by hand."""
 
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from metricwatch.operators.counters import counter_rates, hourly_increases
 from metricwatch.operators.grid import grid_values
-from metricwatch.operators.samples import hourly_coverage
+from metricwatch.operators.samples import distinct_samples, hourly_coverage
 from metricwatch.plans import scrapes, scrapes_sql
 from metricwatch.sources.tables import SchemaMismatch, read_table
-from tests.support import INF, NAN, assert_same_rows, at, column, frame, land, records, run_sql
+from tests.support import INF, NAN, assert_same_rows, at, column, frame, land, physical_plan, records, run_sql
 
 
 def series(spark, *samples):
@@ -71,6 +73,22 @@ def test_ingesting_again_adds_only_what_is_new(spark, tmp_path):
     assert column(spark.read.parquet(f"{output}/rejected_samples.parquet"), "ts") == [at(6)]
 
 
+def test_samples_are_packed_before_any_sort_and_lose_only_their_repeats(spark):
+    rows = [sample(n * 700.000001, float(n)) for n in range(-6, 6)] + [sample(1, None), sample(2, NAN)]
+    rows += [(1, at(3), "up", "apps", None, None, {}, 1.0, at(9)), (None, None, "up", None, "", "", None, 1.0, at(9))]
+    rows += [(2**62 + 1, at(3), "up", "apps", None, None, {}, 1.0, None)]
+    distinct = distinct_samples(frame(spark, rows * 5, "metric_samples").repartition(3)).drop("day")
+    assert re.search(r"partial_first.*\n.*MapInArrow", physical_plan(distinct))
+    assert_same_rows(distinct, frame(spark, rows, "metric_samples"))
+
+
+def test_ingested_samples_are_stored_compactly(spark, tmp_path):
+    data = land(tmp_path / "in", "metric_samples", [sample(0, 1.0)])
+    scrapes.ingest_samples(spark, data, output=str(tmp_path))
+    (file,) = (tmp_path / "metric_samples.parquet").rglob("part-*")
+    assert pq.read_metadata(file).row_group(0).column(1).compression == "ZSTD"
+
+
 def test_ingest_refuses_other_columns(spark, tmp_path):
     samples = frame(spark, [sample(0, 1.0)], "metric_samples")
     samples.drop("pod").withColumn("value", F.lit("1")).write.parquet(f"{tmp_path}/metric_samples.parquet")
