@@ -64,16 +64,24 @@ def pairs_across_classes(members: DataFrame, texts: DataFrame, similarity: Simil
 
 
 def _holders_of_rare_shingles(shingled: DataFrame) -> DataFrame:
-    """Each set of a few ``holders`` with their weights, and how many shingles (``n_rare``) are held just so."""
+    """Each set of a few ``holders`` with their weights, and how many shingles (``n_rare``) are held just so.
+
+    Among near copies most rare shingles are one text's own edits. Counting already names that holder, so only the
+    shingles that a few texts share are looked up again.
+    """
     held = shingled.select("node", "root", F.inline(F.arrays_zip("shingles", "weights")).alias("shingle", "weight"))
-    common = held.groupBy("shingle").count().where(F.col("count") > _FEW)
-    return materialize(
-        joined_with(held, common, "shingle", "anti")
+    holder = ("node", "root", "weight")
+    counted = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), *(F.min(c).alias(c) for c in holder))
+    rare = materialize(counted.where(F.col("n_holders") <= _FEW))
+    own = rare.where("n_holders = 1").groupBy(*holder).agg(F.count("*").alias("n_rare"))
+    shared = (
+        joined_with(held, rare.where("n_holders > 1").select("shingle"), "shingle", "semi")
         .groupBy("shingle")
-        .agg(F.sort_array(F.collect_set(F.struct("node", "root", "weight"))).alias("holders"))
+        .agg(F.sort_array(F.collect_set(F.struct(*holder))).alias("holders"))
         .groupBy("holders")
         .agg(F.count("*").alias("n_rare"))
     )
+    return materialize(shared.union(own.select(F.array(F.struct(*holder)), "n_rare")))
 
 
 def _pairs_of_holders(shingled: DataFrame, rare: DataFrame, similarity: Similarity) -> DataFrame:

@@ -7,8 +7,9 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from metricwatch.llm import candidate_pairs
 from metricwatch.llm.arrays import Stream
-from metricwatch.llm.components import roots_of
+from metricwatch.llm.components import joined_with, roots_of
 from metricwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from metricwatch.llm.probminhash import Shingles, probability_jaccard, signatures
 from tests.llm.support import CLASHING, documents, in_order, prose, tuples
@@ -87,6 +88,23 @@ def test_classes_match_brute_force(spark):
     assert tuples(near_duplicate_classes(documents(spark, rows))) == expected
 
 
+def test_only_rare_shingles_that_texts_share_are_looked_up_again(spark, monkeypatch):
+    looked_up = []
+
+    def counted_join(*arguments):
+        joined = joined_with(*arguments)
+        looked_up.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(candidate_pairs, "joined_with", counted_join)
+    rows = [(n, n, [0, 100 + n, 200 + n, 300 + n, 1 if n < 2 else 2], [1, 1, 1, 2, 3]) for n in range(40)]
+    texts = frame(spark, rows, "node bigint, root bigint, shingles array<bigint>, weights array<bigint>")
+    rare = candidate_pairs._holders_of_rare_shingles(texts).collect()
+    own = [([(n, n, weight)], n_rare) for n in range(40) for weight, n_rare in ((1, 2), (2, 1))]
+    assert sorted(map(tuple, rare)) == sorted([*own, ([(0, 0, 3), (1, 1, 3)], 1)])
+    assert looked_up == [2]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     at_threshold, below = (prose(5, 104), prose(5, 84)), (prose(6, 104), prose(6, 83))
     rows = [(3, prose(1, 50)), (3, prose(1, 50)), (None, prose(1, 50)), (3, prose(2, 50)), (None, prose(3, 50))]
