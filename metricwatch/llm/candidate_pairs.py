@@ -10,14 +10,23 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricwatch.llm.blocks import PARCELS, answer
 from metricwatch.llm.components import joined_with
-from metricwatch.llm.similarity import SKETCH_BITS, Similarity, list_shingles
+from metricwatch.llm.similarity import (
+    SHINGLES_AT_ONCE,
+    SKETCH_BITS,
+    Similarity,
+    count_own_shingles,
+    list_shingles,
+    tally_shingles,
+)
 from metricwatch.sources.storage import materialize
 
 TILE_NODES = 128
 _MEMBER = ("node", "tile", "sketch")
 _PAIR = (*_MEMBER, "other_node", "other_tile", "other_sketch")
 _BOUNDS = ("offer", "need", "oddity")
+_COUNTED = "node bigint, root bigint, weight bigint, shingle bigint, n_holders bigint, n_rare bigint"
 # A bucket with at most this many members is small, and a shingle with at most this many holders is rare.
 _FEW = 16
 _SKETCH_DEVIATIONS = 4.5
@@ -48,9 +57,7 @@ def pairs_across_classes(members: DataFrame, texts: DataFrame, similarity: Simil
         .where("n_classes > 1")
     )
     members, is_large = materialize(joined_with(members, mixed, "bucket")), F.col("size") > _FEW
-    crowd = members.where(is_large).select(*_MEMBER, "root").dropDuplicates(["node"])
-    schema = f"{crowd.schema.toNullable().toDDL()}, shingles array<bigint>, weights array<bigint>"
-    shingled = materialize(crowd.join(texts, "node").mapInArrow(partial(list_shingles, similarity), schema))
+    shingled = _shingled_side_by_side(members.where(is_large), texts, similarity)
     rare = _holders_of_rare_shingles(shingled)
 
     large = members.where(is_large).join(_bounds(shingled, rare, similarity), "node")
@@ -63,19 +70,42 @@ def pairs_across_classes(members: DataFrame, texts: DataFrame, similarity: Simil
     return _pairs_with_strays(hopeful, similarity).union(_pairs_of_holders(shingled, rare, similarity))
 
 
+def _shingled_side_by_side(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node once, with its ``shingles`` and ``weights``, and next to texts that it resembles.
+
+    Nodes are kin if the same class leads their largest buckets. Kin lie together in lots of about a tile's size.
+    """
+    kin = F.max_by("main_root", F.struct("size", "bucket")).alias("kin")
+    crowd = members.groupBy(*_MEMBER, "root").agg(kin)
+    lot = F.xxhash64("kin", F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / TILE_NODES)))
+    schema = f"{crowd.drop('kin').schema.toNullable().toDDL()}, shingles array<bigint>, weights array<bigint>"
+    return materialize(
+        joined_with(crowd, crowd.groupBy("kin").count(), "kin")
+        .select(*_MEMBER, "root", lot.alias("lot"))
+        .join(texts, "node")
+        .repartition("lot")
+        .sortWithinPartitions("lot")
+        .drop("lot")
+        .mapInArrow(partial(list_shingles, similarity), schema)
+    )
+
+
 def _holders_of_rare_shingles(shingled: DataFrame) -> DataFrame:
     """Each set of a few ``holders`` with their weights, and how many shingles (``n_rare``) are held just so.
 
-    Among near copies most rare shingles are one text's own edits. Counting already names that holder, so only the
-    shingles that a few texts share are looked up again.
+    The shingles that near copies have in common are counted where the texts lie, and never become a row per text.
+    Most others are one text's own edits, which travel in parcels and come back as counts. So only the shingles that a
+    few texts share are looked up again.
     """
-    held = shingled.select("node", "root", F.inline(F.arrays_zip("shingles", "weights")).alias("shingle", "weight"))
-    holder = ("node", "root", "weight")
-    counted = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), *(F.min(c).alias(c) for c in holder))
-    rare = materialize(counted.where(F.col("n_holders") <= _FEW))
-    own = rare.where("n_holders = 1").groupBy(*holder).agg(F.count("*").alias("n_rare"))
+    listed = shingled.select("node", "root", "shingles", "weights")
+    n_receivers = 1 + (listed.agg(F.sum(F.size("shingles"))).first()[0] or 0) // SHINGLES_AT_ONCE
+    tallies = listed.mapInArrow(partial(tally_shingles, _FEW, n_receivers), PARCELS)
+    counted = materialize(answer(tallies, count_own_shingles, _COUNTED))
+    holder, held = ("node", "root", "weight"), counted.where("shingle IS NOT NULL")
+    own = counted.where("shingle IS NULL").groupBy(*holder).agg(F.sum("n_rare").alias("n_rare"))
+    rare = held.groupBy("shingle").agg(F.sum("n_holders").alias("n_holders")).where(F.col("n_holders") <= _FEW)
     shared = (
-        joined_with(held, rare.where("n_holders > 1").select("shingle"), "shingle", "semi")
+        joined_with(held, rare.select("shingle"), "shingle", "semi")
         .groupBy("shingle")
         .agg(F.sort_array(F.collect_set(F.struct(*holder))).alias("holders"))
         .groupBy("holders")

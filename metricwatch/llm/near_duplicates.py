@@ -97,11 +97,13 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are similar. All pairs between two tiles form a cell, which gets each of its texts once."""
     cell = F.xxhash64(F.least("tile", "other_tile"), F.greatest("tile", "other_tile"))
-    lesser, greater = F.least("node", "other_node"), F.greatest("node", "other_node")
+    ends = F.struct(F.least("node", "other_node").alias("lesser"), F.greatest("node", "other_node").alias("greater"))
+    partners = F.filter("pairs", lambda pair: pair["greater"] == F.col("node"))["lesser"]
     return (
-        pairs.select(cell.alias("cell"), lesser.alias("lesser"), F.explode(F.array(lesser, greater)).alias("node"))
-        .groupBy("cell", "node")
-        .agg(F.collect_set(F.nullif("lesser", "node")).alias("partners"))
+        pairs.groupBy(cell.alias("cell"))
+        .agg(F.collect_set(ends).alias("pairs"))
+        .withColumn("node", F.explode(F.array_union("pairs.lesser", "pairs.greater")))
+        .select("cell", "node", partners.alias("partners"))
         .join(texts, "node")
         .repartition("cell")
         .sortWithinPartitions("cell")

@@ -10,11 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from metricwatch.llm.arrays import Stream, mix, portions, texts_of
+from metricwatch.llm.arrays import Stream, mix, portions, ranges, releasing_memory, runs_of, texts_of
+from metricwatch.llm.blocks import pack, unpack
 from metricwatch.llm.probminhash import TEXTS_AT_ONCE, Shingles, probability_jaccard, signatures
 
 SKETCH_BITS = 4
+SHINGLES_AT_ONCE = 1 << 19
 _BYTES_AT_ONCE = 1 << 18
+_HOLDER = ["node", "root", "weight"]
+_TALLY = pa.schema(dict.fromkeys([*_HOLDER, "shingle", "n_holders"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,7 @@ def _in_portions(texts: pa.Array) -> Iterator[tuple[slice, Stream]]:
         yield some, Stream.of_words(pc.utf8_lower(texts[some]))
 
 
+@releasing_memory
 def sign_texts(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per ``key``: a digest of the text's words, a bucket per band, and the low bits of all registers as a sketch."""
     salts = mix(np.arange(1, similarity.n_registers + 1, dtype=np.uint64))
@@ -62,6 +67,7 @@ def sign_texts(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.record_batch(columns, ["key", "digest", "buckets", "sketch"])
 
 
+@releasing_memory
 def list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by its distinct ``shingles`` and their ``weights``."""
     for batch in batches:
@@ -72,11 +78,41 @@ def list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
             yield rows.append_column("weights", pa.ListArray.from_arrays(bounds, weights))
 
 
+@releasing_memory
+def tally_shingles(few: int, n_receivers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From listed shingles: parcels that tell each shingle's receiver who holds it.
+
+    A shingle that more than ``few`` texts of a portion hold is one entry for them all. Any other has one per holder.
+    """
+    for batch in batches:
+        lengths = batch["shingles"].value_lengths().to_numpy()
+        for some in portions(lengths, SHINGLES_AT_ONCE):
+            shingles, weights = (batch[name][some].flatten().to_numpy() for name in ("shingles", "weights"))
+            order = shingles.argsort()
+            starts, counts = runs_of(shingles[order])
+            n_rows = np.where(counts > few, 1, counts)
+            kept = order[ranges(starts, n_rows)]
+            holders = batch.select(["node", "root"]).take(np.arange(some.start, some.stop).repeat(lengths[some])[kept])
+            columns = [*holders.columns, weights[kept], shingles[kept], (counts // n_rows).repeat(n_rows)]
+            yield from pack(pa.table(columns, schema=_TALLY), 0, shingles[kept] % n_receivers).to_batches()
+
+
+def count_own_shingles(_receiver: int, parcels: pa.Table) -> pa.Table:
+    """A receiver's entries, where shingles of one text alone become a count, ``n_rare``, without a ``shingle``."""
+    entries = unpack(parcels, _TALLY)[0]
+    _, numbers, counts = np.unique(entries["shingle"].to_numpy(), return_inverse=True, return_counts=True)
+    is_own = (counts[numbers] == 1) & (entries["n_holders"].to_numpy() == 1)
+    own = entries.filter(is_own).group_by(_HOLDER, use_threads=False).aggregate([([], "count_all")])
+    own = own.select([*_HOLDER, "count_all"]).rename_columns([*_HOLDER, "n_rare"])
+    return pa.concat_tables([entries.filter(~is_own), own], promote_options="default")
+
+
 def _rows_of_longs(matrix: np.ndarray) -> pa.Array:
     longs = matrix.view(np.int64)
     return pa.ListArray.from_arrays(np.arange(len(longs) + 1) * longs.shape[1], longs.ravel())
 
 
+@releasing_memory
 def verify_cells(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows of ``cell``, ``node``, ``text`` and ``partners``, sorted by cell: links spanning the similar pairs."""
     rows = (row for batch in batches for row in batch.to_pylist())

@@ -1,8 +1,10 @@
 """ProbMinHash, connected components and near-duplicate classes."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -12,6 +14,7 @@ from metricwatch.llm.arrays import Stream
 from metricwatch.llm.components import joined_with, roots_of
 from metricwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from metricwatch.llm.probminhash import Shingles, probability_jaccard, signatures
+from metricwatch.llm.similarity import Similarity, list_shingles, sign_texts, verify_cells
 from tests.llm.support import CLASHING, documents, in_order, prose, tuples
 from tests.support import frame
 
@@ -105,6 +108,45 @@ def test_only_rare_shingles_that_texts_share_are_looked_up_again(spark, monkeypa
     assert looked_up == [2]
 
 
+def test_what_near_copies_have_in_common_is_not_listed_per_text(spark, monkeypatch):
+    listed = []
+
+    def counted_join(rows, summary, key, *how):
+        if key == "shingle":
+            listed.append(rows.count())
+        return joined_with(rows, summary, key, *how)
+
+    monkeypatch.setattr(candidate_pairs, "joined_with", counted_join)
+    copies = [(n, f"{prose(1, 200)} ending{n}") for n in range(300)]
+    strays = [(n, f"{prose(1, 200)} {prose(n, 60)}") for n in range(300, 305)]
+    expected = [(n, 0, 300) for n, _ in copies] + [(n, n, 1) for n, _ in strays]
+    assert tuples(near_duplicate_classes(documents(spark, copies + strays))) == expected
+    n_common, n_lots = len(weighted_shingles(prose(1, 200))), math.ceil(len(expected) / candidate_pairs.TILE_NODES)
+    assert n_common <= sum(listed) <= n_lots * n_common
+
+
+def test_a_shingle_is_rare_by_its_holders_in_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(candidate_pairs, "SHINGLES_AT_ONCE", 50)
+    holders = {1: range(12, 28), 2: range(12, 29), 3: [*range(17), 39], 4: range(16), 5: range(17), 6: range(40)}
+    holders |= {7: [0, 39], 8: [39]}
+    held = [[shingle for shingle in holders if n in holders[shingle]] for n in range(40)]
+    rows = [(n, n // 2, shingles, [n + shingle for shingle in shingles]) for n, shingles in enumerate(held)]
+    schema = "node bigint, root bigint, shingles array<bigint>, weights array<bigint>"
+    texts = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema)
+    rare = candidate_pairs._holders_of_rare_shingles(texts).collect()
+    expected = [([(n, n // 2, n + shingle) for n in holders[shingle]], 1) for shingle in (4, 7, 1, 8)]
+    assert sorted(map(tuple, rare)) == expected
+
+
+@pytest.mark.parametrize("task", [sign_texts, list_shingles, verify_cells])
+def test_a_task_hands_freed_memory_back_when_it_ends(task, monkeypatch):
+    pool = Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    batch = pa.RecordBatch.from_pylist([{"key": 1, "cell": 1, "node": 1, "partners": [], "text": prose(1, 30)}])
+    assert len(list(task(Similarity(), iter([batch])))) == 1
+    pool.release_unused.assert_called_once()
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     at_threshold, below = (prose(5, 104), prose(5, 84)), (prose(6, 104), prose(6, 83))
     rows = [(3, prose(1, 50)), (3, prose(1, 50)), (None, prose(1, 50)), (3, prose(2, 50)), (None, prose(3, 50))]
