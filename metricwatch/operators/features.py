any_metric_features: shuffle one row per pod and time

Symptom: The job shuffled about 15 times the bytes it read.
Evidence: On 2.8 million points, five stages each shuffled about one row per point, with its pod and metric name (81, 75, 42, 41 and 38 MB).
Fix: A pod's metrics travel as one list per time, are filled and tested for gaps in that form, and unfold only after the last shuffle. Pods with many repeats are reduced to their last deliveries first, so lists stay short.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 711 -> 456 s, shuffle 3.40 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 185 MB; at 6 GB of input CPU 3683 -> 1863 s, shuffle 23.18 -> 8.50 GB, spill 3.83 -> 3.16 GB, read 1.33 -> 1.33 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 724 -> 456 s, shuffle 3.40 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 185 MB.

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.functions import sql
-from metricwatch.operators.history import over_preceding_rows
-from metricwatch.sources.storage import lookup_side
-from metricwatch.vocabulary import BASE_COLUMNS, POD_METRICS, REQUIRED_METRICS, RESTARTS, ROLLING_COLUMNS
+from metricwatch.functions.times import HOUR
+from metricwatch.operators.history import SLICE, over_preceding_rows, with_slice
+from metricwatch.sources.storage import lookup_side, settle
+from metricwatch.vocabulary import BASE_COLUMNS, POD_METRICS, REQUIRED_METRICS, RESTARTS, ROLLING_COLUMNS, STEP_SECONDS
 
 FILL_ROWS = 2
 ROLLING_ROWS = 5
@@ -21,6 +22,8 @@ LATEST_DELIVERY = "max_by(nanvl(value, NULL), received_at)"
 LARGEST_VALUE = "max(value)"
 
 _MISSING_COUNTS = ("missing_cpu", "missing_memory", "missing_receive", "missing_transmit", "missing_ready")
+# With more points than this in an hour, a series is mostly repeats.
+_CROWDED_HOUR = 2 * HOUR // STEP_SECONDS
 
 
 def is_pod_metric() -> Column:
@@ -37,10 +40,14 @@ def pivot_metrics(points: DataFrame, keys: Sequence[str], choice: str) -> DataFr
     return points.where(is_pod_metric()).groupBy(*keys, "ts").agg(*columns)
 
 
-def _filled(metric: str, window: str, rows_back: int = 0) -> str:
-    """A metric's value ``rows_back`` rows ago, or else in one of the two rows before that."""
+def _filled(metric: str, window: str, rows_back: int = 0, index: str | None = None) -> str:
+    """A metric's value ``rows_back`` rows ago, or else in one of the two rows before that.
+
+    With ``index``, the column is a list of metrics and the one at that position is meant.
+    """
     lags = range(rows_back, rows_back + FILL_ROWS + 1)
-    return f"coalesce({', '.join(f'lag({metric}, {lag}) OVER ({window})' if lag else metric for lag in lags)})"
+    sources = [f"lag({metric}, {lag}) OVER ({window})" if lag else metric for lag in lags]
+    return f"coalesce({', '.join(f'get({source}, {index})' if index else source for source in sources)})"
 
 
 def fill_forward(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,43 +100,63 @@ def build_features(matrix: DataFrame, keys: Sequence[str], window_rows: int = RO
     return add_rolling(surviving.select(*keys, "ts", *BASE_COLUMNS), keys, window_rows)
 
 
+def _thin_out(points: DataFrame, pods: DataFrame) -> DataFrame:
+    """Reduce each point of the given pods to its last delivery, and leave the other pods' points as they are."""
+    pods = lookup_side(pods)
+    latest = (
+        points.join(pods, "pod", "semi")
+        .groupBy("pod", "metric", "ts")
+        .agg(F.expr(f"{LATEST_DELIVERY} AS value"), F.max("received_at").alias("received_at"))
+    )
+    return points.join(pods, "pod", "anti").select(latest.columns).union(latest)
+
+
+def _pivot_own_metrics(points: DataFrame) -> DataFrame:
+    """One row per pod and ``ts``: the pod's ``metrics`` and, in their order, the values last ``delivered``.
+
+    The deliveries of one time are shuffled as one list. Pods whose repeats could make it long are thinned out first.
+    """
+    hours = with_slice(points).groupBy("pod", "metric", SLICE).count()
+    pods = settle(hours.groupBy("pod").agg(F.collect_set("metric").alias("metrics"), F.max("count").alias("most")))
+    crowded = pods.where(F.col("most") > _CROWDED_HOUR).select("pod")
+    delivery = F.expr("if(received_at IS NOT NULL, struct(received_at, metric, value), NULL)")
+    latest = "get(newest_first, int(array_position(newest_first.metric, name)) - 1).value"
+    return (
+        _thin_out(points, crowded)
+        .groupBy("pod", "ts")
+        .agg(F.sort_array(F.collect_list(delivery), asc=False).alias("newest_first"))
+        .join(lookup_side(pods), "pod")
+        .selectExpr("pod", "ts", "metrics", f"transform(metrics, name -> nanvl({latest}, NULL)) AS delivered")
+    )
+
+
 def features_of_any_metric(points: DataFrame, window_rows: int = ROLLING_ROWS) -> DataFrame:
     """Like ``build_features``, for whatever metrics each pod has: one row per pod, surviving ``ts`` and feature.
 
-    Metrics stay rows instead of becoming columns, so the plan needn't know their names. A
+    A pod's metrics form a list instead of becoming columns, so the plan needn't know their names. A
     metric whose name ends in '_mean' or '_std' is a statistic already and gets no rolling values.
     """
-    points, series = points.where("metric != 'restart_delta'"), ("pod", "metric")
-    own_metrics = lookup_side(points.groupBy("pod").agg(F.collect_set("metric").alias("metrics")))
-    cells = (
-        points.groupBy(*series, "ts")
-        .agg(F.expr(f"{LATEST_DELIVERY} AS value"))
-        .groupBy("pod", "ts")
-        .agg(F.expr("map_from_entries(collect_list(struct(metric, value))) AS delivered"))
-        .join(own_metrics, "pod")
-        .selectExpr("pod", "ts", "delivered", "explode(metrics) AS metric")
-        .selectExpr(*series, "ts", "try_element_at(delivered, metric) AS value")
-    )
+    matrix = _pivot_own_metrics(points.where("metric != 'restart_delta'"))
+    is_restarts = f"metric = '{RESTARTS}'"
 
     def derive(window: str) -> list[str]:
-        return [f"{_filled('value', window)} AS filled", f"{_filled('value', window, rows_back=1)} AS previous"]
+        filled, previous = (_filled("delivered", window, rows_back, "metric_no") for rows_back in (0, 1))
+        value = f"if({is_restarts}, {sql.positive_rise(filled, previous)}, {filled})"
+        return [f"transform(metrics, (metric, metric_no) -> {value}) AS filled"]
 
-    is_restarts = f"metric = '{RESTARTS}'"
+    complete = over_preceding_rows(matrix, ["pod"], FILL_ROWS + 1, derive).where(F.forall("filled", F.isnotnull))
+    # Rows unfold only after the last shuffle, so its partitions must not be merged for looking small.
+    n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     surviving = (
-        over_preceding_rows(cells, series, FILL_ROWS + 1, derive)
-        .selectExpr(
-            "pod",
-            "ts",
-            f"if({is_restarts}, 'restart_delta', metric) AS feature",
-            f"if({is_restarts}, {sql.positive_rise('filled', 'previous')}, filled) AS value",
-        )
-        .selectExpr("*", "bool_and(value IS NOT NULL) OVER (PARTITION BY pod, ts) AS is_complete")
-        .where("is_complete")
-        .drop("is_complete")
+        with_slice(complete)
+        .repartition(n_tasks, "pod", SLICE)
+        .selectExpr("pod", SLICE, "ts", "inline(arrays_zip(metrics, filled)) AS (metric, value)")
+        .selectExpr("pod", SLICE, "ts", f"if({is_restarts}, 'restart_delta', metric) AS feature", "value")
     )
     is_statistic = "endswith(feature, '_mean') OR endswith(feature, '_std')"
     rolling = [f"if({is_statistic}, NULL, value_{name}) AS {name}" for name in ("rolling_mean", "rolling_std")]
-    return add_rolling(surviving, ["pod", "feature"], window_rows, ["value"]).selectExpr(*surviving.columns, *rolling)
+    rolled = add_rolling(surviving, ["pod", "feature"], window_rows, ["value"])
+    return rolled.selectExpr("pod", "ts", "feature", "value", *rolling)
 
 
 def without_rounding_noise(features: DataFrame) -> DataFrame:

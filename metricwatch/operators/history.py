@@ -36,6 +36,11 @@ def overlapping_slices(rows: DataFrame, time: str, reach_seconds: int, slice_sec
     return rows.withColumn(SLICE, F.explode(starts))
 
 
+def with_slice(rows: DataFrame, slice_seconds: int = HOUR) -> DataFrame:
+    """Add ``SLICE``, the start of the slice that holds ``ts``, in epoch microseconds."""
+    return rows.withColumn(SLICE, floor_micros(F.unix_micros("ts"), slice_seconds))
+
+
 def over_preceding_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -49,10 +54,12 @@ def over_preceding_rows(
     Only the first ``reach`` rows of a slice depend on other slices. They are derived in a second
     window that holds just the first and last ``reach`` rows of each slice. Keys and ``ts`` must
     identify a row.
+
+    Rows that come ``with_slice`` are taken as already partitioned by it and by some of the keys, and stay there.
     """
     inside, across = (f"PARTITION BY {', '.join(group)} ORDER BY ts" for group in ([*keys, SLICE], keys))
     # Both branches read this one shuffle.
-    sliced = rows.withColumn(SLICE, floor_micros(F.unix_micros("ts"), slice_seconds)).repartition(*keys, SLICE)
+    sliced = rows if SLICE in rows.columns else with_slice(rows, slice_seconds).repartition(*keys, SLICE)
     at_head = f"lag(ts, {reach}) OVER ({inside}) IS NULL AS _head"
     at_tail = f"lead(ts, {reach}) OVER ({inside}) IS NULL AS _tail"
     interior = sliced.selectExpr("*", at_head, *derive(inside)).where("NOT _head")

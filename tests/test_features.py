@@ -1,5 +1,7 @@
 """Filling, restart deltas and rolling statistics, over whole histories and per tick."""
 
+import re
+
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -8,9 +10,11 @@ from hypothesis import strategies as st
 
 from metricwatch.operators.features import LATEST_DELIVERY, build_features, fill_forward, pivot_metrics
 from metricwatch.operators.ticks import features_at_ticks, hindsight_features, live_features
-from metricwatch.plans.features import wide_matrix
+from metricwatch.plans.features import any_metric_features, wide_matrix
+from metricwatch.plans.features_sql import ANY_METRIC_FEATURES
+from metricwatch.sources import storage
 from metricwatch.vocabulary import BASE_COLUMNS, POD_METRICS, RESTARTS
-from tests.support import INF, NAN, assert_same_rows, at, column, frame, land, physical_plan, records
+from tests.support import INF, NAN, assert_same_rows, at, column, frame, land, physical_plan, records, run_sql
 
 CPU = "cpu_usage_rate"
 MATRIX = f"pod string, ts timestamp, {', '.join(f'{metric} double' for metric in POD_METRICS)}"
@@ -107,3 +111,45 @@ def test_windows_of_one_batch_are_evaluated_together_but_lend_each_other_nothing
 def test_a_feed_without_pod_metrics_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="none of the six"):
         wide_matrix(spark, land(tmp_path, "live_points", points(0, disk_bytes=1.0)))
+
+
+def test_any_metrics_are_shuffled_as_one_row_per_pod_and_time(spark, tmp_path):
+    data = land(tmp_path, "live_points", [point for time in range(-300, 300, 15) for point in points(time)])
+    plan = re.sub(r"#\d+L?", "", physical_plan(any_metric_features(spark, data)))
+    of_all_rows, of_seams = {"pod, ts", "pod, _slice"}, {"pod", "pod, feature"}
+    assert set(re.findall(r"hashpartitioning\((.*), \d+\)", plan)) == of_all_rows | of_seams
+
+
+@pytest.mark.alone
+@pytest.mark.parametrize("broadcast_limit", [1000, 0])
+def test_a_point_revised_without_end_is_reduced_before_the_shuffle(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(storage, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    stuck = [("stuck", at(0), "disk", float(n), at(n)) for n in range(1_000)]
+    sparse = [("p", at(1_000 * n), f"m{m}", None if n % 7 < m else float(n), at(0)) for n in range(30) for m in (0, 3)]
+    data = land(tmp_path, "live_points", [*stuck, ("stuck", at(15), "disk", NAN, at(15)), *sparse, *sparse])
+    features = any_metric_features(spark, data)
+    assert "partial_max_by" in physical_plan(features)
+    assert_same_rows(features, run_sql(ANY_METRIC_FEATURES, data))
+
+
+def test_any_metric_features_of_repeated_revised_and_partly_null_points(spark, tmp_path):
+    assert any_metric_features(spark, land(tmp_path, "live_points", [])).isEmpty()
+    feed = [
+        *points(0, disk=2.0) * 2,
+        *points(15, disk=9.0),
+        *points(15, 20, disk=None),
+        ("p", at(30), "disk", 9.0, None),
+        *points(45, 50, disk=5.0),
+        *points(45, disk=9.0),
+        ("p", at(60), None, 9.0, at(60)),
+        (None, at(0), "disk", 9.0, at(0)),
+        ("q", None, "disk", 7.0, at(0)),
+    ]
+    features = any_metric_features(spark, land(tmp_path, "live_points", feed), window_rows=2)
+    assert [(row["pod"], row["ts"], row["value"], row["rolling_mean"]) for row in records(features, "pod", "ts")] == [
+        ("p", at(0), 2, 2),
+        ("p", at(15), 2, 2),
+        ("p", at(30), 2, 2),
+        ("p", at(45), 5, 3.5),
+        ("q", None, 7, 7),
+    ]
