@@ -1,4 +1,4 @@
-"""What runs inside the tasks of ``features_at_ticks``: filling and averaging a whole batch of windows at once.
+"""What runs inside the tasks of ``ticks``: telling which rows a window needs, and evaluating a batch of windows.
 
 The rows of all windows lie end to end, each window's newest first, and ``owner`` tells whose they are. The module is
 shipped with the tasks, so executors need only NumPy and Arrow.
@@ -12,11 +12,47 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from metricwatch.operators.features import FILL_ROWS, ROLLING_ROWS
-from metricwatch.vocabulary import FEATURE_COLUMNS, POD_METRICS
+from metricwatch.vocabulary import FEATURE_COLUMNS, LOOKBACK_SECONDS, POD_METRICS, STEP_SECONDS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCHEMA = f"tick bigint, pod string, ts bigint, {' double, '.join(FEATURE_COLUMNS)} double"
+MARKED_SCHEMA = (
+    f"pod string, at bigint, arrival bigint, {' double, '.join(POD_METRICS)} double, "
+    "unused_from bigint, unused_until bigint"
+)
+
+# The rows of the rolling values, and one more for the restart delta of the oldest.
+_DECIDING_ROWS = ROLLING_ROWS + 1
+_NEVER = np.iinfo(np.int64).max
+
+
+def _whole_from(deliveries: pa.Table, starts: np.ndarray) -> np.ndarray:
+    """For the deliveries of each time: from when all six values are known, or never if any delivers a gap."""
+    seen_from = np.maximum(deliveries["at"].to_numpy(), deliveries["arrival"].to_numpy())
+    missing = np.isnan([deliveries[name].to_numpy() for name in POD_METRICS])
+    is_gap = missing & [deliveries[name].is_valid().to_numpy() for name in POD_METRICS]
+    first_values = np.minimum.reduceat(np.where(missing, _NEVER, seen_from), starts, axis=1)
+    return np.where(np.logical_or.reduceat(is_gap.any(axis=0), starts), _NEVER, first_values.max(axis=0))
+
+
+def mark_unused(deliveries: pa.Table) -> pa.Table:
+    """Add to each delivery a span of ticks, both ends included, whose features it cannot change.
+
+    A whole row survives and needs no filling, so a tick that knows six of them uses nothing older of
+    that pod. The span ends at the last arrival given here, since a later one may turn a value into a gap.
+    """
+    order = [("pod", "ascending"), ("at", "ascending")]
+    deliveries = deliveries.select(["pod", "at", "arrival", *POD_METRICS]).sort_by(order)
+    pods = deliveries["pod"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    starts_row = np.append(True, (np.diff(pods) != 0) | (np.diff(deliveries["at"].to_numpy()) != 0))
+    owner, whole_from = pods[starts_row], _whole_from(deliveries, np.flatnonzero(starts_row))
+    newer = np.arange(len(owner))[:, None] + np.arange(1, LOOKBACK_SECONDS // STEP_SECONDS + 1)
+    is_own = (newer < len(owner)) & (owner.take(newer, mode="clip") == owner[:, None])
+    becoming_whole = np.sort(np.where(is_own, whole_from.take(newer, mode="clip"), _NEVER), axis=1)
+    unused_from = becoming_whole[np.cumsum(starts_row) - 1, _DECIDING_ROWS - 1]
+    unused_until = np.full(len(deliveries), deliveries["arrival"].to_numpy().max())
+    return deliveries.append_column("unused_from", [unused_from]).append_column("unused_until", [unused_until])
 
 
 def _latest_deliveries(owner: np.ndarray, at: np.ndarray, values: np.ndarray, present: np.ndarray) -> tuple:

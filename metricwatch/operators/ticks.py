@@ -17,6 +17,8 @@ from metricwatch.vocabulary import DETECTION_SECONDS, LOOKBACK_SECONDS, POD_METR
 
 # The last delivery, with NaN for a delivered gap so that null can mean that nothing came.
 _DELIVERED = "max_by(coalesce(value, double('NaN')), received_at)"
+# Pods are marked by bucket, so a large fleet costs no more Python calls and a call holds a small part of a task's rows.
+_BUCKETS_PER_TASK = 32
 
 
 def features_at_ticks(windows: DataFrame, redelivered: bool = False) -> DataFrame:
@@ -39,26 +41,35 @@ def hindsight_features(matrix: DataFrame, interval_seconds: int = DETECTION_SECO
     return features_at_ticks(windows)
 
 
+def _with_unused_spans(deliveries: DataFrame) -> DataFrame:
+    """Apply ``mark_unused``. A stream must bring only closed ticks of arrival, so that none of those gains a row later.
+
+    This leaves a pod's hour in one task, so its windows are whole before they are shuffled and travel as one row each.
+    """
+    n_buckets = _BUCKETS_PER_TASK * int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ts = F.timestamp_micros("at")
+    return (
+        deliveries.selectExpr("pod", "unix_micros(ts) AS at", "unix_micros(arrived) AS arrival", *POD_METRICS)
+        .groupBy(F.pmod(F.xxhash64("pod"), F.lit(n_buckets)), floor_time(ts, HOUR))
+        .applyInArrow(tick_features.mark_unused, tick_features.MARKED_SCHEMA)
+        .select("*", ts.alias("ts"), event_time(deliveries, F.timestamp_micros("arrival"), "arrived", "arrived"))
+    )
+
+
 def live_features(points: DataFrame, interval_seconds: int = DETECTION_SECONDS) -> DataFrame:
     """Tick features from the points received by each tick; a late point never changes an earlier one.
 
     Works on a batch, and on a stream with a watermark on ``received_at``. Points are first pivoted
-    per tick of arrival, which absorbs repeats, and only those rows are handed on to later ticks.
-    The watermark evicts both kinds of state as their ticks close.
+    per tick of arrival, which absorbs repeats, and those rows are handed on only to the ticks that
+    may use them. The watermark evicts both kinds of state as their ticks close.
     """
     arrived = event_time(points, ceil_time("received_at", interval_seconds), "arrived", "received_at")
     in_time = points.where(F.col("received_at") <= shift("ts", LOOKBACK_SECONDS))
-    deliveries = pivot_metrics(in_time.select("*", arrived), ["pod", "arrived"], _DELIVERED).selectExpr(
-        "pod",
-        "ts",
-        "arrived",
-        f"struct(unix_micros(ts) AS at, unix_micros(arrived) AS arrival, {', '.join(POD_METRICS)}) AS delivery",
-    )
-    # With a pod's hour in one task, its windows are whole before they are shuffled and travel as one row each.
-    neighbours = deliveries.repartition("pod", floor_time("ts", HOUR))
+    deliveries = pivot_metrics(in_time.select("*", arrived), ["pod", "arrived"], _DELIVERED)
     windows = (
-        at_ticks(neighbours, interval_seconds, known_from="arrived")
+        at_ticks(_with_unused_spans(deliveries), interval_seconds, known_from="arrived")
+        .where("unix_micros(tick) NOT BETWEEN unused_from AND unused_until")
         .groupBy("tick", "pod")
-        .agg(F.sort_array(F.collect_list("delivery"), asc=False).alias("rows"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "arrival", *POD_METRICS)), asc=False).alias("rows"))
     )
     return features_at_ticks(windows, redelivered=True)

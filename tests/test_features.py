@@ -1,6 +1,7 @@
 """Filling, restart deltas and rolling statistics, over whole histories and per tick."""
 
 import re
+from random import Random
 
 import pandas as pd
 import pyarrow as pa
@@ -8,11 +9,13 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from metricwatch.operators import ticks
 from metricwatch.operators.features import LATEST_DELIVERY, build_features, fill_forward, pivot_metrics
 from metricwatch.operators.ticks import features_at_ticks, hindsight_features, live_features
 from metricwatch.plans.features import any_metric_features, wide_matrix
 from metricwatch.plans.features_sql import ANY_METRIC_FEATURES
 from metricwatch.sources import storage
+from metricwatch.streaming.detect_sql import LIVE_FEATURES
 from metricwatch.vocabulary import BASE_COLUMNS, POD_METRICS, RESTARTS
 from tests.support import INF, NAN, assert_same_rows, at, column, frame, land, physical_plan, records, run_sql
 
@@ -92,6 +95,39 @@ def test_a_silent_pod_stays_until_its_rows_leave_the_window(spark):
     assert [rows[-1][name] for name in ("ts", *BASE_COLUMNS)] == [at(60), 3.0, 1.0, 1.0, 1.0, 1.0, 0.0]
 
 
+@pytest.mark.alone
+def test_a_tick_is_sent_only_the_rows_that_decide_its_features(spark, monkeypatch):
+    monkeypatch.setattr(ticks, "features_at_ticks", lambda windows, redelivered: windows)
+    feed = frame(spark, [point for time in range(0, 601, 15) for point in points(time)], "live_points")
+    sizes = column(live_features(feed).selectExpr("tick", "size(rows) AS n_rows"), "n_rows", "tick")
+    # After the last arrival any value may still be withdrawn, so those ticks get all that they can see.
+    assert sizes == [1, 3, 5, *[6] * 18, *range(19, 0, -2)]
+
+
+def test_late_early_repeated_and_withdrawn_points_give_the_features_of_the_whole_window(spark, tmp_path):
+    random, feed = Random(1), []
+    for pod in range(120):
+        step, trouble = random.choice((7, 15, 15, 40)), random.choice((0, 0.02, 0.1, 0.3))
+        metrics = random.choice((POD_METRICS, POD_METRICS, POD_METRICS, POD_METRICS[:-1]))
+        for time in range(-20 * step, 20 * step, step):
+            for metric in metrics:
+                for delay in random.sample((-70, 1, 35, 95, 200, 400), 2) if random.random() < trouble else (1, 2):
+                    value = random.choice((None, NAN, INF)) if random.random() < trouble else random.randrange(50)
+                    feed.append((f"p{pod}", at(time), metric, value, at(time + delay)))
+    feed += feed[::7]
+    expected = run_sql(LIVE_FEATURES, land(tmp_path, "live_points", feed))
+    assert_same_rows(live_features(frame(spark, feed, "live_points")), expected)
+
+
+def test_points_without_a_pod_form_one_pod_and_those_without_a_time_reach_no_tick(spark):
+    named = [point for time in range(0, 200, 15) for point in points(time)]
+    timeless = [("p", None, CPU, 9.0, at(0)), ("p", at(0), CPU, 9.0, None)]
+    features = live_features(frame(spark, [*named, *timeless, *[(None, *point[1:]) for point in named]], "live_points"))
+    assert_same_rows(features.where("pod IS NULL").drop("pod"), features.where("pod = 'p'").drop("pod"))
+    assert features.count() == 34
+    assert live_features(frame(spark, timeless, "live_points")).isEmpty()
+
+
 def test_windows_of_one_batch_are_evaluated_together_but_lend_each_other_nothing(spark):
     calm = dict.fromkeys(POD_METRICS, 1.0)
     windows = [

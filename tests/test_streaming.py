@@ -91,6 +91,16 @@ def test_a_backlog_in_small_batches_leaves_no_state_behind(spark, tmp_path):
         assert spark.read.format("statestore").option("operatorId", operator).load(str(checkpoint)).isEmpty()
 
 
+def test_old_rows_count_again_when_a_later_batch_withdraws_the_newer_ones(spark, tmp_path):
+    data = land(tmp_path, "live_points", [point for n in range(0, 301, 15) for point in stressed(n, value=float(n))])
+    land(data, "live_points", [("other", at(302), "pod_ready", 1.0, at(302))])
+    assert detect.stream_features(spark, data, pace=Pace(CATCH_UP), output=data).count() == 11
+    land(data, "live_points", [("api-1", at(n), "pod_ready", None, at(320)) for n in range(120, 301, 15)])
+    features = detect.stream_features(spark, data, output=data)
+    assert values(features, "tick", "ts")[10:12] == [(at(300), at(300)), (at(330), at(135))]
+    assert_same_rows(features, run_sql(detect_sql.LIVE_FEATURES, data))
+
+
 def test_a_scrape_is_held_once_for_all_its_ticks_and_then_forgotten(spark, tmp_path):
     seconds = range(0, 600, 2)
     scrapes = [(1, at(n), CPU_SECONDS, "apps", "api-1", "main", {}, n / 7, at(n)) for n in seconds]
