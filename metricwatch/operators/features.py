collect_features: keep a small run in one partition

Symptom: The job shuffled about 11 times the bytes it read.
Evidence: Every run was spread out by pod and hour, so the fill and rolling shuffles were each read twice to mend the seams, and 49 of 92 MB went to gathering the finished CSV lines by run again.
Fix: A small run is filled and rolled whole, and its file is written from the partition that holds it. Runs above the existing limit of 200,000 rows are still spread out; their ids are broadcast only after being counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 838 s, shuffle 0.95 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 90 -> 48 MB; at 6 GB of input CPU 3234 -> 3186 s, shuffle 8.21 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 413 -> 235 MB; with hot keys, at 1 GB of input CPU 821 -> 861 s, shuffle 1.01 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 139 -> 89 MB.

@@ -50,7 +50,7 @@ def _filled(metric: str, window: str, rows_back: int = 0, index: str | None = No
     return f"coalesce({', '.join(f'get({source}, {index})' if index else source for source in sources)})"
 
 
-def fill_forward(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fill_forward(matrix: DataFrame, keys: Sequence[str], slice_seconds: int | None = HOUR) -> DataFrame:
     """Carry each metric over gaps of up to two rows; add ``n_filled`` and ``restart_delta``.
 
     Filled values aren't carried further. ``restart_delta`` is the rise of the filled restart count
@@ -61,7 +61,7 @@ def fill_forward(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
         filled = [f"{_filled(metric, window)} AS _{metric}" for metric in POD_METRICS]
         return [*filled, f"{_filled(RESTARTS, window, rows_back=1)} AS _previous_restarts"]
 
-    return over_preceding_rows(matrix, keys, FILL_ROWS + 1, derive).selectExpr(
+    return over_preceding_rows(matrix, keys, FILL_ROWS + 1, derive, slice_seconds).selectExpr(
         *keys,
         "ts",
         *[f"_{metric} AS {metric}" for metric in POD_METRICS],
@@ -76,7 +76,11 @@ def is_complete() -> Column:
 
 
 def add_rolling(
-    rows: DataFrame, keys: Sequence[str], window_rows: int = ROLLING_ROWS, bases: Sequence[str] = BASE_COLUMNS
+    rows: DataFrame,
+    keys: Sequence[str],
+    window_rows: int = ROLLING_ROWS,
+    bases: Sequence[str] = BASE_COLUMNS,
+    slice_seconds: int | None = HOUR,
 ) -> DataFrame:
     """Add each base column's mean and sample deviation over the finite values of the last rows."""
 
@@ -88,7 +92,7 @@ def add_rolling(
             columns.append(f"coalesce(stddev_samp({sql.finite(base)}) {frame}, 0) AS {base}_rolling_std")
         return columns
 
-    return over_preceding_rows(rows, keys, window_rows - 1, derive)
+    return over_preceding_rows(rows, keys, window_rows - 1, derive, slice_seconds)
 
 
 def build_features(matrix: DataFrame, keys: Sequence[str], window_rows: int = ROLLING_ROWS) -> DataFrame:

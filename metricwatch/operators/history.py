@@ -46,7 +46,7 @@ def over_preceding_rows(
     keys: Sequence[str],
     reach: int,
     derive: Callable[[str], list[str]],
-    slice_seconds: int = HOUR,
+    slice_seconds: int | None = HOUR,
 ) -> DataFrame:
     """Add SQL window expressions that look at up to ``reach`` preceding rows by ``ts``.
 
@@ -56,8 +56,11 @@ def over_preceding_rows(
     identify a row.
 
     Rows that come ``with_slice`` are taken as already partitioned by it and by some of the keys, and stay there.
+    Histories that are known to be short need no seams: without ``slice_seconds`` they are left whole.
     """
     inside, across = (f"PARTITION BY {', '.join(group)} ORDER BY ts" for group in ([*keys, SLICE], keys))
+    if slice_seconds is None:
+        return rows.selectExpr("*", *derive(across))
     # Both branches read this one shuffle.
     sliced = rows if SLICE in rows.columns else with_slice(rows, slice_seconds).repartition(*keys, SLICE)
     at_head = f"lag(ts, {reach}) OVER ({inside}) IS NULL AS _head"

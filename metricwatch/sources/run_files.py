@@ -2,9 +2,11 @@
 
 A run is one file at any size. Its lines are formatted in parallel, and those of a large run are also sorted and
 joined into chunks in parallel, so the task that owns the file only copies bytes. Spark's writer replaces the folders
-of the given runs, and its part files are then renamed through the same Hadoop file system.
+of the given runs, and its part files are then renamed through the same Hadoop file system. A small run that is
+already stored in one partition is written from there, without a shuffle.
 """
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import batched
@@ -12,10 +14,11 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metricwatch.functions.numbers import all_of
 from metricwatch.functions.times import floor_time, utc_text
 from metricwatch.session import temporary_settings
 from metricwatch.sources.landed_files import FILE_COLUMNS, FILE_PATTERN, FILE_PREFIX, FILE_SUFFIX, ROW_COLUMNS
-from metricwatch.sources.storage import Location, lookup_side, settle
+from metricwatch.sources.storage import Location, is_materialized, lookup_side, settle
 from metricwatch.sources.tables import FEATURE_FIELDS
 from metricwatch.vocabulary import FEATURE_COLUMNS
 
@@ -42,31 +45,48 @@ def file_name(label: Column, collected_at: str) -> Column:
     return F.format_string(f"{FILE_PREFIX}%s_%s{FILE_SUFFIX}", label, utc_text(collected_at, "yyyyMMdd_HHmmss"))
 
 
+def _cells(text: Callable[[str], Column] = F.col) -> list[Column]:
+    """A row's ``FILE_COLUMNS`` as text, with infinities spelled as the collectors' files have them."""
+    return [
+        utc_text("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+        text("pod"),
+        *[F.expr(f"coalesce(replace(string({name}), 'Infinity', 'inf'), '')") for name in FEATURE_COLUMNS],
+        text("label"),
+        utc_text("collected_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+    ]
+
+
 def _line() -> Column:
-    """A row as a line of CSV, with infinities spelled as the collectors' files have them."""
+    """A row as a line of CSV."""
 
     def text(name: str) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(F.col(name).rlike('[",\r\n]'), quoted).otherwise(F.col(name))
 
-    return F.concat_ws(
-        ",",
-        utc_text("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
-        text("pod"),
-        *[F.expr(f"coalesce(replace(string({name}), 'Infinity', 'inf'), '')") for name in FEATURE_COLUMNS],
-        text("label"),
-        utc_text("collected_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-    )
+    return F.concat_ws(",", *_cells(text))
 
 
 def _plan_files(rows: DataFrame) -> DataFrame:
-    """Per run, label and second of collection: the file's ``name``, its size, and its ``slot`` in the run."""
+    """Per run, label and second of collection: the file's ``name``, its size, and its ``slot`` in the run.
+
+    A run's only file has a ``home`` if one partition holds all its rows and none of them lacks a name or time.
+    """
     has_line_breaks = F.bool_or(F.concat("pod", "label").rlike("[\r\n]")).alias("has_line_breaks")
-    slot = F.row_number().over(Window.partitionBy("run_id").orderBy("label", "second"))
+    is_named = all_of(F.isnotnull(name) for name in ("run_id", "ts", "pod", "label", "second"))
+    home = F.when(F.bool_and(is_named) & (F.min("partition") == F.max("partition")), F.min("partition"))
+    run = Window.partitionBy("run_id").orderBy("label", "second")
+    slot, is_last = F.row_number().over(run), F.lead("n_rows").over(run).isNull()
     return settle(
-        rows.groupBy("run_id", "label", "second")
-        .agg(F.count("*").alias("n_rows"), has_line_breaks)
-        .withColumns({"slot": slot, "name": file_name(F.url_encode("label"), "second")})
+        rows.withColumn("partition", F.spark_partition_id())
+        .groupBy("run_id", "label", "second")
+        .agg(F.count("*").alias("n_rows"), has_line_breaks, home.alias("home"))
+        .withColumns(
+            {
+                "slot": slot,
+                "name": file_name(F.url_encode("label"), "second"),
+                "home": F.when((slot == 1) & is_last, F.col("home")),
+            }
+        )
     )
 
 
@@ -81,14 +101,37 @@ def _in_chunks(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_runs(rows: DataFrame, folder: str, large_run_rows: int = LARGE_RUN_ROWS) -> DataFrame:
-    """Write labelled feature rows as one file per run, label and second of collection, and list those files.
+def _name_files(files: DataFrame, task: Column, folder: str) -> None:
+    """Give each file its name, knowing the ``task`` that wrote it."""
+    root = Location(files.sparkSession, folder)
 
-    The folders of the given runs are replaced and all other runs are left alone.
-    """
+    def give_name(ending: str, file: Row) -> None:
+        run = f"run_id={file.run_id}"
+        root.rename_inside(f"{run}/part-{file.task:05d}-{ending}", f"{run}/{file.name}")
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        for some in batched(files.select("run_id", "name", task.alias("task")).toLocalIterator(), 1_000):
+            # The part files of one write differ only in their task, so one folder tells how all are named.
+            parts = (name for name in (root / f"run_id={some[0].run_id}").names() if name.startswith("part-"))
+            list(pool.map(partial(give_name, next(parts).split("-", 2)[2]), some))
+
+
+def _write_at_home(rows: DataFrame, files: DataFrame, folder: str) -> None:
+    """Write each file from the partition that holds its rows."""
+    (
+        rows.sortWithinPartitions("run_id", "pod", "ts")
+        .select("run_id", *[cell.alias(name) for cell, name in zip(_cells(), FILE_COLUMNS, strict=True)])
+        .write.partitionBy("run_id")
+        .mode("overwrite")
+        .options(**_DIALECT, partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        .csv(folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    )
+    _name_files(files, F.col("home"), folder)
+
+
+def _gather_and_write(rows: DataFrame, files: DataFrame, folder: str, large_run_rows: int) -> None:
+    """Send the lines of each file to one task and write them there."""
     spark = rows.sparkSession
-    rows = rows.withColumn("second", floor_time("collected_at", 1))
-    files = _plan_files(rows)
     n_slots, most_rows = (number or 0 for number in files.agg(F.max("slot"), F.max("n_rows")).first())
     n_tasks = max(n_slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # The files of a run go to neighbouring tasks, so that no two of them share a part file.
@@ -111,18 +154,24 @@ def write_runs(rows: DataFrame, folder: str, large_run_rows: int = LARGE_RUN_ROW
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .text(folder, lineSep="\n")
     )
+    _name_files(files, task, folder)
 
-    root = Location(spark, folder)
 
-    def give_name(ending: str, file: Row) -> None:
-        run = f"run_id={file.run_id}"
-        root.rename_inside(f"{run}/part-{file.task:05d}-{ending}", f"{run}/{file.name}")
+def write_runs(rows: DataFrame, folder: str, large_run_rows: int = LARGE_RUN_ROWS) -> DataFrame:
+    """Write labelled feature rows as one file per run, label and second of collection, and list those files.
 
-    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-        for some in batched(files.select("run_id", "name", task.alias("task")).toLocalIterator(), 1_000):
-            # The part files of one write differ only in their task, so one folder tells how all are named.
-            parts = (name for name in (root / f"run_id={some[0].run_id}").names() if name.startswith("part-"))
-            list(pool.map(partial(give_name, next(parts).split("-", 2)[2]), some))
+    The folders of the given runs are replaced and all other runs are left alone.
+    """
+    timed = rows.withColumn("second", floor_time("collected_at", 1))
+    files = _plan_files(timed)
+    stays = F.isnotnull("home") & (F.col("n_rows") <= large_run_rows)
+    # Rows keep their partition only if they are stored, and only through a broadcast join.
+    if is_materialized(rows) and (scattered := settle(files.where(~stays))).isLocal():
+        _write_at_home(rows.join(lookup_side(scattered), "run_id", "anti"), files.where(stays), folder)
+        if not scattered.isEmpty():
+            _gather_and_write(timed, scattered, folder, large_run_rows)
+    else:
+        _gather_and_write(timed, files, folder, large_run_rows)
     return files
 
 

@@ -110,6 +110,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether rows came from ``materialize``, and so lie in the same partitions whenever they are read."""
+    return rows in _materialized
+
+
 def has_more_rows(rows: DataFrame, limit: int) -> bool:
     """Whether there are more than ``limit`` rows. Reads partitions only until that is known."""
     return bool(rows.select().offset(limit).take(1))

@@ -1,15 +1,17 @@
 """Responses and CSV files in, CSV runs out. The broken bodies and lines are made up for the tests."""
 
 import csv
+import json
 from collections import Counter
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from metricwatch.operators import runs as run_operators
 from metricwatch.plans import collect, collect_sql, datasets, datasets_sql
 from metricwatch.session import temporary_settings
-from metricwatch.sources import landed_files
+from metricwatch.sources import landed_files, run_files, storage
 from metricwatch.sources.run_files import read_runs, write_runs
 from metricwatch.vocabulary import MEMORY_BYTES, POD_METRICS, ROLLING_COLUMNS
 from tests.fleet import awkward_tables
@@ -77,6 +79,56 @@ def test_a_large_run_gives_the_same_single_file_as_a_small_one(spark, tmp_path):
     assert_same_rows(read_runs(spark, f"{tmp_path}/large", written).drop("file_name"), rows.drop("row_id"))
 
 
+def csv_contents(folder) -> dict[str, bytes]:
+    return {name: (Path(folder) / name).read_bytes() for name in csv_files(folder)}
+
+
+def test_runs_written_where_they_lie_give_the_same_bytes_as_gathered_ones(spark, tmp_path):
+    fixed = {"pod": "p", "label": "normal", "ts": at(0), "collected_at": at(61.9), "cpu_usage_rate": -INF}
+    pods = ("", " a ", 'b"c', '"', "d,e", "f\ng", "h\ri", "j\\k", "#l", "\tü", "p", "p")
+    odd = [fixed | {"run_id": 1, "pod": pod, "ts": at(-n)} for pod in pods for n in range(2)]
+    others = [(2, {"label": ""}), (3, {}), (3, {"label": "x"}), (4, {"pod": None}), (5, {"label": None}), (6, {})]
+    first = frame(spark, [*odd, *[fixed | {"run_id": run_id} | own for run_id, own in others]], "feature_rows")
+    second = frame(spark, [fixed | {"run_id": run_id, "ts": at(1)} for run_id in (6, 7)], "feature_rows")
+    rows = storage.materialize(first.coalesce(1)).union(second)
+    write_runs(rows, f"{tmp_path}/gathered")
+    written = write_runs(storage.materialize(rows), f"{tmp_path}/stored")
+    assert column(written.where("home IS NOT NULL"), "run_id", "run_id") == [1, 2, 7]
+    assert csv_contents(tmp_path / "stored") == csv_contents(tmp_path / "gathered")
+    assert write_runs(storage.materialize(rows.where("run_id < 0")), f"{tmp_path}/stored").isEmpty()
+    assert len(csv_files(tmp_path / "stored")) == 8
+
+
+@pytest.mark.alone
+@pytest.mark.parametrize("broadcast_limit", [1000, 0])
+def test_the_collector_shuffles_no_lines_of_small_runs(spark, awkward_dir, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(storage, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    monkeypatch.setattr(run_files, "_line", lambda: pytest.fail("lines were made for a shuffle"))
+    collect.collect_features(spark, awkward_dir, output=str(tmp_path))
+    written = read_runs(spark, f"{tmp_path}/runs").drop("file_name")
+    assert_same_rows(written, run_sql(collect_sql.COLLECTED_FEATURES, awkward_dir))
+
+
+@pytest.mark.alone
+def test_large_and_small_runs_are_collected_side_by_side(spark, tmp_path, monkeypatch):
+    def body(n_points: int, gap_every: int) -> str:
+        pairs = [[1743465600 + 400 * n, "NaN" if n % gap_every < 3 else str(n * n % 11)] for n in range(3, n_points)]
+        return json.dumps({"status": "success", "data": {"result": [{"metric": {}, "values": pairs}]}})
+
+    responses = [
+        (10 * n_points + n, run_id, metric, at(0), body(n_points, 17 + n))
+        for run_id, n_points in ((1, 8), (2, 30), (3, 120), (4, 90), (None, 60))
+        for n, metric in enumerate(POD_METRICS)
+    ]
+    runs = [(run_id, "normal", at(0), at(0), 400, at(0)) for run_id in (1, 2, 3, 5)]
+    data = land(land(tmp_path, "range_responses", responses + responses[::4]), "collection_runs", runs)
+    monkeypatch.setattr(run_operators, "LARGE_RUN_ROWS", 40)
+    expected = run_sql(collect_sql.COLLECTED_FEATURES, data)
+    assert_same_rows(collect.collect_features(spark, data, output=data), expected)
+    assert_same_rows(read_runs(spark, f"{data}/runs").drop("file_name"), expected)
+    assert len(csv_files(tmp_path)) == 3
+
+
 @pytest.mark.alone
 def test_more_small_runs_take_no_more_tasks_to_read(spark, tmp_path):
     n_runs = 2 * spark.sparkContext.defaultParallelism + 10
